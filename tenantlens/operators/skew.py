@@ -1,0 +1,50 @@
+"""Finding the *crowded* keys: those too heavy for the plan that suits all others."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Limit:
+    """The weight from which a key is crowded, and how many such keys get a plan of their own.
+
+    A limit steers how work is spread and never changes a result. The session setting
+    `spark.tenantlens.<name>` overrides the default.
+    """
+
+    name: str
+    default: int
+    most_keys: int = 4096
+
+    @property
+    def setting(self) -> str:
+        return f"spark.tenantlens.{self.name}"
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+WINDOW_ROWS = Limit("windowRows", 100_000)
+
+
+def crowded_values(rows: DataFrame, key: str, limit: Limit, weight: Column | None = None) -> list:
+    """The heaviest values of `key` beyond the limit; `weight` defaults to the number of rows."""
+    weights = rows.groupBy(key).agg((F.count("*") if weight is None else weight).alias("_weight"))
+    heavy = weights.where(F.col("_weight") > limit.value(rows.sparkSession))
+    return [row[key] for row in heavy.orderBy(F.desc("_weight")).take(limit.most_keys)]
+
+
+def crowded_keys(
+    rows: DataFrame, key: str, limit: Limit = WINDOW_ROWS, weight: Column | None = None
+) -> Column | None:
+    """A filter for the crowded values of `key`, which is never null; None if there are none.
+
+    `rows` may be a cheap stand-in for the rows to be processed, such as their unparsed source.
+    """
+    values = crowded_values(rows, key, limit, weight)
+    if not values:
+        return None
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return F.col(key).isNull() | is_listed if None in values else F.col(key).isNotNull() & is_listed
