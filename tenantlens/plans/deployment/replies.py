@@ -69,7 +69,7 @@ def rebind_outcomes(calls: DataFrame, max_tries: int = MAX_REBIND_TRIES) -> Data
         *target,
         attempts.alias("attempts"),
         F.slice("codes", 1, attempts).alias("codes"),
-        F.element_at("codes", attempts).alias("last_code"),
+        F.get("codes", attempts - 1).alias("last_code"),
         F.col("success_at").isNotNull().alias("succeeded"),
     )
 

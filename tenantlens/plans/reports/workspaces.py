@@ -105,7 +105,7 @@ def workspace_access_review(spark: SparkSession, source_dir: str) -> DataFrame:
         member_elements(scans)
         .groupBy(keys)
         .agg(
-            F.element_at(rights, F.min(rank)).alias("access_right"),
+            F.get(rights, F.min(rank) - 1).alias("access_right"),
             F.bool_or(F.col("user_type").eqNullSafe("Guest")).alias("is_guest"),
         )
     )

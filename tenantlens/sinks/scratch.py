@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.session import is_local
 from tenantlens.sinks.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,6 +33,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark.sparkContext.master):
         return tempfile.gettempdir()
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")

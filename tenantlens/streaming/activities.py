@@ -131,10 +131,6 @@ class CapacityLoadFeed(Feed):
     source_table = "activity_log"
     arrival_column = "published_at"
 
-    def __init__(self, lake: Lakehouse, source_dir: str) -> None:
-        super().__init__(lake)
-        self.source_dir = source_dir
-
     @cached_property
     def placements(self) -> DataFrame:
         """The capacity of each workspace, worked out once for all micro-batches."""
@@ -160,16 +156,16 @@ class CapacityLoadFeed(Feed):
 
 def stream_activity_load(spark: SparkSession, source_dir: str, deliveries: int = 2) -> DataFrame:
     """The curated table after streaming the whole log, with a restart after each delivery."""
-    return ActivityFeed(Lakehouse.temporary(spark)).replay(source_dir, deliveries)
+    return ActivityFeed(Lakehouse.temporary(spark), source_dir).replay(deliveries)
 
 
 def stream_activity_trend(spark: SparkSession, source_dir: str, deliveries: int = 2) -> DataFrame:
     """The counts per day and operation after streaming the whole log."""
-    return OperationTrendFeed(Lakehouse.temporary(spark)).replay(source_dir, deliveries)
+    return OperationTrendFeed(Lakehouse.temporary(spark), source_dir).replay(deliveries)
 
 
 def stream_activity_by_capacity(
     spark: SparkSession, source_dir: str, deliveries: int = 2
 ) -> DataFrame:
     """The counts per capacity and hour after streaming the whole log."""
-    return CapacityLoadFeed(Lakehouse.temporary(spark), source_dir).replay(source_dir, deliveries)
+    return CapacityLoadFeed(Lakehouse.temporary(spark), source_dir).replay(deliveries)

@@ -24,8 +24,10 @@ class Feed(ABC):
     # The column that tells in which order the rows first arrived.
     arrival_column: ClassVar[str]
 
-    def __init__(self, lake: Lakehouse) -> None:
+    def __init__(self, lake: Lakehouse, source_dir: str) -> None:
+        """`source_dir` has the tables to look things up in, and the history to replay."""
         self.lake = lake
+        self.source_dir = source_dir
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,9 +64,9 @@ class Feed(ABC):
         rows.write.mode("append").parquet(landing_dir)
         self.start(landing_dir).awaitTermination()
 
-    def replay(self, source_dir: str, deliveries: int) -> DataFrame:
+    def replay(self, deliveries: int) -> DataFrame:
         """Stream the source's whole history in order of arrival, and return the result."""
-        rows = read_source(self.lake.spark, source_dir, self.source_table)
+        rows = read_source(self.lake.spark, self.source_dir, self.source_table)
         for delivery in cut_by_arrival(rows, self.arrival_column, deliveries):
             self.deliver(delivery)
         return self.result()

@@ -34,4 +34,4 @@ class OperationFeed(Feed):
 
 def stream_operation_status(spark: SparkSession, source_dir: str, deliveries: int = 2) -> DataFrame:
     """The outcome of each operation after streaming all service calls."""
-    return OperationFeed(Lakehouse.temporary(spark)).replay(source_dir, deliveries)
+    return OperationFeed(Lakehouse.temporary(spark), source_dir).replay(deliveries)

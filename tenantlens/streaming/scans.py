@@ -37,4 +37,4 @@ class InventoryFeed(Feed):
 
 def stream_scan_inventory(spark: SparkSession, source_dir: str, deliveries: int = 2) -> DataFrame:
     """The artifact inventory after streaming all scans."""
-    return InventoryFeed(Lakehouse.temporary(spark)).replay(source_dir, deliveries)
+    return InventoryFeed(Lakehouse.temporary(spark), source_dir).replay(deliveries)
