@@ -15,9 +15,9 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row, however often it is used.
 
     Catalyst copies a projected expression into each filter that mentions it, but it does not
-    look behind a generator.
+    look behind a generator. The value is projected first, since a generator would interpret it.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_json_object(rows: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
@@ -40,4 +40,4 @@ def with_json_object(rows: DataFrame, text: str, data_type: str, name: str) -> D
         F.from_json(envelope, closing, STRICT_JSON)["envelope closed"]
     )
     document = F.when((F.array_size(parsed["content"]) == 1) & is_closed, parsed["content"][0])
-    return with_column_once(with_column_once(rows, name, typed), name, document)
+    return with_column_once(rows.withColumn(name, typed), name, document)

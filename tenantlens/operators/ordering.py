@@ -1,30 +1,49 @@
 """Window computations along each key's rows that stay parallel when one key is huge.
 
 A window sorts all rows of a key in one task. That is the cheapest way for ordinary keys, and they
-take it. The few *crowded* keys are cut into slices of their order, such as minutes: each slice is
-computed on its own, and only its boundary rows meet those of the other slices.
+take it. The few *crowded* keys are cut into slices of their order, such as minutes. Each slice is
+reduced to one summary row, a window over the summaries tells it what it *carries* over from the
+other slices, and then it is computed on its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenantlens.functions.columns import ColumnOrName
+from tenantlens.functions.columns import ColumnOrName, as_column
 from tenantlens.functions.times import MINUTE, period_number
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# Nulls sort first, so the rows without a slice number form the very first slice.
+FIRST_SLICE = -(2**63)
+
+
+@dataclass(frozen=True)
+class Running:
+    """A window computation, and the steps that let it be done slice by slice."""
+
+    # Its result within a window of rows.
+    over: Callable[[WindowSpec], Column]
+    # The aggregate that sums up a slice, given the order of its rows.
+    summary: Callable[[Column], Column]
+    # What a slice carries over, given the summaries and the window of its key's slices.
+    carry: Callable[[Column, WindowSpec], Column]
+    # Its result within the window of one slice's rows, given that slice's carry.
+    resume: Callable[[WindowSpec, Column], Column]
+
 
 @dataclass(frozen=True)
 class KeyOrder:
     """How the rows of each key follow one another.
 
-    `order` must tell any two different rows of a key apart, so that a task that is run again gives
-    the same answer. `slice_by` must never decrease along it. `crowded` is from `crowded_keys`.
+    Results must not depend on how ties in `order` fall, so that a task that is run again gives the
+    same answer. `slice_by` is a whole number that never decreases along the order. `crowded` is
+    from `crowded_keys`.
     """
 
     keys: Sequence[str]
@@ -39,108 +58,96 @@ class KeyOrder:
         """An order that begins with a timestamp, sliced by the minute."""
         return cls(keys, order, period_number(order[0], MINUTE), crowded)
 
-    def annotate(self, rows: DataFrame, **columns: "Neighbour | Fold") -> DataFrame:
-        """Add the named columns in turn; each may use those before it."""
-        ordinary = rows if self.crowded is None else rows.where(~self.crowded)
-        for name, column in columns.items():
-            ordinary = ordinary.withColumn(name, column.over(self.window()))
+    def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add the named columns. Every row is shuffled once, however many columns there are."""
+        whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+        results = {name: column.over(whole_key) for name, column in columns.items()}
         if self.crowded is None:
-            return ordinary
-
-        sliced = rows.where(self.crowded).withColumn("_slice", self.slice_by)
-        for name, column in columns.items():
-            sliced = column.across_slices(sliced, name, self)
-        return ordinary.unionByName(sliced.select(ordinary.columns))
-
-    def window(self, *subkeys: ColumnOrName) -> WindowSpec:
-        """The ordered rows of a key, or of the part of it that `subkeys` single out."""
-        return Window.partitionBy(*self.keys, *subkeys).orderBy(*self.order)
-
-    def boundary_window(self) -> WindowSpec:
-        """A key's rows flagged `_boundary` together, and all others still spread by slice."""
-        return self.window("_boundary", F.when(~F.col("_boundary"), F.col("_slice")))
-
-
-@dataclass(frozen=True)
-class Neighbour:
-    """A value of the adjacent row; `shift` is `lag` or `lead`."""
-
-    value: ColumnOrName
-    shift: Callable[[Column], Column]
-
-    def over(self, window: WindowSpec) -> Column:
-        return self._boxed(window)["value"]
-
-    def across_slices(self, rows: DataFrame, name: str, order: KeyOrder) -> DataFrame:
-        in_slice = order.window("_slice")
-        is_first = F.lag(F.lit(True)).over(in_slice).isNull()
-        is_last = F.lead(F.lit(True)).over(in_slice).isNull()
-        rows = rows.withColumns({"_near": self._boxed(in_slice), "_boundary": is_first | is_last})
-        across = self._boxed(order.boundary_window())
-        return rows.withColumn(name, F.coalesce("_near", across)["value"])
-
-    def _boxed(self, window: WindowSpec) -> Column:
-        """The value inside a record, to tell a missing neighbour from a neighbour's null."""
-        return self.shift(F.named_struct(F.lit("value"), self.value)).over(window)
-
-
-@dataclass(frozen=True)
-class Fold:
-    """An associative aggregate over the rows in `frame`.
-
-    For a crowded key, the slices in `slice_frame` are aggregated into a carry, and `merge` puts
-    that carry and the result within the row's own slice together.
-    """
-
-    value: ColumnOrName
-    aggregate: Callable[[ColumnOrName], Column]
-    merge: Callable[[Column, Column], Column]
-    frame: tuple[int, int] = SO_FAR
-    slice_frame: tuple[int, int] = BEFORE
-
-    def over(self, window: WindowSpec) -> Column:
-        return self.aggregate(self.value).over(window.rowsBetween(*self.frame))
-
-    def across_slices(self, rows: DataFrame, name: str, order: KeyOrder) -> DataFrame:
-        in_slice = order.window("_slice")
-        whole_slice = in_slice.rowsBetween(*ALL_ROWS)
-        other_slices = order.boundary_window().rowsBetween(*self.slice_frame)
-        carry = F.when(F.col("_boundary"), self.aggregate("_subtotal").over(other_slices))
-        shared_carry = F.first("_carry", ignorenulls=True).over(whole_slice)
-        return (
-            rows.withColumn("_subtotal", self.aggregate(self.value).over(whole_slice))
-            .withColumn("_boundary", F.row_number().over(in_slice) == 1)
-            .withColumn("_carry", carry)
-            .withColumn(name, self.merge(shared_carry, self.over(in_slice)))
+            return rows.withColumns(results)
+        ordinary = rows.where(~self.crowded).withColumns(results)
+        return ordinary.unionByName(self._annotate_slices(rows.where(self.crowded), columns))
+
+    def _annotate_slices(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        number = F.coalesce(self.slice_by, F.lit(FIRST_SLICE))
+        # Null equals null inside a record, so a plain join will do, whose shuffle the window reuses.
+        place = {"_slice": number, "_key": F.struct(*self.keys)}
+        sliced = rows.withColumns(place)
+
+        order = F.struct(*self.order)
+        summaries = sliced.groupBy(*place).agg(
+            *[column.summary(order).alias(name) for name, column in columns.items()]
+        )
+        slices = Window.partitionBy("_key").orderBy("_slice")
+        carries = summaries.withColumns(
+            {name: column.carry(F.col(name), slices) for name, column in columns.items()}
         )
+        in_slice = Window.partitionBy(*place).orderBy(*self.order)
+        results = {name: column.resume(in_slice, F.col(name)) for name, column in columns.items()}
+        return sliced.join(carries, list(place)).withColumns(results).drop(*place)
 
 
-def previous(value: ColumnOrName) -> Neighbour:
+def previous(value: ColumnOrName) -> Running:
     """The value in the row before; null in a key's first row."""
-    return Neighbour(value, F.lag)
+    return _neighbour(value, F.lag, F.max_by)
 
 
-def following(value: ColumnOrName) -> Neighbour:
+def following(value: ColumnOrName) -> Running:
     """The value in the row after; null in a key's last row."""
-    return Neighbour(value, F.lead)
+    return _neighbour(value, F.lead, F.min_by)
+
+
+def _neighbour(
+    value: ColumnOrName,
+    shift: Callable[[ColumnOrName], Column],
+    outermost: Callable[[ColumnOrName, Column], Column],
+) -> Running:
+    def resume(rows: WindowSpec, carry: Column) -> Column:
+        has_neighbour = shift(F.lit(True)).over(rows)
+        return F.when(has_neighbour, shift(value).over(rows)).otherwise(carry)
+
+    return Running(
+        over=lambda rows: shift(value).over(rows),
+        summary=lambda order: outermost(value, order),
+        carry=lambda summary, slices: shift(summary).over(slices),
+        resume=resume,
+    )
 
 
-def running_total(amount: ColumnOrName) -> Fold:
+def running_total(amount: ColumnOrName) -> Running:
     """The sum of a non-null amount up to and including the row."""
-    return Fold(amount, F.sum, lambda carry, own: F.coalesce(carry + own, own))
+
+    def over(rows: WindowSpec) -> Column:
+        return F.sum(amount).over(rows.rowsBetween(*SO_FAR))
+
+    return Running(
+        over=over,
+        summary=lambda _: F.sum(amount),
+        carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*SO_FAR)) - summary,
+        resume=lambda rows, carry: carry + over(rows),
+    )
 
 
-def key_total(amount: ColumnOrName) -> Fold:
+def key_total(amount: ColumnOrName) -> Running:
     """The sum of an amount over all rows of the key."""
-    return Fold(amount, F.sum, lambda carry, _: carry, ALL_ROWS, ALL_ROWS)
+    return Running(
+        over=lambda rows: F.sum(amount).over(rows.rowsBetween(*ALL_ROWS)),
+        summary=lambda _: F.sum(amount),
+        carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*ALL_ROWS)),
+        resume=lambda _, carry: carry,
+    )
 
 
-def last_known(value: ColumnOrName) -> Fold:
+def last_known(value: ColumnOrName) -> Running:
     """The most recent non-null value up to and including the row."""
-    return Fold(
-        value,
-        lambda column: F.last(column, ignorenulls=True),
-        lambda carry, own: F.coalesce(own, carry),
+
+    def newest(column: ColumnOrName, window: WindowSpec, frame: tuple[int, int]) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(*frame))
+
+    return Running(
+        over=lambda rows: newest(value, rows, SO_FAR),
+        summary=lambda order: F.max_by(value, F.when(as_column(value).isNotNull(), order)),
+        carry=lambda summary, slices: newest(summary, slices, BEFORE),
+        resume=lambda rows, carry: F.coalesce(newest(value, rows, SO_FAR), carry),
     )
 
 
@@ -157,7 +164,6 @@ def as_of_join(
         states.select(key, time, state.alias("_state")), allowMissingColumns=True
     )
     is_event = F.col("_state").isNull()
-    tie_break = [name for name in events.columns if name not in (key, time)]
-    order = KeyOrder.by_time([key], [time, is_event, *tie_break], crowded)
+    order = KeyOrder.by_time([key], [time, is_event], crowded)
     held = order.annotate(timeline, _held=last_known("_state"))
     return held.where(is_event).select(*events.columns, "_held.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import list_size
-from tenantlens.sinks.lakehouse import JSON_OPTIONS, Lakehouse
+from tenantlens.sinks.lakehouse import JSON_TIMESTAMPS, Lakehouse
 from tenantlens.sources.listings import parse_listing_pages
 from tenantlens.sources.manifests import old_connection_ids, parse_manifests
 from tenantlens.sources.schemas import MANIFEST
@@ -31,7 +31,7 @@ def store_manifests(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
     one_line = F.replace(F.replace("body", F.lit("\r")), F.lit("\n"))
     record = F.concat(
         F.lit('{"deployment":'),
-        F.to_json(deployment, JSON_OPTIONS),
+        F.to_json(deployment, JSON_TIMESTAMPS),
         F.lit(',"manifest":'),
         F.when(readable, one_line).otherwise("null"),
         F.lit("}"),

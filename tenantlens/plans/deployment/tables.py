@@ -11,6 +11,7 @@ from tenantlens.operators.reshape import cast_columns
 from tenantlens.sinks.catalog import create_table, list_columns, list_tables, overwrite_table
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
+from tenantlens.sources.inline import inline_table
 from tenantlens.sources.inventory import latest
 from tenantlens.sources.listings import in_listing, read_entries
 from tenantlens.sources.manifests import read_manifests, table_definitions
@@ -71,9 +72,10 @@ def create_defined_tables(lake: Lakehouse, definitions: DataFrame) -> list[str]:
     created, refused = [], []
     while True:
         untried = judged.where(F.col("reason").isNull())
-        earliest = first_per_key(untried, ["name"], DEFINITION_ORDER)
+        earliest = first_per_key(untried, ["name"], DEFINITION_ORDER, ["create_sql", "columns"])
+        missing = earliest.join(list_tables(lake).toDF("name"), "name", "left_anti")
         refused_before = len(refused)
-        for row in earliest.join(list_tables(lake).toDF("name"), "name", "left_anti").collect():
+        for row in missing.collect():
             try:
                 create_table(lake, row.name, row.columns)
                 created.append(row.name)
@@ -81,7 +83,7 @@ def create_defined_tables(lake: Lakehouse, definitions: DataFrame) -> list[str]:
                 refused.append((row.create_sql, error.getCondition() or "invalid column list"))
         if len(refused) == refused_before:
             break
-        refusals = lake.spark.createDataFrame(refused, "create_sql string, refusal string")
+        refusals = inline_table(lake.spark, refused, "create_sql string, refusal string")
         judged = distinct.join(refusals, "create_sql", "left").withColumn(
             "reason", F.coalesce(reason, "refusal")
         )

@@ -45,7 +45,7 @@ def unusual_user_days(
     squares = F.aggregate("departures.excess", F.lit(0.0), lambda total, z: total + z * z)
     strongest = F.array_max("departures")
     scored = (
-        join_on(days, tenant_habits, ["tenant_id"], "inner")
+        join_on(_with_own_totals(days), tenant_habits, ["tenant_id"], "inner")
         .withColumn("departures", departures)
         .select(
             *USER_DAY,
@@ -89,13 +89,22 @@ def _user_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _with_own_totals(days: DataFrame) -> DataFrame:
+    """Add sums over all of the user's days, of which there are at most as many as dates."""
+    own_days = Window.partitionBy(USER)
+    totals = {"own_days": F.count("*")}
+    for name in MEASURES:
+        totals[f"{name}_sum"] = F.sum(F.log1p(name))
+        totals[f"{name}_squares"] = F.sum(F.log1p(name) * F.log1p(name))
+    return days.withColumns({name: total.over(own_days) for name, total in totals.items()})
+
+
 def _departure(measure: str, floor: float) -> Column:
     """By how many standard deviations the day's measure exceeds the user's usual one."""
     value = F.log1p(measure)
-    own_days = Window.partitionBy(USER)
-    other_days = F.count("*").over(own_days) - 1
-    others_sum = F.sum(value).over(own_days) - value
-    others_squares = F.sum(value * value).over(own_days) - value * value
+    other_days = F.col("own_days") - 1
+    others_sum = F.col(f"{measure}_sum") - value
+    others_squares = F.col(f"{measure}_squares") - value * value
     others_scatter = others_squares - others_sum * others_sum / F.greatest(other_days, F.lit(1))
 
     evidence = other_days + TENANT_WEIGHT

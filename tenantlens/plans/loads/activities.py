@@ -56,6 +56,7 @@ class ActivityLoad(ExtractLoad):
     mark_columns = ("published_at", "created_at")
 
     def write_raw(self, rows: DataFrame, load_run: int) -> None:
+        """Invalid rows are picked out here, where that is cheap, to parse the JSON only once."""
         dated = rows.withColumn("published_date", utc_day("published_at"))
         days = dated.select("published_date", utc_day("created_at").alias("activity_date"))
         folder = self.raw_folder(load_run)
@@ -63,14 +64,11 @@ class ActivityLoad(ExtractLoad):
             self.lake.spark,
             lambda: self.lake.write_json(folder, dated, ["published_date"], compress=True),
             lambda: self.write_raw_index(days.distinct(), load_run),
+            lambda: self.set_aside(invalid_activities(rows), load_run),
         )
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
-        run_together(
-            self.lake.spark,
-            lambda: ACTIVITIES.append(self.lake, self._typed(rows), load_run),
-            lambda: self.set_aside(invalid_activities(rows), load_run),
-        )
+        ACTIVITIES.append(self.lake, self._typed(rows), load_run)
 
     def rebuild(self, first_day: date, last_day: date) -> None:
         """Replace these days of the curated table, both included, by what the raw layer has."""

@@ -6,42 +6,44 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.picks import last_per_key
+from tenantlens.functions.times import week_start
 from tenantlens.plans.loads.activities import LOAD_TIMES
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.scratch import materialize
 from tenantlens.sinks.tables import AppendedTable, MergedTable
 from tenantlens.sources.activities import once_each, read_activities
 
-WORKSPACE_DAY = ["workspace_id", "activity_date"]
+WORKSPACE_DAY = ["workspace_id", "activity_date", "week"]
 
 DAILY_ACTIVITY = MergedTable(
     "daily_activity",
     """workspace_id string, activity_date date, activities bigint, users bigint,
-    last_increment int""",
-    divided_by="activity_date",
+    last_increment int, week date""",
+    divided_by="week",
 )
 
 # Distinct users cannot be added up across increments, so the counts per user are kept as well.
 DAILY_USER_ACTIVITY = AppendedTable(
     "daily_user_activity",
-    "workspace_id string, activity_date date, user_id string, activities bigint, load_run int",
-    day="activity_date",
+    """workspace_id string, activity_date date, user_id string, activities bigint, week date,
+    load_run int""",
+    day="week",
 )
 
 
 def summarize_increment(lake: Lakehouse, activities: DataFrame, increment: int) -> None:
     """Update the summary rows that an increment of normalised activities touches.
 
-    Only the touched days are read and rewritten. Applying an increment again changes nothing.
+    Only the touched weeks are read and rewritten. Applying an increment again changes nothing.
     """
-    counted = activities.dropna(subset=WORKSPACE_DAY)
+    placed = activities.where(F.col("workspace_id").isNotNull() & F.col("created_at").isNotNull())
+    counted = placed.withColumn("week", week_start("activity_date"))
     per_user = once_each(counted, *WORKSPACE_DAY, "user_id").groupBy(*WORKSPACE_DAY, "user_id")
     DAILY_USER_ACTIVITY.append(lake, per_user.agg(F.count("*").alias("activities")), increment)
 
-    days = [day for (day,) in counted.select("activity_date").distinct().collect()]
     totals = [F.sum("activities").alias("activities"), F.max("load_run").alias("load_run")]
-    touched = (
-        DAILY_USER_ACTIVITY.read(lake, days)
+    touched = materialize(
+        DAILY_USER_ACTIVITY.read(lake, DAILY_USER_ACTIVITY.days_of_run(lake, increment))
         .groupBy(*WORKSPACE_DAY, "user_id")
         .agg(*totals, F.bool_or(F.col("load_run") == increment).alias("touched"))
         .groupBy(*WORKSPACE_DAY)
@@ -49,9 +51,7 @@ def summarize_increment(lake: Lakehouse, activities: DataFrame, increment: int)
         .where("touched")
         .select(*WORKSPACE_DAY, "activities", "users", F.col("load_run").alias("last_increment"))
     )
-    DAILY_ACTIVITY.upsert(
-        lake, touched, lambda rows: last_per_key(rows, WORKSPACE_DAY, ["activities"])
-    )
+    DAILY_ACTIVITY.replace_keys(lake, touched.select(WORKSPACE_DAY), touched)
 
 
 def merge_daily_activity(
@@ -65,4 +65,4 @@ def merge_daily_activity(
         summarize_increment(lake, remaining.where(is_published), increment)
         remaining = remaining.where(~is_published)
     summarize_increment(lake, remaining, len(load_times) + 1)
-    return DAILY_ACTIVITY.read(lake)
+    return DAILY_ACTIVITY.read(lake).drop("week")

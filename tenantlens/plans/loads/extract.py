@@ -1,5 +1,6 @@
 """What all loads have in common: choosing the new rows, keeping them raw, and resuming."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from tenantlens.operators.arrival import beyond_marks, cut_by_arrival, high_water_marks
 from tenantlens.operators.joins import join_on
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.tables import AppendedTable, MergedTable
+from tenantlens.sinks.tables import CuratedTable
 from tenantlens.sources.schemas import TABLES
 from tenantlens.sources.tables import read_source
 
+logger = logging.getLogger(__name__)
+
 
 class ExtractLoad(ABC):
     """The load of one extract from `source_dir` into a lakehouse. Subclass it to add an extract.
@@ -26,7 +29,7 @@ class ExtractLoad(ABC):
     name: ClassVar[str]
     source_table: ClassVar[str]
     # The curated tables, the main one first.
-    tables: ClassVar[Sequence[AppendedTable | MergedTable]]
+    tables: ClassVar[Sequence[CuratedTable]]
     # Rows that are equal in this column are copies.
     id_column: ClassVar[str] = "record_id"
     # A row is new if it lies beyond the greatest value loaded so far in any of these columns.
@@ -59,8 +62,7 @@ class ExtractLoad(ABC):
         if self.land(self.source_rows() if rows is None else rows, initial):
             self.curate_landed()
         elif not resumed:
-            idle_run = self.progress()["landed"] + 1
-            self._record(landed=idle_run, curated=idle_run)
+            self._record_idle_run()
 
     def progress(self) -> dict:
         """The last run that was `landed`, the last one `curated`, and the high-water `marks`."""
@@ -82,6 +84,7 @@ class ExtractLoad(ABC):
         self.write_raw(fresh, load_run)
         raised = {name: max(mark, marks.get(name, mark)) for name, mark in reached.items()}
         self._record(landed=load_run, marks=marks | raised)
+        logger.info("%s: landed run %d", self.name, load_run)
         return True
 
     def curate_landed(self) -> bool:
@@ -92,6 +95,7 @@ class ExtractLoad(ABC):
             raw = self.lake.read_json(self.raw_folder(load_run), TABLES[self.source_table])
             self.curate(raw, load_run)
             self._record(curated=load_run)
+            logger.info("%s: curated run %d", self.name, load_run)
         return bool(pending)
 
     @abstractmethod
@@ -120,5 +124,12 @@ class ExtractLoad(ABC):
         """Quarantine rows of a run, each copy once."""
         self.lake.set_aside(f"{self.name}/load_run={load_run}", rows.distinct())
 
+    def _record_idle_run(self) -> None:
+        """Use up a run number, unless that would pass off a half-written raw folder as landed."""
+        idle_run = self.progress()["landed"] + 1
+        if not self.lake.location(self.raw_folder(idle_run)).exists():
+            self._record(landed=idle_run, curated=idle_run)
+        logger.info("%s: found nothing new", self.name)
+
     def _record(self, **changes: object) -> None:
         self._journal.record(**self.progress() | changes)

@@ -13,6 +13,7 @@ from tenantlens.plans.loads.refreshes import RefreshLoad
 from tenantlens.plans.loads.scans import ScanLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sources.inline import empty_table
 
 EXTRACT_LOADS = {
     load.name: load
@@ -51,7 +52,8 @@ def run_loads(
         return load.tables[0].read(lake).agg(F.lit(name).alias("extract_name"), records)
 
     counts = run_together(lake.spark, *[partial(load_and_count, name) for name in loads])
-    return reduce(DataFrame.union, counts, lake.empty("extract_name string, records bigint"))
+    no_counts = empty_table(lake.spark, "extract_name string, records bigint")
+    return reduce(DataFrame.union, counts, no_counts)
 
 
 def load_all_extracts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumnRenamed("extracted_at", "created_at")
     timeline = activities.select("workspace_id").union(extracts.select("workspace_id"))
     placed = as_of_join(
-        once_each(activities, "workspace_id", "created_at"),
+        once_each(activities, "workspace_id", "created_at").drop("activity_id"),
         placements,
         "workspace_id",
         "created_at",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import or_empty
+from tenantlens.operators.history import versions
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import KeyOrder, following, previous, running_total
 from tenantlens.operators.picks import last_per_key
 from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import once_each, read_activities
@@ -80,19 +80,7 @@ def workspace_history(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = read_source(spark, source_dir, "workspace_extracts")
     sightings = last_per_key(extracts, ["workspace_id", "extracted_at"], ["record_id"], tracked)
     crowded = crowded_keys(extracts, "workspace_id")
-    values = F.struct(*tracked)
-    numbered = KeyOrder.by_time(["workspace_id"], ["extracted_at"], crowded).annotate(
-        sightings,
-        before=previous(values),
-        next_seen_at=following("extracted_at"),
-        version_no=running_total((~values.eqNullSafe(F.col("before"))).cast("int")),
-    )
-    version_no = F.col("version_no").cast("int").alias("version_no")
-    return numbered.groupBy("workspace_id", version_no, *tracked).agg(
-        F.min("extracted_at").alias("valid_from"),
-        F.max_by("next_seen_at", "extracted_at").alias("valid_to"),
-        F.count("*").alias("sightings"),
-    )
+    return versions(sightings, "workspace_id", "extracted_at", tracked, crowded)
 
 
 def workspace_access_review(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,22 +1,20 @@
-"""Tables and views in a lakehouse's catalog database."""
+"""Tables and views in a lakehouse's catalog database.
+
+Every table is external, with its files in `tables/<name>`. The files thus outlive a catalog that
+lasts only as long as its session, and the next session takes them up again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenantlens.sinks.lakehouse import Lakehouse
-
-
-def open_database(lake: Lakehouse) -> str:
-    """Create the lakehouse's database if it is missing, and return its quoted name."""
-    location = lake.path("tables").replace("'", r"\'")
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}` LOCATION '{location}'")
-    return f"`{lake.database}`"
+from tenantlens.sources.inline import empty_table, empty_table_sql, inline_table
 
 
 def list_tables(lake: Lakehouse) -> DataFrame:
     """The `table_name` of every table and view in the database, in lower case."""
-    listing = lake.spark.sql(f"SHOW TABLES IN {open_database(lake)}")
+    listing = lake.spark.sql(f"SHOW TABLES IN {_open_database(lake)}")
     return listing.where(~F.col("isTemporary")).select(F.lower("tableName").alias("table_name"))
 
 
@@ -28,7 +26,7 @@ def list_columns(lake: Lakehouse) -> DataFrame:
         for position, (name, data_type) in enumerate(read_table(lake, table).dtypes)
     ]
     schema = "table_name string, column_pos int, column_name string, data_type string"
-    return lake.spark.createDataFrame(columns, schema)
+    return inline_table(lake.spark, columns, schema)
 
 
 def read_table(lake: Lakehouse, name: str) -> DataFrame:
@@ -39,8 +37,14 @@ def read_table(lake: Lakehouse, name: str) -> DataFrame:
 def create_table(lake: Lakehouse, name: str, columns: str) -> None:
     """Create an empty table unless it exists; raises if `columns` is not just a column list."""
     StructType.fromDDL(columns)
-    table = f"{open_database(lake)}.`{name}`"
-    lake.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
+    _declare(lake, name, None if _has_files(lake, name) else columns)
+
+
+def attach_tables(lake: Lakehouse) -> None:
+    """Enter the tables that earlier sessions stored into this session's catalog."""
+    for name in lake.location("tables").names("*"):
+        if _has_files(lake, name):
+            _declare(lake, name, None)
 
 
 def overwrite_table(lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -49,19 +53,44 @@ def overwrite_table(lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
     The schemas are merged by column name, so that nothing that reads the table breaks: stored
     columns keep their place and are null where `rows` lacks them, and new columns come last.
     """
-    table = f"{open_database(lake)}.`{name}`"
+    if _has_files(lake, name):
+        _declare(lake, name, None)
+    table = f"{_open_database(lake)}.`{name}`"
     if lake.spark.catalog.tableExists(table):
-        stored = lake.spark.table(table).schema
-        layout = lake.spark.range(0).select(F.inline(F.array(F.lit(None).cast(stored)))).limit(0)
-        rows = layout.unionByName(rows, allowMissingColumns=True)
-    rows.write.mode("overwrite").format("parquet").saveAsTable(table)
+        stored = empty_table(lake.spark, lake.spark.table(table).schema.toDDL())
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+    rows.write.saveAsTable(table, "parquet", "overwrite", path=lake.path(f"tables/{name}"))
     return lake.spark.table(table)
 
 
 def publish_view(lake: Lakehouse, name: str, schema: str, files: str | None) -> None:
     """Point a view at the Parquet files under a path or pattern; None makes it empty."""
     if files is None:
-        query = f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0"
+        query = empty_table_sql(schema)
     else:
         query = f"SELECT {', '.join(StructType.fromDDL(schema).names)} FROM parquet.`{files}`"
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {open_database(lake)}.`{name}` AS {query}")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {_open_database(lake)}.`{name}` AS {query}")
+
+
+def _open_database(lake: Lakehouse) -> str:
+    """Create the lakehouse's database if it is missing, and return its quoted name."""
+    database = f"`{lake.database}`"
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(lake, 'tables')}")
+    return database
+
+
+def _declare(lake: Lakehouse, name: str, columns: str | None) -> None:
+    """Make the catalog know a table, by these columns or else by those of its files."""
+    table = f"{_open_database(lake)}.`{name}`"
+    layout = "" if columns is None else f"({columns})"
+    location = _location(lake, f"tables/{name}")
+    lake.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {layout} USING parquet {location}")
+
+
+def _has_files(lake: Lakehouse, name: str) -> bool:
+    return bool(lake.location(f"tables/{name}").names("*.parquet"))
+
+
+def _location(lake: Lakehouse, folder: str) -> str:
+    escaped = lake.path(folder).replace("'", r"\'")
+    return f"LOCATION '{escaped}'"

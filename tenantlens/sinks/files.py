@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,16 +23,24 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of this folder's `column=value` subfolders, in ascending order."""
-        statuses = self._system.globStatus(self._path.suffix(f"/{column}=*"))
-        return [status.getPath().getName().removeprefix(f"{column}=") for status in statuses]
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match the pattern, in ascending order."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches the pattern."""
-        statuses = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        statuses = self._matches(pattern)
         return statuses[-1].getPath().getName() if statuses else None
 
+    def partition_values(self, column: str, holding: str | None = None) -> list[str]:
+        """The values of this folder's `column=value` subfolders, or of those `holding` a name."""
+        if holding is None:
+            names = self.names(f"{column}=*")
+        else:
+            held = self._matches(f"{column}=*/{holding}")
+            names = [status.getPath().getParent().getName() for status in held]
+        return [name.removeprefix(f"{column}=") for name in names]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -57,6 +66,9 @@ class Location:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path.suffix(f"/{pattern}"))
+
 
 @dataclass(frozen=True)
 class Journal:

@@ -5,17 +5,16 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tenantlens.operators.documents import STRICT_JSON
 from tenantlens.sinks.files import Journal, Location
 from tenantlens.sinks.scratch import scratch_folder
 
-# Spark's default format would drop the microseconds of a timestamp.
-JSON_OPTIONS = {
-    **STRICT_JSON,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
+# Spark's default format would drop the microseconds of a timestamp. Reading needs no format, and
+# is much faster without one.
+JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class Lakehouse:
@@ -30,6 +29,7 @@ class Lakehouse:
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.database = database
+        self._written_schemas: dict[str, StructType] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
@@ -46,10 +46,6 @@ class Lakehouse:
         """Where a job records how far it has come."""
         return Journal(self.spark, self.path(f"progress/{job}"))
 
-    def empty(self, schema: str) -> DataFrame:
-        """A table without rows, which Catalyst knows to be empty and plans away."""
-        return self.spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
-
     def write_json(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), compress: bool = False
     ) -> None:
@@ -57,19 +53,21 @@ class Lakehouse:
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-        writer = writer.options(partitionOverwriteMode="static", **JSON_OPTIONS)
-        writer.json(self.path(name), compression="gzip" if compress else "none")
+        writer = writer.options(partitionOverwriteMode="static", **JSON_TIMESTAMPS)
+        writer.options(**FAST_GZIP if compress else {}).json(self.path(name))
 
     def read_json(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).options(**JSON_OPTIONS).json(self.path(name))
+        return self.spark.read.schema(schema).options(**STRICT_JSON).json(self.path(name))
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet, and return the stored rows."""
         rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self._written_schemas[name] = rows.schema
+        return self.read_parquet(name)
 
     def read_parquet(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The stored rows. Unless this object wrote them, finding their schema takes a job."""
+        return self.spark.read.load(self.path(name), "parquet", self._written_schemas.get(name))
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Quarantine rows that a job cannot use; their `reason` column says why."""

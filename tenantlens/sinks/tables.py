@@ -4,68 +4,95 @@ Both are plain Parquet. Each expects one writer at a time.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from tenantlens.sinks.catalog import publish_view
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sources.inline import empty_table
 
 MAX_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """A table of events in folders by `day`, and within a day by the `load_run` that added them.
-
-    A run that is repeated replaces its own folders, which makes appending exactly-once.
-    """
+class CuratedTable(ABC):
+    """The name and declared schema of a table, which any lakehouse may hold."""
 
     name: str
     schema: str
-    day: str
 
     @property
     def folder(self) -> str:
         return f"curated/{self.name}"
 
+    @cached_property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @abstractmethod
+    def read(self, lake: Lakehouse) -> DataFrame:
+        """The table's rows; none before its first write."""
+
+    @abstractmethod
+    def publish(self, lake: Lakehouse) -> None:
+        """Make the table queryable by its name in SQL."""
+
+
+@dataclass(frozen=True)
+class AppendedTable(CuratedTable):
+    """A table of events in folders by `day`, and within a day by the `load_run` that added them.
+
+    A run that is repeated replaces its own folders, which makes appending exactly-once.
+    """
+
+    day: str
+
     def read(self, lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without so much as listing the others."""
         stored = self._stored_days(lake, days)
         if not stored:
-            return lake.empty(self.schema)
+            return empty_table(lake.spark, self.schema)
         root = lake.path(self.folder)
         paths = [root] if days is None else [f"{root}/{self.day}={day}" for day in stored]
         rows = lake.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
-        return rows.select(lake.empty(self.schema).columns)
+        return rows.select(self.fields.names)
+
+    def days_of_run(self, lake: Lakehouse, load_run: int) -> list[date]:
+        """The days to which a run added rows."""
+        stored = lake.location(self.folder).partition_values(self.day, f"load_run={load_run}")
+        return [date.fromisoformat(day) for day in stored]
 
     def append(self, lake: Lakehouse, rows: DataFrame, load_run: int) -> None:
         """Add the rows of a run, in place of whatever an earlier try of that run left."""
         self._write(lake, rows.withColumn("load_run", F.lit(load_run)))
 
     def replace_days(self, lake: Lakehouse, rows: DataFrame, days: Collection[date]) -> None:
-        """Make the given days hold exactly their part of `rows`, and leave all other days."""
-        if not days:
-            return
-        root = lake.path(self.folder)
+        """Write the given days anew from their part of `rows`, and leave all other days.
+
+        If `rows` has nothing for a run that a day holds, their source has lost data. The stored
+        rows may then be the last copy, so they are kept and an error names their folders.
+        """
         before = set(self.read(lake, days).inputFiles())
         self._write(lake, rows.where(F.col(self.day).isin(list(days))))
-        survivors = before.intersection(self.read(lake, days).inputFiles())
-        nothing = lake.empty(self.schema).drop(self.day, "load_run")
-        for day, load_run in {tuple(file.split("/")[-3:-1]) for file in survivors}:
-            nothing.write.mode("overwrite").parquet(f"{root}/{day}/{load_run}")
+        kept = before.intersection(self.read(lake, days).inputFiles())
+        if kept:
+            folders = sorted({file.rpartition("/")[0] for file in kept})
+            raise LookupError(f"No rows were found to replace those in {', '.join(folders)}")
 
     def publish(self, lake: Lakehouse) -> None:
-        """Make the table queryable by its name in SQL."""
         files = lake.path(self.folder) if self._stored_days(lake, None) else None
         publish_view(lake, self.name, self.schema, files)
 
     def _write(self, lake: Lakehouse, rows: DataFrame) -> None:
         (
-            rows.select(lake.empty(self.schema).columns)
+            rows.select(self.fields.names)
             .hint("rebalance", self.day)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -79,21 +106,15 @@ class AppendedTable:
 
 
 @dataclass(frozen=True)
-class MergedTable:
+class MergedTable(CuratedTable):
     """A table whose rows change, divided into parts by a date or by a hash of `divided_by`.
 
     A merge rewrites only the parts that its changes fall into. It writes them to a new folder and
     then records which folder holds each part, so a stop at any moment leaves the previous table.
     """
 
-    name: str
-    schema: str
     divided_by: str
 
-    @property
-    def folder(self) -> str:
-        return f"curated/{self.name}"
-
     def read(self, lake: Lakehouse) -> DataFrame:
         return self._read(lake, self.current_folders(lake))
 
@@ -121,7 +142,7 @@ class MergedTable:
 
         def replaced(stored: DataFrame) -> DataFrame:
             kept = stored.join(keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.select(stored.columns))
+            return kept.unionByName(rows.select(self.fields.names))
 
         self._rewrite(lake, keys, replaced)
 
@@ -144,29 +165,30 @@ class MergedTable:
     ) -> None:
         """Replace the parts that `changes` fall into by `merge` of them; None starts afresh."""
         journal = lake.journal(self.folder)
-        state = journal.last()
-        parts = {} if changes is None else state.get("parts", {})
+        state = {} if changes is None else journal.last()
+        parts = state.get("parts", {})
         buckets = state.get("buckets", min(lake.spark.sparkContext.defaultParallelism, MAX_BUCKETS))
-        part = self._part(lake.empty(self.schema), buckets)
+        part = self._part(buckets)
 
         touched = changes.select(part).distinct().collect() if parts else []
         stored = self._read(lake, [parts.pop(name) for (name,) in touched if name in parts])
         version = f"version-{uuid.uuid4().hex}"
-        merged = merge(stored).select(*stored.columns, part).hint("rebalance", "part")
+        merged = merge(stored).select(*self.fields.names, part).hint("rebalance", "part")
         merged.write.partitionBy("part").parquet(lake.path(f"{self.folder}/{version}"))
 
         for name in lake.location(f"{self.folder}/{version}").partition_values("part"):
             parts[name] = f"{version}/part={name}"
-        journal.record(parts=parts, buckets=buckets, load_run=load_run)
+        merged_run = state.get("load_run") if load_run is None else load_run
+        journal.record(parts=parts, buckets=buckets, load_run=merged_run)
 
-    def _part(self, rows: DataFrame, buckets: int) -> Column:
+    def _part(self, buckets: int) -> Column:
         value = F.col(self.divided_by)
-        if dict(rows.dtypes)[self.divided_by] != "date":
+        if self.fields[self.divided_by].dataType != DateType():
             value = F.pmod(F.xxhash64(value), F.lit(buckets))
         return value.cast("string").alias("part")
 
     def _read(self, lake: Lakehouse, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return lake.empty(self.schema)
+            return empty_table(lake.spark, self.schema)
         paths = [lake.path(f"{self.folder}/{folder}") for folder in folders]
         return lake.spark.read.schema(self.schema).parquet(*paths)

@@ -1,21 +1,23 @@
 """Streams of activities: the curated table, daily counts, and hourly load per capacity."""
 
+from abc import abstractmethod
 from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import HOUR, period_start, week_start
-from tenantlens.operators.arrival import as_mark, between_marks
+from tenantlens.functions.times import HOUR, period_start, utc_day, week_start
 from tenantlens.operators.joins import join_on
 from tenantlens.plans.loads.activities import invalid_activities, valid_activities
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sinks.tables import AppendedTable, MergedTable
-from tenantlens.sources.activities import has_failed, normalize_activities
+from tenantlens.sources.activities import has_failed
 from tenantlens.sources.inventory import latest
 from tenantlens.sources.tables import read_source
+from tenantlens.streaming.copies import BatchSpan, enter_in_ledger
 from tenantlens.streaming.feed import Feed
 
 STREAMED_ACTIVITIES = AppendedTable(
@@ -25,13 +27,6 @@ STREAMED_ACTIVITIES = AppendedTable(
     load_run int""",
     day="activity_date",
 )
-
-# Each counting stream keeps a ledger of the activities it has counted.
-_LEDGER = """activity_id bigint, created_at timestamp, published_at timestamp, activity_date date,
-    succeeded boolean, load_run int"""
-TREND_LEDGER = AppendedTable("trend_ledger", f"{_LEDGER}, operation string", day="activity_date")
-LOAD_LEDGER = AppendedTable("load_ledger", f"{_LEDGER}, workspace_id string", day="activity_date")
-
 OPERATION_TREND = MergedTable(
     "operation_trend",
     """activity_date date, operation string, activities bigint, failures bigint,
@@ -45,91 +40,93 @@ CAPACITY_LOAD = MergedTable(
 )
 
 
-def append_unseen(
-    lake: Lakehouse, table: AppendedTable, activities: DataFrame, batch_id: int
-) -> DataFrame:
-    """Append the activities that no earlier micro-batch brought, and return them.
-
-    A copy has the day and the publication time of its original. So only the batch's days are
-    searched, and within them Parquet statistics skip what was published at other times.
-    """
-    published = as_mark(activities, "published_at")
-    bounds = activities.agg(F.collect_set("activity_date"), F.min(published), F.max(published))
-    days, first, last = bounds.first()
-    if days:
-        earlier = table.read(lake, days).where(F.col("load_run") < batch_id)
-        seen = between_marks(earlier, "published_at", first - 1, last)
-        arrived = activities.select(earlier.drop("load_run").columns).distinct()
-        table.append(lake, arrived.join(seen, "activity_id", "left_anti"), batch_id)
-    return table.read(lake, days).where(F.col("load_run") == batch_id)
-
-
-def _new_counts(lake: Lakehouse, ledger: AppendedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's uncounted activities, each as a count of one that can be added to the totals."""
-    timed = normalize_activities(batch.where(F.col("created_at").isNotNull()))
-    return append_unseen(lake, ledger, timed, batch_id).withColumns(
-        {
-            "week": week_start("activity_date"),
-            "activities": F.lit(1),
-            "failures": has_failed().cast("int"),
-        }
-    )
-
-
 class ActivityFeed(Feed):
     """Appends valid activities to a curated table and quarantines the others, each once."""
 
     name = "streamed_activities"
     source_table = "activity_log"
     arrival_column = "published_at"
+    tables = (STREAMED_ACTIVITIES,)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("succeeded", "details")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        valid = valid_activities(batch)
+        span = BatchSpan.of(batch, batch_id)
+        if span is None:
+            return
+        stored = STREAMED_ACTIVITIES.read(self.lake, span.activity_dates)
+        unseen = span.unseen(valid_activities(batch), stored)
+        quarantine = f"quarantine/{self.name}"
         run_together(
             self.lake.spark,
-            lambda: append_unseen(self.lake, STREAMED_ACTIVITIES, valid, batch_id),
-            lambda: self._set_aside(invalid_activities(batch).distinct(), batch_id),
+            lambda: STREAMED_ACTIVITIES.append(self.lake, unseen, batch_id),
+            lambda: enter_in_ledger(self.lake, quarantine, invalid_activities(batch), span),
         )
 
     def result(self) -> DataFrame:
         return STREAMED_ACTIVITIES.read(self.lake).drop("load_run")
 
-    def _set_aside(self, invalid: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            earlier = self.lake.quarantined(self.name).where(F.col("load_run") < batch_id)
-            invalid = invalid.join(earlier, "activity_id", "left_anti")
-        self.lake.set_aside(f"{self.name}/load_run={batch_id}", invalid)
 
+class CountingFeed(Feed):
+    """Adds each timed activity to stored counts once, by keeping a ledger of those counted."""
 
-class OperationTrendFeed(Feed):
-    """Keeps counts per day and operation; a late activity corrects its own day."""
-
-    name = "operation_trend"
     source_table = "activity_log"
     arrival_column = "published_at"
+    # What the counts need to know of an activity, apart from its time and outcome.
+    counted_by: ClassVar[str]
+
+    @abstractmethod
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add rows with a `week`, `activities` and `failures` to the stored counts."""
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        times = ["created_at", "published_at"]
+        return rows.select("activity_id", *times, "succeeded", self.counted_by)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("week", "activity_date", "operation").agg(
-                F.sum("activities").alias("activities"),
-                F.sum("failures").alias("failures"),
-                F.max("last_activity_at").alias("last_activity_at"),
-            )
+        timed = batch.where(F.col("created_at").isNotNull())
+        span = BatchSpan.of(timed, batch_id)
+        if span is None:
+            return
+        uncounted = enter_in_ledger(self.lake, f"ledgers/{self.name}", timed, span)
+        counts = {
+            "week": week_start(utc_day("created_at")),
+            "activities": F.lit(1),
+            "failures": has_failed().cast("int"),
+        }
+        self.add(uncounted.withColumns(counts), batch_id)
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("activities", "failures")]
+
+
+class OperationTrendFeed(CountingFeed):
+    """Keeps counts per day and operation; a late activity corrects its own day."""
+
+    name = "operation_trend"
+    tables = (OPERATION_TREND,)
+    counted_by = "operation"
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        def per_day(rows: DataFrame) -> DataFrame:
+            last = F.max("last_activity_at").alias("last_activity_at")
+            return rows.groupBy("week", "activity_date", "operation").agg(*_totals(), last)
 
-        counts = _new_counts(self.lake, TREND_LEDGER, batch, batch_id)
-        counts = counts.withColumnRenamed("created_at", "last_activity_at")
-        OPERATION_TREND.upsert(self.lake, add(counts), add, batch_id)
+        times = {"activity_date": utc_day("created_at"), "last_activity_at": F.col("created_at")}
+        OPERATION_TREND.upsert(self.lake, per_day(counts.withColumns(times)), per_day, batch_id)
 
     def result(self) -> DataFrame:
         return OPERATION_TREND.read(self.lake).drop("week")
 
 
-class CapacityLoadFeed(Feed):
+class CapacityLoadFeed(CountingFeed):
     """Keeps counts per capacity and hour, by the inventory in `source_dir` when the job starts."""
 
     name = "capacity_load"
-    source_table = "activity_log"
-    arrival_column = "published_at"
+    tables = (CAPACITY_LOAD,)
+    counted_by = "workspace_id"
 
     @cached_property
     def placements(self) -> DataFrame:
@@ -137,15 +134,14 @@ class CapacityLoadFeed(Feed):
         extracts = read_source(self.lake.spark, self.source_dir, "workspace_extracts")
         return materialize(latest(extracts, "workspace_id", "capacity_id"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add(counts: DataFrame, key: str = "capacity_id") -> DataFrame:
-            totals = [F.sum(name).alias(name) for name in ("activities", "failures")]
-            return counts.groupBy("week", "hour_start", key).agg(*totals)
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        def per_capacity(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("week", "hour_start", "capacity_id").agg(*_totals())
 
-        counts = _new_counts(self.lake, LOAD_LEDGER, batch, batch_id)
-        hourly = add(counts.withColumn("hour_start", period_start("created_at", HOUR)), "workspace_id")
+        hour_start = period_start("created_at", HOUR).alias("hour_start")
+        hourly = counts.groupBy("week", hour_start, "workspace_id").agg(*_totals())
         placed = hourly.join(self.placements, "workspace_id", "left").drop("workspace_id")
-        CAPACITY_LOAD.upsert(self.lake, placed, add, batch_id)
+        CAPACITY_LOAD.upsert(self.lake, placed, per_capacity, batch_id)
 
     def result(self) -> DataFrame:
         extracts = read_source(self.lake.spark, self.source_dir, "capacity_extracts")

@@ -1,6 +1,8 @@
 """What all streams have in common: the file source, the checkpoint and replaying history."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -8,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenantlens.operators.arrival import cut_by_arrival
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.tables import CuratedTable
 from tenantlens.sources.schemas import TABLES
 from tenantlens.sources.tables import read_source
 
+logger = logging.getLogger(__name__)
+
 
 class Feed(ABC):
     """A stream of landed files that is applied to a lakehouse, one micro-batch at a time.
@@ -23,12 +28,17 @@ class Feed(ABC):
     source_table: ClassVar[str]
     # The column that tells in which order the rows first arrived.
     arrival_column: ClassVar[str]
+    tables: ClassVar[Sequence[CuratedTable]]
 
     def __init__(self, lake: Lakehouse, source_dir: str) -> None:
         """`source_dir` has the tables to look things up in, and the history to replay."""
         self.lake = lake
         self.source_dir = source_dir
 
+    @abstractmethod
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Just the columns that `apply` needs; Spark prunes none on the way into a micro-batch."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring one micro-batch into the stored tables."""
@@ -50,9 +60,15 @@ class Feed(ABC):
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
             .load(landing_dir, file_format)
         )
+
+        def apply_and_log(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            logger.info("%s: applied micro-batch %d", self.name, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            files.writeStream.foreachBatch(self.apply)
+            self.narrow(files)
+            .writeStream.foreachBatch(apply_and_log)
             .option("checkpointLocation", self.lake.path(f"progress/streams/{self.name}"))
             .trigger(**trigger)
             .start()
@@ -61,7 +77,7 @@ class Feed(ABC):
     def deliver(self, rows: DataFrame) -> None:
         """Land the rows in the lakehouse's own landing folder, catch up with it, and stop."""
         landing_dir = self.lake.path(f"landing/{self.name}")
-        rows.write.mode("append").parquet(landing_dir)
+        self.narrow(rows).write.mode("append").parquet(landing_dir)
         self.start(landing_dir).awaitTermination()
 
     def replay(self, deliveries: int) -> DataFrame:

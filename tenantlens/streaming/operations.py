@@ -24,6 +24,10 @@ class OperationFeed(Feed):
     name = "operation_status"
     source_table = "service_calls"
     arrival_column = "call_id"
+    tables = (DECIDING_POLLS,)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.select("call_kind", *DECIDING_POLLS.fields.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         DECIDING_POLLS.upsert(self.lake, operation_polls(batch), deciding_polls)

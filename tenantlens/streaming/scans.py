@@ -25,11 +25,14 @@ class InventoryFeed(Feed):
     name = "artifact_inventory"
     source_table = "workspace_scans"
     arrival_column = "record_id"
+    tables = (INVENTORY, INVENTORY_SCANS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def narrow(self, rows: DataFrame) -> DataFrame:
         artifacts = artifact_list("artifact_type", "display_name", "modified_at")
-        scans = batch.select("workspace_id", "tenant_id", *EXTRACT_ORDER, artifacts)
-        merge_scans(self.lake, scans, INVENTORY_SCANS, {INVENTORY: distinct_artifacts})
+        return rows.select("workspace_id", "tenant_id", *EXTRACT_ORDER, artifacts)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        merge_scans(self.lake, batch, INVENTORY_SCANS, {INVENTORY: distinct_artifacts})
 
     def result(self) -> DataFrame:
         return INVENTORY.read(self.lake)

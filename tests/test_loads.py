@@ -94,7 +94,7 @@ def test_the_daily_summary_counts_a_user_once_across_increments(spark, lake):
     second = [activity(3, user_id=" ANN@a.example"), activity(4, user_id="bob@a.example")]
     for increment, log in [(1, first), (2, second), (2, second), (1, first)]:
         apply(increment, *log)
-    summary = DAILY_ACTIVITY.read(lake).drop("activity_date")
+    summary = DAILY_ACTIVITY.read(lake).drop("activity_date", "week")
     assert tuples(summary) == [("quiet", 1, 1, 1), ("w", 3, 2, 2)]
 
 
