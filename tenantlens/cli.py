@@ -1,38 +1,31 @@
-"""The command line: deploy, load, rebuild, stream and query."""
+"""Deploy, load and report on a lakehouse that monitors the tenants of a reporting platform."""
 
 import argparse
+import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens import queries
 from tenantlens.plans.deployment.connections import CONNECTION_NAMES, ServiceAddress
 from tenantlens.plans.deployment.job import Deployment
-from tenantlens.plans.deployment.landing import TYPED_MANIFESTS
-from tenantlens.plans.deployment.tables import create_defined_tables
-from tenantlens.plans.loads.activities import ActivityLoad
-from tenantlens.plans.loads.job import EXTRACT_LOADS, run_loads
+from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
+from tenantlens.plans.loads.job import EXTRACT_LOADS, load_status, run_loads
+from tenantlens.plans.publishing import attach_lakehouse, publish_reports
 from tenantlens.session import build_session
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sources.manifests import table_definitions
-from tenantlens.streaming.activities import ActivityFeed, CapacityLoadFeed, OperationTrendFeed
-from tenantlens.streaming.operations import OperationFeed
-from tenantlens.streaming.scans import InventoryFeed
-
-FEEDS = {
-    feed.name: feed
-    for feed in (ActivityFeed, OperationTrendFeed, CapacityLoadFeed, OperationFeed, InventoryFeed)
-}
+from tenantlens.streaming.job import FEEDS
 
 
 def deploy(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the requests that install or upgrade every target workspace."""
-    lake = _lakehouse(spark, options)
     addresses = {name: ServiceAddress(*address) for name, *address in options.connection}
-    summary = Deployment(lake, options.source, addresses).run()
+    deployment = Deployment(_lakehouse(spark, options), options.source, addresses)
+    summary = deployment.run()
     if options.create_tables:
-        create_defined_tables(lake, table_definitions(lake.read_parquet(TYPED_MANIFESTS)))
+        deployment.create_tables()
     _show(summary.groupBy("outcome").count())
 
 
@@ -43,8 +36,14 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload a range of days of the curated activities from the raw layer."""
-    activities = ActivityLoad(_lakehouse(spark, options), options.source)
-    activities.rebuild(options.first_day, options.last_day)
+    lake = _lakehouse(spark, options)
+    ActivityLoad(lake, options.source).rebuild(options.first_day, options.last_day)
+    ACTIVITIES.publish(lake)
+
+
+def status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how far each extract is loaded, what is waiting and what was set aside."""
+    _show(load_status(_lakehouse(spark, options), options.source))
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,13 +53,24 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(feed.result())
 
 
+def publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the results of queries as tables of the lakehouse, for dashboards to read."""
+    reports = [getattr(queries, name) for name in options.names]
+    publish_reports(_lakehouse(spark, options), options.source, reports)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement over the lakehouse's tables."""
+    lake = _lakehouse(spark, options)
+    attach_lakehouse(lake)
+    spark.catalog.setCurrentDatabase(lake.database)
+    _show_or_store(spark.sql(options.statement), options.output)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one query, and show its first rows or store all of them."""
-    rows = getattr(queries, options.name)(spark, options.source)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    """Run one query over the source tables."""
+    rows = getattr(queries, options.name)(spark, options.source, **options.parameters)
+    _show_or_store(rows, options.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,12 +78,20 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default the launcher's")
     commands = parser.add_subparsers(required=True)
 
-    def command(action: Callable, writes: bool = True) -> argparse.ArgumentParser:
-        arguments = commands.add_parser(action.__name__, help=action.__doc__)
+    def command(
+        action: Callable, source: bool = True, lake: bool = True
+    ) -> argparse.ArgumentParser:
+        arguments = commands.add_parser(
+            action.__name__,
+            help=action.__doc__,
+            description=action.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         arguments.set_defaults(action=action)
-        arguments.add_argument("--source", required=True, help="folder of the source tables")
-        if writes:
-            arguments.add_argument("--lakehouse", required=True, help="folder to write to")
+        if source:
+            arguments.add_argument("--source", required=True, help="folder of the source tables")
+        if lake:
+            arguments.add_argument("--lakehouse", required=True, help="folder of the lakehouse")
             arguments.add_argument("--database", default="monitoring", help="its catalog database")
         return arguments
 
@@ -96,29 +114,94 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("--first-day", required=True, type=date.fromisoformat)
     arguments.add_argument("--last-day", required=True, type=date.fromisoformat)
 
+    command(status)
+
     arguments = command(stream)
     arguments.add_argument("feed", choices=FEEDS)
     arguments.add_argument("--landing", required=True, help="folder in which new files arrive")
     arguments.add_argument("--format", choices=["parquet", "json"], default="parquet")
     arguments.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
-    arguments = command(query, writes=False)
+    arguments = command(publish)
+    arguments.add_argument("names", nargs="+", choices=queries.__all__, metavar="name")
+
+    output_help = "new folder for all rows, as Parquet; by default the first are shown"
+    arguments = command(sql, source=False)
+    arguments.add_argument("statement")
+    arguments.add_argument("--output", help=output_help)
+
+    arguments = command(query, lake=False)
     arguments.add_argument("name", choices=queries.__all__, metavar="name")
-    arguments.add_argument("--output", help="new folder for the result, as Parquet")
+    arguments.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    arguments.add_argument("--output", help=output_help)
+    arguments.epilog = "queries:\n" + "\n".join(map(_describe, queries.__all__))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
-    if options.action is deploy and {name for name, *_ in options.connection} != {*CONNECTION_NAMES}:
-        parser.error(f"give --connection for each of {CONNECTION_NAMES}")
+    try:
+        _check(options)
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tenantlens").setLevel(logging.INFO)
     options.action(build_session(options.master), options)
 
 
+def _check(options: argparse.Namespace) -> None:
+    """Find what is wrong with the options before a session is started."""
+    if options.action is deploy:
+        if {name for name, *_ in options.connection} != set(CONNECTION_NAMES):
+            raise ValueError(f"give --connection for each of {CONNECTION_NAMES}")
+    elif options.action is rebuild:
+        if options.first_day > options.last_day:
+            raise ValueError("--first-day must not be after --last-day")
+    elif options.action is query:
+        readers = _parameter_readers(options.name)
+        options.parameters = {}
+        for name, _, text in (setting.partition("=") for setting in options.set):
+            if name not in readers:
+                raise ValueError(f"{options.name} takes only the parameters {list(readers)}")
+            options.parameters[name] = readers[name](text)
+
+
+def _parameter_readers(name: str) -> dict[str, Callable[[str], object]]:
+    """The parameters of a query that can be given as text, each with how to read it."""
+    by_type = {
+        int: int,
+        float: float,
+        date: date.fromisoformat,
+        datetime: _instant,
+        Sequence[datetime]: lambda text: [_instant(part) for part in text.split(",")],
+    }
+    parameters = inspect.signature(getattr(queries, name)).parameters.values()
+    settable = [parameter for parameter in parameters if parameter.annotation in by_type]
+    return {parameter.name: by_type[parameter.annotation] for parameter in settable}
+
+
+def _instant(text: str) -> datetime:
+    """An ISO time, which is in UTC unless it says otherwise."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _describe(name: str) -> str:
+    purpose = inspect.getdoc(getattr(queries, name)).splitlines()[0]
+    return f"  {name}({', '.join(_parameter_readers(name))})\n      {purpose}"
+
+
 def _lakehouse(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, options.lakehouse, options.database)
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)
+
+
+def _show_or_store(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)

@@ -69,7 +69,7 @@ class KeyOrder:
 
     def _annotate_slices(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         number = F.coalesce(self.slice_by, F.lit(FIRST_SLICE))
-        # Null equals null inside a record, so a plain join will do, whose shuffle the window reuses.
+        # Null equals null inside a record, so the join is a plain one and shares its shuffle.
         place = {"_slice": number, "_key": F.struct(*self.keys)}
         sliced = rows.withColumns(place)
 

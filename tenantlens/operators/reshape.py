@@ -32,7 +32,8 @@ def drill_down(rows: DataFrame, levels: Sequence[str], **measures: Column) -> Da
     """
     depth = (len(levels) - F.bit_count(F.grouping_id())).cast("int")
     totals = [measure.alias(name) for name, measure in measures.items()]
-    return rows.rollup(*levels).agg(depth.alias("depth"), *totals).select("depth", *levels, *measures)
+    grouped = rows.rollup(*levels).agg(depth.alias("depth"), *totals)
+    return grouped.select("depth", *levels, *measures)
 
 
 def add_up(key: str, *sources: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:

@@ -93,7 +93,8 @@ def store_connections(
     """Store the planned connections, and write a request for each one to create."""
     stored = lake.write_parquet(RESOLVED_CONNECTIONS, connections)
     missing = stored.where(F.col("action") == "create")
-    write_requests(lake, "connections", missing, F.lit("connections"), connection_request(addresses))
+    body = connection_request(addresses)
+    write_requests(lake, "connections", missing, F.lit("connections"), body)
     return stored
 
 

@@ -3,11 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.payloads import decode_payload
 from tenantlens.functions.text import count_occurrences, has_text
+from tenantlens.operators.documents import with_column_once
 from tenantlens.operators.graphs import dependency_levels
 from tenantlens.operators.literals import find_literals
+from tenantlens.operators.picks import first_per_key
+from tenantlens.plans.deployment.identifiers import (
+    own_map_pos,
+    read_identifier_pairs,
+    source_identifiers,
+)
 from tenantlens.sinks.scratch import materialize
-from tenantlens.sources.manifests import ITEM, manifest_items, read_manifests, with_text
+from tenantlens.sources.manifests import (
+    ITEM,
+    definition_parts,
+    manifest_items,
+    read_manifests,
+    with_text,
+)
 
 
 def read_item_texts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,3 +75,31 @@ def deploy_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     return graphs.select("deploy_id", F.posexplode(placed).alias("item_pos", "item")).select(
         *ITEM, F.array_size("item.needs").alias("dependencies"), "item.wave"
     )
+
+
+def stale_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source ids that a definition names and the deployment has no pair to replace.
+
+    Such an item goes on using the source workspace. The `cause` is that the id has 'no_new_id' at
+    all, as after a failed creation; that it stands in a 'later_part', which is never rewritten; or
+    that its bearer is 'deployed_later', or is the item itself.
+    """
+    manifests = materialize(read_manifests(spark, source_dir))
+    key = ["deploy_id", "old_id"]
+    old_ids = first_per_key(source_identifiers(manifests), key, ["map_pos"], ["kind"])
+    pairs = read_identifier_pairs(spark, source_dir, manifests)
+    first_pairs = first_per_key(pairs, key, ["map_pos"], ["map_pos", "new_id"])
+
+    parts = definition_parts(manifest_items(manifests))
+    texts = with_column_once(parts, "text", decode_payload("payload")).drop("payload")
+    cause = (
+        F.when(F.col("new_id").isNull(), "no_new_id")
+        .when(F.col("part_pos") > 0, "later_part")
+        .when(F.col("map_pos") >= own_map_pos(), "deployed_later")
+    )
+    return (
+        find_literals(texts, old_ids, "deploy_id", "text", "old_id")
+        .join(first_pairs, key, "left")
+        .select(*ITEM, "part_pos", "old_id", "kind", "new_id", cause.alias("cause"))
+        .where(F.col("cause").isNotNull() & ~F.col("old_id").eqNullSafe(F.col("new_id")))
+    )

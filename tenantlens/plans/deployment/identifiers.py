@@ -29,25 +29,39 @@ def ordered_pairs() -> Column:
     return F.sort_array(F.collect_list(F.struct("map_pos", "old_id", "new_id")))
 
 
+def source_identifiers(manifests: DataFrame) -> DataFrame:
+    """Every non-empty `old_id` of a manifest, with its `kind` and its place in the map."""
+    ids = _placed(manifests, F.concat(_leading_ids(), "items.org_id"))
+    return ids.where(has_text("old_id")).drop("workspace_id")
+
+
 def identifier_pairs(manifests: DataFrame, connections: DataFrame, items: DataFrame) -> DataFrame:
     """The map, from planned connections and resolved items, without pairs that lack a side."""
-    old_ids = F.concat(F.array("old_workspace"), old_connection_ids())
-    leading = manifests.select(
-        "deploy_id", "workspace_id", F.posexplode(old_ids).alias("map_pos", "old_id")
-    ).join(
+    leading = _placed(manifests, _leading_ids()).join(
         connections.withColumn("map_pos", F.col("connection_pos") + 1),
         ["deploy_id", "map_pos"],
         "left",
     )
-    is_workspace = F.col("map_pos") == 0
-    new_id = F.when(is_workspace, F.col("workspace_id")).otherwise(F.col("connection_id"))
-    kind = F.when(is_workspace, "workspace").otherwise("connection")
-    pairs = leading.select(
-        "deploy_id", "map_pos", kind.alias("kind"), "old_id", new_id.alias("new_id")
-    ).union(items.select("deploy_id", own_map_pos(), F.lit("item"), "org_id", "new_id"))
+    new_id = F.when(F.col("map_pos") == 0, F.col("workspace_id")).otherwise(F.col("connection_id"))
+    pairs = leading.select("deploy_id", "map_pos", "kind", "old_id", new_id.alias("new_id")).union(
+        items.select("deploy_id", own_map_pos(), F.lit("item"), "org_id", "new_id")
+    )
     return pairs.where(has_text("old_id") & has_text("new_id"))
 
 
+def _leading_ids() -> Column:
+    return F.concat(F.array("old_workspace"), old_connection_ids())
+
+
+def _placed(manifests: DataFrame, old_ids: Column) -> DataFrame:
+    place = F.col("map_pos")
+    kind = F.when(place == 0, "workspace").when(place < LEADING_PAIRS, "connection")
+    placed = F.posexplode(old_ids).alias("map_pos", "old_id")
+    return manifests.select("deploy_id", "workspace_id", placed).withColumn(
+        "kind", kind.otherwise("item")
+    )
+
+
 def read_identifier_pairs(spark: SparkSession, source_dir: str, manifests: DataFrame) -> DataFrame:
     """The map of the given manifests, from the source's listings and calls."""
     entries = read_entries(spark, source_dir)

@@ -12,6 +12,7 @@ from tenantlens.operators.reshape import align_lists
 from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.manifests import (
     ITEM,
+    definition_parts,
     manifest_items,
     old_connection_ids,
     parse_manifests,
@@ -37,9 +38,7 @@ def manifest_items_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every part of every definition: its text and clean encoding, or how it is damaged."""
-    parts = manifest_items(read_manifests(spark, source_dir)).select(
-        *ITEM, F.posexplode("definition.parts.payload").alias("part_pos", "payload")
-    )
+    parts = definition_parts(manifest_items(read_manifests(spark, source_dir)))
     parts = with_column_once(parts, "bytes", payload_bytes("payload"))
     content = utf8_text(F.col("bytes"))
     state = (

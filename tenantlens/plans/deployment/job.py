@@ -1,5 +1,6 @@
 """The whole install or upgrade, for every target workspace at once."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -22,12 +23,19 @@ from tenantlens.plans.deployment.landing import (
     store_manifests,
 )
 from tenantlens.plans.deployment.models import REBOUND_MODELS, store_rebinds, store_refreshes
-from tenantlens.plans.deployment.tables import store_region_lookup, unlisted_definitions
+from tenantlens.plans.deployment.tables import (
+    create_defined_tables,
+    store_region_lookup,
+    unlisted_definitions,
+)
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.listings import page_entries
+from tenantlens.sources.manifests import table_definitions
 from tenantlens.sources.tables import read_source
 
+logger = logging.getLogger(__name__)
+
 MISSING_TABLES = "deployment/missing_tables"
 SUMMARY = "deployment/summary"
 
@@ -61,10 +69,16 @@ class Deployment:
         journal = self.lake.journal("deployment")
         remaining = journal.last().get("remaining") or list(stages)
         while remaining:
-            run_together(self.lake.spark, *stages[remaining.pop(0)])
+            stage = remaining.pop(0)
+            run_together(self.lake.spark, *stages[stage])
             journal.record(remaining=remaining)
+            logger.info("deployment: finished the stage '%s'", stage)
         return self.lake.read_parquet(SUMMARY)
 
+    def create_tables(self) -> list[str]:
+        """After a run, create in this lakehouse the defined tables that it lacks, and name them."""
+        return create_defined_tables(self.lake, table_definitions(self._manifests()))
+
     def land_manifests(self) -> None:
         store_manifests(self.lake, self._source("manifests"))
 

@@ -58,7 +58,8 @@ def store_rebinds(
     route = _model_route("Default.UpdateDatasources")
     body = json_record(updateDetails=F.col("update_details"))
     write_requests(lake, "rebinds", stored.where(reason.isNull()), route, body, "model_name")
-    lake.set_aside("models", stored.where(reason.isNotNull()).select(*MODEL, reason.alias("reason")))
+    unbound = stored.select(*MODEL, reason.alias("reason")).dropna(subset="reason")
+    lake.set_aside("models", unbound)
     return stored
 
 

@@ -1,8 +1,11 @@
 """Folding the logs of polls and retries into outcomes."""
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.times import MICROS_PER_SECOND, micros_between
 from tenantlens.operators.ordering import KeyOrder, running_total
 from tenantlens.operators.picks import top_per_key
 from tenantlens.operators.skew import crowded_keys
@@ -11,7 +14,6 @@ from tenantlens.sources.tables import read_source
 
 OPERATION = ["deploy_id", "operation_id"]
 MAX_REBIND_TRIES = 3
-HTTP_OK = 200
 
 
 def operation_polls(calls: DataFrame) -> DataFrame:
@@ -56,12 +58,13 @@ def rebind_outcomes(calls: DataFrame, max_tries: int = MAX_REBIND_TRIES) -> Data
     target = ["deploy_id", "target_name"]
     tries = calls_of_kind(calls, "rebind").select(*target, *CALL_ORDER, "status_code").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("try_no", "status_code")))
+    has_worked = F.col("status_code") == HTTPStatus.OK
     allowed = (
         top_per_key(tries, target, CALL_ORDER, max_tries, "try_no")
         .groupBy(*target)
         .agg(
             in_order["status_code"].alias("codes"),
-            F.min(F.when(F.col("status_code") == HTTP_OK, F.col("try_no"))).alias("success_at"),
+            F.min(F.when(has_worked, F.col("try_no"))).alias("success_at"),
         )
     )
     attempts = F.coalesce("success_at", F.array_size("codes"))
@@ -77,3 +80,31 @@ def rebind_outcomes(calls: DataFrame, max_tries: int = MAX_REBIND_TRIES) -> Data
 def rebind_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each model's rebinding went: at most three tries, ending at the first success."""
     return rebind_outcomes(read_source(spark, source_dir, "service_calls"))
+
+
+def deployment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each deployment spent its time, and how the service answered each kind of call.
+
+    `refused` counts the client errors other than throttling, `failed` the service's own errors.
+    """
+    stage = ["deploy_id", "call_kind"]
+    calls = read_source(spark, source_dir, "service_calls")
+    code = F.col("status_code")
+    is_throttled = code == HTTPStatus.TOO_MANY_REQUESTS
+    has_failed = code >= HTTPStatus.INTERNAL_SERVER_ERROR
+    is_refused = (code >= HTTPStatus.BAD_REQUEST) & ~is_throttled & ~has_failed
+    return (
+        calls.select(*stage, *CALL_ORDER, code)
+        .distinct()
+        .groupBy(stage)
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(is_throttled).alias("throttled"),
+            F.count_if(is_refused).alias("refused"),
+            F.count_if(has_failed).alias("failed"),
+            F.count_if(code.isNull()).alias("timed_out"),
+            F.min("called_at").alias("began_at"),
+            F.max("called_at").alias("ended_at"),
+        )
+        .withColumn("seconds", micros_between("began_at", "ended_at") / MICROS_PER_SECOND)
+    )

@@ -1,7 +1,9 @@
 WITH upgrades AS (
     SELECT
         deploy_id,
-        lag(deploy_id) OVER (PARTITION BY workspace_id ORDER BY started_at, deploy_id) AS previous_id
+        lag(deploy_id) OVER (
+            PARTITION BY workspace_id ORDER BY started_at, deploy_id
+        ) AS previous_id
     FROM readable_manifests
     QUALIFY previous_id IS NOT NULL
 ),
@@ -12,7 +14,9 @@ contents AS (
         item_type,
         coalesce(list_transform(definition.parts, lambda piece: piece.payload), []) AS payloads
     FROM manifest_items
-    QUALIFY row_number() OVER (PARTITION BY deploy_id, display_name, item_type ORDER BY item_pos) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY deploy_id, display_name, item_type ORDER BY item_pos
+    ) = 1
 )
 SELECT
     deploy_id,

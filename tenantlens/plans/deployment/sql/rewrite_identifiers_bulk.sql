@@ -5,7 +5,8 @@ WITH pieces AS (
         item_pos,
         ordinal,
         piece,
-        regexp_full_match(piece, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}') AS is_token
+        regexp_full_match(piece, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+            AS is_token
     FROM item_texts,
         unnest([''] || regexp_extract_all(content, '[\w-]+|[^\w-]+'))
             WITH ORDINALITY AS element(piece, ordinal)

@@ -6,9 +6,16 @@ from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import first_per_key
 from tenantlens.operators.reshape import cast_columns
-from tenantlens.sinks.catalog import create_table, list_columns, list_tables, overwrite_table
+from tenantlens.sinks.catalog import (
+    attach_tables,
+    create_table,
+    list_columns,
+    list_tables,
+    overwrite_table,
+)
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.inline import inline_table
@@ -17,6 +24,7 @@ from tenantlens.sources.listings import in_listing, read_entries
 from tenantlens.sources.manifests import read_manifests, table_definitions
 from tenantlens.sources.tables import read_source
 
+DEPLOYED_TABLE = ["deploy_id", "table_name"]
 DEFINITION = ["table_name", "create_sql"]
 DEFINITION_ORDER = ["started_at", "deploy_id", "definition_pos"]
 
@@ -34,14 +42,18 @@ REGION_COLUMNS = [
 ]
 
 
+def listed_tables(entries: DataFrame) -> DataFrame:
+    """The `table_name` of each table that a deployment found in its lakehouse."""
+    name = F.col("display_name").alias("table_name")
+    return in_listing(entries, "tables").select("deploy_id", name).distinct()
+
+
 def unlisted_definitions(manifests: DataFrame, entries: DataFrame) -> DataFrame:
     """The named table definitions whose table the deployment's own listing does not show."""
-    listed = in_listing(entries, "tables").withColumnRenamed("display_name", "table_name")
-    key = ["deploy_id", "table_name"]
     return (
         table_definitions(manifests)
         .where(F.col("table_name").isNotNull())
-        .join(listed.select(key).distinct(), key, "left_anti")
+        .join(listed_tables(entries), DEPLOYED_TABLE, "left_anti")
         .select("deploy_id", "definition_pos", *DEFINITION)
     )
 
@@ -51,6 +63,25 @@ def missing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return unlisted_definitions(read_manifests(spark, source_dir), read_entries(spark, source_dir))
 
 
+def table_definition_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tables that an upgrade leaves as they are although it defines them differently.
+
+    Existing tables are never altered, so these need a migration by hand. A table is taken to stem
+    from the earliest statement for it among the manifests of its workspace.
+    """
+    definitions = table_definitions(read_manifests(spark, source_dir)).dropna(subset=DEFINITION)
+    wanted = materialize(first_per_key(definitions, DEPLOYED_TABLE, ["definition_pos"]))
+    table = ["workspace_id", "table_name"]
+    origin = [F.col("deploy_id").alias("created_by"), F.col("create_sql").alias("created_as")]
+    originals = first_per_key(wanted, table, DEFINITION_ORDER, origin)
+    existing = wanted.join(listed_tables(read_entries(spark, source_dir)), DEPLOYED_TABLE)
+    return (
+        join_on(existing, originals, table, "inner")
+        .where(F.col("create_sql") != F.col("created_as"))
+        .select(*DEPLOYED_TABLE, "created_by", "created_as", F.col("create_sql").alias("wanted_as"))
+    )
+
+
 def create_defined_tables(lake: Lakehouse, definitions: DataFrame) -> list[str]:
     """Create each table that the catalog lacks from its earliest valid definition.
 
@@ -69,6 +100,7 @@ def create_defined_tables(lake: Lakehouse, definitions: DataFrame) -> list[str]:
     reason = F.when(F.col("columns").isNull(), "not a CREATE TABLE statement for this table")
     judged = distinct.withColumn("reason", reason)
 
+    attach_tables(lake)
     created, refused = [], []
     while True:
         untried = judged.where(F.col("reason").isNull())

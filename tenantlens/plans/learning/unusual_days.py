@@ -7,7 +7,7 @@ from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import top_per_key
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.activities import has_failed, once_each, read_activities, with_details
-from tenantlens.sources.inventory import latest, member_elements
+from tenantlens.sources.inventory import with_membership
 from tenantlens.sources.tables import read_source
 
 USER = ["tenant_id", "user_id"]
@@ -76,16 +76,11 @@ def _user_days(spark: SparkSession, source_dir: str) -> DataFrame:
     visits = activities.groupBy(*USER_DAY, "workspace_id").agg(
         *[count.alias(name) for name, count in counts.items()]
     )
-
-    scans = latest(read_source(spark, source_dir, "workspace_scans"), "workspace_id", "members")
-    members = member_elements(scans).select("workspace_id", "user_id", F.lit(1).alias("member"))
-    known = members.select("workspace_id", F.lit(1).alias("known"))
-    visits = join_on(visits, members.distinct(), ["workspace_id", "user_id"], "left")
-    visits = join_on(visits, known.distinct(), ["workspace_id"], "left")
+    visits = with_membership(visits, read_source(spark, source_dir, "workspace_scans"))
     return visits.groupBy(USER_DAY).agg(
         *[F.sum(name).alias(name) for name in counts],
         F.count("workspace_id").alias("workspaces"),
-        (F.count("known") - F.count("member")).alias("foreign_workspaces"),
+        F.count_if(~F.col("is_member")).alias("foreign_workspaces"),
     )
 
 

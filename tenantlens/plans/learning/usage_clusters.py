@@ -36,8 +36,9 @@ def _learn_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
     if profiles.isEmpty():
         return []
     points = profiles.select(array_to_vector(F.col("shares")).alias("features"))
-    starts = [partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(STARTS)]
-    models = run_together(profiles.sparkSession, *starts)
+    # The default block solver fails if there are fewer distinct points than clusters.
+    starts = [KMeans(k=clusters, seed=seed, solver="row") for seed in range(STARTS)]
+    models = run_together(profiles.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -68,6 +68,21 @@ class ExtractLoad(ABC):
         """The last run that was `landed`, the last one `curated`, and the high-water `marks`."""
         return {"landed": 0, "curated": 0, "marks": {}, **self._journal.last()}
 
+    def status(self) -> DataFrame:
+        """One row on how far the load has come. `waiting_rows` are those beyond the marks."""
+        progress = self.progress()
+        waiting = beyond_marks(self.source_rows(), progress["marks"])
+        rows = waiting.select(F.lit(True).alias("waiting"))
+        if progress["curated"] and self.lake.has_quarantine(self.name):
+            rows = rows.union(self.lake.quarantined(self.name).select(F.lit(False)))
+        return rows.agg(
+            F.lit(self.name).alias("extract_name"),
+            F.lit(progress["landed"]).alias("landed_run"),
+            F.lit(progress["curated"]).alias("curated_run"),
+            F.count_if("waiting").alias("waiting_rows"),
+            F.count_if(~F.col("waiting")).alias("quarantined_rows"),
+        )
+
     def land(self, rows: DataFrame, initial: bool = False) -> bool:
         """Keep the new rows as the raw JSON of the next run; false if there are none."""
         progress = self.progress()

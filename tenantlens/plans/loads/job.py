@@ -56,6 +56,12 @@ def run_loads(
     return reduce(DataFrame.union, counts, no_counts)
 
 
+def load_status(lake: Lakehouse, source_dir: str) -> DataFrame:
+    """Per extract: its last landed and curated run, and the rows waiting and in quarantine."""
+    statuses = [load(lake, source_dir).status() for load in EXTRACT_LOADS.values()]
+    return reduce(DataFrame.union, statuses)
+
+
 def load_all_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all eight extracts into a new lakehouse, and report how many records each holds."""
     return run_loads(Lakehouse.temporary(spark), source_dir, initial=True)

@@ -11,7 +11,9 @@ SELECT
     extracted_at = listed_at AS is_listed
 FROM latest_workspaces
 JOIN (
-    SELECT workspace_id, min(extracted_at) AS first_extracted_at FROM workspace_extracts GROUP BY ALL
+    SELECT workspace_id, min(extracted_at) AS first_extracted_at
+    FROM workspace_extracts
+    GROUP BY ALL
 ) USING (workspace_id)
 JOIN (
     SELECT tenant_id, max(extracted_at) AS listed_at FROM workspace_extracts GROUP BY ALL

@@ -7,11 +7,10 @@ from tenantlens.functions.times import utc_day
 from tenantlens.operators.documents import with_json_object
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import as_of_join
-from tenantlens.operators.picks import last_per_key
 from tenantlens.operators.reshape import drill_down
 from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import has_failed, once_each, read_activities
-from tenantlens.sources.inventory import capacity_regions
+from tenantlens.sources.inventory import capacity_regions, snapshots
 from tenantlens.sources.tables import read_source
 
 
@@ -49,13 +48,11 @@ def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     activities = read_activities(spark, source_dir, "created_at")
     extracts = read_source(spark, source_dir, "workspace_extracts")
-    placements = last_per_key(
-        extracts, ["workspace_id", "extracted_at"], ["record_id"], ["capacity_id"]
-    ).withColumnRenamed("extracted_at", "created_at")
+    placements = snapshots(extracts, "workspace_id", "capacity_id")
     timeline = activities.select("workspace_id").union(extracts.select("workspace_id"))
     placed = as_of_join(
         once_each(activities, "workspace_id", "created_at").drop("activity_id"),
-        placements,
+        placements.withColumnRenamed("extracted_at", "created_at"),
         "workspace_id",
         "created_at",
         crowded_keys(timeline, "workspace_id"),

@@ -52,10 +52,11 @@ def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.sum(name).over(tenant.orderBy(day)).alias(name) for name in ROLLING_PERIODS],
         "new_users",
     )
+    newcomers = F.when(day == F.col("changed_on"), F.col("new_users")).otherwise(0)
     return (
         levels.where(F.col("changed_on") <= F.col("until"))
         .withColumn("activity_date", F.explode(F.sequence("changed_on", "until")))
-        .withColumn("new_users", F.when(day == F.col("changed_on"), F.col("new_users")).otherwise(0))
+        .withColumn("new_users", newcomers)
         .select("tenant_id", day, *ROLLING_PERIODS, "new_users")
     )
 
@@ -80,6 +81,25 @@ def _count_moves(day: Column) -> Column:
     return F.array_compact(F.array(move(day, new_users=is_new, **entries), *exits))
 
 
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users first seen in a tenant in some week, how many were active how many weeks later.
+
+    `retained` is their share of that cohort. The windows hold one row per calendar week.
+    """
+    visits = read_activities(spark, source_dir, "created_at", "user_id")
+    weeks = visits.select("tenant_id", "user_id", week_start("activity_date").alias("week"))
+    first_week = F.min("week").over(Window.partitionBy("tenant_id", "user_id"))
+    weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    cohort_size = F.max("users").over(Window.partitionBy("tenant_id", "cohort_week"))
+    return (
+        weeks.distinct()
+        .withColumn("cohort_week", first_week)
+        .groupBy("tenant_id", "cohort_week", weeks_later)
+        .agg(F.count("*").alias("users"))
+        .withColumn("retained", F.col("users") / cohort_size)
+    )
+
+
 def add_user_sketches(lake: Lakehouse, activities: DataFrame) -> None:
     """Fold normalised activities into the stored sketch of their tenant and day.
 
@@ -92,9 +112,8 @@ def add_user_sketches(lake: Lakehouse, activities: DataFrame) -> None:
         .groupBy(keys)
         .agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
     )
-    USER_SKETCHES.upsert(
-        lake, sketches, lambda rows: rows.groupBy(keys).agg(F.hll_union_agg("sketch").alias("sketch"))
-    )
+    united = F.hll_union_agg("sketch").alias("sketch")
+    USER_SKETCHES.upsert(lake, sketches, lambda rows: rows.groupBy(keys).agg(united))
 
 
 def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:

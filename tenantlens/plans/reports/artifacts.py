@@ -5,16 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.text import user_name
 from tenantlens.functions.times import utc_day
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import KeyOrder, previous
-from tenantlens.operators.picks import last_per_key, top_per_key
+from tenantlens.operators.picks import top_per_key
 from tenantlens.operators.reshape import align_lists
 from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import once_each, read_activities
-from tenantlens.sources.inventory import artifact_list, current_artifacts
+from tenantlens.sources.inventory import (
+    artifact_list,
+    current_artifacts,
+    snapshots,
+    with_membership,
+)
 from tenantlens.sources.tables import read_source
 
+REPORT_DAY = date(2025, 4, 28)
+
 
 def top_viewed_artifacts(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
     """Each tenant's most viewed artifacts, named from the latest scans where these know them."""
@@ -36,7 +44,7 @@ def top_viewed_artifacts(spark: SparkSession, source_dir: str, places: int = 10)
 
 
 def unused_artifacts(
-    spark: SparkSession, source_dir: str, report_day: date = date(2025, 4, 28), days: int = 30
+    spark: SparkSession, source_dir: str, report_day: date = REPORT_DAY, days: int = 30
 ) -> DataFrame:
     """The current artifacts that nobody has used in the `days` before the report day."""
     scans = read_source(spark, source_dir, "workspace_scans")
@@ -53,14 +61,43 @@ def unused_artifacts(
     )
 
 
+def ownerless_artifacts(
+    spark: SparkSession, source_dir: str, report_day: date = REPORT_DAY, days: int = 30
+) -> DataFrame:
+    """The current artifacts that need a new owner, with the first `reason` that applies.
+
+    An artifact has 'no_owner', or its owner is 'not_a_member' of a workspace whose members are
+    known, or has been 'inactive' in the tenant for over `days` before the report day.
+    """
+    scans = read_source(spark, source_dir, "workspace_scans")
+    artifacts = current_artifacts(scans, "artifact_type", "owner_id")
+    owned = artifacts.withColumn("user_id", user_name("owner_id"))
+    last_seen = (
+        read_activities(spark, source_dir, "user_id")
+        .groupBy("tenant_id", "user_id")
+        .agg(F.max("created_at").alias("owner_last_seen_at"))
+    )
+    idle_days = F.date_diff(F.lit(report_day), utc_day("owner_last_seen_at"))
+    reason = (
+        F.when(F.col("user_id").isNull(), "no_owner")
+        .when(~F.col("is_member"), "not_a_member")
+        .when(idle_days.isNull() | (idle_days > days), "inactive")
+    )
+    return (
+        join_on(with_membership(owned, scans), last_seen, ["tenant_id", "user_id"], "left")
+        .withColumns({"owner_id": F.col("user_id"), "reason": reason})
+        .where(F.col("reason").isNotNull())
+        .select(*artifacts.columns, "owner_last_seen_at", "reason")
+    )
+
+
 def artifact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The artifacts added, removed, renamed or modified between a workspace's successive scans."""
     scans = read_source(spark, source_dir, "workspace_scans")
-    pictures = last_per_key(
+    pictures = snapshots(
         scans.where(F.col("artifacts").isNotNull()),
-        ["workspace_id", "extracted_at"],
-        ["record_id"],
-        [artifact_list("display_name", "modified_at")],
+        "workspace_id",
+        artifact_list("display_name", "modified_at"),
     ).withColumnsRenamed({"extracted_at": "scanned_at", "artifacts": "new"})
     order = KeyOrder.by_time(["workspace_id"], ["scanned_at"], crowded_keys(scans, "workspace_id"))
     differing = order.annotate(pictures, old=previous("new")).where(F.col("old") != F.col("new"))

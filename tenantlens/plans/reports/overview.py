@@ -1,29 +1,14 @@
-"""The estate at a glance: tenants, regions and the compute that they keep running."""
+"""The estate at a glance, by tenant and by region."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import (
-    DAY,
-    HOUR,
-    MICROS_PER_SECOND,
-    micros_between,
-    split_span,
-    utc_day,
-)
-from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import KeyOrder, following
-from tenantlens.operators.picks import last_per_key
 from tenantlens.operators.reshape import add_up, drill_down
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import once_each, read_activities
 from tenantlens.sources.inventory import artifact_counts, capacity_regions, is_active, latest
 from tenantlens.sources.refreshes import FAILED, read_runs
 from tenantlens.sources.tables import read_source
 
-# The compute units of each size of capacity.
-SKU_UNITS = {"C2": 2, "C4": 4, "C8": 8, "C16": 16, "C32": 32, "C64": 64, "C128": 128, "C256": 256}
-
 
 def tenant_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line per tenant: its capacities, workspaces, artifacts, activity and failed refreshes."""
@@ -69,30 +54,3 @@ def inventory_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
         workspaces=F.sum("workspaces"),
         artifacts=F.sum("artifacts"),
     )
-
-
-def capacity_unit_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per tenant and day, the hours its capacities were active, also weighted by their size.
-
-    What an extract shows is taken to hold until the capacity's next extract.
-    """
-    extracts = read_source(spark, source_dir, "capacity_extracts")
-    snapshots = last_per_key(
-        extracts, ["capacity_id", "extracted_at"], ["record_id"], ["tenant_id", "state", "sku"]
-    )
-    crowded = crowded_keys(extracts, "capacity_id")
-    order = KeyOrder.by_time(["capacity_id"], ["extracted_at"], crowded)
-    spans = (
-        order.annotate(snapshots, held_until=following("extracted_at"))
-        .where(is_active())
-        .select("*", F.inline(split_span("extracted_at", "held_until", DAY)))
-    )
-    sizes = F.map_from_arrays(F.lit(list(SKU_UNITS)), F.lit(list(SKU_UNITS.values())))
-    units = F.coalesce(F.try_element_at(sizes, "sku"), F.lit(0))
-    micros = micros_between("span_start", "span_end").cast("double")
-    micros_per_hour = HOUR * MICROS_PER_SECOND
-    return spans.groupBy("tenant_id", utc_day("span_start").alias("usage_date")).agg(
-        F.count_distinct("capacity_id").alias("capacities"),
-        (F.sum(micros) / micros_per_hour).alias("active_hours"),
-        (F.sum(micros * units) / micros_per_hour).alias("unit_hours"),
-    )

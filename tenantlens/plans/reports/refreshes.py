@@ -54,14 +54,15 @@ def refresh_health(spark: SparkSession, source_dir: str) -> DataFrame:
     upper_middle = first_duration(2 * F.col("rank") > F.col("ranks"))
     completed = sum_where(F.col("status") == COMPLETED, "count")
     failed = sum_where(has_failed, "count")
-    commonest_first = F.when(F.col("error_code").isNotNull(), F.struct(-F.col("count"), "error_code"))
+    error = F.col("error_code")
+    commonest_first = F.when(error.isNotNull(), F.struct(-F.col("count"), error))
     return ranked.groupBy(CAPACITY_DAY).agg(
         F.sum("count").alias("runs"),
         completed.alias("completed"),
         failed.alias("failed"),
         F.try_divide(failed, completed + failed).alias("failure_rate"),
         ((lower_middle + upper_middle) / 2).alias("median_seconds"),
-        F.min_by("error_code", commonest_first).alias("top_error"),
+        F.min_by(error, commonest_first).alias("top_error"),
     )
 
 

@@ -1,5 +1,8 @@
 WITH seen AS (
-    SELECT *, extracted_at AT TIME ZONE 'UTC' AS seen_at, [display_name, state, capacity_id] AS shown
+    SELECT
+        *,
+        extracted_at AT TIME ZONE 'UTC' AS seen_at,
+        [display_name, state, capacity_id] AS shown
     FROM workspace_extracts
     QUALIFY row_number() OVER (PARTITION BY workspace_id, extracted_at ORDER BY record_id DESC) = 1
 ),

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from tenantlens.functions.columns import or_empty
 from tenantlens.operators.history import versions
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.picks import last_per_key
 from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import once_each, read_activities
 from tenantlens.sources.extractions import git_connections, read_current_pages
-from tenantlens.sources.inventory import artifact_list, is_active, latest, member_elements
+from tenantlens.sources.inventory import (
+    artifact_list,
+    is_active,
+    latest,
+    member_elements,
+    snapshots,
+)
 from tenantlens.sources.refreshes import FAILED, read_runs
 from tenantlens.sources.tables import read_source
 
@@ -78,7 +83,7 @@ def workspace_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each workspace's versions with their periods; name, state or capacity tell them apart."""
     tracked = ["display_name", "state", "capacity_id"]
     extracts = read_source(spark, source_dir, "workspace_extracts")
-    sightings = last_per_key(extracts, ["workspace_id", "extracted_at"], ["record_id"], tracked)
+    sightings = snapshots(extracts, "workspace_id", *tracked)
     crowded = crowded_keys(extracts, "workspace_id")
     return versions(sightings, "workspace_id", "extracted_at", tracked, crowded)
 

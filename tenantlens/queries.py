@@ -1,7 +1,11 @@
 """Every query of the library. Each takes a session and the folder of the source tables."""
 
 from tenantlens.plans.deployment.connections import resolve_connections
-from tenantlens.plans.deployment.dependencies import deploy_waves, forward_references
+from tenantlens.plans.deployment.dependencies import (
+    deploy_waves,
+    forward_references,
+    stale_identifiers,
+)
 from tenantlens.plans.deployment.identifiers import identifier_map, running_identifier_map
 from tenantlens.plans.deployment.inspection import (
     decode_payloads,
@@ -20,7 +24,11 @@ from tenantlens.plans.deployment.listings import (
 )
 from tenantlens.plans.deployment.matching import deploy_plan, unmanaged_items, verify_deployments
 from tenantlens.plans.deployment.models import rebind_semantic_models, request_model_refreshes
-from tenantlens.plans.deployment.replies import operation_status, rebind_attempts
+from tenantlens.plans.deployment.replies import (
+    deployment_timeline,
+    operation_status,
+    rebind_attempts,
+)
 from tenantlens.plans.deployment.rewriting import (
     retarget_item_definitions,
     rewrite_identifiers_bulk,
@@ -31,6 +39,7 @@ from tenantlens.plans.deployment.tables import (
     overwrite_with_merged_schema,
     publish_capacity_regions,
     regions_as_text,
+    table_definition_drift,
 )
 from tenantlens.plans.learning.failure_risk import refresh_failure_risk
 from tenantlens.plans.learning.forecast import activity_forecast
@@ -63,19 +72,19 @@ from tenantlens.plans.reports.adoption import (
     active_users_rolling,
     approx_active_users,
     approx_heavy_users,
+    user_retention,
 )
 from tenantlens.plans.reports.artifacts import (
     artifact_changes,
     datasource_usage,
+    ownerless_artifacts,
     top_viewed_artifacts,
     unused_artifacts,
 )
+from tenantlens.plans.reports.capacities import capacity_history, capacity_unit_hours
+from tenantlens.plans.reports.freshness import extract_freshness, stale_data_views
 from tenantlens.plans.reports.lineage import lineage_impact, workspace_dependency_groups
-from tenantlens.plans.reports.overview import (
-    capacity_unit_hours,
-    inventory_drilldown,
-    tenant_overview,
-)
+from tenantlens.plans.reports.overview import inventory_drilldown, tenant_overview
 from tenantlens.plans.reports.refreshes import (
     approx_refresh_percentiles,
     refresh_concurrency,
@@ -103,6 +112,7 @@ __all__ = [
     "resolve_connections",
     "forward_references",
     "deploy_waves",
+    "stale_identifiers",
     "identifier_map",
     "running_identifier_map",
     "manifest_items_in_order",
@@ -123,9 +133,11 @@ __all__ = [
     "request_model_refreshes",
     "operation_status",
     "rebind_attempts",
+    "deployment_timeline",
     "rewrite_identifiers_bulk",
     "retarget_item_definitions",
     "missing_tables",
+    "table_definition_drift",
     "create_missing_tables",
     "publish_capacity_regions",
     "regions_as_text",
@@ -151,10 +163,12 @@ __all__ = [
     "activity_arrival_delay",
     "activity_detail_fields",
     "active_users_rolling",
+    "user_retention",
     "approx_active_users",
     "approx_heavy_users",
     "top_viewed_artifacts",
     "unused_artifacts",
+    "ownerless_artifacts",
     "artifact_changes",
     "datasource_usage",
     "lineage_impact",
@@ -162,6 +176,7 @@ __all__ = [
     "tenant_overview",
     "inventory_drilldown",
     "capacity_unit_hours",
+    "capacity_history",
     "refresh_health",
     "refresh_failure_streaks",
     "refresh_concurrency",
@@ -173,6 +188,8 @@ __all__ = [
     "workspace_history",
     "workspace_access_review",
     "git_coverage",
+    "extract_freshness",
+    "stale_data_views",
     # Learned models
     "refresh_failure_risk",
     "activity_forecast",

@@ -37,7 +37,7 @@ def read_table(lake: Lakehouse, name: str) -> DataFrame:
 def create_table(lake: Lakehouse, name: str, columns: str) -> None:
     """Create an empty table unless it exists; raises if `columns` is not just a column list."""
     StructType.fromDDL(columns)
-    _declare(lake, name, None if _has_files(lake, name) else columns)
+    _declare(lake, name, columns)
 
 
 def attach_tables(lake: Lakehouse) -> None:
@@ -63,12 +63,15 @@ def overwrite_table(lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
     return lake.spark.table(table)
 
 
-def publish_view(lake: Lakehouse, name: str, schema: str, files: str | None) -> None:
+def publish_view(
+    lake: Lakehouse, name: str, schema: str, files: str | None, condition: str = "true"
+) -> None:
     """Point a view at the Parquet files under a path or pattern; None makes it empty."""
     if files is None:
         query = empty_table_sql(schema)
     else:
-        query = f"SELECT {', '.join(StructType.fromDDL(schema).names)} FROM parquet.`{files}`"
+        columns = ", ".join(StructType.fromDDL(schema).names)
+        query = f"SELECT {columns} FROM parquet.`{files}` WHERE {condition}"
     lake.spark.sql(f"CREATE OR REPLACE VIEW {_open_database(lake)}.`{name}` AS {query}")
 
 

@@ -73,6 +73,9 @@ class Lakehouse:
         """Quarantine rows that a job cannot use; their `reason` column says why."""
         self.write_parquet(f"quarantine/{name}", rows)
 
+    def has_quarantine(self, name: str) -> bool:
+        return self.location(f"quarantine/{name}").exists()
+
     def quarantined(self, name: str) -> DataFrame:
         """The rows that were set aside under that name."""
         return self.read_parquet(f"quarantine/{name}")

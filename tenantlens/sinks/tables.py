@@ -56,13 +56,7 @@ class AppendedTable(CuratedTable):
 
     def read(self, lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without so much as listing the others."""
-        stored = self._stored_days(lake, days)
-        if not stored:
-            return empty_table(lake.spark, self.schema)
-        root = lake.path(self.folder)
-        paths = [root] if days is None else [f"{root}/{self.day}={day}" for day in stored]
-        rows = lake.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
-        return rows.select(self.fields.names)
+        return self._read_folders(lake, days).where(self._is_current(lake))
 
     def days_of_run(self, lake: Lakehouse, load_run: int) -> list[date]:
         """The days to which a run added rows."""
@@ -74,21 +68,41 @@ class AppendedTable(CuratedTable):
         self._write(lake, rows.withColumn("load_run", F.lit(load_run)))
 
     def replace_days(self, lake: Lakehouse, rows: DataFrame, days: Collection[date]) -> None:
-        """Write the given days anew from their part of `rows`, and leave all other days.
+        """Make the given days hold exactly their part of `rows`, and leave all other days.
 
-        If `rows` has nothing for a run that a day holds, their source has lost data. The stored
-        rows may then be the last copy, so they are kept and an error names their folders.
+        A run's folder for which `rows` has nothing is *retired*: it stays, but is no longer read.
         """
-        before = set(self.read(lake, days).inputFiles())
+        before = set(self._read_folders(lake, days).inputFiles())
         self._write(lake, rows.where(F.col(self.day).isin(list(days))))
-        kept = before.intersection(self.read(lake, days).inputFiles())
-        if kept:
-            folders = sorted({file.rpartition("/")[0] for file in kept})
-            raise LookupError(f"No rows were found to replace those in {', '.join(folders)}")
+
+        journal = lake.journal(self.folder)
+        retired = journal.last() | {str(day): [] for day in days}
+        for file in before.intersection(self._read_folders(lake, days).inputFiles()):
+            day, load_run = (folder.partition("=")[2] for folder in file.split("/")[-3:-1])
+            retired[day].append(int(load_run))
+        journal.record(**{day: sorted(set(runs)) for day, runs in retired.items() if runs})
 
     def publish(self, lake: Lakehouse) -> None:
         files = lake.path(self.folder) if self._stored_days(lake, None) else None
-        publish_view(lake, self.name, self.schema, files)
+        publish_view(lake, self.name, self.schema, files, self._is_current(lake))
+
+    def _is_current(self, lake: Lakehouse) -> str:
+        """The SQL condition that passes over the retired folders."""
+        retired = [
+            f"({self.day} = DATE '{day}' AND load_run = {load_run})"
+            for day, load_runs in lake.journal(self.folder).last().items()
+            for load_run in load_runs
+        ]
+        return f"NOT ({' OR '.join(retired)})" if retired else "true"
+
+    def _read_folders(self, lake: Lakehouse, days: Collection[date] | None) -> DataFrame:
+        stored = self._stored_days(lake, days)
+        if not stored:
+            return empty_table(lake.spark, self.schema)
+        root = lake.path(self.folder)
+        paths = [root] if days is None else [f"{root}/{self.day}={day}" for day in stored]
+        rows = lake.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
+        return rows.select(self.fields.names)
 
     def _write(self, lake: Lakehouse, rows: DataFrame) -> None:
         (

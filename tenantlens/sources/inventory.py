@@ -16,6 +16,11 @@ def latest(extracts: DataFrame, key: str, *values: ColumnOrName) -> DataFrame:
     return last_per_key(extracts, [key], EXTRACT_ORDER, values)
 
 
+def snapshots(extracts: DataFrame, key: str, *values: ColumnOrName) -> DataFrame:
+    """One row per key and `extracted_at`, with the `values` of the row that landed last."""
+    return last_per_key(extracts, [key, "extracted_at"], ["record_id"], values)
+
+
 def is_active() -> Column:
     """Whether a workspace or capacity is in service; never null."""
     return F.col("state").eqNullSafe("Active")
@@ -62,3 +67,16 @@ def member_elements(scans: DataFrame) -> DataFrame:
     """One row per element of `members` that names a user, with the name normalised."""
     members = scans.select("workspace_id", F.inline("members"))
     return members.withColumn("user_id", user_name("user_id")).where(F.col("user_id").isNotNull())
+
+
+def with_membership(rows: DataFrame, scans: DataFrame) -> DataFrame:
+    """Add `is_member`: whether the latest scan of the row's `workspace_id` lists its `user_id`.
+
+    It is null if no members of that workspace are known.
+    """
+    keys = ["workspace_id", "user_id"]
+    members = member_elements(latest(scans, "workspace_id", "members")).select(keys)
+    listed = members.distinct().withColumn("_listed", F.lit(True))
+    known = members.select("workspace_id").distinct().withColumn("_otherwise", F.lit(False))
+    joined = join_on(join_on(rows, listed, keys, "left"), known, ["workspace_id"], "left")
+    return joined.select(*rows.columns, F.coalesce("_listed", "_otherwise").alias("is_member"))

@@ -48,6 +48,12 @@ def manifest_items(manifests: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def definition_parts(items: DataFrame) -> DataFrame:
+    """One row per part of each item's definition, with its position and encoded `payload`."""
+    parts = F.posexplode("definition.parts.payload").alias("part_pos", "payload")
+    return items.select(*ITEM, parts)
+
+
 def with_text(items: DataFrame) -> DataFrame:
     """Add `text`, the decoded first payload; null if that is missing or damaged."""
     return with_column_once(items, "text", decode_payload("first_payload"))
@@ -56,9 +62,9 @@ def with_text(items: DataFrame) -> DataFrame:
 def table_definitions(manifests: DataFrame) -> DataFrame:
     """One row per table definition, with its position."""
     definitions = F.posexplode("table_definitions").alias("definition_pos", "definition")
-    return manifests.select("deploy_id", "started_at", definitions).select(
-        "deploy_id",
-        "started_at",
+    kept = ["deploy_id", "workspace_id", "started_at"]
+    return manifests.select(*kept, definitions).select(
+        *kept,
         "definition_pos",
         F.col("definition.table").alias("table_name"),
         "definition.create_sql",

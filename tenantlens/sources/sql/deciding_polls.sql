@@ -4,7 +4,9 @@ FROM (
     SELECT
         *,
         coalesce(status IN ('Succeeded', 'Failed'), false) AS terminal,
-        row_number() OVER (PARTITION BY deploy_id, operation_id ORDER BY called_at, call_id) AS polls
+        row_number() OVER (
+            PARTITION BY deploy_id, operation_id ORDER BY called_at, call_id
+        ) AS polls
     FROM replies
     WHERE call_kind = 'poll' AND operation_id IS NOT NULL
 )

@@ -13,7 +13,8 @@ OLD_IDS = [*map(guid, range(10, 18)), "ref-1", "ref-12", "aba", "a.$1\\", "é
 NEW_IDS = [*map(guid, range(14, 24)), "ab", "ref-", ""]
 NAMES = ["Sales", "sales", "Sales ", "Отчёт", "Main_Lakehouse", ""]
 CONNECTIONS = ["pbi-service-api admin", "fabric-service-api admin", "PBI-service-api admin"]
-USERS = ["ann@a.example", " Ann@A.example ", "BOB@a.example", "çy@b.example", "di@b.example", "", " "]
+USERS = ["ann@a.example", " Ann@A.example ", "BOB@a.example", "çy@b.example", "di@b.example"]
+USERS += ["", " "]
 SETTINGS = ["Export", "export", "Share"]
 TOKENS = ["t1", "t2", "t3", "T1", ""]
 WORKSPACES = [f"w{number}" for number in range(12)]

@@ -3,6 +3,8 @@
 import base64
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -151,6 +153,17 @@ def assert_same_rows(actual: list, expected: list) -> None:
     assert len(actual) == len(expected)
 
 
+def check_together(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run `check` for the `name` of each selected test that uses the fixture, side by side.
+
+    One query over a few rows keeps hardly a core busy. Each test then asks for its own outcome.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]):
     before = {name: spark.conf.get(name, None) for name in settings}

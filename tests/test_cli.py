@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 from tenantlens.cli import main
 from tenantlens.plans.deployment.connections import CONNECTION_NAMES
 from tenantlens.sinks.catalog import read_table
-from tests.support import activity, item, manifest, source_frame, tuples
+from tests.support import activity, item, manifest, record, source_frame, tuples
 
 
 @pytest.fixture
@@ -38,7 +40,38 @@ def test_stream(spark, lake, run, capsys):
     assert "Share" in capsys.readouterr().out
 
 
+def test_status(run, capsys):
+    run("status")
+    assert re.search(r"activities\| +0\| +0\| +2\| +0\|", capsys.readouterr().out)
+
+
+def test_published_reports_and_curated_tables_can_be_joined_from_a_new_catalog(spark, lake, run):
+    run("load", "--extracts", "activities")
+    run("publish", "tenant_overview")
+    statement = "SELECT activity_id, users FROM activities NATURAL JOIN report_tenant_overview"
+    target = ["--lakehouse", lake.root, "--database", f"{lake.database}_new"]
+    try:
+        main(["sql", statement, *target, "--output", lake.path("joined")])
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert tuples(lake.read_parquet("joined")) == [(1, 1), (2, 1)]
+
+
 def test_query(lake, source):
     source_dir = source(activity_log=[activity(1), activity(2)])
     main(["query", "activity_trend", "--source", source_dir, "--output", lake.path("trend")])
     assert tuples(lake.read_parquet("trend"), "activities", "users") == [(2, 1)]
+
+
+def test_a_query_takes_its_parameters(lake, source):
+    scan = record(1, workspace_id="w", artifacts=[{"artifact_id": "a"}])
+    source_dir = source(activity_log=[activity(1, artifact_id="a")], workspace_scans=[scan])
+    command = ["query", "unused_artifacts", "--source", source_dir, "--output", lake.path("unused")]
+    main([*command, "--set", "report_day=2025-03-06", "--set", "days=2"])
+    assert tuples(lake.read_parquet("unused"), "idle_days") == [(3,)]
+
+
+@pytest.mark.parametrize("setting", ["weeks=2", "days=many", "source_dir=elsewhere"])
+def test_a_wrong_parameter_is_refused(setting):
+    with pytest.raises(SystemExit):
+        main(["query", "unused_artifacts", "--source", "nowhere", "--set", setting])

@@ -33,11 +33,12 @@ REQUEST_KINDS = ["connections", "items", "rebinds", "refreshes"]
 def upgrade_dir(source):
     """An upgrade that needs one of everything, beside a manifest that was cut off on purpose."""
     damaged = item("old-bad", "Bad") | {"definition": {"parts": [{"payload": "not base64!"}]}}
+    model_parts = ["old-ws old-conn old-lake old-sm", "old-ws"]
     release = manifest(
         1,
         [
             item("old-lake", "Main_Lakehouse", kind="Lakehouse"),
-            item("old-sm", "Sales", "old-ws old-conn old-lake old-sm", "old-ws", kind="SemanticModel"),
+            item("old-sm", "Sales", *model_parts, kind="SemanticModel"),
             item("old-lost", "Lost", kind="SemanticModel"),
             damaged,
         ],
@@ -48,14 +49,16 @@ def upgrade_dir(source):
     )
     model = {"id": "new-sm", "displayName": "Sales", "type": "SemanticModel"}
     endpoint = {"sqlEndpointProperties": {"connectionString": "new.example", "id": "new-db"}}
+    lakehouse = {"displayName": "Main_Lakehouse", "properties": endpoint}
+    connection = {"id": "c", "displayName": CONNECTION_NAMES[0]}
     return source(
         manifests=[release, release | {"deploy_id": 2, "body": release["body"][:-9]}],
         listing_pages=[
             listing_page(1, "connections", [], onward="more"),
-            listing_page(2, "connections", [{"id": "c", "displayName": CONNECTION_NAMES[0]}], "more"),
+            listing_page(2, "connections", [connection], "more"),
             listing_page(3, "items_before", [model]),
             listing_page(4, "items_after", [model]),
-            listing_page(5, "lakehouses", [{"displayName": "Main_Lakehouse", "properties": endpoint}]),
+            listing_page(5, "lakehouses", [lakehouse]),
             listing_page(6, "tables", [{"name": "there"}]),
             listing_page(7, "tables", []) | {"body": "timed out"},
         ],
@@ -190,11 +193,13 @@ def test_tables_are_created_once_and_only_from_valid_definitions(spark, lake, so
         ("Kept", "CREATE TABLE Kept (other STRING)"),
     ]
     definitions = [{"table": name, "create_sql": statement} for name, statement in statements]
-    manifests = read_manifests(spark, source(manifests=[manifest(1, [], table_definitions=definitions)]))
+    release = manifest(1, [], table_definitions=definitions)
+    manifests = read_manifests(spark, source(manifests=[release]))
     overwrite_table(lake, "kept", spark.createDataFrame([(date(2025, 1, 1),)], "day date"))
 
     assert create_defined_tables(lake, table_definitions(manifests)) == ["a"]
-    assert tuples(lake.quarantined("table_definitions"), "definition_pos") == [(n,) for n in range(6)]
+    invalid = tuples(lake.quarantined("table_definitions"), "definition_pos")
+    assert invalid == [(position,) for position in range(6)]
     assert create_defined_tables(lake, table_definitions(manifests)) == []
     assert tuples(list_columns(lake)) == [
         ("a", 0, "price", "decimal(9,2)"),
@@ -220,4 +225,41 @@ def test_replies_after_the_deciding_one_are_never_seen(spark, source):
     source_dir = source(service_calls=[*polls, *polls, *tries, *tries])
     operations = queries.operation_status(spark, source_dir)
     assert tuples(operations, "status", "terminal", "polls") == [("Failed", True, 3)]
-    assert tuples(queries.rebind_attempts(spark, source_dir)) == [(1, None, 3, codes[:3], 202, False)]
+    attempts = tuples(queries.rebind_attempts(spark, source_dir))
+    assert attempts == [(1, None, 3, codes[:3], 202, False)]
+
+
+def test_ids_left_stale_are_reported_with_their_cause(spark, source):
+    items = [
+        item("<made>", "A"),
+        item("<failed>", "B"),
+        item("<own>", "C", "<ws> <made> <failed> <own> <next> <unknown>", "<ws>"),
+        item("<next>", "D"),
+    ]
+    source_dir = source(
+        manifests=[manifest(1, items, old_workspace="<ws>")],
+        service_calls=[call(n, "item", item_pos=n, result_id=f"new{n}") for n in (0, 2, 3)],
+    )
+    assert tuples(queries.stale_identifiers(spark, source_dir), "part_pos", "old_id", "cause") == [
+        (0, "<failed>", "no_new_id"),
+        (0, "<next>", "deployed_later"),
+        (0, "<own>", "deployed_later"),
+        (1, "<ws>", "later_part"),
+    ]
+
+
+def test_only_existing_tables_with_a_changed_definition_have_drifted(spark, source):
+    def release(deploy_id, **statements):
+        definitions = [{"table": name, "create_sql": text} for name, text in statements.items()]
+        return manifest(deploy_id, [], table_definitions=definitions)
+
+    existing = [{"name": "same"}, {"name": "changed"}]
+    source_dir = source(
+        manifests=[
+            release(1, same="v1", changed="v1", dropped="v1"),
+            release(2, same="v1", changed="v2", dropped="v2"),
+        ],
+        listing_pages=[listing_page(1, "tables", existing, deploy_id=2)],
+    )
+    drifted = tuples(queries.table_definition_drift(spark, source_dir))
+    assert drifted == [(2, "changed", 1, "v1", "v2")]

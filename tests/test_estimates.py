@@ -2,6 +2,8 @@
 
 import bisect
 from collections import defaultdict
+from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -10,23 +12,24 @@ from tenantlens.plans.reports.adoption import USER_SKETCHES, add_user_sketches
 from tenantlens.plans.reports.refreshes import QUANTILES
 from tenantlens.sources.activities import read_activities
 from tenantlens.sql import equivalent_sql
-from tests.support import activity, dicts, run_sql, tuples
+from tests.support import activity, dicts, read_rows, run_sql, tuples
 
-EXACT_USERS = """
-    SELECT tenant_id, date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week_start,
-        count(DISTINCT lower(trim(user_id))) AS users
-    FROM activity_log
-    WHERE created_at IS NOT NULL AND trim(user_id) <> ''
-    GROUP BY CUBE (tenant_id, week_start)
-"""
 
+def exact_users(source_dir):
+    users = defaultdict(set)
+    for row in read_rows(source_dir, "activity_log"):
+        name = (row["user_id"] or "").strip(" ").lower()
+        if name and row["created_at"]:
+            monday = row["created_at"].date() - timedelta(row["created_at"].weekday())
+            for group in product([row["tenant_id"], None], [monday, None]):
+                users[group].add(name)
+    return {group: len(names) for group, names in users.items()}
 
-def assert_users_are_close(spark, source_dir):
-    def by_group(rows):
-        return {(row["tenant_id"], row["week_start"]): row["users"] for row in rows}
 
-    estimates = by_group(dicts(queries.approx_active_users(spark, source_dir)))
-    exact = by_group(run_sql(source_dir, EXACT_USERS).to_pylist())
+def assert_users_are_close(spark, source_dir):
+    rows = dicts(queries.approx_active_users(spark, source_dir))
+    estimates = {(row["tenant_id"], row["week_start"]): row["users"] for row in rows}
+    exact = exact_users(source_dir)
     assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
 
@@ -52,8 +55,9 @@ def test_estimated_percentiles_are_durations_of_nearly_the_right_rank(spark, req
     durations = defaultdict(list)
     for run in run_sql(source_dir, equivalent_sql("load_refreshables")).to_pylist():
         if run["status"] == "Completed" and run["duration_seconds"] is not None:
+            seconds = (run["ended_at"] - run["started_at"]).total_seconds()
             for group in (run["tenant_id"], None):
-                bisect.insort(durations[group], (run["ended_at"] - run["started_at"]).total_seconds())
+                bisect.insort(durations[group], seconds)
 
     estimates = dicts(queries.approx_refresh_percentiles(spark, source_dir))
     assert {row["tenant_id"] for row in estimates} == set(durations)
@@ -62,4 +66,5 @@ def test_estimated_percentiles_are_durations_of_nearly_the_right_rank(spark, req
         assert row["runs"] == len(ordered)
         for name, quantile in QUANTILES.items():
             ranks = [rank for rank, seconds in enumerate(ordered, 1) if seconds == row[name]]
-            assert min(abs(rank - quantile * len(ordered)) for rank in ranks) <= len(ordered) / 1000 + 1
+            miss = min(abs(rank - quantile * len(ordered)) for rank in ranks)
+            assert miss <= len(ordered) / 1000 + 1

@@ -44,16 +44,15 @@ def test_failure_risk_beats_the_overall_failure_share(spark, sample_dir):
 
     scored = queries.refresh_failure_risk(spark, sample_dir).toPandas()
     assert len(scored) == (~is_training).sum()
-    assert ((scored.risk - scored.failed) ** 2).mean() <= 0.85 * ((share - scored.failed) ** 2).mean()
+    error = ((scored.risk - scored.failed) ** 2).mean()
+    assert error <= 0.85 * ((share - scored.failed) ** 2).mean()
 
 
 @pytest.mark.parametrize("first_day", [30, 42])
 def test_failure_risk_ignores_a_runs_own_outcome_and_later_runs(spark, source, first_day):
     def risks(status_on):
-        extracts = [
-            record(day, day, artifact_id="m", last_refresh={"started_at": at(day), "status": status})
-            for day, status in status_on.items()
-        ]
+        runs = {day: {"started_at": at(day), "status": status} for day, status in status_on.items()}
+        extracts = [record(day, day, artifact_id="m", last_refresh=runs[day]) for day in runs]
         scored = queries.refresh_failure_risk(spark, source(refreshable_extracts=extracts))
         return [risk for _, risk in tuples(scored, "started_at", "risk")]
 

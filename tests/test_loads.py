@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
 from tenantlens.plans.loads.daily_summary import DAILY_ACTIVITY, summarize_increment
 from tenantlens.plans.loads.inventory import WORKSPACES, WorkspaceLoad
-from tenantlens.plans.loads.job import EXTRACT_LOADS, run_loads
+from tenantlens.plans.loads.job import EXTRACT_LOADS, load_status, run_loads
 from tenantlens.plans.loads.paged import GIT_CONNECTIONS, GitConnectionLoad
 from tenantlens.plans.loads.scans import ARTIFACTS, DATASOURCES, LINEAGE, MEMBERS, ScanLoad
 from tenantlens.sinks.lakehouse import Lakehouse
@@ -49,7 +49,7 @@ def test_every_activity_is_kept_raw_and_is_either_curated_or_quarantined(lake, s
     load = ActivityLoad(lake, source(activity_log=[*log, log[-1]]))
     for _ in range(2):
         load.run(initial=True)
-        assert tuples(load.read_raw().select(load.source_rows().columns)) == tuples(load.source_rows())
+        assert tuples(load.read_raw(), *load.source_rows().columns) == tuples(load.source_rows())
         assert tuples(ACTIVITIES.read(lake), "activity_id") == [(1,)]
         quarantined = tuples(lake.quarantined("activities"), "activity_id", "reason")
         assert quarantined == [(2, "no created_at"), (3, "no operation")]
@@ -86,9 +86,39 @@ def test_a_run_that_stops_before_recording_a_step_doubles_nothing(lake, source,
     assert tuples(load.read_raw(), "activity_id", "load_run") == expected
 
 
+def test_an_idle_run_does_not_adopt_the_raw_rows_of_a_stopped_one(lake, source):
+    load = ActivityLoad(lake, source(activity_log=[activity(1)]))
+    load.write_raw(load.source_rows(), load_run=1)
+    load.run(load.source_rows().limit(0))
+    load.run()
+    assert tuples(load.read_raw(), "activity_id", "load_run") == [(1, 1)]
+
+
+def test_the_status_shows_waiting_and_quarantined_rows(lake, source):
+    log = [activity(1), activity(2, operation=None), activity(3, day=4)]
+    source_dir = source(activity_log=log, capacity_extracts=[record(1, capacity_id="c")])
+    load = ActivityLoad(lake, source_dir)
+    load.run(load.source_rows().where(F.col("published_at") < at(1)))
+    eventful = [row for row in tuples(load_status(lake, source_dir)) if any(row[1:])]
+    assert eventful == [("activities", 1, 1, 1, 1), ("capacities", 0, 0, 1, 0)]
+
+
+def test_a_rebuild_is_repeatable_and_later_runs_do_not_double_it(lake, source):
+    late = [activity(10 + day, day, published_at=at(9)) for day in range(3)]
+    load = ActivityLoad(lake, source(activity_log=[activity(1, day=1), *late]))
+    load.run(load.source_rows().where(F.col("published_at") < at(5)))
+    load.land(load.source_rows())
+    for _ in range(2):
+        load.rebuild(at(1).date(), at(1).date())
+        assert tuples(ACTIVITIES.read(lake), "activity_id") == [(1,), (11,)]
+    load.run()
+    assert tuples(ACTIVITIES.read(lake), "activity_id") == [(1,), (10,), (11,), (12,)]
+
+
 def test_the_daily_summary_counts_a_user_once_across_increments(spark, lake):
     def apply(increment, *log):
-        summarize_increment(lake, normalize_activities(source_frame(spark, "activity_log", log)), increment)
+        activities = normalize_activities(source_frame(spark, "activity_log", log))
+        summarize_increment(lake, activities, increment)
 
     first = [activity(1), activity(2, workspace_id="quiet")]
     second = [activity(3, user_id=" ANN@a.example"), activity(4, user_id="bob@a.example")]

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tenantlens.operators.history import versions
 from tenantlens.operators.ordering import (
     KeyOrder,
     as_of_join,
@@ -32,10 +33,12 @@ def test_only_the_heaviest_keys_are_fetched(spark):
 def test_neighbours_and_folds(spark, limit):
     generator = random.Random(2)
     places = [None, *generator.sample(range(900), 299)]
-    rows = [
-        (generator.choice(KEYS), place, generator.randint(-3, 3), generator.choice([place, *[None] * 9]))
-        for place in places
-    ]
+
+    def row_at(place):
+        key, amount = generator.choice(KEYS), generator.randint(-3, 3)
+        return key, place, amount, generator.choice([place, *[None] * 9])
+
+    rows = list(map(row_at, places))
     expected = []
     in_order = sorted(rows, key=lambda row: (str(row[0]), row[1] is not None, row[1]))
     for _, members in groupby(in_order, lambda row: row[0]):
@@ -79,3 +82,22 @@ def test_as_of_join(spark, limit):
     )
     joined = as_of_join(left, right, "key", "time", crowded_keys(left, "key", limit))
     assert_same_rows(dicts(joined), expected)
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_versions(spark, limit):
+    generator = random.Random(4)
+    times = [at(seconds=7 * step) for step in range(300)]
+    rows = [(generator.choice(KEYS), time, generator.choice([None, 1, 1, 1])) for time in times]
+    expected = []
+    for key in set(KEYS):
+        own_rows = [row for row in rows if row[0] == key]
+        runs = [list(run) for _, run in groupby(own_rows, lambda row: row[2])]
+        ends = [run[0][1] for run in runs[1:]] + [None]
+        for number, (run, end) in enumerate(zip(runs, ends), start=1):
+            _, start, value = run[0]
+            expected.append((key, number, value, start, end, len(run)))
+
+    frame = spark.createDataFrame(rows, "key string, time timestamp, value int")
+    found = versions(frame, "key", "time", ["value"], crowded_keys(frame, "key", limit))
+    assert_same_rows(dicts(found), expected)

@@ -9,32 +9,44 @@ from tenantlens import queries
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import KeyOrder, previous, running_total
 from tenantlens.operators.skew import Limit, crowded_keys
-from tests.support import session_settings
+from tests.support import check_together, session_settings, write_source
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
+def plan_of(rows):
+    """What `explain("formatted")` prints."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
-    return explained
+
+@pytest.fixture(scope="module")
+def empty_outcomes(request, spark, tmp_path_factory):
+    empty_dir = write_source(tmp_path_factory.mktemp("empty"))
+
+    def check(name):
+        rows = getattr(queries, name)(spark, empty_dir)
+        plan = plan_of(rows)
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
+        if name == "load_all_extracts":
+            assert rows.count() == 8
+        else:
+            assert "SinglePartition" not in plan
+            assert rows.count() == 0
+
+    return check_together(request, check)
 
 
 @pytest.mark.parametrize("name", queries.__all__)
-def test_every_query_takes_empty_tables_and_avoids_unscalable_steps(spark, source, plan_of, name):
-    rows = getattr(queries, name)(spark, source())
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(rows))
-    assert rows.count() == (8 if name == "load_all_extracts" else 0)
+def test_every_query_takes_empty_tables_and_avoids_unscalable_steps(empty_outcomes, name):
+    empty_outcomes[name].result()
 
 
-def test_only_the_needed_listing_is_read_and_each_body_is_parsed_once(spark, source, plan_of):
+def test_only_the_needed_listing_is_read_and_each_body_is_parsed_once(spark, source):
     plan = plan_of(queries.deploy_plan(spark, source()))
     assert "EqualTo(listing,items_before)" in plan
     assert plan.count("from_json(StructField(content") == 2
 
 
-def test_scans_read_only_the_needed_columns_and_nested_fields(spark, source, plan_of):
+def test_scans_read_only_the_needed_columns_and_nested_fields(spark, source):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = plan_of(queries.top_viewed_artifacts(spark, source()))
     schemas = " ".join(re.findall("ReadSchema: (.*)", plan))
@@ -43,8 +55,9 @@ def test_scans_read_only_the_needed_columns_and_nested_fields(spark, source, pla
 
 
 @pytest.mark.parametrize("name", ["top_viewed_artifacts", "rebind_attempts", "unusual_user_days"])
-def test_top_rows_are_chosen_ahead_of_the_shuffle(spark, source, plan_of, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(getattr(queries, name)(spark, source())))
+def test_top_rows_are_chosen_ahead_of_the_shuffle(spark, source, name):
+    plan = plan_of(getattr(queries, name)(spark, source()))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
 def skewed_rows(spark):
@@ -53,7 +66,7 @@ def skewed_rows(spark):
     return spark.range(60_000, numPartitions=8).select(key.alias("key"), "id", F.sha1(F.bin("id")))
 
 
-def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, plan_of):
+def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark):
     small_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,

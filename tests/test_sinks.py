@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tenantlens.sinks.catalog import overwrite_table, read_table
+from tenantlens.sinks.catalog import attach_tables, overwrite_table, read_table
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from tenantlens.sinks.tables import AppendedTable, MergedTable
+from tenantlens.sources.inline import inline_table
 from tests.support import at, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
@@ -67,6 +68,24 @@ def test_replaced_days_lose_all_their_old_rows(lake, amounts):
     assert tuples(EVENTS.read(lake)) == [(MONDAY, 1, 1), (TUESDAY, 9, 2)]
 
 
+def test_a_retired_folder_is_hidden_from_sql_until_it_is_written_again(lake, amounts):
+    EVENTS.append(lake, amounts((MONDAY, 1), (TUESDAY, 2)), 1)
+    for rebuilt in ([], [(TUESDAY, 3)]):
+        EVENTS.replace_days(lake, amounts(*rebuilt).withColumn("load_run", F.lit(1)), [TUESDAY])
+        EVENTS.publish(lake)
+        assert tuples(read_table(lake, "events"), "day", "amount") == [(MONDAY, 1), *rebuilt]
+
+
+def test_tables_outlive_the_catalog_that_made_them(spark, lake):
+    def reopened(session):
+        return Lakehouse(spark, lake.root, f"{lake.database}_{session}")
+
+    overwrite_table(lake, "t", inline_table(spark, [(1, "x")], "a int, b string"))
+    overwrite_table(reopened(2), "t", inline_table(spark, [(2, "é")], "a int, c string"))
+    attach_tables(reopened(3))
+    assert tuples(read_table(reopened(3), "t")) == [(2, None, "é")]
+
+
 def test_overwriting_merges_schemas_by_name(spark, lake):
     overwrite_table(lake, "t", spark.createDataFrame([(1, "x")], "a int, b string"))
     for _ in range(2):

@@ -1,18 +1,21 @@
 """Every query that plain SQL can state gives exactly that statement's result."""
 
+from functools import partial
+
 import pytest
 
 from tenantlens import queries
 from tenantlens.operators.skew import WINDOW_ROWS
 from tenantlens.plans.deployment.rewriting import FOLDED_PAIRS
 from tenantlens.sql import STATEMENTS
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql, check_together, session_settings
 
 # The queries with a second plan for crowded keys, and a limit that some keys of the awkward tables
 # exceed while others do not.
 CROWDED_LIMITS = {
     "activity_by_region": 200,
     "artifact_changes": 10,
+    "capacity_history": 28,
     "capacity_unit_hours": 28,
     "deploy_items": 4,
     "listing_entries": 20,
@@ -21,23 +24,48 @@ CROWDED_LIMITS = {
     "refresh_failure_streaks": 75,
     "refresh_health": 100,
     "release_changes": 7,
+    "stale_data_views": 100,
     "tenant_setting_changes": 20,
     "workspace_history": 30,
 }
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_the_sample_estate(spark, sample_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sample_dir), name, sample_dir)
+def compare(spark, source_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, source_dir), name, source_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, sample_dir):
+    return check_together(request, partial(compare, spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_awkward_rows_in_a_distant_time_zone(spark, awkward_dir, name):
+def test_on_the_sample_estate(sample_outcomes, name):
+    sample_outcomes[name].result()
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(getattr(queries, name)(spark, awkward_dir), name, awkward_dir)
+        return check_together(request, partial(compare, spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_on_awkward_rows_in_a_distant_time_zone(awkward_outcomes, name):
+    awkward_outcomes[name].result()
+
+
+@pytest.fixture(scope="module")
+def crowded_outcomes(request, spark, awkward_dir):
+    def compare_with_limit(name):
+        session = spark.newSession()
+        for limit in (WINDOW_ROWS, FOLDED_PAIRS):
+            session.conf.set(limit.setting, CROWDED_LIMITS[name])
+        compare(session, awkward_dir, name)
+
+    return check_together(request, compare_with_limit)
 
 
-@pytest.mark.parametrize(("name", "limit"), CROWDED_LIMITS.items())
-def test_with_crowded_keys(spark, awkward_dir, name, limit):
-    with session_settings(spark, {WINDOW_ROWS.setting: limit, FOLDED_PAIRS.setting: limit}):
-        assert_matches_sql(getattr(queries, name)(spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("name", CROWDED_LIMITS)
+def test_with_crowded_keys(crowded_outcomes, name):
+    crowded_outcomes[name].result()

@@ -1,8 +1,11 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tenantlens.streaming.activities import ActivityFeed, CapacityLoadFeed, OperationTrendFeed
+from tenantlens.streaming.copies import BatchSpan, enter_in_ledger
 from tenantlens.streaming.operations import OperationFeed
 from tenantlens.streaming.scans import InventoryFeed
 from tests.support import activity, assert_matches_sql, at, read_rows, source_frame, tuples
@@ -49,3 +52,14 @@ def test_json_files_are_followed_and_a_copy_is_quarantined_once(spark, lake, sou
 
     assert tuples(feed.result(), "activity_id", "created_at") == [(1, at(microseconds=5))]
     assert tuples(lake.quarantined(feed.name), "activity_id", "reason") == [(2, "no operation")]
+
+
+def test_a_ledger_knows_copies_without_opening_what_was_published_earlier(spark, lake):
+    def enter(batch_id, *log):
+        rows = source_frame(spark, "activity_log", list(log))
+        return enter_in_ledger(lake, "ledger", rows, BatchSpan.of(rows, batch_id))
+
+    for file in enter(0, activity(1, day=0)).inputFiles():
+        Path(urlparse(file).path).write_text("damaged on purpose, so that reading it would fail")
+    enter(1, activity(2, day=1), activity(3, day=5))
+    assert tuples(enter(2, activity(2, day=1), activity(4, day=2)), "activity_id") == [(4,)]
