@@ -1,9 +1,11 @@
-"""Graph algorithms as repeated joins.
+"""Chains and groups in graphs of any size, by repeated joins.
 
 Each needs a number of passes that is logarithmic in the longest path. Every pass is stored in the
 shared folder, so a lost executor costs a part of one pass.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,37 @@ from tenantlens.operators.joins import join_on
 from tenantlens.operators.skew import Limit, crowded_keys
 from tenantlens.sinks.scratch import materialize
 
+CHAIN_NODES = Limit("chainNodes", 1000)
 LINK_PARTNERS = Limit("linkPartners", 16)
 
 
-def chain_positions(nodes: DataFrame) -> DataFrame:
+def chain_positions(nodes: DataFrame, chain: Sequence[str], crowded: Column | None) -> DataFrame:
     """Walk from each start along `next_node`; gives (node, position) for the nodes reached.
 
-    `nodes` has the columns node, next_node and is_start. By pointer jumping, each pass doubles
-    the distance that a pointer spans. A walk that comes back to a node keeps its first position.
+    `nodes` has the columns node, next_node and is_start, and those of `chain`, which tell the
+    chains apart. A walk that comes back to a node keeps its first position. `crowded` singles out
+    the chains that are too long to be walked within one row.
     """
+    if crowded is None:
+        return _walk_in_rows(nodes, chain)
+    short_chains = _walk_in_rows(nodes.where(~crowded), chain)
+    return short_chains.unionByName(_jump_pointers(nodes.where(crowded)))
+
+
+def _walk_in_rows(nodes: DataFrame, chain: Sequence[str]) -> DataFrame:
+    def step(path: Column, _: Column) -> Column:
+        return F.array_append(path, F.try_element_at("onward", F.element_at(path, -1)))
+
+    chains = nodes.groupBy(*chain).agg(
+        F.min(F.when(F.col("is_start"), F.col("node"))).alias("start"),
+        F.map_from_entries(F.collect_list(F.struct("node", "next_node"))).alias("onward"),
+    )
+    visits = F.array_compact(F.aggregate(F.map_keys("onward"), F.array("start"), step))
+    return chains.select(F.posexplode(F.array_distinct(visits)).alias("position", "node"))
+
+
+def _jump_pointers(nodes: DataFrame) -> DataFrame:
+    """Each pass doubles the distance that a pointer spans."""
     state = nodes.select("node", "next_node", F.when(F.col("is_start"), 0).alias("position"))
     span = 1
     while True:
@@ -42,36 +66,6 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
             return state.where(F.col("position").isNotNull()).select("node", "position")
 
 
-def dependency_levels(needs: Column) -> Column:
-    """The level of each node of a graph that is held in one row.
-
-    `needs` lists, for each node, the positions of the nodes it depends on. A level is 0 without
-    dependencies, else one more than the highest among them; null on or behind a cycle.
-    """
-
-    def level(needed: Column, levels: Column) -> Column:
-        highest = F.aggregate(
-            needed,
-            F.lit(-1),
-            lambda so_far, node: F.when(levels[node] > so_far, levels[node]).when(
-                levels[node].isNotNull(), so_far
-            ),
-        )
-        return highest + 1
-
-    def find_next_level(state: Column, number: Column) -> Column:
-        levels = state["levels"]
-        advanced = F.struct(
-            F.transform(needs, lambda needed: level(needed, levels)).alias("levels"),
-            (F.coalesce(F.array_max(levels), F.lit(-1)) < number - 1).alias("settled"),
-        )
-        return F.when(state["settled"], state).otherwise(advanced)
-
-    unknown = F.array_repeat(F.lit(None).cast("int"), F.array_size(needs))
-    start = F.struct(unknown.alias("levels"), F.lit(False).alias("settled"))
-    return F.aggregate(F.sequence(F.lit(0), F.array_size(needs)), start, find_next_level)["levels"]
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Give (node, component) for the undirected `links` (left, right).
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.picks import first_per_key
-from tenantlens.plans.deployment.requests import json_record, write_requests
+from tenantlens.plans.deployment.requests import json_record, route_to, write_requests
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.calls import CALL_ORDER, calls_of_kind
 from tenantlens.sources.listings import first_listed, read_entries
@@ -94,7 +94,7 @@ def store_connections(
     stored = lake.write_parquet(RESOLVED_CONNECTIONS, connections)
     missing = stored.where(F.col("action") == "create")
     body = connection_request(addresses)
-    write_requests(lake, "connections", missing, F.lit("connections"), body)
+    write_requests(lake, "connections", missing, route_to("create connection"), body)
     return stored
 
 

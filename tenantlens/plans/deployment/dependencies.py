@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.payloads import decode_payload
 from tenantlens.functions.text import count_occurrences, has_text
 from tenantlens.operators.documents import with_column_once
-from tenantlens.operators.graphs import dependency_levels
+from tenantlens.operators.levels import with_levels
 from tenantlens.operators.literals import find_literals
 from tenantlens.operators.picks import first_per_key
 from tenantlens.plans.deployment.identifiers import (
@@ -58,7 +58,8 @@ def forward_references(spark: SparkSession, source_dir: str) -> DataFrame:
 def deploy_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort each manifest's items into waves, so that whatever an item names comes before it.
 
-    An item on a circle of dependencies, or depending on one, has no wave.
+    An item on a circle of dependencies, or depending on one, has no wave. Only positions are
+    gathered per manifest, which take less room than the single row that they came from.
     """
     items = read_item_texts(spark, source_dir)
     other_item = F.nullif("target_pos", "item_pos")
@@ -71,9 +72,12 @@ def deploy_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("item_pos", "needs")))
     graphs = per_item.groupBy("deploy_id").agg(in_order["needs"].alias("needs"))
-    placed = F.arrays_zip("needs", dependency_levels(F.col("needs")).alias("wave"))
-    return graphs.select("deploy_id", F.posexplode(placed).alias("item_pos", "item")).select(
-        *ITEM, F.array_size("item.needs").alias("dependencies"), "item.wave"
+    most_items = items.agg(F.max("item_pos") + 1).first()[0] or 0
+    placed = F.posexplode(F.arrays_zip("needs", "wave")).alias("item_pos", "item")
+    return (
+        with_levels(graphs, "needs", "wave", most_items)
+        .select("deploy_id", placed)
+        .select(*ITEM, F.array_size("item.needs").alias("dependencies"), "item.wave")
     )
 
 

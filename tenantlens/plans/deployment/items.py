@@ -8,7 +8,7 @@ from tenantlens.plans.deployment.connections import plan_connections
 from tenantlens.plans.deployment.identifiers import identifier_pairs
 from tenantlens.plans.deployment.landing import store_manifests
 from tenantlens.plans.deployment.matching import resolve_items
-from tenantlens.plans.deployment.requests import json_record, write_requests
+from tenantlens.plans.deployment.requests import json_record, route_to, write_requests
 from tenantlens.plans.deployment.rewriting import rewrite_in_order
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
@@ -50,9 +50,8 @@ def store_items(
 
 
 def _write_item_requests(lake: Lakehouse, items: DataFrame) -> None:
-    collection = F.concat(F.lit("workspaces/"), "workspace_id", F.lit("/items"))
-    update = F.concat(collection, F.lit("/"), "new_id", F.lit("/updateDefinition"))
-    route = F.when(F.col("action") == "create", collection).otherwise(update)
+    is_new = F.col("action") == "create"
+    route = F.when(is_new, route_to("create item")).otherwise(route_to("update item"))
     body = json_record(
         displayName=F.col("display_name"),
         type=F.col("item_type"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.graphs import chain_positions
+from tenantlens.operators.graphs import CHAIN_NODES, chain_positions
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import KeyOrder, running_total
 from tenantlens.operators.picks import first_per_key, last_per_key
@@ -91,8 +91,9 @@ def listing_chain_order(spark: SparkSession, source_dir: str) -> DataFrame:
     `chain_pos` is null for a page that the walk never reaches. The walk's last page tells how it
     ended: at the 'end', in a 'loop', or 'cut' at a token that no page answers.
     """
-    parsed = parse_listing_pages(read_source(spark, source_dir, "listing_pages"))
-    pages = materialize(first_fetches(parsed.where(F.col("entries").isNotNull()), "next_token"))
+    fetched = read_source(spark, source_dir, "listing_pages")
+    readable = parse_listing_pages(fetched).where(F.col("entries").isNotNull())
+    pages = materialize(first_fetches(readable, "next_token"))
     answers = pages.where(F.col("request_token").isNotNull()).select(
         *LISTING, F.col("request_token").alias("next_token"), F.col("page_id").alias("next_node")
     )
@@ -108,7 +109,8 @@ def listing_chain_order(spark: SparkSession, source_dir: str) -> DataFrame:
             .alias("ending"),
         )
     )
-    walked = nodes.join(chain_positions(nodes), "node", "left")
+    crowded = crowded_keys(pages, "deploy_id", CHAIN_NODES)
+    walked = nodes.join(chain_positions(nodes, LISTING, crowded), "node", "left")
     reached = walked.where(F.col("position").isNotNull())
     endings = last_per_key(reached, LISTING, ["position"], ["node", "ending"]).drop(*LISTING)
     return (

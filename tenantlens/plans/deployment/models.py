@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.picks import first_per_key
 from tenantlens.plans.deployment.replies import rebind_outcomes
-from tenantlens.plans.deployment.requests import json_record, write_requests
+from tenantlens.plans.deployment.requests import json_record, route_to, write_requests
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.calls import CALL_ORDER, calls_of_kind
 from tenantlens.sources.listings import first_listed, read_entries
@@ -55,7 +55,7 @@ def store_rebinds(
     reason = F.when(F.col("model_id").isNull(), "no model id").when(
         F.col("update_details").isNull(), "incomplete endpoint"
     )
-    route = _model_route("Default.UpdateDatasources")
+    route = route_to("rebind model")
     body = json_record(updateDetails=F.col("update_details"))
     write_requests(lake, "rebinds", stored.where(reason.isNull()), route, body, "model_name")
     unbound = stored.select(*MODEL, reason.alias("reason")).dropna(subset="reason")
@@ -84,15 +84,11 @@ def store_refreshes(
         )
     )
     stored = lake.write_parquet(REFRESHED_MODELS, models)
-    route = _model_route("refreshes")
+    route = route_to("refresh model")
     write_requests(lake, "refreshes", stored.where(has_id), route, body, "model_name")
     return stored
 
 
-def _model_route(action: str) -> Column:
-    return F.concat(F.lit("datasets/"), "model_id", F.lit(f"/{action}"))
-
-
 def _update_details(old: Column, new: Column) -> Column:
     """The service's record for swapping one SQL endpoint for another; null if one is incomplete."""
 

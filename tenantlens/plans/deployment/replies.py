@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import MICROS_PER_SECOND, micros_between
-from tenantlens.operators.ordering import KeyOrder, running_total
+from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import top_per_key
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.calls import CALL_ORDER, calls_of_kind, has_final_status
 from tenantlens.sources.tables import read_source
 
@@ -48,9 +47,15 @@ def operation_outcomes(deciding: DataFrame, *carried: str) -> DataFrame:
 def operation_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """The outcome of each long-running operation, and the number of polls it took."""
     polls = operation_polls(read_source(spark, source_dir, "service_calls"))
-    order = KeyOrder.by_time(OPERATION, CALL_ORDER, crowded_keys(polls, "operation_id"))
-    numbered = order.annotate(polls.distinct(), polls=running_total(F.lit(1)))
-    return operation_outcomes(deciding_polls(numbered), "polls")
+    deciding = deciding_polls(polls)
+    asked = polls.select(*OPERATION, F.struct(*CALL_ORDER).alias("asked")).distinct()
+    counts = (
+        join_on(asked, deciding, OPERATION, "inner")
+        .where(F.col("asked") <= F.struct(*CALL_ORDER))
+        .groupBy(deciding.columns)
+        .agg(F.count("*").alias("polls"))
+    )
+    return operation_outcomes(counts, "polls")
 
 
 def rebind_outcomes(calls: DataFrame, max_tries: int = MAX_REBIND_TRIES) -> DataFrame:

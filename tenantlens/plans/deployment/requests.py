@@ -1,16 +1,36 @@
 """The outbox of a deployment. No job calls the service; each writes down what to post."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.sinks.lakehouse import Lakehouse
 
+# Where the service takes each kind of request.
+ROUTES = {
+    "create connection": "connections",
+    "create item": "workspaces/{workspace_id}/items",
+    "update item": "workspaces/{workspace_id}/items/{new_id}/updateDefinition",
+    "rebind model": "datasets/{model_id}/Default.UpdateDatasources",
+    "refresh model": "datasets/{model_id}/refreshes",
+}
+
 
 def json_record(**fields: Column | str | bool) -> Column:
     """A nested record of columns and constants, with its fields in the order given."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
+def route_to(action: str) -> Column:
+    """The route of an action, filled in from the row's columns; null if one of them is."""
+    steps = [
+        F.col(step.strip("{}")) if step.startswith("{") else F.lit(step)
+        for step in re.split(r"({\w+})", ROUTES[action])
+    ]
+    return F.concat(*steps)
+
+
 def write_requests(
     lake: Lakehouse, kind: str, rows: DataFrame, route: Column, body: Column, *carried: str
 ) -> None:

@@ -58,7 +58,10 @@ def _with_matching_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     no_pairs = F.array().cast("array<struct<map_pos int, old_id string, new_id string>>")
     shapes = literal_shapes(pairs, "deploy_id", "old_id")
-    pending = texts.join(shapes, "deploy_id").withColumn("known", no_pairs)
+    # A manifest is read by one task, so its items have yet to be spread.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    pending = texts.join(shapes, "deploy_id").repartition(tasks, *ITEM)
+    pending = pending.withColumn("known", no_pairs)
     settled = pending.limit(0)
     for _ in range(SEARCH_PASSES):
         found = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.times import utc_day
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.picks import first_per_key
+from tenantlens.operators.picks import first_per_key, last_per_key
 from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.scratch import materialize
@@ -17,7 +17,6 @@ from tenantlens.sources.extractions import (
     EXTRACTION,
     extractions,
     git_connections,
-    newest_sound_extractions,
     pages_of,
     parse_extract_pages,
     read_pages,
@@ -104,22 +103,27 @@ class NewestExtractionLoad(PagedLoad):
     def curate(self, rows: DataFrame, load_run: int) -> None:
         self.write_raw_index(extractions(parse_extract_pages(rows, self.name)), load_run)
         index = self.read_raw_index()
-        tenants = index.where(F.col("load_run") == load_run).select("tenant_id").distinct()
-        known = join_on(index, tenants, ["tenant_id"], "left_semi")
-
-        rejected = pages_of(rows, extractions(known).where(~F.col("readable")))
+        touched = index.where(F.col("load_run") == load_run)
+        verdicts = materialize(
+            join_on(index, touched.select("tenant_id").distinct(), ["tenant_id"], "left_semi")
+            .groupBy(EXTRACTION)
+            .agg(F.bool_and("readable").alias("readable"), F.collect_set("load_run").alias("runs"))
+        )
+        rejected = pages_of(rows, verdicts.where(~F.col("readable")))
         reason = F.lit("extraction with an unreadable page")
         run_together(
             self.lake.spark,
             lambda: self.set_aside(rejected.withColumn("reason", reason), load_run),
-            lambda: self._replace_tenants(tenants, known),
+            lambda: self._replace_tenants(verdicts),
         )
 
-    def _replace_tenants(self, tenants: DataFrame, known: DataFrame) -> None:
-        current = newest_sound_extractions(known)
-        load_runs = pages_of(known, current).select("load_run").distinct().collect()
-        raw = self.read_raw().where(F.col("load_run").isin([run for (run,) in load_runs]))
+    def _replace_tenants(self, verdicts: DataFrame) -> None:
+        """`verdicts` has each extraction of those tenants, with the `runs` that hold its pages."""
+        current = last_per_key(verdicts.where("readable"), ["tenant_id"], ["extracted_at"])
+        load_runs = [run for (run,) in current.select(F.explode("runs")).distinct().collect()]
+        raw = self.read_raw().where(F.col("load_run").isin(load_runs))
         pages = parse_extract_pages(pages_of(raw, current), self.name)
+        tenants = verdicts.select("tenant_id").distinct()
         self.tables[0].replace_keys(self.lake, tenants, self.flatten(pages))
 
 

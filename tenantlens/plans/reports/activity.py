@@ -1,6 +1,6 @@
 """How much happens, where and when, and how the activity log itself behaves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import utc_day
@@ -50,15 +50,18 @@ def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = read_source(spark, source_dir, "workspace_extracts")
     placements = snapshots(extracts, "workspace_id", "capacity_id")
     timeline = activities.select("workspace_id").union(extracts.select("workspace_id"))
+    crowded = crowded_keys(timeline, "workspace_id")
     placed = as_of_join(
-        once_each(activities, "workspace_id", "created_at").drop("activity_id"),
+        _moments(activities, crowded),
         placements.withColumnRenamed("extracted_at", "created_at"),
         "workspace_id",
         "created_at",
-        crowded_keys(timeline, "workspace_id"),
+        crowded,
     )
     activity_date = utc_day("created_at").alias("activity_date")
-    daily = placed.groupBy("workspace_id", "capacity_id", activity_date).count()
+    daily = placed.groupBy("workspace_id", "capacity_id", activity_date).agg(
+        F.sum("count").alias("count")
+    )
     regions = capacity_regions(
         read_source(spark, source_dir, "capacity_extracts"),
         read_source(spark, source_dir, "region_catalog"),
@@ -73,6 +76,18 @@ def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _moments(activities: DataFrame, crowded: Column | None) -> DataFrame:
+    """Where and when activities happened, with a `count`.
+
+    No slice of time can part those of one instant, so a crowded workspace's are added up.
+    """
+    moment = ["workspace_id", "created_at"]
+    single = once_each(activities, *moment).select(*moment, F.lit(1).alias("count"))
+    if crowded is None:
+        return single
+    return single.where(~crowded).union(single.where(crowded).groupBy(moment).count())
+
+
 def activity_spikes(
     spark: SparkSession,
     source_dir: str,

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from tenantlens import queries
+from tenantlens.operators.graphs import CHAIN_NODES
 from tenantlens.plans.deployment.connections import CONNECTION_NAMES, ServiceAddress
 from tenantlens.plans.deployment.job import MISSING_TABLES, Deployment
 from tenantlens.plans.deployment.rewriting import FOLDED_PAIRS, SEARCH_PASSES
@@ -171,12 +172,13 @@ def test_ids_of_any_shape_are_found_even_where_they_overlap(spark, source):
     assert found == sorted((old_id, 1) for old_id in ids if old_id != "? x")
 
 
-def test_waves_reach_any_depth_and_stop_at_circles(spark, source):
-    chain = [item(guid(n), "N", guid(n + 1)) for n in range(300)]
-    circle = [item("p!", "P", "q!"), item("q!", "Q", "p!"), item("r!", "R", f"p! {guid(299)}")]
+@pytest.mark.parametrize("depth", [299, 9999])
+def test_waves_reach_any_depth_and_stop_at_circles(spark, source, depth):
+    chain = [item(guid(n), "N", guid(n + 1)) for n in range(depth + 1)]
+    circle = [item("p!", "P", "q!"), item("q!", "Q", "p!"), item("r!", "R", f"p! {guid(depth)}")]
     source_dir = source(manifests=[manifest(1, [*chain, *circle, item("s!", "S", "s!")])])
     waves = tuples(queries.deploy_waves(spark, source_dir), "item_pos", "wave")
-    assert [wave for _, wave in waves] == [*range(299, -1, -1), None, None, None, 0]
+    assert [wave for _, wave in waves] == [*range(depth, -1, -1), None, None, None, 0]
 
 
 def test_tables_are_created_once_and_only_from_valid_definitions(spark, lake, source):
@@ -209,11 +211,14 @@ def test_tables_are_created_once_and_only_from_valid_definitions(spark, lake, so
     assert read_table(lake, "kept").count() == 1
 
 
-def test_a_long_chain_of_pages_is_followed_against_the_order_of_fetching(spark, source):
+@pytest.mark.parametrize("limit", [0, 100])
+def test_a_long_chain_of_pages_is_followed_against_the_order_of_fetching(spark, source, limit):
     tokens = [None, *map(str, range(1, 70)), "30"]
     pages = [listing_page(-n, "tables", [], tokens[n], tokens[n + 1]) for n in range(70)]
     source_dir = source(listing_pages=[*pages, listing_page(1, "tables", [], "stranded", "5")])
-    walk = tuples(queries.listing_chain_order(spark, source_dir), "chain_pos", "page_id", "ending")
+    with session_settings(spark, {CHAIN_NODES.setting: limit}):
+        walked = queries.listing_chain_order(spark, source_dir)
+    walk = tuples(walked, "chain_pos", "page_id", "ending")
     assert walk == [(None, 1, None), *[(n, -n, None) for n in range(69)], (69, -69, "loop")]
 
 

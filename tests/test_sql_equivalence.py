@@ -5,6 +5,8 @@ from functools import partial
 import pytest
 
 from tenantlens import queries
+from tenantlens.operators.graphs import CHAIN_NODES
+from tenantlens.operators.levels import GRAPH_NODES
 from tenantlens.operators.skew import WINDOW_ROWS
 from tenantlens.plans.deployment.rewriting import FOLDED_PAIRS
 from tenantlens.sql import STATEMENTS
@@ -18,6 +20,8 @@ CROWDED_LIMITS = {
     "capacity_history": 28,
     "capacity_unit_hours": 28,
     "deploy_items": 4,
+    "deploy_waves": 4,
+    "listing_chain_order": 10,
     "listing_entries": 20,
     "operation_status": 170,
     "refresh_concurrency": 100,
@@ -59,7 +63,7 @@ def test_on_awkward_rows_in_a_distant_time_zone(awkward_outcomes, name):
 def crowded_outcomes(request, spark, awkward_dir):
     def compare_with_limit(name):
         session = spark.newSession()
-        for limit in (WINDOW_ROWS, FOLDED_PAIRS):
+        for limit in (WINDOW_ROWS, FOLDED_PAIRS, CHAIN_NODES, GRAPH_NODES):
             session.conf.set(limit.setting, CROWDED_LIMITS[name])
         compare(session, awkward_dir, name)
 
