@@ -16,6 +16,7 @@ from tenantlens.plans.loads.job import EXTRACT_LOADS, load_status, run_loads
 from tenantlens.plans.publishing import attach_lakehouse, publish_reports
 from tenantlens.session import build_session
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sources.tables import SOURCE_FORMATS
 from tenantlens.streaming.job import FEEDS
 
 
@@ -119,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = command(stream)
     arguments.add_argument("feed", choices=FEEDS)
     arguments.add_argument("--landing", required=True, help="folder in which new files arrive")
-    arguments.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    arguments.add_argument("--format", choices=SOURCE_FORMATS, default="parquet")
     arguments.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
     arguments = command(publish)
@@ -145,9 +146,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         _check(options)
     except ValueError as error:
         parser.error(str(error))
+    spark = build_session(options.master)
+    _set_up_logging(spark)
+    options.action(spark, options)
+
+
+def _set_up_logging(spark: SparkSession) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenantlens").setLevel(logging.INFO)
-    options.action(build_session(options.master), options)
+    # This class warns, with a stack trace, about every path that is a pattern.
+    noisy = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(noisy, "ERROR")
 
 
 def _check(options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.times import week_start
 from tenantlens.plans.loads.activities import LOAD_TIMES
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import materialize
+from tenantlens.sinks.scratch import staged
 from tenantlens.sinks.tables import AppendedTable, MergedTable
 from tenantlens.sources.activities import once_each, read_activities
 
@@ -42,7 +42,7 @@ def summarize_increment(lake: Lakehouse, activities: DataFrame, increment: int)
     DAILY_USER_ACTIVITY.append(lake, per_user.agg(F.count("*").alias("activities")), increment)
 
     totals = [F.sum("activities").alias("activities"), F.max("load_run").alias("load_run")]
-    touched = materialize(
+    touched = (
         DAILY_USER_ACTIVITY.read(lake, DAILY_USER_ACTIVITY.days_of_run(lake, increment))
         .groupBy(*WORKSPACE_DAY, "user_id")
         .agg(*totals, F.bool_or(F.col("load_run") == increment).alias("touched"))
@@ -51,7 +51,8 @@ def summarize_increment(lake: Lakehouse, activities: DataFrame, increment: int)
         .where("touched")
         .select(*WORKSPACE_DAY, "activities", "users", F.col("load_run").alias("last_increment"))
     )
-    DAILY_ACTIVITY.replace_keys(lake, touched.select(WORKSPACE_DAY), touched)
+    with staged(touched) as rows:
+        DAILY_ACTIVITY.replace_keys(lake, rows.select(WORKSPACE_DAY), rows)
 
 
 def merge_daily_activity(

@@ -121,7 +121,9 @@ class ExtractLoad(ABC):
         return f"raw/{self.name}/load_run={load_run}"
 
     def write_raw(self, rows: DataFrame, load_run: int) -> None:
-        self.lake.write_json(self.raw_folder(load_run), rows, compress=True)
+        """A compressed file is read by one task, so the rows are first spread evenly."""
+        spread = rows.hint("rebalance", self.id_column)
+        self.lake.write_json(self.raw_folder(load_run), spread, compress=True)
 
     def read_raw(self) -> DataFrame:
         """The rows of all completely landed runs, each with its `load_run`."""

@@ -10,7 +10,7 @@ from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import first_per_key, last_per_key
 from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.session import run_together
-from tenantlens.sinks.scratch import materialize
+from tenantlens.sinks.scratch import staged
 from tenantlens.sinks.tables import MergedTable
 from tenantlens.sources.extractions import (
     ENTRY_ORDER,
@@ -63,11 +63,12 @@ class TenantSettingLoad(PagedLoad):
     tables = (TENANT_SETTINGS,)
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
-        pages = materialize(
-            parse_extract_pages(rows, self.name).withColumn(
-                "body", F.when(~F.col("readable"), F.col("body"))
-            )
-        )
+        unreadable_body = F.when(~F.col("readable"), F.col("body"))
+        parsed = parse_extract_pages(rows, self.name).withColumn("body", unreadable_body)
+        with staged(parsed) as pages:
+            self._store(pages, load_run)
+
+    def _store(self, pages: DataFrame, load_run: int) -> None:
         entries = setting_entries(pages).withColumn("snapshot_date", utc_day("extracted_at"))
         is_named = F.col("setting_name").isNotNull()
         unreadable = pages.where(~F.col("readable")).select(
@@ -104,18 +105,19 @@ class NewestExtractionLoad(PagedLoad):
         self.write_raw_index(extractions(parse_extract_pages(rows, self.name)), load_run)
         index = self.read_raw_index()
         touched = index.where(F.col("load_run") == load_run)
-        verdicts = materialize(
+        judged = (
             join_on(index, touched.select("tenant_id").distinct(), ["tenant_id"], "left_semi")
             .groupBy(EXTRACTION)
             .agg(F.bool_and("readable").alias("readable"), F.collect_set("load_run").alias("runs"))
         )
-        rejected = pages_of(rows, verdicts.where(~F.col("readable")))
         reason = F.lit("extraction with an unreadable page")
-        run_together(
-            self.lake.spark,
-            lambda: self.set_aside(rejected.withColumn("reason", reason), load_run),
-            lambda: self._replace_tenants(verdicts),
-        )
+        with staged(judged) as verdicts:
+            rejected = pages_of(rows, verdicts.where(~F.col("readable")))
+            run_together(
+                self.lake.spark,
+                lambda: self.set_aside(rejected.withColumn("reason", reason), load_run),
+                lambda: self._replace_tenants(verdicts),
+            )
 
     def _replace_tenants(self, verdicts: DataFrame) -> None:
         """`verdicts` has each extraction of those tenants, with the `runs` that hold its pages."""

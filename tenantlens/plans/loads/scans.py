@@ -11,7 +11,7 @@ from tenantlens.functions.text import user_name
 from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import materialize
+from tenantlens.sinks.scratch import staged
 from tenantlens.sinks.tables import MergedTable
 from tenantlens.sources.inventory import (
     artifact_elements,
@@ -94,15 +94,16 @@ def merge_scans(
     age = F.struct("scanned_at", "record_id")
     stored = scanned.read(lake).select("workspace_id", age.alias("stored"))
     is_newer = F.col("stored").isNull() | (age > F.col("stored"))
-    newer = materialize(arrived.join(stored, "workspace_id", "left").where(is_newer).drop("stored"))
-
-    workspaces = newer.select("workspace_id")
-    replacements = [
-        partial(table.replace_keys, lake, workspaces, flatten(newer))
-        for table, flatten in flattened.items()
-    ]
-    run_together(lake.spark, *replacements)
-    scanned.replace_keys(lake, workspaces, newer)
+    compared = arrived.join(stored, "workspace_id", "left")
+
+    with staged(compared.where(is_newer).drop("stored")) as newer:
+        workspaces = newer.select("workspace_id")
+        replacements = [
+            partial(table.replace_keys, lake, workspaces, flatten(newer))
+            for table, flatten in flattened.items()
+        ]
+        run_together(lake.spark, *replacements)
+        scanned.replace_keys(lake, workspaces, newer)
 
 
 class ScanLoad(ExtractLoad):

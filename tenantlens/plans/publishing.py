@@ -10,7 +10,7 @@ from tenantlens.plans.loads.job import EXTRACT_LOADS
 from tenantlens.session import run_together
 from tenantlens.sinks.catalog import attach_tables, overwrite_table
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import materialize
+from tenantlens.sinks.scratch import staged
 from tenantlens.streaming.job import FEEDS
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,8 @@ def publish_reports(lake: Lakehouse, source_dir: str, reports: Iterable[Report])
     """
     for report in reports:
         table = f"report_{report.__name__}"
-        overwrite_table(lake, table, materialize(report(lake.spark, source_dir)))
+        with staged(report(lake.spark, source_dir)) as rows:
+            overwrite_table(lake, table, rows)
         logger.info("published %s", table)
 
 

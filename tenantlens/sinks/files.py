@@ -59,13 +59,6 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.absolute()} was written by another job")
 
-    def create_for_application(self) -> None:
-        """Make this new folder, and have it removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self.absolute()} exists already")
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
-
     def _matches(self, pattern: str) -> Sequence:
         return self._system.globStatus(self._path.suffix(f"/{pattern}"))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tenantlens.operators.documents import STRICT_JSON
 from tenantlens.sinks.files import Journal, Location
-from tenantlens.sinks.scratch import scratch_folder
+from tenantlens.sinks.scratch import ScratchFolder
 
 # Spark's default format would drop the microseconds of a timestamp. Reading needs no format, and
 # is much faster without one.
@@ -34,7 +34,7 @@ class Lakehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
         """A new, empty lakehouse in the shared folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark), f"monitoring_{uuid.uuid4().hex}")
+        return cls(spark, ScratchFolder(spark).absolute(), f"monitoring_{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

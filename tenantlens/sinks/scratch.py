@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +13,28 @@ from tenantlens.sinks.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = Location(spark, f"{_shared_folder(spark)}/tenantlens-{uuid.uuid4().hex}")
-    folder.create_for_application()
-    return folder.absolute()
+class ScratchFolder(Location):
+    """A folder that is newly made under `spark.checkpoint.dir` and goes when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, f"{_shared_folder(spark)}/tenantlens-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(f"{self.absolute()} exists already")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows here, and return the stored rows."""
+        path = f"{self.absolute()}/rows"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,9 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage as a checkpoint does. In addition, later steps read only the columns they
     need, and joins are planned on the table's real size instead of an estimate.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for one block, so that a long-running job piles nothing up."""
+    folder = ScratchFolder(rows.sparkSession)
+    try:
+        yield folder.store(rows)
+    finally:
+        folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,10 +1,23 @@
 """Reading the input tables."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.operators.documents import STRICT_JSON
 from tenantlens.sources.schemas import TABLES
 
+# The formats that an input may have, with their read options. A line that is no row of its table
+# stops the job: it has no id under which it could be set aside.
+SOURCE_FORMATS = {"parquet": {}, "json": {**STRICT_JSON, "mode": "FAILFAST", "timeZone": "UTC"}}
+
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The file or folder `<source_dir>/<table>.parquet`, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(f"{source_dir}/{table}.parquet")
+    """The file or folder `<table>.parquet`, or else `<table>.json`, with its declared schema."""
+    for file_format, options in SOURCE_FORMATS.items():
+        path = f"{source_dir}/{table}.{file_format}"
+        try:
+            return spark.read.load(path, file_format, TABLES[table], **options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    raise FileNotFoundError(f"{source_dir} has neither {table}.parquet nor {table}.json")

@@ -12,7 +12,7 @@ from tenantlens.operators.arrival import cut_by_arrival
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.tables import CuratedTable
 from tenantlens.sources.schemas import TABLES
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import SOURCE_FORMATS, read_source
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ class Feed(ABC):
         files = (
             self.lake.spark.readStream.schema(TABLES[self.source_table])
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-            .load(landing_dir, file_format)
+            .load(landing_dir, file_format, **SOURCE_FORMATS[file_format])
         )
 
         def apply_and_log(batch: DataFrame, batch_id: int) -> None:

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.sinks.catalog import attach_tables, overwrite_table, read_table
+from tenantlens.sinks.files import Location
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import SHARED_FOLDER_SETTING, scratch_folder
+from tenantlens.sinks.scratch import SHARED_FOLDER_SETTING, ScratchFolder, staged
 from tenantlens.sinks.tables import AppendedTable, MergedTable
 from tenantlens.sources.inline import inline_table
 from tests.support import at, tuples
@@ -107,7 +108,15 @@ def test_a_journal_survives_its_writer(spark, lake):
     assert Lakehouse(spark, lake.root).journal("job").last() == {"step": 10}
 
 
+def test_staged_rows_are_gone_after_their_block(spark):
+    with staged(spark.range(3)) as rows:
+        assert rows.count() == 3
+        file = Location(spark, rows.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+        ScratchFolder(SimpleNamespace(conf={}, sparkContext=context))

@@ -33,9 +33,20 @@ CROWDED_LIMITS = {
     "workspace_history": 30,
 }
 
+# The loads that can be cut into any number of runs.
+REPLAYED_LOADS = [
+    "load_capacities",
+    "load_delegated_settings",
+    "load_git_connections",
+    "load_refreshables",
+    "load_scan_metadata",
+    "load_tenant_settings",
+    "load_workspaces",
+]
 
-def compare(spark, source_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, source_dir), name, source_dir)
+
+def compare(spark, source_dir, name, **parameters):
+    assert_matches_sql(getattr(queries, name)(spark, source_dir, **parameters), name, source_dir)
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +84,13 @@ def crowded_outcomes(request, spark, awkward_dir):
 @pytest.mark.parametrize("name", CROWDED_LIMITS)
 def test_with_crowded_keys(crowded_outcomes, name):
     crowded_outcomes[name].result()
+
+
+@pytest.fixture(scope="module")
+def replayed_outcomes(request, spark, awkward_dir):
+    return check_together(request, partial(compare, spark, awkward_dir, runs=4))
+
+
+@pytest.mark.parametrize("name", REPLAYED_LOADS)
+def test_with_more_increments(replayed_outcomes, name):
+    replayed_outcomes[name].result()
