@@ -12,8 +12,15 @@ from tenantlens.plans.deployment.requests import json_record, route_to, write_re
 from tenantlens.plans.deployment.rewriting import rewrite_in_order
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.scratch import staged
 from tenantlens.sources.listings import read_entries
-from tenantlens.sources.manifests import ITEM, manifest_items, with_first_payload, with_text
+from tenantlens.sources.manifests import (
+    ITEM,
+    join_items,
+    manifest_items,
+    with_first_payload,
+    with_text,
+)
 from tenantlens.sources.tables import read_source
 
 IDENTIFIER_MAP = "deployment/identifier_map"
@@ -31,12 +38,14 @@ def store_items(
 
     An item whose definition cannot be decoded is set aside instead of being sent with stale ids.
     """
-    items = resolve_items(manifest_items(manifests, "workspace_id"), entries, calls)
-    pairs = lake.write_parquet(IDENTIFIER_MAP, identifier_pairs(manifests, connections, items))
-    rewritten = rewrite_in_order(with_text(items).drop("first_payload"), pairs)
-    stored = lake.write_parquet(
-        DEPLOYED_ITEMS, rewritten.withColumn("payload", encode_payload(F.col("text"))).drop("text")
-    )
+    with staged(resolve_items(manifest_items(manifests), entries, calls)) as resolved:
+        pairs = lake.write_parquet(
+            IDENTIFIER_MAP, identifier_pairs(manifests, connections, resolved)
+        )
+        items = join_items(manifests, resolved.drop("org_id"), "workspace_id")
+        rewritten = rewrite_in_order(with_text(items).drop("first_payload"), pairs)
+        encoded = rewritten.withColumn("payload", encode_payload(F.col("text"))).drop("text")
+        stored = lake.write_parquet(DEPLOYED_ITEMS, encoded)
 
     is_damaged = F.col("definition").isNotNull() & F.col("payload").isNull()
     reason = F.lit("undecodable definition").alias("reason")

@@ -34,7 +34,7 @@ def plan_items(items: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def resolve_items(items: DataFrame, entries: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add `action` and `new_id`, the item's id in the target workspace.
+    """Each item's `org_id`, its `action`, and its `new_id` in the target workspace.
 
     A created item takes its id from the first reply that settles its call; null if that has none.
     """
@@ -42,8 +42,8 @@ def resolve_items(items: DataFrame, entries: DataFrame, calls: DataFrame) -> Dat
     replies = calls_of_kind(calls, "item", "poll").where(settles)
     created = first_per_key(replies, ITEM, CALL_ORDER, ["result_id"])
     new_id = F.when(F.col("action") == "update", F.col("existing_id")).otherwise(F.col("result_id"))
-    resolved = plan_items(items, entries).join(created, ITEM, "left").withColumn("new_id", new_id)
-    return resolved.drop("existing_id", "result_id")
+    planned = plan_items(items, entries).join(created, ITEM, "left")
+    return planned.select(*ITEM, "org_id", "action", new_id.alias("new_id"))
 
 
 def deploy_plan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenantlens.operators.documents import with_column_once
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import top_per_key
 from tenantlens.sinks.scratch import materialize
@@ -44,9 +45,9 @@ def unusual_user_days(
     departures = F.array(*[_departure(name, floor) for name, floor in MEASURES.items()])
     squares = F.aggregate("departures.excess", F.lit(0.0), lambda total, z: total + z * z)
     strongest = F.array_max("departures")
+    with_habits = join_on(_with_own_totals(days), tenant_habits, ["tenant_id"], "inner")
     scored = (
-        join_on(_with_own_totals(days), tenant_habits, ["tenant_id"], "inner")
-        .withColumn("departures", departures)
+        with_column_once(with_habits, "departures", departures)
         .select(
             *USER_DAY,
             F.round(F.sqrt(squares), 3).alias("score"),

@@ -37,15 +37,33 @@ def read_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
 def manifest_items(manifests: DataFrame, *carried: str) -> DataFrame:
     """One row per item, with its position, its first payload and the `carried` columns."""
     kept = ["deploy_id", *carried]
-    return manifests.select(*kept, F.posexplode("items").alias("item_pos", "item")).select(
-        *kept,
-        "item_pos",
-        "item.org_id",
-        F.col("item.displayName").alias("display_name"),
-        F.col("item.type").alias("item_type"),
-        "item.definition",
-        F.get("item.definition.parts.payload", 0).alias("first_payload"),
+    items = manifests.select(*kept, F.posexplode("items").alias("item_pos", "item"))
+    return items.select(*kept, "item_pos", *_item_columns(F.col("item")))
+
+
+def join_items(manifests: DataFrame, facts: DataFrame, *carried: str) -> DataFrame:
+    """`manifest_items` with the other columns of `facts`, which has one row for every item.
+
+    The facts are joined manifest by manifest, so the bulky definitions are shuffled once at most,
+    and then lie ready for any further join on `deploy_id`.
+    """
+    kept = ["deploy_id", *carried]
+    fact = F.struct("item_pos", *facts.drop(*ITEM).columns)
+    in_order = facts.groupBy("deploy_id").agg(F.sort_array(F.collect_list(fact)).alias("facts"))
+    items = manifests.join(in_order, "deploy_id").select(
+        *kept, F.inline(F.arrays_zip("items", "facts")).alias("item", "fact")
     )
+    return items.select(*kept, "fact.*", *_item_columns(F.col("item")))
+
+
+def _item_columns(item: Column) -> list[Column]:
+    return [
+        item["org_id"].alias("org_id"),
+        item["displayName"].alias("display_name"),
+        item["type"].alias("item_type"),
+        item["definition"].alias("definition"),
+        F.get(item["definition"]["parts"]["payload"], 0).alias("first_payload"),
+    ]
 
 
 def definition_parts(items: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from tenantlens import queries
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import KeyOrder, previous, running_total
 from tenantlens.operators.skew import Limit, crowded_keys
-from tests.support import check_together, session_settings, write_source
+from tenantlens.plans.deployment.rewriting import rewrite_in_order
+from tenantlens.sources.inline import inline_table
+from tenantlens.sources.manifests import join_items, read_manifests, with_text
+from tests.support import check_together, item, manifest, session_settings, write_source
 
 
 def plan_of(rows):
@@ -60,6 +63,17 @@ def test_top_rows_are_chosen_ahead_of_the_shuffle(spark, source, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
+def test_definitions_are_shuffled_once_on_their_way_to_being_rewritten(spark, lake, source):
+    source_dir = source(manifests=[manifest(1, [item("a", "A", "text")])])
+    manifests = lake.write_parquet("manifests", read_manifests(spark, source_dir))
+    facts = inline_table(spark, [(1, 0, "b")], "deploy_id bigint, item_pos int, new_id string")
+    pairs = facts.withColumnRenamed("item_pos", "map_pos").withColumn("old_id", F.lit("a"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(rewrite_in_order(with_text(join_items(manifests, facts)), pairs))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search("items|definition|text", columns)) for columns in shuffled) == 1
+
+
 def skewed_rows(spark):
     """Rows of which a third share one key."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
