@@ -35,6 +35,12 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(run_loads(_lakehouse(spark, options), options.source, options.initial, options.extracts))
 
 
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the days whose raw activities are not all either curated or in quarantine."""
+    days = ActivityLoad(_lakehouse(spark, options), options.source).reconcile()
+    _show(days.where("unaccounted != 0").orderBy("day"))
+
+
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload a range of days of the curated activities from the raw layer."""
     lake = _lakehouse(spark, options)
@@ -50,7 +56,7 @@ def status(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a landing folder."""
     feed = FEEDS[options.feed](_lakehouse(spark, options), options.source)
-    feed.start(options.landing, options.format, options.every).awaitTermination()
+    feed.start(options.landing, options.format, options.every, publish=True).awaitTermination()
     _show(feed.result())
 
 
@@ -111,6 +117,8 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("--initial", action="store_true", help="ignore the high-water marks")
     arguments.add_argument("--extracts", nargs="+", choices=EXTRACT_LOADS, default=EXTRACT_LOADS)
 
+    command(reconcile)
+
     arguments = command(rebuild)
     arguments.add_argument("--first-day", required=True, type=date.fromisoformat)
     arguments.add_argument("--last-day", required=True, type=date.fromisoformat)

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import utc_day
+from tenantlens.operators.reshape import add_up
 from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sinks.tables import AppendedTable
-from tenantlens.sources.activities import normalize_activities, with_details
+from tenantlens.sources.activities import normalize_activities, once_each, with_details
 
 ACTIVITIES = AppendedTable(
     "activities",
@@ -70,6 +71,23 @@ class ActivityLoad(ExtractLoad):
     def curate(self, rows: DataFrame, load_run: int) -> None:
         ACTIVITIES.append(self.lake, self._typed(rows), load_run)
 
+    def reconcile(self) -> DataFrame:
+        """Per day, the activities in the raw layer and where they went.
+
+        A day on which some are `unaccounted` for calls for a rebuild.
+        """
+        if not self.progress()["marks"]:
+            raise LookupError(f"No activities have been loaded into {self.lake.root}")
+        held = {
+            "raw": once_each(self.read_raw(), "created_at"),
+            "curated": ACTIVITIES.read(self.lake),
+            "quarantined": self.lake.quarantined(self.name),
+        }
+        day = utc_day("created_at").alias("day")
+        layers = [(rows.select(day), {layer: F.lit(1)}) for layer, rows in held.items()]
+        unaccounted = F.col("raw") - F.col("curated") - F.col("quarantined")
+        return add_up("day", *layers).withColumn("unaccounted", unaccounted)
+
     def rebuild(self, first_day: date, last_day: date) -> None:
         """Replace these days of the curated table, both included, by what the raw layer has."""
         if not self.progress()["marks"]:

@@ -97,7 +97,8 @@ def activity_spikes(
 ) -> DataFrame:
     """The days on which a workspace is over `factor` times as busy as on the days before.
 
-    A workspace is judged only once it has a whole baseline period behind it.
+    A workspace is judged only once it has a whole baseline period behind it. The window runs over
+    daily counts, so it holds one row per date however busy the workspace is.
     """
     keys = ["workspace_id", "activity_date"]
     activities = read_activities(spark, source_dir, "workspace_id", "created_at")
@@ -119,6 +120,7 @@ def activity_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tenant, how many days late activities are published, and how often twice.
 
     `share_arrived` is the part of its activities that a load looking back that far would catch.
+    Its window holds one row per number of days.
     """
     days_late = F.date_diff(utc_day("published_at"), "activity_date").alias("days_late")
     delays = (

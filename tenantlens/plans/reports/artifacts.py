@@ -12,18 +12,52 @@ from tenantlens.operators.ordering import KeyOrder, previous
 from tenantlens.operators.picks import top_per_key
 from tenantlens.operators.reshape import align_lists
 from tenantlens.operators.skew import crowded_keys
-from tenantlens.sources.activities import once_each, read_activities
+from tenantlens.sources.activities import has_failed, once_each, read_activities, with_details
 from tenantlens.sources.inventory import (
     artifact_list,
     current_artifacts,
     snapshots,
     with_membership,
 )
+from tenantlens.sources.refreshes import FAILED, read_runs
 from tenantlens.sources.tables import read_source
 
 REPORT_DAY = date(2025, 4, 28)
 
 
+def artifact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current artifact with its use, its speed, what was exported and how it refreshes."""
+    scans = read_source(spark, source_dir, "workspace_scans")
+    artifacts = current_artifacts(scans, "artifact_type", "display_name")
+
+    log = with_details(read_activities(spark, source_dir, "artifact_id"))
+    measured = ["user_id", "created_at", "succeeded", "duration_ms", "export_rows"]
+    use = (
+        once_each(log, "artifact_id", *measured)
+        .groupBy("artifact_id")
+        .agg(
+            F.count("*").alias("activities"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if(has_failed()).alias("failures"),
+            F.max("created_at").alias("last_used_at"),
+            F.avg("duration_ms").alias("mean_duration_ms"),
+            F.try_sum("export_rows").alias("exported_rows"),
+        )
+    )
+    refreshes = (
+        read_runs(spark, source_dir, "status")
+        .groupBy("artifact_id")
+        .agg(
+            F.count("*").alias("refreshes"),
+            F.count_if(F.col("status") == FAILED).alias("failed_refreshes"),
+            F.max_by("status", "started_at").alias("last_refresh_status"),
+        )
+    )
+    facts = use.join(refreshes, "artifact_id", "full")
+    counts = ["activities", "users", "failures", "refreshes", "failed_refreshes"]
+    return join_on(artifacts, facts, ["artifact_id"], "left").fillna(0, counts)
+
+
 def top_viewed_artifacts(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
     """Each tenant's most viewed artifacts, named from the latest scans where these know them."""
     artifact = ["workspace_id", "artifact_id"]

@@ -1,6 +1,6 @@
 """Capacities over time: their sizes and states, and the compute that they keep running."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import (
@@ -13,8 +13,11 @@ from tenantlens.functions.times import (
 )
 from tenantlens.operators.history import versions
 from tenantlens.operators.ordering import KeyOrder, following
+from tenantlens.operators.reshape import add_up
 from tenantlens.operators.skew import crowded_keys
-from tenantlens.sources.inventory import is_active, snapshots
+from tenantlens.sources.activities import once_each, read_activities
+from tenantlens.sources.inventory import is_active, latest, snapshots
+from tenantlens.sources.refreshes import duration_seconds, read_runs
 from tenantlens.sources.tables import read_source
 
 # The compute units of each size of capacity.
@@ -31,25 +34,61 @@ def capacity_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def capacity_unit_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per tenant and day, the hours its capacities were active, also weighted by their size.
+    """Per tenant and day, the hours its capacities were active, also weighted by their size."""
+    spans = _active_spans(read_source(spark, source_dir, "capacity_extracts"))
+    daily = spans.select("*", F.inline(split_span("extracted_at", "held_until", DAY)))
+    return daily.groupBy("tenant_id", utc_day("span_start").alias("usage_date")).agg(
+        F.count_distinct("capacity_id").alias("capacities"),
+        _total_hours("span_start", "span_end").alias("active_hours"),
+        _total_hours("span_start", "span_end", F.col("units")).alias("unit_hours"),
+    )
+
 
-    What an extract shows is taken to hold until the capacity's next extract.
+def capacity_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The compute that each capacity kept running beside the work it did, to find oversized ones.
+
+    Workspaces and their activities count for the capacity that hosts them now.
     """
     extracts = read_source(spark, source_dir, "capacity_extracts")
+    unit_hours = _total_hours("extracted_at", "held_until", F.col("units")).alias("hours")
+    rented = _active_spans(extracts).groupBy("capacity_id").agg(unit_hours)
+
+    workspaces = read_source(spark, source_dir, "workspace_extracts")
+    activities = once_each(read_activities(spark, source_dir, "workspace_id"), "workspace_id")
+    hosted = latest(workspaces, "workspace_id", "capacity_id").join(
+        activities.groupBy("workspace_id").count(), "workspace_id", "left"
+    )
+    runs = read_runs(spark, source_dir, "capacity_id", "ended_at")
+    totals = add_up(
+        "capacity_id",
+        (rented, {"unit_hours": F.col("hours")}),
+        (hosted, {"workspaces": F.lit(1), "activities": F.col("count")}),
+        (runs, {"refresh_hours": duration_seconds() / HOUR}),
+        (extracts, {}),
+    )
+    return (
+        latest(extracts, "capacity_id", "tenant_id", "sku", "state")
+        .join(totals, "capacity_id")
+        .withColumn("activities_per_unit_hour", F.try_divide("activities", "unit_hours"))
+    )
+
+
+def _active_spans(extracts: DataFrame) -> DataFrame:
+    """The snapshots of active capacities, with their `units`.
+
+    What an extract shows is taken to hold until the capacity's next one, at `held_until`.
+    """
     sightings = snapshots(extracts, "capacity_id", "tenant_id", "state", "sku")
     crowded = crowded_keys(extracts, "capacity_id")
     order = KeyOrder.by_time(["capacity_id"], ["extracted_at"], crowded)
-    spans = (
+    sizes = F.map_from_arrays(F.lit(list(SKU_UNITS)), F.lit(list(SKU_UNITS.values())))
+    return (
         order.annotate(sightings, held_until=following("extracted_at"))
         .where(is_active())
-        .select("*", F.inline(split_span("extracted_at", "held_until", DAY)))
-    )
-    sizes = F.map_from_arrays(F.lit(list(SKU_UNITS)), F.lit(list(SKU_UNITS.values())))
-    units = F.coalesce(F.try_element_at(sizes, "sku"), F.lit(0))
-    micros = micros_between("span_start", "span_end").cast("double")
-    micros_per_hour = HOUR * MICROS_PER_SECOND
-    return spans.groupBy("tenant_id", utc_day("span_start").alias("usage_date")).agg(
-        F.count_distinct("capacity_id").alias("capacities"),
-        (F.sum(micros) / micros_per_hour).alias("active_hours"),
-        (F.sum(micros * units) / micros_per_hour).alias("unit_hours"),
+        .withColumn("units", F.coalesce(F.try_element_at(sizes, "sku"), F.lit(0)))
     )
+
+
+def _total_hours(start: str, end: str, weight: Column | int = 1) -> Column:
+    micros = micros_between(start, end).cast("double")
+    return F.sum(micros * weight) / (HOUR * MICROS_PER_SECOND)

@@ -76,12 +76,17 @@ from tenantlens.plans.reports.adoption import (
 )
 from tenantlens.plans.reports.artifacts import (
     artifact_changes,
+    artifact_profile,
     datasource_usage,
     ownerless_artifacts,
     top_viewed_artifacts,
     unused_artifacts,
 )
-from tenantlens.plans.reports.capacities import capacity_history, capacity_unit_hours
+from tenantlens.plans.reports.capacities import (
+    capacity_efficiency,
+    capacity_history,
+    capacity_unit_hours,
+)
 from tenantlens.plans.reports.freshness import extract_freshness, stale_data_views
 from tenantlens.plans.reports.lineage import lineage_impact, workspace_dependency_groups
 from tenantlens.plans.reports.overview import inventory_drilldown, tenant_overview
@@ -166,6 +171,7 @@ __all__ = [
     "user_retention",
     "approx_active_users",
     "approx_heavy_users",
+    "artifact_profile",
     "top_viewed_artifacts",
     "unused_artifacts",
     "ownerless_artifacts",
@@ -177,6 +183,7 @@ __all__ = [
     "inventory_drilldown",
     "capacity_unit_hours",
     "capacity_history",
+    "capacity_efficiency",
     "refresh_health",
     "refresh_failure_streaks",
     "refresh_concurrency",

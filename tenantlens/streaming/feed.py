@@ -53,22 +53,29 @@ class Feed(ABC):
         file_format: str = "parquet",
         interval: str | None = None,
         max_batch_bytes: int = 256 * 2**30,
+        publish: bool = False,
     ) -> StreamingQuery:
-        """Look for new files at an interval such as '1 minute', or else catch up once and stop."""
+        """Look for new files at an interval such as '1 minute', or else catch up once and stop.
+
+        With `publish`, the tables are offered to SQL anew after each micro-batch.
+        """
         files = (
             self.lake.spark.readStream.schema(TABLES[self.source_table])
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
             .load(landing_dir, file_format, **SOURCE_FORMATS[file_format])
         )
 
-        def apply_and_log(batch: DataFrame, batch_id: int) -> None:
+        def process(batch: DataFrame, batch_id: int) -> None:
             self.apply(batch, batch_id)
+            if publish:
+                for table in self.tables:
+                    table.publish(self.lake)
             logger.info("%s: applied micro-batch %d", self.name, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.narrow(files)
-            .writeStream.foreachBatch(apply_and_log)
+            .writeStream.foreachBatch(process)
             .option("checkpointLocation", self.lake.path(f"progress/streams/{self.name}"))
             .trigger(**trigger)
             .start()

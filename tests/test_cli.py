@@ -19,10 +19,12 @@ def run(lake, source):
     return lambda *arguments: main([*arguments, *target])
 
 
-def test_load_and_rebuild(lake, run):
+def test_load_rebuild_and_reconcile(lake, run, capsys):
     run("load", "--initial", "--extracts", "activities")
     run("rebuild", "--first-day", "2025-03-04", "--last-day", "2025-03-09")
     assert tuples(read_table(lake, "activities"), "activity_id") == [(1,), (2,)]
+    run("reconcile")
+    assert re.search(r"unaccounted\|[-+\s]+\Z", capsys.readouterr().out)
 
 
 def test_deploy_needs_both_connections(lake, run, capsys):
@@ -38,6 +40,7 @@ def test_stream(spark, lake, run, capsys):
     lake.write_json("inbox", source_frame(spark, "activity_log", [activity(1, operation="Share")]))
     run("stream", "operation_trend", "--landing", lake.path("inbox"), "--format", "json")
     assert "Share" in capsys.readouterr().out
+    assert tuples(read_table(lake, "operation_trend"), "operation") == [("Share",)]
 
 
 def test_status(run, capsys):

@@ -53,6 +53,7 @@ def test_every_activity_is_kept_raw_and_is_either_curated_or_quarantined(lake, s
         assert tuples(ACTIVITIES.read(lake), "activity_id") == [(1,)]
         quarantined = tuples(lake.quarantined("activities"), "activity_id", "reason")
         assert quarantined == [(2, "no created_at"), (3, "no operation")]
+    assert tuples(load.reconcile()) == [(None, 1, 0, 1, 0), (at().date(), 2, 1, 1, 0)]
 
 
 def test_an_initial_load_fills_in_history_behind_the_mark(spark, lake, source):
@@ -111,6 +112,7 @@ def test_a_rebuild_is_repeatable_and_later_runs_do_not_double_it(lake, source):
     for _ in range(2):
         load.rebuild(at(1).date(), at(1).date())
         assert tuples(ACTIVITIES.read(lake), "activity_id") == [(1,), (11,)]
+    assert [missing for *_, missing in tuples(load.reconcile())] == [1, 0, 1]
     load.run()
     assert tuples(ACTIVITIES.read(lake), "activity_id") == [(1,), (10,), (11,), (12,)]
 
