@@ -90,12 +90,13 @@ class ActivityLoad(ExtractLoad):
 
     def rebuild(self, first_day: date, last_day: date) -> None:
         """Replace these days of the curated table, both included, by what the raw layer has."""
-        if not self.progress()["marks"]:
+        progress = self.progress()
+        if not progress["marks"]:
             return
-        in_range = F.col("activity_date").between(first_day, last_day)
-        needed = self.read_raw_index().where(in_range).select("published_date").distinct()
-        published_dates = [day for (day,) in needed.collect()]
-        raw = self.read_raw().where(F.col("published_date").isin(published_dates))
+        index = self.read_raw_index().where(F.col("load_run") <= progress["landed"])
+        needed = index.where(F.col("activity_date").between(first_day, last_day))
+        folders = needed.select("load_run", "published_date").distinct().collect()
+        raw = self.read_raw([f"load_run={run}/published_date={day}" for run, day in folders])
         days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
         ACTIVITIES.replace_days(self.lake, self._typed(raw), days)
 

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,9 +125,10 @@ class ExtractLoad(ABC):
         spread = rows.hint("rebalance", self.id_column)
         self.lake.write_json(self.raw_folder(load_run), spread, compress=True)
 
-    def read_raw(self) -> DataFrame:
-        """The rows of all completely landed runs, each with its `load_run`."""
-        raw = self.lake.read_json(f"raw/{self.name}", f"{TABLES[self.source_table]}, load_run int")
+    def read_raw(self, subfolders: Collection[str] | None = None) -> DataFrame:
+        """The rows of the completely landed runs, or of some subfolders, with their `load_run`."""
+        schema = f"{TABLES[self.source_table]}, load_run int"
+        raw = self.lake.read_json(f"raw/{self.name}", schema, subfolders)
         return raw.where(F.col("load_run") <= self.progress()["landed"])
 
     def write_raw_index(self, summary: DataFrame, load_run: int) -> None:

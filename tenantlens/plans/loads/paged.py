@@ -122,8 +122,8 @@ class NewestExtractionLoad(PagedLoad):
     def _replace_tenants(self, verdicts: DataFrame) -> None:
         """`verdicts` has each extraction of those tenants, with the `runs` that hold its pages."""
         current = last_per_key(verdicts.where("readable"), ["tenant_id"], ["extracted_at"])
-        load_runs = [run for (run,) in current.select(F.explode("runs")).distinct().collect()]
-        raw = self.read_raw().where(F.col("load_run").isin(load_runs))
+        load_runs = current.select(F.explode("runs")).distinct().collect()
+        raw = self.read_raw([f"load_run={run}" for (run,) in load_runs])
         pages = parse_extract_pages(pages_of(raw, current), self.name)
         tenants = verdicts.select("tenant_id").distinct()
         self.tables[0].replace_keys(self.lake, tenants, self.flatten(pages))

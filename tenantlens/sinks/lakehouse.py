@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tenantlens.operators.documents import STRICT_JSON
 from tenantlens.sinks.files import Journal, Location
 from tenantlens.sinks.scratch import ScratchFolder
+from tenantlens.sources.inline import empty_table
 
 # Spark's default format would drop the microseconds of a timestamp. Reading needs no format, and
 # is much faster without one.
@@ -56,8 +57,15 @@ class Lakehouse:
         writer = writer.options(partitionOverwriteMode="static", **JSON_TIMESTAMPS)
         writer.options(**FAST_GZIP if compress else {}).json(self.path(name))
 
-    def read_json(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).options(**STRICT_JSON).json(self.path(name))
+    def read_json(
+        self, name: str, schema: str, subfolders: Collection[str] | None = None
+    ) -> DataFrame:
+        """The JSON lines in a folder, or in some of its subfolders without listing the others."""
+        root = self.path(name)
+        paths = [root] if subfolders is None else [f"{root}/{folder}" for folder in subfolders]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).options(basePath=root, **STRICT_JSON).json(paths)
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet, and return the stored rows."""

@@ -6,9 +6,9 @@ import pytest
 
 from tenantlens.streaming.activities import ActivityFeed, CapacityLoadFeed, OperationTrendFeed
 from tenantlens.streaming.copies import BatchSpan, enter_in_ledger
-from tenantlens.streaming.operations import OperationFeed
+from tenantlens.streaming.operations import DECIDING_POLLS, OperationFeed
 from tenantlens.streaming.scans import InventoryFeed
-from tests.support import activity, assert_matches_sql, at, read_rows, source_frame, tuples
+from tests.support import activity, assert_matches_sql, at, call, read_rows, source_frame, tuples
 
 FEEDS = {
     "stream_activity_load": ActivityFeed,
@@ -63,3 +63,16 @@ def test_a_ledger_knows_copies_without_opening_what_was_published_earlier(spark,
         Path(urlparse(file).path).write_text("damaged on purpose, so that reading it would fail")
     enter(1, activity(2, day=1), activity(3, day=5))
     assert tuples(enter(2, activity(2, day=1), activity(4, day=2)), "activity_id") == [(4,)]
+
+
+def test_polls_of_new_deployments_leave_the_parts_of_old_ones(spark, lake, source):
+    def polls(*deploy_ids):
+        calls = [call(n, "poll", deploy_id=n, operation_id=n) for n in deploy_ids]
+        return source_frame(spark, "service_calls", calls)
+
+    feed = OperationFeed(lake, source())
+    feed.apply(polls(*range(0, 40_000, 1000)), 0)
+    before = set(DECIDING_POLLS.current_folders(lake))
+    feed.apply(polls(*range(50_000, 50_100)), 1)
+    assert len(before - set(DECIDING_POLLS.current_folders(lake))) <= 1
+    assert feed.result().count() == 140
