@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import utc_day
+from tenantlens.functions.times import MINUTE, period_number, utc_day
 from tenantlens.operators.documents import with_json_object
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import as_of_join
 from tenantlens.operators.reshape import drill_down
-from tenantlens.operators.skew import crowded_keys
+from tenantlens.operators.skew import WINDOW_ROWS, crowded_keys, crowded_values
 from tenantlens.sources.activities import has_failed, once_each, read_activities
 from tenantlens.sources.inventory import capacity_regions, snapshots
 from tenantlens.sources.tables import read_source
@@ -79,13 +79,15 @@ def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def _moments(activities: DataFrame, crowded: Column | None) -> DataFrame:
     """Where and when activities happened, with a `count`.
 
-    No slice of time can part those of one instant, so a crowded workspace's are added up.
+    No slice of time can part those of one instant, so after a great burst they are added up.
     """
     moment = ["workspace_id", "created_at"]
-    single = once_each(activities, *moment).select(*moment, F.lit(1).alias("count"))
-    if crowded is None:
-        return single
-    return single.where(~crowded).union(single.where(crowded).groupBy(moment).count())
+    single = once_each(activities, *moment).select(moment)
+    if crowded is not None:
+        minute = period_number("created_at", MINUTE).alias("minute")
+        if crowded_values(activities.where(crowded).select(minute), "minute", WINDOW_ROWS):
+            return single.groupBy(moment).count()
+    return single.withColumn("count", F.lit(1))
 
 
 def activity_spikes(

@@ -50,7 +50,8 @@ def join_items(manifests: DataFrame, facts: DataFrame, *carried: str) -> DataFra
     kept = ["deploy_id", *carried]
     fact = F.struct("item_pos", *facts.drop(*ITEM).columns)
     in_order = facts.groupBy("deploy_id").agg(F.sort_array(F.collect_list(fact)).alias("facts"))
-    items = manifests.join(in_order, "deploy_id").select(
+    # An inner join could broadcast the manifests, whose compressed size understates them.
+    items = manifests.join(in_order, "deploy_id", "left").select(
         *kept, F.inline(F.arrays_zip("items", "facts")).alias("item", "fact")
     )
     return items.select(*kept, "fact.*", *_item_columns(F.col("item")))

@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from tenantlens import queries
-from tests.support import activity, at, record, tuples
+from tenantlens.operators.skew import WINDOW_ROWS
+from tests.support import activity, at, record, session_settings, tuples
 
 
 def refresh(record_id, model, start, end, status="Completed", **fields):
@@ -46,16 +49,19 @@ def test_a_spike_must_exceed_five_times_the_baseline(spark, source):
     assert tuples(spikes) == [("over", at(14).date(), 21, 4.0)]
 
 
-def test_an_activity_belongs_to_the_region_its_workspace_had_at_that_instant(spark, source):
+@pytest.mark.parametrize("limit", [1, 5, 100])
+def test_an_activity_belongs_to_the_region_its_workspace_had_at_that_instant(spark, source, limit):
     moves = [record(1, 1, workspace_id="w", capacity_id="c"), record(2, 3, workspace_id="w")]
     source_dir = source(
-        activity_log=[activity(day, day) for day in range(4)],
+        activity_log=[activity(n, day=n // 3) for n in range(12)],
         workspace_extracts=moves,
         capacity_extracts=[record(1, capacity_id="c", region_name="North")],
         region_catalog=[{"region_name": "North", "continent": "Upper"}],
     )
-    days = tuples(queries.activity_by_region(spark, source_dir), "activity_date", "region_name")
-    assert [region for _, region in days] == [None, "North", "North", None]
+    with session_settings(spark, {WINDOW_ROWS.setting: limit}):
+        placed = queries.activity_by_region(spark, source_dir)
+    days = tuples(placed, "activity_date", "region_name", "activities")
+    assert [day[1:] for day in days] == [(None, 3), ("North", 3), ("North", 3), (None, 3)]
 
 
 def test_active_time_is_split_at_midnight_and_weighted_by_size(spark, source):
