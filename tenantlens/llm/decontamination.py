@@ -55,8 +55,9 @@ def find_leaks(
     Gives (doc_id, text_hash, item_id, matched_tokens, coverage, reparameterised) where matching
     windows of `window` tokens cover `min_tokens` tokens of an item, or `min_share` of it.
     Punctuation and layout never matter, nor does putting a passage wholly in lower or upper case.
-    Word-for-word windows always count. The others count if at most `max_conflicts` of their
-    alignment's substitutions give one value two replacements, or two names the same.
+    Word-for-word windows always count. The others count if their alignment replaces names one to
+    one. Numbers and units may be equal by chance, so up to `max_conflicts` of their substitutions
+    may give a value a second replacement.
 
     A null text, or one shorter than a window, matches nothing: it could not be told from chance.
     Repeated rows count once, and other columns are ignored.
@@ -173,9 +174,11 @@ def _is_consistent(aligned: Column, max_conflicts: float) -> Column:
         values = F.transform(tokens, lambda token: F.concat_ws(" ", *(token[f] for f in fields)))
         return F.size(F.array_distinct(values))
 
-    slots = F.filter(aligned, lambda token: _is_slot(token["shape"]))
     names = F.filter(aligned, lambda token: token["shape"] == NAME)
-    substitutions = distinct(slots, "original", "replacement")
-    split_values = substitutions - distinct(slots, "original")
-    merged_names = distinct(names, "original", "replacement") - distinct(names, "replacement")
-    return split_values + merged_names <= max_conflicts * substitutions
+    renamings = distinct(names, "original", "replacement")
+    one_to_one = renamings == F.least(distinct(names, "original"), distinct(names, "replacement"))
+
+    quantities = F.filter(aligned, lambda token: token["shape"].isin(NUMBER, UNIT))
+    substitutions = distinct(quantities, "original", "replacement")
+    conflicts = substitutions - distinct(quantities, "original")
+    return one_to_one & (conflicts <= max_conflicts * substitutions)

@@ -21,13 +21,12 @@ from tenantlens.llm.tables import DOCUMENT_KEY, join_findings, keyed, settle
 from tenantlens.operators.joins import join_on
 from tenantlens.sinks.files import Journal, Location
 from tenantlens.sinks.scratch import ScratchFolder
-from tenantlens.sources.inline import empty_table
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# A line, in how many documents it was counted, its first batch, and the document that keeps it.
-RUN = "line_hash binary, documents long, batch int, keeper long"
+# A line, in how many documents the run counted it, and which of them would keep it.
+RUN = "line_hash binary, documents long, keeper long"
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,6 @@ class LineRuns:
             .groupBy("line_hash")
             .agg(
                 F.count_distinct("doc_id").alias("documents"),
-                F.lit(len(state["batches"])).alias("batch"),
                 F.max("doc_id").cast("long").alias("keeper"),
             )
             .repartition(buckets, "line_hash")
@@ -72,21 +70,30 @@ class LineRuns:
             runs += carried
             carried = []
             if len(runs) >= self.runs_per_level:
-                merged = self._merged([self._path(run) for run in runs], buckets)
+                merged = self._compacted(runs)
                 carried = [self._write(merged.repartition(buckets, "line_hash"), buckets)]
                 runs.clear()
         state["levels"] = [*levels, carried] if carried else levels
         state["batches"].append(batch)
         self._journal().record(**state)
 
-    def repeated(self) -> DataFrame:
-        """Give (line_hash, keeper) for the lines that are repeated so far."""
-        merged = self._merged(self.current_folders(), self._state()["buckets"])
-        return merged.where(self._is_repeated()).select("line_hash", "keeper")
+    def repeated(self, lines: DataFrame) -> DataFrame:
+        """Give (line_hash, keeper) for those of the `hashed_lines` that are repeated so far."""
+        buckets = self._state()["buckets"]
+        hashes = lines.select("line_hash").distinct().repartition(buckets, "line_hash")
+        found = hashes.withColumns({"documents": F.lit(0), "keeper": F.lit(None).cast("long")})
+        for run in self.current_folders():
+            entries = self._read(run, buckets).toDF("line_hash", "more", "later_keeper")
+            found = found.join(entries.hint("merge"), "line_hash", "left").select(
+                "line_hash",
+                (F.col("documents") + F.coalesce("more", F.lit(0))).alias("documents"),
+                F.coalesce("keeper", "later_keeper").alias("keeper"),
+            )
+        return found.where(self._is_repeated()).select("line_hash", "keeper")
 
     def current_folders(self) -> list[str]:
-        """The runs in use. The others under `runs` were compacted, and may be retired."""
-        return [self._path(run) for runs in self._state()["levels"] for run in runs]
+        """The runs in use, the oldest first. The others were compacted, and may be retired."""
+        return [self._path(run) for runs in reversed(self._state()["levels"]) for run in runs]
 
     def _is_repeated(self) -> Column:
         return F.col("documents") >= self.min_documents
@@ -108,16 +115,16 @@ class LineRuns:
     def _path(self, run: str) -> str:
         return Location(self.spark, f"{self.folder}/runs/{run}").absolute()
 
-    def _merged(self, paths: list[str], buckets: int) -> DataFrame:
-        runs = [self._read(path, buckets) for path in paths] or [empty_table(self.spark, RUN)]
+    def _compacted(self, runs: list[str]) -> DataFrame:
+        # Read as plain files: Spark 4.1 can leave a union of bucketed scans ungrouped.
+        aged = [
+            self.spark.read.schema(RUN).parquet(self._path(run)).withColumn("place", F.lit(place))
+            for place, run in enumerate(runs)
+        ]
         return (
-            reduce(DataFrame.union, runs)
+            reduce(DataFrame.union, aged)
             .groupBy("line_hash")
-            .agg(
-                F.sum("documents").alias("documents"),
-                F.min("batch").alias("batch"),
-                F.min_by("keeper", "batch").alias("keeper"),
-            )
+            .agg(F.sum("documents").alias("documents"), F.min_by("keeper", "place").alias("keeper"))
         )
 
     def _write(self, entries: DataFrame, buckets: int) -> str:
@@ -208,7 +215,7 @@ def drop_repeated_lines(
         batch = lines if above is None else lines.where(F.col("doc_id") < above)
         batch = batch if lowest is None else batch.where(F.col("doc_id") >= lowest)
         runs.add(f"from {lowest}", batch)
-    return drop_lines(docs, lines, runs.repeated())
+    return drop_lines(docs, lines, runs.repeated(lines))
 
 
 def _lines(text: str) -> Column:
