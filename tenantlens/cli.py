@@ -9,21 +9,35 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens import queries
+from tenantlens.functions.times import days_from
 from tenantlens.plans.deployment.connections import CONNECTION_NAMES, ServiceAddress
 from tenantlens.plans.deployment.job import Deployment
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
-from tenantlens.plans.loads.job import EXTRACT_LOADS, load_status, run_loads
-from tenantlens.plans.publishing import attach_lakehouse, publish_reports
+from tenantlens.plans.loads.job import EXTRACT_LOADS, load_status, run_loads, stored_source
+from tenantlens.plans.loads.paged import TENANT_SETTINGS, TenantSettingLoad
+from tenantlens.plans.publishing import attach_lakehouse, publish_reports, superseded_folders
+from tenantlens.plans.reports.model import publish_model
+from tenantlens.plans.reports.scheduled import run_schedule
 from tenantlens.session import build_session
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sources.tables import SOURCE_FORMATS
+from tenantlens.sources.tables import SOURCE_FORMATS, Source
 from tenantlens.streaming.job import FEEDS
 
+# The options that several commands share.
+OPTIONS = {
+    "source": {"help": "folder of the source tables"},
+    "lakehouse": {"help": "folder of the lakehouse"},
+    "database": {"help": "its catalog database", "default": "monitoring"},
+    "first-day": {"help": "such as 2025-03-31", "type": date.fromisoformat},
+    "last-day": {"help": "which is included", "type": date.fromisoformat},
+}
+
 
 def deploy(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the requests that install or upgrade every target workspace."""
     addresses = {name: ServiceAddress(*address) for name, *address in options.connection}
-    deployment = Deployment(_lakehouse(spark, options), options.source, addresses)
+    lake, names = _lakehouse(spark, options), options.connection_names
+    deployment = Deployment(lake, options.source, addresses, names, options.models)
     summary = deployment.run()
     if options.create_tables:
         deployment.create_tables()
@@ -35,6 +49,30 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(run_loads(_lakehouse(spark, options), options.source, options.initial, options.extracts))
 
 
+def schedule(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load all extracts, update the summaries, and store the report on a period."""
+    lake, period = _lakehouse(spark, options), _days(options)
+    _show(run_schedule(lake, options.source, period[0], len(period)))
+
+
+def reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a range of days of the tenant settings by what the source has for them now."""
+    lake = _lakehouse(spark, options)
+    TenantSettingLoad(lake, options.source).reload(_days(options))
+    TENANT_SETTINGS.publish(lake)
+
+
+def model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the curated tables as facts and dimensions."""
+    publish_model(_lakehouse(spark, options))
+
+
+def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more, one per line."""
+    for folder in superseded_folders(_lakehouse(spark, options)):
+        print(folder)
+
+
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the days whose raw activities are not all either curated or in quarantine."""
     days = ActivityLoad(_lakehouse(spark, options), options.source).reconcile()
@@ -63,7 +101,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the results of queries as tables of the lakehouse, for dashboards to read."""
     reports = [getattr(queries, name) for name in options.names]
-    publish_reports(_lakehouse(spark, options), options.source, reports)
+    publish_reports(_lakehouse(spark, options), _source(spark, options), reports)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,8 +113,8 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one query over the source tables."""
-    rows = getattr(queries, options.name)(spark, options.source, **options.parameters)
+    """Run one query over the source tables, or a report over what a lakehouse holds."""
+    rows = getattr(queries, options.name)(spark, _source(spark, options), **options.parameters)
     _show_or_store(rows, options.output)
 
 
@@ -85,9 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default the launcher's")
     commands = parser.add_subparsers(required=True)
 
-    def command(
-        action: Callable, source: bool = True, lake: bool = True
-    ) -> argparse.ArgumentParser:
+    def command(action: Callable, needs: str, takes: str = "") -> argparse.ArgumentParser:
+        """`needs` and `takes` name the shared options that are required and optional."""
         arguments = commands.add_parser(
             action.__name__,
             help=action.__doc__,
@@ -95,55 +132,58 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         arguments.set_defaults(action=action)
-        if source:
-            arguments.add_argument("--source", required=True, help="folder of the source tables")
-        if lake:
-            arguments.add_argument("--lakehouse", required=True, help="folder of the lakehouse")
-            arguments.add_argument("--database", default="monitoring", help="its catalog database")
+        for name in [*needs.split(), *takes.split(), "database"]:
+            arguments.add_argument(f"--{name}", required=name in needs.split(), **OPTIONS[name])
         return arguments
 
-    arguments = command(deploy)
+    arguments = command(deploy, "source lakehouse")
     arguments.add_argument(
         "--connection",
         required=True,
         action="append",
         nargs=3,
         metavar=("NAME", "BASE_URL", "AUDIENCE"),
-        help=f"once for each of {CONNECTION_NAMES}",
+        help="once for each of the two connections",
     )
+    arguments.add_argument(
+        "--connection-names",
+        nargs=2,
+        default=CONNECTION_NAMES,
+        help=f"in the order of the manifest; by default {CONNECTION_NAMES}",
+    )
+    arguments.add_argument("--models", nargs="*", help="to rebind and refresh; by default all")
     arguments.add_argument("--create-tables", action="store_true", help="also run the table DDL")
 
-    arguments = command(load)
+    arguments = command(load, "source lakehouse")
     arguments.add_argument("--initial", action="store_true", help="ignore the high-water marks")
     arguments.add_argument("--extracts", nargs="+", choices=EXTRACT_LOADS, default=EXTRACT_LOADS)
 
-    command(reconcile)
-
-    arguments = command(rebuild)
-    arguments.add_argument("--first-day", required=True, type=date.fromisoformat)
-    arguments.add_argument("--last-day", required=True, type=date.fromisoformat)
+    for action in (schedule, rebuild, reload):
+        command(action, "source lakehouse first-day last-day")
+    for action in (reconcile, status):
+        command(action, "source lakehouse")
+    for action in (model, superseded):
+        command(action, "lakehouse")
 
-    command(status)
-
-    arguments = command(stream)
+    arguments = command(stream, "source lakehouse")
     arguments.add_argument("feed", choices=FEEDS)
     arguments.add_argument("--landing", required=True, help="folder in which new files arrive")
     arguments.add_argument("--format", choices=SOURCE_FORMATS, default="parquet")
     arguments.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
-    arguments = command(publish)
-    arguments.add_argument("names", nargs="+", choices=queries.__all__, metavar="name")
+    arguments = command(publish, "lakehouse", takes="source first-day last-day")
+    arguments.add_argument("names", nargs="+", choices=queries.QUERIES, metavar="name")
 
     output_help = "new folder for all rows, as Parquet; by default the first are shown"
-    arguments = command(sql, source=False)
+    arguments = command(sql, "lakehouse")
     arguments.add_argument("statement")
     arguments.add_argument("--output", help=output_help)
 
-    arguments = command(query, lake=False)
-    arguments.add_argument("name", choices=queries.__all__, metavar="name")
+    arguments = command(query, "", takes="source lakehouse first-day last-day")
+    arguments.add_argument("name", choices=queries.QUERIES, metavar="name")
     arguments.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     arguments.add_argument("--output", help=output_help)
-    arguments.epilog = "queries:\n" + "\n".join(map(_describe, queries.__all__))
+    arguments.epilog = "queries:\n" + "\n".join(map(_describe, queries.QUERIES))
     return parser
 
 
@@ -169,13 +209,18 @@ def _set_up_logging(spark: SparkSession) -> None:
 
 def _check(options: argparse.Namespace) -> None:
     """Find what is wrong with the options before a session is started."""
+    first_day, last_day = (getattr(options, name, None) for name in ("first_day", "last_day"))
+    if (first_day is None) != (last_day is None) or first_day and first_day > last_day:
+        raise ValueError("give --first-day and --last-day together, the first not after the last")
+    if first_day and options.action in (query, publish) and options.source:
+        raise ValueError("days can be chosen only from a lakehouse, so leave out --source")
+
     if options.action is deploy:
-        if {name for name, *_ in options.connection} != set(CONNECTION_NAMES):
-            raise ValueError(f"give --connection for each of {CONNECTION_NAMES}")
-    elif options.action is rebuild:
-        if options.first_day > options.last_day:
-            raise ValueError("--first-day must not be after --last-day")
+        if {name for name, *_ in options.connection} != set(options.connection_names):
+            raise ValueError(f"give --connection for each of {options.connection_names}")
     elif options.action is query:
+        if not options.source and not options.lakehouse:
+            raise ValueError("give --source or --lakehouse")
         readers = _parameter_readers(options.name)
         options.parameters = {}
         for name, _, text in (setting.partition("=") for setting in options.set):
@@ -209,6 +254,16 @@ def _describe(name: str) -> str:
     return f"  {name}({', '.join(_parameter_readers(name))})\n      {purpose}"
 
 
+def _days(options: argparse.Namespace) -> list[date] | None:
+    if options.first_day is None:
+        return None
+    return days_from(options.first_day, (options.last_day - options.first_day).days + 1)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    return options.source or stored_source(_lakehouse(spark, options), _days(options))
+
+
 def _lakehouse(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, options.lakehouse, options.database)
 

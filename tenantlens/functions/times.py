@@ -1,5 +1,7 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,8 @@ def split_span(start: ColumnOrName, end: ColumnOrName, seconds: int) -> Column:
         ),
     )
     return F.when(as_column(end) > as_column(start), pieces)
+
+
+def days_from(first_day: date, count: int) -> list[date]:
+    """That many successive days."""
+    return [first_day + timedelta(number) for number in range(count)]

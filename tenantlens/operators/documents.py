@@ -1,7 +1,10 @@
-"""Strict parsing of JSON documents that are held in a text column."""
+"""Strict parsing of JSON documents that are held in a text column, and changing them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # Standard JSON only, and no limit on the length of a text value.
 STRICT_JSON = {
@@ -9,6 +12,7 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
+SEAL = "envelope seal"
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,20 +28,47 @@ def with_json_object(rows: DataFrame, text: str, data_type: str, name: str) -> D
     """Add column `name`: the JSON object in column `text`, or null if it is not well-formed.
 
     `from_json` alone returns the beginning of a text that was cut off, and ignores whatever
-    follows the object. So the text is parsed inside an envelope, whose closing field is reached
-    only if the text ends exactly where its object does. A field of an unexpected type is reported
-    just like broken syntax; only such rows are scanned again, for their syntax alone.
+    follows the object. So the text is parsed in a list between two seals, which hold its own digest
+    and so cannot be forged by it. Both are found in their places only if the text is exactly one
+    value. A field of an unexpected type is reported just like broken syntax; only such rows are
+    scanned again, for their syntax alone.
     """
-    envelope = F.concat(F.lit('{"content":['), F.col(text), F.lit('],"envelope closed":true}'))
-    closing = "`envelope closed` boolean"
-    typed = F.from_json(
-        envelope,
-        f"content array<{data_type}>, {closing}, `envelope error` string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "envelope error"},
-    )
+    digest = F.col("_digest")
+    stamp = [F.lit(f'{{"{SEAL}":"'), digest, F.lit('"}')]
+    comma = F.lit(",")
+    envelope = F.concat(F.lit('{"content":['), *stamp, comma, text, comma, *stamp, F.lit("]}"))
+
+    def opened(element: DataType) -> Column:
+        schema = StructType().add("content", ArrayType(element)).add("error", StringType())
+        return F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
+
+    def is_sealed(parsed: Column) -> Column:
+        before, after = (F.get(parsed["content"], place)[SEAL] == digest for place in (0, 2))
+        return parsed["error"].isNull() & before & after
+
+    wanted, seal = DataType.fromDDL(data_type), StructField(SEAL, StringType())
     parsed = F.col(name)
-    is_closed = F.when(parsed["envelope error"].isNull(), parsed["envelope closed"]).otherwise(
-        F.from_json(envelope, closing, STRICT_JSON)["envelope closed"]
+    document = F.get(parsed["content"], 1)
+    if isinstance(wanted, StructType):
+        wanted, document = StructType([*wanted.fields, seal]), document.dropFields(f"`{SEAL}`")
+    is_sound = F.when(parsed["error"].isNull(), is_sealed(parsed)).otherwise(
+        is_sealed(opened(StructType([seal])))
     )
-    document = F.when((F.array_size(parsed["content"]) == 1) & is_closed, parsed["content"][0])
-    return with_column_once(rows.withColumn(name, typed), name, document)
+    enveloped = rows.withColumn("_digest", F.md5(text)).withColumn(name, opened(wanted))
+    return with_column_once(enveloped, name, F.when(is_sound, document)).drop("_digest")
+
+
+def with_value_at(document: Column, path: Sequence[str | int], value: Column) -> Column:
+    """A variant with another `value` at an existing path of keys and positions."""
+    if not path:
+        return value
+    step, *rest = path
+
+    def changed(place: Column, inner: Column) -> Column:
+        return F.when(place == step, with_value_at(inner, rest, value)).otherwise(inner)
+
+    if isinstance(step, int):
+        members = F.transform(document.cast("array<variant>"), lambda inner, at: changed(at, inner))
+    else:
+        members = F.transform_values(document.cast("map<string, variant>"), changed)
+    return F.to_variant_object(members)

@@ -4,48 +4,24 @@ Each needs a number of passes that is logarithmic in the longest path. Every pas
 shared folder, so a lost executor costs a part of one pass.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.skew import Limit, crowded_keys
-from tenantlens.sinks.scratch import materialize
+from tenantlens.sinks.scratch import PassStore, materialize
 
-CHAIN_NODES = Limit("chainNodes", 1000)
-LINK_PARTNERS = Limit("linkPartners", 16)
+# A link is spelled out as pairs only if one of its sides has at most this many nodes.
+NARROW_SIDE = 4
 
 
-def chain_positions(nodes: DataFrame, chain: Sequence[str], crowded: Column | None) -> DataFrame:
+def chain_positions(nodes: DataFrame) -> DataFrame:
     """Walk from each start along `next_node`; gives (node, position) for the nodes reached.
 
-    `nodes` has the columns node, next_node and is_start, and those of `chain`, which tell the
-    chains apart. A walk that comes back to a node keeps its first position. `crowded` singles out
-    the chains that are too long to be walked within one row.
+    `nodes` has the columns node, next_node and is_start. A walk that comes back to a node keeps its
+    first position. Each pass doubles the distance that a pointer spans.
     """
-    if crowded is None:
-        return _walk_in_rows(nodes, chain)
-    short_chains = _walk_in_rows(nodes.where(~crowded), chain)
-    return short_chains.unionByName(_jump_pointers(nodes.where(crowded)))
-
-
-def _walk_in_rows(nodes: DataFrame, chain: Sequence[str]) -> DataFrame:
-    def step(path: Column, _: Column) -> Column:
-        return F.array_append(path, F.try_element_at("onward", F.element_at(path, -1)))
-
-    chains = nodes.groupBy(*chain).agg(
-        F.min(F.when(F.col("is_start"), F.col("node"))).alias("start"),
-        F.map_from_entries(F.collect_list(F.struct("node", "next_node"))).alias("onward"),
-    )
-    visits = F.array_compact(F.aggregate(F.map_keys("onward"), F.array("start"), step))
-    return chains.select(F.posexplode(F.array_distinct(visits)).alias("position", "node"))
-
-
-def _jump_pointers(nodes: DataFrame) -> DataFrame:
-    """Each pass doubles the distance that a pointer spans."""
     state = nodes.select("node", "next_node", F.when(F.col("is_start"), 0).alias("position"))
-    span = 1
+    passes, span = PassStore(), 1
     while True:
         pointing = state.where(F.col("next_node").isNotNull())
         onward = pointing.select(F.col("node").alias("next_node"), F.col("next_node").alias("far"))
@@ -54,7 +30,7 @@ def _jump_pointers(nodes: DataFrame) -> DataFrame:
         arrivals = placed.where(F.col("next_node").isNotNull()).select(
             "next_node", F.col("position") + span
         )
-        state = materialize(
+        state = passes.store(
             placed.select("node", "position")
             .union(arrivals)
             .unionByName(doubled, allowMissingColumns=True)
@@ -73,13 +49,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     large-star, small-star method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which never gathers a node's neighbours in one place.
     """
-    edges = materialize(
+    passes = PassStore()
+    edges = passes.store(
         links.where(F.col("left") != F.col("right"))
         .select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "component")
 
 
@@ -114,14 +91,12 @@ def partner_counts(ties: DataFrame) -> DataFrame:
     class, and whole classes are counted at once.
     """
     smaller_side = F.least(F.count_if("side"), F.count_if(~F.col("side")))
-    crowded = crowded_keys(ties, "link", LINK_PARTNERS, smaller_side)
-    pairs = _opposite_pairs(ties if crowded is None else ties.where(~crowded))
-    pairs = pairs.where(F.col("node") != F.col("partner"))
-    if crowded is None:
-        return pairs.groupBy("node").agg(F.count("*").alias("partners"))
-
-    crowded_ties = F.sort_array(F.collect_list(F.struct("link", "side")))
-    classes = materialize(ties.where(crowded).groupBy("node").agg(crowded_ties.alias("class")))
+    widths = ties.groupBy("link").agg((smaller_side > NARROW_SIDE).alias("is_wide"))
+    ties = materialize(join_on(ties, widths, ["link"], "inner"))
+    pairs = _opposite_pairs(ties.where(~F.col("is_wide"))).where(F.col("node") != F.col("partner"))
+
+    wide_ties = F.sort_array(F.collect_list(F.struct("link", "side")))
+    classes = materialize(ties.where("is_wide").groupBy("node").agg(wide_ties.alias("class")))
     sizes = classes.groupBy("class").agg(F.count("*").alias("members"))
     class_ties = sizes.select(F.col("class").alias("node"), F.inline("class"))
     class_pairs = _opposite_pairs(class_ties).toDF("class", "partner_class")

@@ -1,38 +1,61 @@
-"""Turning repeated snapshots into versions with periods of validity."""
+"""Turning repeated snapshots into versions, and finding the version that held at a moment.
+
+A key has at most one snapshot per extraction, so the calendar bounds each window here.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.operators.ordering import KeyOrder, following, key_total, previous, running_total
-from tenantlens.sinks.scratch import materialize
+from tenantlens.functions.times import utc_day
+from tenantlens.operators.joins import join_on
+
+VALIDITY = ["version_no", "valid_from", "valid_to", "sightings"]
 
 
-def versions(
-    snapshots: DataFrame, key: str, time: str, tracked: Sequence[str], crowded: Column | None
-) -> DataFrame:
+def versions(snapshots: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """One row per run of a key's snapshots in which the `tracked` columns stay the same.
 
     `snapshots` has one row per `key` and `time`. A version has its `version_no` from 1, holds from
     `valid_from` until `valid_to`, which is null for the last one, and counts its `sightings`.
     """
-    order = KeyOrder.by_time([key], [time], crowded)
-    values, one = F.struct(*tracked), F.lit(1)
-    numbered = order.annotate(
-        snapshots, before=previous(values), number=running_total(one), total=key_total(one)
-    )
-    starts = numbered.where(~values.eqNullSafe(F.col("before"))).drop("before")
-    if crowded is not None:
-        starts = materialize(starts)
-    periods = order.annotate(
-        starts, version_no=running_total(one), valid_to=following(time), ended=following("number")
+    whole_key = Window.partitionBy(key)
+    timeline = whole_key.orderBy(time)
+    values = F.struct(*tracked)
+    numbered = snapshots.withColumns(
+        {
+            "before": F.lag(values).over(timeline),
+            "number": F.row_number().over(timeline),
+            "total": F.count("*").over(whole_key),
+        }
     )
-    return periods.select(
+    ended = F.coalesce(F.lead("number").over(timeline), F.col("total") + 1)
+    return numbered.where(~values.eqNullSafe(F.col("before"))).select(
         key,
-        F.col("version_no").cast("int"),
+        F.row_number().over(timeline).alias("version_no"),
         *tracked,
         F.col(time).alias("valid_from"),
-        "valid_to",
-        (F.coalesce("ended", F.col("total") + 1) - F.col("number")).alias("sightings"),
+        F.lead(time).over(timeline).alias("valid_to"),
+        (ended - F.col("number")).alias("sightings"),
     )
+
+
+def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """Give each event the tracked columns of the `versions` row that held for its key at its time.
+
+    They are null before a key's first version, and for a null key or time. The versions are laid
+    out over the days that have events. The events then meet them in an equi-join on key and day,
+    which spreads a busy key and compares an event only with that day's versions.
+    """
+
+    def holds(is_begun: Column, is_unended: Column) -> Column:
+        return is_begun & (F.col("valid_to").isNull() | is_unended)
+
+    day, moment = F.col("_day"), F.col(time)
+    dated = events.withColumn("_day", utc_day(time))
+    days = dated.select(key, day).dropna().distinct()
+    on_day = holds(utc_day("valid_from") <= day, day <= utc_day("valid_to"))
+    daily = join_on(days, history, [key], "inner", on_day)
+    at_moment = holds(F.col("valid_from") <= moment, moment < F.col("valid_to"))
+    return join_on(dated, daily, [key, "_day"], "left", at_moment).drop("_day", *VALIDITY)

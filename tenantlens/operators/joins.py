@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, with null equal to null, keeping the left side's key columns.
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    """Join on equal keys and any `conditions`. Null equals null, and the left side's keys stay.
 
     This is also the join to use where one key may hold much of a side. Adaptive execution splits
     an oversized partition only if both sides come straight from a shuffle, and a plain join takes
@@ -16,4 +18,5 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     """
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    joined = left.join(right.withColumnsRenamed(aliases), [*same_key, *conditions], how)
+    return joined.drop(*aliases.values())

@@ -1,74 +1,31 @@
-"""The level of each node of a dependency graph that is held in one row.
-
-Such a graph is a list that has, for each node, the positions of the nodes it depends on. A level
-is 0 without dependencies, else one more than the highest among them; null on or behind a cycle.
-"""
+"""The level of each node of a dependency graph that is held in one row."""
 
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenantlens.operators.skew import Limit
-
-GRAPH_NODES = Limit("graphNodes", 1000)
-
-
-def with_levels(graphs: DataFrame, needs: str, name: str, most_nodes: int) -> DataFrame:
-    """Add column `name`, the levels of the graph in `needs`, which has at most `most_nodes`."""
-    limit = GRAPH_NODES.value(graphs.sparkSession)
-    is_small = F.array_size(needs) <= limit
-    levels = F.when(is_small, _swept_levels(F.col(needs)))
-    if most_nodes > limit:
-        large_graph = F.when(is_small, F.array()).otherwise(F.col(needs))
-        levels = levels.otherwise(_sorted_levels(large_graph))
-    return graphs.withColumn(name, levels)
-
-
-def _swept_levels(needs: Column) -> Column:
-    """One sweep over the graph per level: built-ins only, but quadratic for a deep graph."""
-
-    def level(needed: Column, levels: Column) -> Column:
-        highest = F.aggregate(
-            needed,
-            F.lit(-1),
-            lambda so_far, node: F.when(levels[node] > so_far, levels[node]).when(
-                levels[node].isNotNull(), so_far
-            ),
-        )
-        return highest + 1
-
-    def find_next_level(state: Column, number: Column) -> Column:
-        levels = state["levels"]
-        advanced = F.struct(
-            F.transform(needs, lambda needed: level(needed, levels)).alias("levels"),
-            (F.coalesce(F.array_max(levels), F.lit(-1)) < number - 1).alias("settled"),
-        )
-        return F.when(state["settled"], state).otherwise(advanced)
-
-    unknown = F.array_repeat(F.lit(None).cast("int"), F.array_size(needs))
-    start = F.struct(unknown.alias("levels"), F.lit(False).alias("settled"))
-    return F.aggregate(F.sequence(F.lit(0), F.array_size(needs)), start, find_next_level)["levels"]
-
 
-def _sorted_levels(needs: Column) -> Column:
-    """A topological sort, which is linear.
+def levels(needs: Column) -> Column:
+    """The levels of a list that has, for each node, the positions of the nodes it depends on.
 
-    The functions are local so that they travel to executors on which the package is not installed.
+    A level is 0 without dependencies, else one more than the highest among them; null on or behind
+    a cycle. Built-in expressions would need one sweep per level, while a topological sort is
+    linear. The functions are local so that they travel to executors that lack the package.
     """
 
     def levels_of(graph: list[list[int]]) -> list[int | None]:
         sorter = TopologicalSorter(dict(enumerate(graph)))
         with suppress(CycleError):
             sorter.prepare()
-        levels = [None] * len(graph)
+        found = [None] * len(graph)
         while ready := sorter.get_ready():
             for node in ready:
-                levels[node] = max((levels[needed] + 1 for needed in graph[node]), default=0)
+                found[node] = max((found[needed] + 1 for needed in graph[node]), default=0)
             sorter.done(*ready)
-        return levels
+        return found
 
     @F.arrow_udf("array<int>")
     def levels_of_each(graphs: pa.Array) -> pa.Array:

@@ -1,22 +1,20 @@
 """Window computations along each key's rows that stay parallel when one key is huge.
 
-A window sorts all rows of a key in one task. That is the cheapest way for ordinary keys, and they
-take it. The few *crowded* keys are cut into slices of their order, such as minutes. Each slice is
-reduced to one summary row, a window over the summaries tells it what it *carries* over from the
-other slices, and then it is computed on its own.
+A window sorts all rows of a key in one task. That is fine where the calendar bounds them, as with
+one row per extraction. Other keys are cut here into slices of their order, such as hours. Each
+slice is reduced to one summary row, a window over the summaries tells it what it *carries* over
+from the other slices, and then it is computed on its own.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenantlens.functions.columns import ColumnOrName, as_column
-from tenantlens.functions.times import MINUTE, period_number
+from tenantlens.functions.columns import ColumnOrName
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-BEFORE = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 # Nulls sort first, so the rows without a slice number form the very first slice.
@@ -27,8 +25,6 @@ FIRST_SLICE = -(2**63)
 class Running:
     """A window computation, and the steps that let it be done slice by slice."""
 
-    # Its result within a window of rows.
-    over: Callable[[WindowSpec], Column]
     # The aggregate that sums up a slice, given the order of its rows.
     summary: Callable[[Column], Column]
     # What a slice carries over, given the summaries and the window of its key's slices.
@@ -42,32 +38,15 @@ class KeyOrder:
     """How the rows of each key follow one another.
 
     Results must not depend on how ties in `order` fall, so that a task that is run again gives the
-    same answer. `slice_by` is a whole number that never decreases along the order. `crowded` is
-    from `crowded_keys`.
+    same answer. `slice_by` is a whole number that never decreases along the order.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     slice_by: Column
-    crowded: Column | None
-
-    @classmethod
-    def by_time(
-        cls, keys: Sequence[str], order: Sequence[ColumnOrName], crowded: Column | None
-    ) -> "KeyOrder":
-        """An order that begins with a timestamp, sliced by the minute."""
-        return cls(keys, order, period_number(order[0], MINUTE), crowded)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named columns. Every row is shuffled once, however many columns there are."""
-        whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
-        results = {name: column.over(whole_key) for name, column in columns.items()}
-        if self.crowded is None:
-            return rows.withColumns(results)
-        ordinary = rows.where(~self.crowded).withColumns(results)
-        return ordinary.unionByName(self._annotate_slices(rows.where(self.crowded), columns))
-
-    def _annotate_slices(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         number = F.coalesce(self.slice_by, F.lit(FIRST_SLICE))
         # Null equals null inside a record, so the join is a plain one and shares its shuffle.
         place = {"_slice": number, "_key": F.struct(*self.keys)}
@@ -86,84 +65,32 @@ class KeyOrder:
         return sliced.join(carries, list(place)).withColumns(results).drop(*place)
 
 
-def previous(value: ColumnOrName) -> Running:
-    """The value in the row before; null in a key's first row."""
-    return _neighbour(value, F.lag, F.max_by)
-
-
 def following(value: ColumnOrName) -> Running:
     """The value in the row after; null in a key's last row."""
-    return _neighbour(value, F.lead, F.min_by)
 
-
-def _neighbour(
-    value: ColumnOrName,
-    shift: Callable[[ColumnOrName], Column],
-    outermost: Callable[[ColumnOrName, Column], Column],
-) -> Running:
     def resume(rows: WindowSpec, carry: Column) -> Column:
-        has_neighbour = shift(F.lit(True)).over(rows)
-        return F.when(has_neighbour, shift(value).over(rows)).otherwise(carry)
+        return F.when(F.lead(F.lit(True)).over(rows), F.lead(value).over(rows)).otherwise(carry)
 
     return Running(
-        over=lambda rows: shift(value).over(rows),
-        summary=lambda order: outermost(value, order),
-        carry=lambda summary, slices: shift(summary).over(slices),
+        summary=lambda order: F.min_by(value, order),
+        carry=lambda summary, slices: F.lead(summary).over(slices),
         resume=resume,
     )
 
 
 def running_total(amount: ColumnOrName) -> Running:
     """The sum of a non-null amount up to and including the row."""
-
-    def over(rows: WindowSpec) -> Column:
-        return F.sum(amount).over(rows.rowsBetween(*SO_FAR))
-
     return Running(
-        over=over,
         summary=lambda _: F.sum(amount),
         carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*SO_FAR)) - summary,
-        resume=lambda rows, carry: carry + over(rows),
+        resume=lambda rows, carry: carry + F.sum(amount).over(rows.rowsBetween(*SO_FAR)),
     )
 
 
 def key_total(amount: ColumnOrName) -> Running:
     """The sum of an amount over all rows of the key."""
     return Running(
-        over=lambda rows: F.sum(amount).over(rows.rowsBetween(*ALL_ROWS)),
         summary=lambda _: F.sum(amount),
         carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*ALL_ROWS)),
         resume=lambda _, carry: carry,
     )
-
-
-def last_known(value: ColumnOrName) -> Running:
-    """The most recent non-null value up to and including the row."""
-
-    def newest(column: ColumnOrName, window: WindowSpec, frame: tuple[int, int]) -> Column:
-        return F.last(column, ignorenulls=True).over(window.rowsBetween(*frame))
-
-    return Running(
-        over=lambda rows: newest(value, rows, SO_FAR),
-        summary=lambda order: F.max_by(value, F.when(as_column(value).isNotNull(), order)),
-        carry=lambda summary, slices: newest(summary, slices, BEFORE),
-        resume=lambda rows, carry: F.coalesce(newest(value, rows, SO_FAR), carry),
-    )
-
-
-def as_of_join(
-    events: DataFrame, states: DataFrame, key: str, time: str, crowded: Column | None
-) -> DataFrame:
-    """Give each event the other columns of its key's newest state at or before its time.
-
-    `states` has one row per `key` and `time`. Both sides are merged into one timeline per key,
-    so the cost is that of a sort, however many events and states a key has.
-    """
-    state = F.struct(*[name for name in states.columns if name not in (key, time)])
-    timeline = events.unionByName(
-        states.select(key, time, state.alias("_state")), allowMissingColumns=True
-    )
-    is_event = F.col("_state").isNull()
-    order = KeyOrder.by_time([key], [time, is_event], crowded)
-    held = order.annotate(timeline, _held=last_known("_state"))
-    return held.where(is_event).select(*events.columns, "_held.*")

@@ -1,31 +1,86 @@
-"""Exact counts of what each node of a directed graph can reach, by distance.
+"""What the nodes of a directed graph can reach, and in how many steps.
 
 Listing every reachable pair is fine until a *hub* stands between many sources and many targets.
-So pairs are listed only up to the hubs. What lies beyond is worked out once for all sources that
-see the same hubs at the same distances, and handed to each of them as counts.
+A hub is told by the paths through it, not by its degree, so a narrow bottleneck is one too. Pairs
+are listed only up to the hubs. What lies beyond is worked out once for all sources that see the
+same hubs at the same distances, and handed to each of them as counts.
 """
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import sum_where
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.skew import Limit, crowded_values
+from tenantlens.operators.reshape import add_up
 from tenantlens.sinks.scratch import materialize
 
-HUB_DEGREE = Limit("hubDegree", 1000, most_keys=256)
+# A node is a hub once joining through it would make this many times more paths than meet there.
+HUB_GROWTH = 4
+# A search that has not ended after this many passes doubles the length of its steps.
+PASSES_PER_DOUBLING = 6
+
+
+@dataclass(frozen=True)
+class _Paths:
+    """Paths (source, target, distance) of up to `span` steps.
 
+    Among them are all shortest ones that have none of the `hubs` in their middle.
+    """
+
+    found: DataFrame
+    longest: DataFrame
+    hubs: DataFrame
+    span: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Paths":
+        steps = edges.select("source", "target", F.lit(1).alias("distance"))
+        return cls(steps, steps, edges.select("target").limit(0), 1)
+
+    def doubled(self) -> "_Paths":
+        traffic = add_up(
+            "target",
+            (self.longest, {"arriving": F.lit(1.0)}),
+            (self.found.select(F.col("source").alias("target")), {"leaving": F.lit(1.0)}),
+            (self.hubs, {"known": F.lit(1)}),
+        )
+        arriving, leaving = F.col("arriving"), F.col("leaving")
+        is_hub = (F.col("known") > 0) | (arriving * leaving > HUB_GROWTH * (arriving + leaving))
+        hubs = materialize(traffic.where(is_hub).select("target"))
 
-def reach_by_distance(edges: DataFrame) -> DataFrame:
+        extended = _connect(join_on(self.longest, hubs, ["target"], "left_anti"), self.found)
+        extended = extended.where(F.col("source") != F.col("target"))
+        new = materialize(extended.join(self.found, ["source", "target"], "left_anti"))
+        span = 2 * self.span
+        return _Paths(self.found.unionByName(new), new.where(F.col("distance") == span), hubs, span)
+
+
+def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give (source, target, distance) for all that each of `starts` reaches, itself included.
+
+    `starts` has one column, and `edges` has (source, target). The search spreads from the starts
+    alone, and its passes grow only with the logarithm of a long path.
+    """
+    return _search(starts, _Paths.of(edges))
+
+
+def reach_by_distance(edges: DataFrame, marked: DataFrame) -> DataFrame:
     """Give (source, distance, targets, marked_targets) over the shortest paths from each source.
 
-    `edges` has distinct rows (source, target, marked) without self-loops, where `marked` is a
-    property of the target. A node does not reach itself.
+    `edges` has distinct rows (source, target) without self-loops, and `marked` has distinct nodes
+    in one column. A node does not reach itself.
     """
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
-    hubs = crowded_values(ends, "node", HUB_DEGREE)
-    paths = _paths_up_to_hubs(edges, hubs)
-    tally = _tally_beyond_hubs(paths, hubs) if hubs else paths.withColumn("targets", F.lit(1))
+    paths = _Paths.of(edges)
+    while not paths.longest.isEmpty():
+        paths = paths.doubled()
+    marks = marked.toDF("target").withColumn("marked", F.lit(True))
+    if paths.hubs.isEmpty():
+        tally = join_on(paths.found, marks, ["target"], "left").withColumn("targets", F.lit(1))
+    else:
+        tally = _tally_beyond_hubs(paths, marks)
     return (
         tally.where(F.col("distance") > 0)
         .groupBy("source", "distance")
@@ -37,71 +92,63 @@ def reach_by_distance(edges: DataFrame) -> DataFrame:
     )
 
 
-def _paths_up_to_hubs(edges: DataFrame, hubs: list) -> DataFrame:
-    """The shortest paths that have no hub in their middle; each pass doubles their length."""
-    paths = longest = edges.select("source", "target", "marked", F.lit(1).alias("distance"))
-    span = 1
-    while not longest.isEmpty():
-        extended = _connect(longest.where(~F.col("target").isin(hubs)), paths)
-        extended = extended.where(F.col("source") != F.col("target"))
-        found = materialize(extended.join(paths, ["source", "target"], "left_anti"))
-        paths = paths.unionByName(found)
-        span *= 2
-        longest = found.where(F.col("distance") == span)
-    return paths
-
-
 def _connect(first: DataFrame, second: DataFrame) -> DataFrame:
     """The shortest ways made of a path of `first` and then a path of `second`."""
     heads = first.select("source", F.col("target").alias("via"), F.col("distance").alias("lead_in"))
     joined = join_on(heads, second.withColumnRenamed("source", "via"), ["via"], "inner")
-    return joined.groupBy("source", "target").agg(
-        F.bool_or("marked").alias("marked"),
-        F.min(F.col("lead_in") + F.col("distance")).alias("distance"),
-    )
+    return _shortest(joined.withColumn("distance", F.col("lead_in") + F.col("distance")))
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.min("distance").alias("distance"))
 
 
-def _paths_from_hubs(paths: DataFrame, hubs: list) -> DataFrame:
-    """The shortest paths from each hub, also through other hubs."""
-    outgoing = paths.where(F.col("source").isin(hubs))
-    between = materialize(outgoing.where(F.col("target").isin(hubs)).unionByName(_stays(outgoing)))
-    for _ in range((len(hubs) - 1).bit_length()):
-        between = materialize(_connect(between, between))
-    return _connect(between, outgoing)
+def _stays(nodes: DataFrame) -> DataFrame:
+    """The empty path from each node to itself."""
+    ends = {"target": F.col("source"), "distance": F.lit(0)}
+    return nodes.toDF("source").distinct().withColumns(ends)
 
 
-def _stays(paths: DataFrame) -> DataFrame:
-    """The empty path from each source to itself."""
-    return paths.select(
-        "source",
-        F.col("source").alias("target"),
-        F.lit(False).alias("marked"),
-        F.lit(0).alias("distance"),
-    ).distinct()
+def _search(starts: DataFrame, steps: _Paths) -> DataFrame:
+    """Each pass takes one step from the pairs that the pass before found or shortened."""
+    reached = frontier = materialize(_stays(starts))
+    for number in count(1):
+        known = reached.withColumnRenamed("distance", "known")
+        is_no_gain = F.col("known") <= F.col("distance")
+        onward = _connect(frontier, steps.found)
+        gains = join_on(onward, known, ["source", "target"], "left_anti", is_no_gain)
+        frontier = materialize(gains)
+        if frontier.isEmpty():
+            return _shortest(reached)
+        reached = reached.unionByName(frontier)
+        if number % PASSES_PER_DOUBLING == 0:
+            steps = steps.doubled()
 
 
-def _tally_beyond_hubs(paths: DataFrame, hubs: list) -> DataFrame:
+def _tally_beyond_hubs(paths: _Paths, marks: DataFrame) -> DataFrame:
     """Signed counts (source, distance, marked, targets) that add up to each source's reach.
 
-    A source's *view* is the hubs it gets to first, with their distances. It is credited with all
-    that its view reaches. Where it has a shorter way of its own, the target is moved to that
+    A source's *view* is the hubs that its paths end at, with their distances. It is credited with
+    all that its view reaches. Where it has a shorter way of its own, the target is moved to that
     distance.
     """
-    view = F.sort_array(F.collect_list(F.struct("target", "distance"))).alias("view")
-    views = materialize(paths.where(F.col("target").isin(hubs)).groupBy("source").agg(view))
-    to_hubs = views.select(F.col("view").alias("source")).distinct().select("*", F.inline("source"))
-    beyond = materialize(
-        _connect(to_hubs, _paths_from_hubs(paths, hubs)).withColumnRenamed("source", "view")
-    )
-    per_view = beyond.groupBy("view", "distance", "marked").agg(F.count("*").alias("targets"))
-    credited = join_on(views, per_view, ["view"], "inner")
-
-    detours = beyond.withColumnsRenamed({"distance": "detour", "marked": "detour_marked"})
-    own = join_on(paths.unionByName(_stays(views)), views, ["source"], "left")
+    to_hubs = join_on(paths.found, paths.hubs, ["target"], "left_semi")
+    seen = F.sort_array(F.collect_list(F.struct("target", "distance")))
+    views = materialize(to_hubs.groupBy("source").agg(F.md5(F.to_json(seen)).alias("view")))
+    examples = views.groupBy("view").agg(F.min("source").alias("source"))
+    from_views = to_hubs.join(examples, "source").withColumn("source", F.col("view"))
+    reached = _connect(from_views, _search(paths.hubs, paths))
+    beyond = materialize(reached.withColumnRenamed("source", "view"))
+
+    per_view = join_on(beyond, marks, ["target"], "left").groupBy("view", "distance", "marked")
+    credited = join_on(views, per_view.agg(F.count("*").alias("targets")), ["view"], "inner")
+
+    own = paths.found.unionByName(_stays(views.select("source")))
+    own = join_on(join_on(own, marks, ["target"], "left"), views, ["source"], "left")
+    detours = beyond.withColumnRenamed("distance", "detour")
     shorter = join_on(own, detours, ["view", "target"], "left").where(
         F.col("detour").isNull() | (F.col("distance") < F.col("detour"))
     )
-    moves = F.stack(
-        F.lit(2), "distance", "marked", F.lit(1), "detour", "detour_marked", F.lit(-1)
-    ).alias("distance", "marked", "targets")
-    return credited.drop("view").unionByName(shorter.select("source", moves))
+    moves = F.stack(F.lit(2), "distance", F.lit(1), "detour", F.lit(-1))
+    moved = shorter.select("source", "marked", moves.alias("distance", "targets"))
+    return credited.drop("view").unionByName(moved)

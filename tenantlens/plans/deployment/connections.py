@@ -1,6 +1,6 @@
 """Finding or creating the service connections that each deployment needs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,15 +31,20 @@ DRY_RUN_ADDRESSES = dict.fromkeys(
 )
 
 
-def plan_connections(deployments: DataFrame, entries: DataFrame, calls: DataFrame) -> DataFrame:
+def plan_connections(
+    deployments: DataFrame,
+    entries: DataFrame,
+    calls: DataFrame,
+    names: Sequence[str] = tuple(CONNECTION_NAMES),
+) -> DataFrame:
     """Per deployment and connection: 'reuse' the first one listed under its name, or 'create' it.
 
     The id of a created connection is the first that the service answered with, if any.
     """
     key = ["deploy_id", "connection_name"]
-    names = F.posexplode(F.lit(CONNECTION_NAMES)).alias("connection_pos", "connection_name")
-    needed = deployments.select("deploy_id", names)
-    ours = entries.where(F.col("display_name").isin(CONNECTION_NAMES))
+    named = F.posexplode(F.lit(list(names))).alias("connection_pos", "connection_name")
+    needed = deployments.select("deploy_id", named)
+    ours = entries.where(F.col("display_name").isin(*names))
     listed = first_listed(
         ours.withColumnRenamed("display_name", "connection_name"), "connections", key, "entry_id"
     )
@@ -64,10 +69,11 @@ def connection_request(addresses: Mapping[str, ServiceAddress]) -> Column:
     """The body of a request for an anonymous connection; credentials are entered afterwards."""
 
     def parameter(name: str, values: list[str]) -> Column:
-        return json_record(dataType="Text", name=name, value=F.get(F.lit(values), "connection_pos"))
+        by_name = F.map_from_arrays(F.lit(list(addresses)), F.lit(values))
+        return json_record(dataType="Text", name=name, value=by_name[F.col("connection_name")])
 
-    base_urls = [addresses[name].base_url for name in CONNECTION_NAMES]
-    audiences = [addresses[name].audience for name in CONNECTION_NAMES]
+    base_urls = [address.base_url for address in addresses.values()]
+    audiences = [address.audience for address in addresses.values()]
     # The field names and fixed values of the service's request format.
     return json_record(
         connectivityType="ShareableCloud",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.payloads import decode_payload
 from tenantlens.functions.text import count_occurrences, has_text
 from tenantlens.operators.documents import with_column_once
-from tenantlens.operators.levels import with_levels
+from tenantlens.operators.levels import levels
 from tenantlens.operators.literals import find_literals
 from tenantlens.operators.picks import first_per_key
 from tenantlens.plans.deployment.identifiers import (
@@ -72,10 +72,9 @@ def deploy_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("item_pos", "needs")))
     graphs = per_item.groupBy("deploy_id").agg(in_order["needs"].alias("needs"))
-    most_items = items.agg(F.max("item_pos") + 1).first()[0] or 0
     placed = F.posexplode(F.arrays_zip("needs", "wave")).alias("item_pos", "item")
     return (
-        with_levels(graphs, "needs", "wave", most_items)
+        graphs.withColumn("wave", levels(F.col("needs")))
         .select("deploy_id", placed)
         .select(*ITEM, F.array_size("item.needs").alias("dependencies"), "item.wave")
     )

@@ -7,9 +7,7 @@ from tenantlens.functions.columns import list_size, or_empty
 from tenantlens.functions.payloads import decode_payload, encode_payload, payload_bytes, utf8_text
 from tenantlens.functions.text import has_text
 from tenantlens.operators.documents import with_column_once
-from tenantlens.operators.ordering import KeyOrder, previous
 from tenantlens.operators.reshape import align_lists
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.manifests import (
     ITEM,
     definition_parts,
@@ -139,9 +137,9 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     releases = read_manifests(spark, source_dir).select(
         "workspace_id", "started_at", "deploy_id", F.transform("items", outline).alias("new")
     )
-    crowded = crowded_keys(read_source(spark, source_dir, "manifests"), "workspace_id")
-    order = KeyOrder.by_time(["workspace_id"], ["started_at", "deploy_id"], crowded)
-    upgrades = order.annotate(releases, before=previous(F.struct("deploy_id", "new"))).select(
+    deployments = Window.partitionBy("workspace_id").orderBy("started_at", "deploy_id")
+    before = F.lag(F.struct("deploy_id", "new")).over(deployments)
+    upgrades = releases.withColumn("before", before).select(
         "deploy_id",
         F.col("before.deploy_id").alias("previous_deploy_id"),
         F.col("before.new").alias("old"),

@@ -1,30 +1,27 @@
 """Deploying a manifest's items: a create or update request for each, in manifest order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.payloads import encode_payload
+from tenantlens.operators.documents import STRICT_JSON, with_value_at
 from tenantlens.plans.deployment.connections import plan_connections
 from tenantlens.plans.deployment.identifiers import identifier_pairs
 from tenantlens.plans.deployment.landing import store_manifests
 from tenantlens.plans.deployment.matching import resolve_items
-from tenantlens.plans.deployment.requests import json_record, route_to, write_requests
+from tenantlens.plans.deployment.requests import route_to, write_requests
 from tenantlens.plans.deployment.rewriting import rewrite_in_order
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import staged
 from tenantlens.sources.listings import read_entries
-from tenantlens.sources.manifests import (
-    ITEM,
-    join_items,
-    manifest_items,
-    with_first_payload,
-    with_text,
-)
+from tenantlens.sources.manifests import ITEM, manifest_items, whole_items, with_text
+from tenantlens.sources.schemas import MANIFEST_ITEM
 from tenantlens.sources.tables import read_source
 
 IDENTIFIER_MAP = "deployment/identifier_map"
 DEPLOYED_ITEMS = "deployment/items"
+FIRST_PAYLOAD = ("definition", "parts", 0, "payload")
 
 
 def store_items(
@@ -36,37 +33,52 @@ def store_items(
 ) -> DataFrame:
     """Store the identifier map and the items with their rewritten `payload`, and write requests.
 
-    An item whose definition cannot be decoded is set aside instead of being sent with stale ids.
+    An item whose definition cannot be decoded is set aside instead of being sent with stale ids,
+    and so is one that would update an item without an id. The requests are the whole plan; the
+    outbox says which of them may be posted yet.
     """
     with staged(resolve_items(manifest_items(manifests), entries, calls)) as resolved:
         pairs = lake.write_parquet(
             IDENTIFIER_MAP, identifier_pairs(manifests, connections, resolved)
         )
-        items = join_items(manifests, resolved.drop("org_id"), "workspace_id")
-        rewritten = rewrite_in_order(with_text(items).drop("first_payload"), pairs)
+        items = whole_items(manifests).withColumn("has_definition", F.isnotnull("definition"))
+        rewritten = rewrite_in_order(with_text(items).drop("definition", "first_payload"), pairs)
         encoded = rewritten.withColumn("payload", encode_payload(F.col("text"))).drop("text")
-        stored = lake.write_parquet(DEPLOYED_ITEMS, encoded)
+        stored = lake.write_parquet(
+            DEPLOYED_ITEMS, encoded.join(resolved.drop("org_id"), ITEM, "left")
+        )
 
-    is_damaged = F.col("definition").isNotNull() & F.col("payload").isNull()
-    reason = F.lit("undecodable definition").alias("reason")
-    damaged = stored.where(is_damaged).select(*ITEM, "display_name", "definition", reason)
+    reason = F.when(is_damaged(), "undecodable definition").when(item_route().isNull(), "no route")
+    unfit = stored.select(*ITEM, "display_name", "document", reason.alias("reason"))
+    fit, carried = stored.where(reason.isNull()), ["item_pos", "org_id", "action"]
     run_together(
         lake.spark,
-        lambda: lake.set_aside("items", damaged),
-        lambda: _write_item_requests(lake, stored.where(~is_damaged)),
+        lambda: lake.set_aside("items", unfit.dropna(subset="reason")),
+        lambda: write_requests(lake, "items", fit, item_route(), item_request(), *carried),
     )
     return stored
 
 
-def _write_item_requests(lake: Lakehouse, items: DataFrame) -> None:
+def is_damaged() -> Column:
+    """Whether a stored item has a definition without a decodable first payload."""
+    return F.col("has_definition") & F.col("payload").isNull()
+
+
+def item_route() -> Column:
+    """Where a stored item is posted; null if it updates an item that was listed without an id."""
     is_new = F.col("action") == "create"
-    route = F.when(is_new, route_to("create item")).otherwise(route_to("update item"))
-    body = json_record(
-        displayName=F.col("display_name"),
-        type=F.col("item_type"),
-        definition=with_first_payload(F.col("definition"), F.col("payload")),
-    )
-    write_requests(lake, "items", items, route, body, "item_pos", "org_id", "action")
+    return F.when(is_new, route_to("create item")).otherwise(route_to("update item"))
+
+
+def item_request() -> Column:
+    """A stored item as its manifest has it, undeclared fields included, with its new payload.
+
+    Spark cannot hold an object that repeats a key, so such an item keeps its declared fields only.
+    """
+    declared = F.parse_json(F.to_json(F.from_json("document", MANIFEST_ITEM, STRICT_JSON)))
+    item = F.coalesce(F.try_parse_json("document"), declared, F.parse_json(F.lit("{}")))
+    rewritten = with_value_at(item, FIRST_PAYLOAD, F.col("payload").cast("variant"))
+    return F.when(F.col("payload").isNull(), item).otherwise(rewritten)
 
 
 def deploy_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The whole install or upgrade, for every target workspace at once."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.reshape import add_up
 from tenantlens.plans.deployment.connections import (
+    CONNECTION_NAMES,
     DRY_RUN_ADDRESSES,
     RESOLVED_CONNECTIONS,
     ServiceAddress,
     plan_connections,
     store_connections,
 )
-from tenantlens.plans.deployment.items import DEPLOYED_ITEMS, store_items
+from tenantlens.plans.deployment.items import DEPLOYED_ITEMS, IDENTIFIER_MAP, store_items
 from tenantlens.plans.deployment.landing import (
     TYPED_MANIFESTS,
     TYPED_PAGES,
+    landed_deployments,
     store_listing_pages,
     store_manifests,
 )
-from tenantlens.plans.deployment.models import REBOUND_MODELS, store_rebinds, store_refreshes
+from tenantlens.plans.deployment.models import (
+    REBOUND_MODELS,
+    only_models,
+    store_rebinds,
+    store_refreshes,
+)
+from tenantlens.plans.deployment.outbox import ITEM_STATES, store_outbox
 from tenantlens.plans.deployment.tables import (
     create_defined_tables,
     store_region_lookup,
@@ -30,51 +38,52 @@ from tenantlens.plans.deployment.tables import (
 )
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.listings import page_entries
 from tenantlens.sources.manifests import table_definitions
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 logger = logging.getLogger(__name__)
 
 MISSING_TABLES = "deployment/missing_tables"
 SUMMARY = "deployment/summary"
 
+Stages = dict[str, list[Callable[[], None]]]
+
 
 @dataclass(frozen=True)
 class Deployment:
-    """Works out and writes down every request that the manifests in `source_dir` call for.
+    """Works out and writes down every request that the manifests in `source` call for.
 
     The same job serves first installs and upgrades: it creates what the listings lack and updates
-    the rest. It runs in stages that read only what earlier stages stored.
+    the rest. It runs in stages that read only what earlier stages stored, and the latest replies.
+    `addresses` has an entry for each of the two `connection_names`, which stand for the manifest's
+    connections in their order. `models` names those to rebind and refresh; by default all are.
     """
 
     lake: Lakehouse
-    source_dir: str
+    source: Source
     addresses: Mapping[str, ServiceAddress]
+    connection_names: Sequence[str] = tuple(CONNECTION_NAMES)
+    models: Collection[str] | None = None
+
+    def __post_init__(self) -> None:
+        names = self.connection_names
+        if len(set(names)) != len(CONNECTION_NAMES) or set(names) != set(self.addresses):
+            raise ValueError(f"Give an address for each of two connections: {list(names)}")
 
     def run(self) -> DataFrame:
         """Run all stages, or the remaining ones of a run that stopped; returns the summary."""
-        stages: dict[str, list[Callable[[], None]]] = {
-            "landing": [self.land_manifests, self.land_listings],
-            "connections": [self.resolve_connections],
-            "items": [self.deploy_items],
-            "follow-up": [
-                self.rebind_models,
-                self.define_tables,
-                self.request_refreshes,
-                self.publish_regions,
-            ],
-            "summary": [self.summarize],
-        }
-        journal = self.lake.journal("deployment")
-        remaining = journal.last().get("remaining") or list(stages)
-        while remaining:
-            stage = remaining.pop(0)
-            run_together(self.lake.spark, *stages[stage])
-            journal.record(remaining=remaining)
-            logger.info("deployment: finished the stage '%s'", stage)
+        stages = self._request_stages()
+        stages["follow-up"] += [self.define_tables, self.publish_regions]
+        self._run_stages("deployment", stages | {"summary": [self.summarize]})
         return self.lake.read_parquet(SUMMARY)
 
+    def update_outbox(self) -> DataFrame:
+        """Write just the requests anew, with the replies so far; returns the state of each item."""
+        self._run_stages("outbox", self._request_stages())
+        return self.lake.read_parquet(ITEM_STATES)
+
     def create_tables(self) -> list[str]:
         """After a run, create in this lakehouse the defined tables that it lacks, and name them."""
         return create_defined_tables(self.lake, table_definitions(self._manifests()))
@@ -86,22 +95,28 @@ class Deployment:
         store_listing_pages(self.lake, self._source("listing_pages"))
 
     def resolve_connections(self) -> None:
-        planned = plan_connections(self._source("manifests"), self._entries(), self._calls())
+        planned = plan_connections(
+            landed_deployments(self.lake), self._entries(), self._calls(), self.connection_names
+        )
         store_connections(self.lake, planned, self.addresses)
 
     def deploy_items(self) -> None:
         connections = self.lake.read_parquet(RESOLVED_CONNECTIONS)
         store_items(self.lake, self._manifests(), connections, self._entries(), self._calls())
 
+    def fill_outbox(self) -> None:
+        items, pairs = map(self.lake.read_parquet, (DEPLOYED_ITEMS, IDENTIFIER_MAP))
+        store_outbox(self.lake, self._manifests(), items, pairs, self._calls())
+
     def rebind_models(self) -> None:
-        store_rebinds(self.lake, self._manifests(), self._entries(), self._calls())
+        store_rebinds(self.lake, self._model_manifests(), self._entries(), self._calls())
 
     def define_tables(self) -> None:
         missing = unlisted_definitions(self._manifests(), self._entries())
         self.lake.write_parquet(MISSING_TABLES, missing)
 
     def request_refreshes(self) -> None:
-        store_refreshes(self.lake, self._manifests(), self._entries(), self._calls())
+        store_refreshes(self.lake, self._model_manifests(), self._entries(), self._calls())
 
     def publish_regions(self) -> None:
         store_region_lookup(self.lake, self._source("region_catalog"))
@@ -128,8 +143,25 @@ class Deployment:
         summary = counts.select("deploy_id", outcome.alias("outcome"), *needs)
         self.lake.write_parquet(SUMMARY, summary)
 
+    def _request_stages(self) -> Stages:
+        return {
+            "landing": [self.land_manifests, self.land_listings],
+            "connections": [self.resolve_connections],
+            "items": [self.deploy_items],
+            "follow-up": [self.fill_outbox, self.rebind_models, self.request_refreshes],
+        }
+
+    def _run_stages(self, job: str, stages: Stages) -> None:
+        journal = self.lake.journal(job)
+        remaining = journal.last().get("remaining") or list(stages)
+        while remaining:
+            stage = remaining.pop(0)
+            run_together(self.lake.spark, *stages[stage])
+            journal.record(remaining=remaining)
+            logger.info("%s: finished the stage '%s'", job, stage)
+
     def _source(self, table: str) -> DataFrame:
-        return read_source(self.lake.spark, self.source_dir, table)
+        return read_source(self.lake.spark, self.source, table)
 
     def _calls(self) -> DataFrame:
         return self._source("service_calls")
@@ -137,6 +169,9 @@ class Deployment:
     def _manifests(self) -> DataFrame:
         return self.lake.read_parquet(TYPED_MANIFESTS)
 
+    def _model_manifests(self) -> DataFrame:
+        return only_models(self._manifests(), self.models)
+
     def _entries(self) -> DataFrame:
         return page_entries(self.lake.read_parquet(TYPED_PAGES))
 
@@ -144,3 +179,24 @@ class Deployment:
 def deploy_and_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every install and upgrade, and report per deployment its outcome and what it needed."""
     return Deployment(Lakehouse.temporary(spark), source_dir, DRY_RUN_ADDRESSES).run()
+
+
+def deployment_outbox(
+    spark: SparkSession,
+    source_dir: str,
+    connection_names: Sequence[str] = tuple(CONNECTION_NAMES),
+    models: Collection[str] | None = None,
+) -> DataFrame:
+    """Whether each item is safe to post: in run 1, before any reply, and in run 2, after all."""
+    lake = Lakehouse.temporary(spark)
+    addresses = dict(zip(connection_names, DRY_RUN_ADDRESSES.values(), strict=True))
+    tables = {name: read_source(spark, source_dir, name) for name in ("manifests", "listing_pages")}
+    replies = read_source(spark, source_dir, "service_calls")
+
+    def run(number: int, seen: DataFrame) -> DataFrame:
+        source = tables | {"service_calls": seen}
+        states = Deployment(lake, source, addresses, connection_names, models).update_outbox()
+        return states.select(F.lit(number).alias("run_no"), "*")
+
+    before_replies = materialize(run(1, replies.limit(0)))
+    return before_replies.union(run(2, replies))

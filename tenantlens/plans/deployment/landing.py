@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import list_size
+from tenantlens.operators.documents import STRICT_JSON
 from tenantlens.sinks.lakehouse import JSON_TIMESTAMPS, Lakehouse
 from tenantlens.sources.listings import parse_listing_pages
 from tenantlens.sources.manifests import old_connection_ids, parse_manifests
-from tenantlens.sources.schemas import MANIFEST
+from tenantlens.sources.schemas import MANIFEST_HEADER, MANIFEST_ITEM
 from tenantlens.sources.tables import read_source
 
 LANDING_FOLDER = "landing/manifests"
@@ -16,14 +17,18 @@ TYPED_PAGES = "deployment/listing_pages"
 
 LANDED_RECORD = f"""
     deployment struct<deploy_id bigint, workspace_id string, started_at timestamp, body string>,
-    manifest {MANIFEST}, readable boolean"""
+    manifest struct<{MANIFEST_HEADER}, items array<string>>, readable boolean"""
+
+# Enough of a manifest to tell whether it is readable; the parser skips over the rest.
+MANIFEST_OUTLINE = "struct<items array<struct<type string>>>"
 
 
 def store_manifests(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
     """Land the manifests as JSON lines, set the unreadable ones aside and return the others.
 
     A readable manifest is landed as it came, unknown fields included. Only its line breaks go,
-    which in well-formed JSON are mere layout. An unreadable one is landed as quoted text.
+    which in well-formed JSON are mere layout. An unreadable one is landed as quoted text. The
+    result has the typed `items`, and the JSON of each in `documents`.
     """
     readable = F.col("readable")
     unreadable_body = F.when(~readable, F.col("body")).alias("body")
@@ -36,7 +41,8 @@ def store_manifests(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
         F.when(readable, one_line).otherwise("null"),
         F.lit("}"),
     )
-    writer = parse_manifests(downloads).select(record, "readable").write.partitionBy("readable")
+    judged = parse_manifests(downloads, MANIFEST_OUTLINE)
+    writer = judged.select(record, "readable").write.partitionBy("readable")
     writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.text(lake.path(LANDING_FOLDER))
 
@@ -44,7 +50,15 @@ def store_manifests(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
     reason = F.lit("unreadable").alias("reason")
     lake.set_aside("manifests", landed.where(~readable).select("deploy_id", "body", reason))
     typed = landed.where(readable).select("deploy_id", "workspace_id", "started_at", "manifest.*")
-    return lake.write_parquet(TYPED_MANIFESTS, typed)
+    items = F.transform("items", lambda item: F.from_json(item, MANIFEST_ITEM, STRICT_JSON))
+    both = typed.withColumns({"documents": F.col("items"), "items": items})
+    return lake.write_parquet(TYPED_MANIFESTS, both)
+
+
+def landed_deployments(lake: Lakehouse) -> DataFrame:
+    """The `deploy_id` of every manifest that was landed, readable or not."""
+    readable = lake.read_parquet(TYPED_MANIFESTS).select("deploy_id")
+    return readable.union(lake.quarantined("manifests").select("deploy_id"))
 
 
 def store_listing_pages(lake: Lakehouse, pages: DataFrame) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.graphs import CHAIN_NODES, chain_positions
+from tenantlens.operators.graphs import chain_positions
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.ordering import KeyOrder, running_total
 from tenantlens.operators.picks import first_per_key, last_per_key
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.plans.deployment.landing import store_listing_pages
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
@@ -35,7 +34,7 @@ def listing_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     fetched = read_source(spark, source_dir, "listing_pages")
     pages = first_fetches(store_listing_pages(Lakehouse.temporary(spark), fetched), "entries")
     page_block = F.shiftright("page_id", 14)
-    order = KeyOrder(LISTING, ["page_id"], page_block, crowded_keys(fetched, "deploy_id"))
+    order = KeyOrder(LISTING, ["page_id"], page_block)
     page_size = F.array_size("entries")
     numbered = order.annotate(pages, entries_so_far=running_total(page_size)).withColumn(
         "offset", F.col("entries_so_far") - page_size
@@ -109,8 +108,7 @@ def listing_chain_order(spark: SparkSession, source_dir: str) -> DataFrame:
             .alias("ending"),
         )
     )
-    crowded = crowded_keys(pages, "deploy_id", CHAIN_NODES)
-    walked = nodes.join(chain_positions(nodes, LISTING, crowded), "node", "left")
+    walked = nodes.join(chain_positions(nodes), "node", "left")
     reached = walked.where(F.col("position").isNotNull())
     endings = last_per_key(reached, LISTING, ["position"], ["node", "ending"]).drop(*LISTING)
     return (

@@ -1,5 +1,7 @@
 """Pointing deployed semantic models at the new lakehouse, and asking for their first refresh."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ MODEL_TYPE = "SemanticModel"
 MAIN_LAKEHOUSE = "Main_Lakehouse"
 
 
+def only_models(manifests: DataFrame, names: Collection[str] | None) -> DataFrame:
+    """The manifests with just the items of these names; None keeps them all."""
+    if names is None:
+        return manifests
+    chosen = F.filter("items", lambda item: item["displayName"].isin(list(names)))
+    return manifests.withColumn("items", chosen)
+
+
 def deployed_models(manifests: DataFrame, entries: DataFrame) -> DataFrame:
     """Each manifest's named models; `listed` if found after the deployment, then as `model_id`."""
     models = F.filter("items", lambda item: item["type"] == MODEL_TYPE)

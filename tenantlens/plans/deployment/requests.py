@@ -1,4 +1,4 @@
-"""The outbox of a deployment. No job calls the service; each writes down what to post."""
+"""The requests of a deployment. No job calls the service; each writes down what to post."""
 
 import re
 
@@ -10,7 +10,7 @@ from tenantlens.sinks.lakehouse import Lakehouse
 # Where the service takes each kind of request.
 ROUTES = {
     "create connection": "connections",
-    "create item": "workspaces/{workspace_id}/items",
+    "create item": "workspaces/{workspace_id}/items/",
     "update item": "workspaces/{workspace_id}/items/{new_id}/updateDefinition",
     "rebind model": "datasets/{model_id}/Default.UpdateDatasources",
     "refresh model": "datasets/{model_id}/refreshes",
@@ -23,9 +23,9 @@ def json_record(**fields: Column | str | bool) -> Column:
 
 
 def route_to(action: str) -> Column:
-    """The route of an action, filled in from the row's columns; null if one of them is."""
+    """The route of an action, filled in from the row's columns; null if one is null or empty."""
     steps = [
-        F.col(step.strip("{}")) if step.startswith("{") else F.lit(step)
+        F.nullif(step.strip("{}"), F.lit("")) if step.startswith("{") else F.lit(step)
         for step in re.split(r"({\w+})", ROUTES[action])
     ]
     return F.concat(*steps)

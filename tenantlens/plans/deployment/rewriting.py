@@ -8,12 +8,10 @@ from tenantlens.functions.payloads import encode_payload
 from tenantlens.functions.text import replace_in_order
 from tenantlens.operators.literals import fitting_windows, literal_shapes
 from tenantlens.operators.picks import first_per_key
-from tenantlens.operators.skew import Limit, crowded_keys
 from tenantlens.plans.deployment.identifiers import (
     ordered_pairs,
     own_map_pos,
     read_identifier_pairs,
-    with_known_pairs,
 )
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.manifests import (
@@ -24,10 +22,6 @@ from tenantlens.sources.manifests import (
     with_text,
 )
 
-# The largest map of which every pair is tried on every item.
-FOLDED_PAIRS = Limit("foldedPairs", 2000)
-SEARCH_PASSES = 8
-
 # A GUID with no letter, digit, underscore or hyphen beside it.
 GUID_TOKEN = r"(?<![\w-])\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}(?![\w-])"
 
@@ -36,53 +30,42 @@ def rewrite_in_order(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Apply to each item's `text` the pairs before its own, one after another.
 
     Replacement is literal, also inside words, and chains: a -> b followed by b -> c turns a into c.
-    Trying every pair on every item is quadratic in the size of a manifest, so for a large one the
-    pairs that can match are looked up first.
-    """
-    large = crowded_keys(pairs, "deploy_id", FOLDED_PAIRS)
-    if large is None:
-        prepared = with_known_pairs(texts, pairs)
-    else:
-        prepared = with_known_pairs(texts.where(~large), pairs.where(~large)).unionByName(
-            _with_matching_pairs(texts.where(large), pairs.where(large))
-        )
-    return prepared.withColumn("text", replace_in_order("text", "known")).drop("known")
-
-
-def _with_matching_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Like `with_known_pairs`, but leaving out pairs that would replace nothing.
 
-    A replacement can make another pair match. So the pairs found so far are applied, all stages of
-    the text are searched again, and an item is settled once that turns up no new pair. The rare
-    item that is unsettled after the last pass gets all its pairs.
+    Only the pairs that can match are applied, and they are found by a join. A replacement can make
+    another pair match, so all stages of a changed text are searched again until no new pair turns
+    up. A manifest is read by one task, so its items are first spread.
     """
     no_pairs = F.array().cast("array<struct<map_pos int, old_id string, new_id string>>")
     shapes = literal_shapes(pairs, "deploy_id", "old_id")
-    # A manifest is read by one task, so its items have yet to be spread.
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    pending = texts.join(shapes, "deploy_id").repartition(tasks, *ITEM)
+    pending = texts.join(shapes, "deploy_id", "left").repartition(tasks, *ITEM)
     pending = pending.withColumn("known", no_pairs)
-    settled = pending.limit(0)
-    for _ in range(SEARCH_PASSES):
-        found = (
-            pending.select(*ITEM, F.explode(_windows_of_all_stages()).alias("old_id"))
-            .join(pairs, ["deploy_id", "old_id"])
-            .where(F.col("map_pos") < own_map_pos())
-            .groupBy(*ITEM)
-            .agg(ordered_pairs().alias("added"))
-        )
+    settled, added = pending.limit(0), _further_pairs(pending, pairs)
+    while True:
         searched = materialize(
-            pending.join(found, ITEM, "left")
-            .withColumn("added", F.array_except(or_empty("added"), "known"))
-            .withColumn("known", F.sort_array(F.concat("known", "added")))
+            pending.join(added, ITEM, "left").withColumn(
+                "known", F.sort_array(F.concat("known", or_empty("added")))
+            )
         )
-        has_grown = F.array_size("added") > 0
-        settled = settled.unionByName(searched.where(~has_grown).drop("added"))
-        pending = searched.where(has_grown).drop("added")
-        if pending.isEmpty():
-            return settled.drop("shapes")
-    unsettled = with_known_pairs(pending.drop("shapes", "known"), pairs)
-    return settled.drop("shapes").unionByName(unsettled)
+        settled = settled.unionByName(searched.where(F.col("added").isNull()).drop("added"))
+        pending = searched.where(F.col("added").isNotNull()).drop("added")
+        added = _further_pairs(pending, pairs)
+        if added.isEmpty():
+            break
+    rewritten = settled.unionByName(pending).withColumn("text", replace_in_order("text", "known"))
+    return rewritten.drop("known", "shapes")
+
+
+def _further_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per item that has any, the earlier pairs to be `added` because their id is in some stage."""
+    untried = F.array_except(_windows_of_all_stages(), "known.old_id")
+    return (
+        texts.select(*ITEM, F.explode(untried).alias("old_id"))
+        .join(pairs, ["deploy_id", "old_id"])
+        .where(F.col("map_pos") < own_map_pos())
+        .groupBy(*ITEM)
+        .agg(ordered_pairs().alias("added"))
+    )
 
 
 def _windows_of_all_stages() -> Column:

@@ -6,18 +6,26 @@ WITH wanted AS (
 ),
 traced AS (
     SELECT
-        deploy_id,
-        table_name,
-        first(deploy_id) OVER history AS created_by,
-        first(create_sql) OVER history AS created_as,
-        create_sql AS wanted_as
+        *,
+        regexp_extract_all(lower(create_sql), '\w+|[^\w\s`;]') AS words,
+        row_number() OVER (PARTITION BY workspace_id, table_name ORDER BY started_at, deploy_id)
+            AS number,
+        NOT EXISTS (
+            FROM listed_entries AS entry
+            WHERE entry.deploy_id = wanted.deploy_id
+                AND listing = 'tables'
+                AND display_name = table_name
+        ) AS was_missing
     FROM wanted
     JOIN manifests USING (deploy_id, started_at)
-    WINDOW history AS (PARTITION BY workspace_id, table_name ORDER BY started_at, deploy_id)
 )
-SELECT *
-FROM traced
-SEMI JOIN (
-    SELECT deploy_id, display_name AS table_name FROM listed_entries WHERE listing = 'tables'
-) USING (deploy_id, table_name)
-WHERE wanted_as <> created_as
+SELECT
+    upgrade.deploy_id,
+    table_name,
+    origin.deploy_id AS created_by,
+    origin.create_sql AS created_as,
+    upgrade.create_sql AS wanted_as
+FROM traced AS upgrade
+ASOF JOIN (FROM traced WHERE was_missing OR number = 1) AS origin
+    USING (workspace_id, table_name, number)
+WHERE upgrade.words <> origin.words

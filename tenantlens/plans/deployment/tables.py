@@ -3,10 +3,9 @@
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException, ArithmeticException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import first_per_key
 from tenantlens.operators.reshape import cast_columns
 from tenantlens.sinks.catalog import (
@@ -66,22 +65,35 @@ def missing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_definition_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tables that an upgrade leaves as they are although it defines them differently.
 
-    Existing tables are never altered, so these need a migration by hand. A table is taken to stem
-    from the earliest statement for it among the manifests of its workspace.
+    Existing tables are never altered, so these need a migration by hand. A table stems from the
+    last deployment before that found it missing, or failing that from the workspace's first one
+    that defined it. Statements that differ only in layout, case or quoting are the same.
     """
     definitions = table_definitions(read_manifests(spark, source_dir)).dropna(subset=DEFINITION)
-    wanted = materialize(first_per_key(definitions, DEPLOYED_TABLE, ["definition_pos"]))
-    table = ["workspace_id", "table_name"]
-    origin = [F.col("deploy_id").alias("created_by"), F.col("create_sql").alias("created_as")]
-    originals = first_per_key(wanted, table, DEFINITION_ORDER, origin)
-    existing = wanted.join(listed_tables(read_entries(spark, source_dir)), DEPLOYED_TABLE)
+    wanted = first_per_key(definitions, DEPLOYED_TABLE, ["definition_pos"])
+    listed = listed_tables(read_entries(spark, source_dir)).withColumn("listed", F.lit(True))
+
+    so_far = Window.partitionBy("workspace_id", "table_name").orderBy("started_at", "deploy_id")
+    creates = F.col("listed").isNull() | (F.row_number().over(so_far) == 1)
+    creation = F.when(F.col("creates"), F.struct("deploy_id", "create_sql"))
     return (
-        join_on(existing, originals, table, "inner")
-        .where(F.col("create_sql") != F.col("created_as"))
-        .select(*DEPLOYED_TABLE, "created_by", "created_as", F.col("create_sql").alias("wanted_as"))
+        wanted.join(listed, DEPLOYED_TABLE, "left")
+        .withColumn("creates", creates)
+        .withColumn("origin", F.last(creation, ignorenulls=True).over(so_far))
+        .where(_statement_words("create_sql") != _statement_words("origin.create_sql"))
+        .select(
+            *DEPLOYED_TABLE,
+            F.col("origin.deploy_id").alias("created_by"),
+            F.col("origin.create_sql").alias("created_as"),
+            F.col("create_sql").alias("wanted_as"),
+        )
     )
 
 
+def _statement_words(statement: str) -> Column:
+    return F.regexp_extract_all(F.lower(statement), F.lit(r"\w+|[^\w\s`;]"), 0)
+
+
 def create_defined_tables(lake: Lakehouse, definitions: DataFrame) -> list[str]:
     """Create each table that the catalog lacks from its earliest valid definition.
 
@@ -107,7 +119,7 @@ def create_defined_tables(lake: Lakehouse, definitions: DataFrame) -> list[str]:
         earliest = first_per_key(untried, ["name"], DEFINITION_ORDER, ["create_sql", "columns"])
         missing = earliest.join(list_tables(lake).toDF("name"), "name", "left_anti")
         refused_before = len(refused)
-        for row in missing.collect():
+        for row in materialize(missing).toLocalIterator():
             try:
                 create_table(lake, row.name, row.columns)
                 created.append(row.name)

@@ -2,14 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantlens.operators.ordering import KeyOrder, previous, running_total
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.refreshes import decided_runs, refresh_runs
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 # A model's track record is the number of these shares that its failures so far exceed.
 FAILURE_SHARE_STEPS = [0.0, 0.1, 0.3]
@@ -19,7 +17,7 @@ PRIOR_RUNS = 20
 
 def refresh_failure_risk(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     trained_until: datetime = datetime(2025, 4, 14, tzinfo=UTC),
 ) -> DataFrame:
     """Score the runs from `trained_until` on, by what the earlier runs teach.
@@ -27,21 +25,25 @@ def refresh_failure_risk(
     The risk is the failure rate of training runs in the same situation: the same outcome of the
     run before, and a like track record. A run's own outcome never enters its situation.
     """
-    runs = materialize(_situations(read_source(spark, source_dir, "refreshable_extracts")))
+    runs = materialize(_situations(read_source(spark, source, "refreshable_extracts")))
     is_training = F.col("started_at") < trained_until
     risk = _learn_risk(runs.where(is_training)).alias("risk")
     return runs.where(~is_training).select("artifact_id", "started_at", "failed", risk)
 
 
 def _situations(extracts: DataFrame) -> DataFrame:
-    """Each decided run with the `last_outcome` and the `track_record` that it started from."""
+    """Each decided run with the `last_outcome` and the `track_record` that it started from.
+
+    An extraction shows one run per model, so the calendar bounds a model's window.
+    """
     failure = F.col("failed").cast("int")
-    order = KeyOrder.by_time(["artifact_id"], ["started_at"], crowded_keys(extracts, "artifact_id"))
-    runs = order.annotate(
-        decided_runs(refresh_runs(extracts, "status")),
-        last_outcome=previous("status"),
-        runs=running_total(F.lit(1)),
-        failures=running_total(failure),
+    runs_so_far = Window.partitionBy("artifact_id").orderBy("started_at")
+    runs = decided_runs(refresh_runs(extracts, "status")).withColumns(
+        {
+            "last_outcome": F.lag("status").over(runs_so_far),
+            "runs": F.row_number().over(runs_so_far),
+            "failures": F.sum(failure).over(runs_so_far),
+        }
     )
     earlier_runs, earlier_failures = F.col("runs") - 1, F.col("failures") - failure
     steps = [(earlier_failures > share * earlier_runs).cast("int") for share in FAILURE_SHARE_STEPS]

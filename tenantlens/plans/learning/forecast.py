@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.activities import once_each, read_activities
+from tenantlens.sources.tables import Source
 
 HISTORY_DAYS = 49
 LEVEL_DAYS = 28
@@ -15,14 +16,14 @@ ESTATE_WEIGHT = 2000
 
 
 def activity_forecast(
-    spark: SparkSession, source_dir: str, first_day: date = date(2025, 4, 21), days: int = 7
+    spark: SparkSession, source: Source, first_day: date = date(2025, 4, 21), days: int = 7
 ) -> DataFrame:
     """Forecast the `days` from `first_day` on, beside the actual counts and a flat baseline.
 
     Only earlier days are learned from. The level is a weighted median, so that a one-day burst
     does not raise the whole next week.
     """
-    calendar = materialize(_daily_counts(spark, source_dir, first_day, days))
+    calendar = materialize(_daily_counts(spark, source, first_day, days))
     is_past = F.col("day") < first_day
     past_count = F.when(is_past, F.col("actual"))
     tenant = Window.partitionBy("tenant_id")
@@ -48,11 +49,11 @@ def activity_forecast(
     )
 
 
-def _daily_counts(spark: SparkSession, source_dir: str, first_day: date, days: int) -> DataFrame:
+def _daily_counts(spark: SparkSession, source: Source, first_day: date, days: int) -> DataFrame:
     """The `actual` count on every day of history and forecast, for the tenants with a past."""
     start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1)
     keys = ["tenant_id", "activity_date"]
-    daily = once_each(read_activities(spark, source_dir, "created_at"), *keys).groupBy(keys).count()
+    daily = once_each(read_activities(spark, source, "created_at"), *keys).groupBy(keys).count()
     entry = F.when(F.col("activity_date").between(start, end), F.struct("activity_date", "count"))
     return (
         daily.groupBy("tenant_id")

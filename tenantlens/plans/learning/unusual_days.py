@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import sum_where
 from tenantlens.operators.documents import with_column_once
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.picks import top_per_key
+from tenantlens.operators.ordering import KeyOrder, running_total
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.activities import has_failed, once_each, read_activities, with_details
 from tenantlens.sources.inventory import with_membership
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 USER = ["tenant_id", "user_id"]
 USER_DAY = [*USER, "activity_date"]
@@ -28,16 +29,14 @@ MEASURES = {
 TENANT_WEIGHT = 3
 
 
-def unusual_user_days(
-    spark: SparkSession, source_dir: str, places: int = 20, min_score: float = 3.0
-) -> DataFrame:
-    """Each tenant's most unusual user days, with the measure that stands out most as `reason`.
+def unusual_user_days(spark: SparkSession, source: Source, min_score: float = 3.0) -> DataFrame:
+    """Every unusual user day, ranked in its tenant, with the measure that stands out as `reason`.
 
     A day is compared with the same user's other active days, so a busy service account is normal
     by its own standard. A user with few days is judged mostly by the tenant's. `score` combines
     the standard scores of all measures that are above their `usual` value.
     """
-    days = materialize(_user_days(spark, source_dir))
+    days = materialize(_user_days(spark, source))
     tenant_habits = days.groupBy("tenant_id").agg(
         *[F.avg(F.log1p(name)).alias(f"{name}_mean") for name in MEASURES],
         *[F.var_pop(F.log1p(name)).alias(f"{name}_variance") for name in MEASURES],
@@ -46,7 +45,7 @@ def unusual_user_days(
     squares = F.aggregate("departures.excess", F.lit(0.0), lambda total, z: total + z * z)
     strongest = F.array_max("departures")
     with_habits = join_on(_with_own_totals(days), tenant_habits, ["tenant_id"], "inner")
-    scored = (
+    scored = materialize(
         with_column_once(with_habits, "departures", departures)
         .select(
             *USER_DAY,
@@ -57,27 +56,28 @@ def unusual_user_days(
         )
         .where(F.col("score") >= min_score)
     )
-    ranking = [F.desc("score"), "activity_date", "user_id"]
-    ranked = top_per_key(scored, ["tenant_id"], ranking, places, "place")
+    descending = -F.col("score")
+    order = [descending, "activity_date", "user_id"]
+    ranking = KeyOrder(["tenant_id"], order, F.floor(descending * 1000))
+    ranked = ranking.annotate(scored, place=running_total(F.lit(1)))
     return ranked.select("tenant_id", "place", *scored.drop("tenant_id").columns)
 
 
-def _user_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def _user_days(spark: SparkSession, source: Source) -> DataFrame:
     """The measures per user and day. A workspace is foreign if its known members omit the user."""
     is_export = F.lower("operation") == "export"
-    log = read_activities(spark, source_dir, "created_at", "user_id")
-    log = with_details(log.withColumn("details", F.when(is_export, F.col("details"))))
+    log = with_details(read_activities(spark, source, "created_at", "user_id"), is_export)
     activities = once_each(log, *USER_DAY, "workspace_id", "operation", "succeeded", "export_rows")
     counts = {
         "activities": F.count("*"),
         "exports": F.count_if(is_export),
-        "exported_rows": F.sum(F.greatest("export_rows", F.lit(0)).cast("double")),
+        "exported_rows": sum_where(is_export, F.greatest("export_rows", F.lit(0)).cast("double")),
         "failures": F.count_if(has_failed()),
     }
     visits = activities.groupBy(*USER_DAY, "workspace_id").agg(
         *[count.alias(name) for name, count in counts.items()]
     )
-    visits = with_membership(visits, read_source(spark, source_dir, "workspace_scans"))
+    visits = with_membership(visits, read_source(spark, source, "workspace_scans"))
     return visits.groupBy(USER_DAY).agg(
         *[F.sum(name).alias(name) for name in counts],
         F.count("workspace_id").alias("workspaces"),

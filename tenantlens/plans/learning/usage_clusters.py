@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenantlens.session import run_together
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.activities import once_each, read_activities
+from tenantlens.sources.tables import Source
 
 PROFILED_OPERATIONS = ["View", "Query", "Edit", "Run", "Export"]
 # k-means can settle in a poor optimum, so the best of several starts is kept.
@@ -17,10 +18,10 @@ STARTS = 3
 
 
 def workspace_usage_clusters(
-    spark: SparkSession, source_dir: str, clusters: int = 4, min_activities: int = 20
+    spark: SparkSession, source: Source, clusters: int = 4, min_activities: int = 20
 ) -> DataFrame:
     """Cluster the workspaces with enough activity by their shares of the profiled operations."""
-    activities = read_activities(spark, source_dir, "workspace_id")
+    activities = read_activities(spark, source, "workspace_id")
     shares = [F.count_if(F.col("operation") == name) / F.count("*") for name in PROFILED_OPERATIONS]
     profiles = materialize(
         once_each(activities, "workspace_id", "operation")

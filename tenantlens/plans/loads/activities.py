@@ -1,14 +1,20 @@
 """The activity log: initial and incremental loads, and rebuilding days from the raw layer."""
 
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Collection, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import utc_day
+from tenantlens.functions.times import days_from, utc_day
 from tenantlens.operators.reshape import add_up
 from tenantlens.plans.loads.extract import ExtractLoad
+from tenantlens.plans.loads.summaries import (
+    DAILY_ACTIVITY,
+    USER_SKETCHES,
+    add_user_sketches,
+    update_daily_activity,
+)
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
@@ -23,6 +29,8 @@ ACTIVITIES = AppendedTable(
     day="activity_date",
 )
 
+EXPIRY_JOURNAL = "expiry/activities"
+
 # When the scheduled loads of a replay take place by default; one more follows at the very end.
 LOAD_TIMES = (datetime(2025, 3, 31, tzinfo=UTC), datetime(2025, 4, 14, tzinfo=UTC))
 
@@ -34,6 +42,11 @@ def rejection_reason() -> Column:
     )
 
 
+def filing_day() -> Column:
+    """The day by which an activity expires: that on which it happened, or else was published."""
+    return utc_day(F.coalesce("created_at", "published_at"))
+
+
 def invalid_activities(log: DataFrame) -> DataFrame:
     """The rows for the quarantine, with their `reason`."""
     return log.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
@@ -68,9 +81,32 @@ class ActivityLoad(ExtractLoad):
             lambda: self.set_aside(invalid_activities(rows), load_run),
         )
 
+    def never_landed(self, rows: DataFrame) -> DataFrame:
+        """Expired activities are gone from the raw layer, but were landed all the same."""
+        expiry = self.lake.journal(EXPIRY_JOURNAL).last()
+        if expiry:
+            is_later = F.unix_micros("published_at") > expiry["published_mark"]
+            rows = rows.where(is_later | (filing_day() >= expiry["cutoff"]))
+        return super().never_landed(rows)
+
+    def parsed(self, raw: DataFrame, load_run: int) -> DataFrame:
+        """The curated table is the typed history of activities, so no other is kept."""
+        return raw
+
     def curate(self, rows: DataFrame, load_run: int) -> None:
         ACTIVITIES.append(self.lake, self._typed(rows), load_run)
 
+    def all_activities(self, days: Collection[date] | None = None) -> DataFrame:
+        """The curated and the quarantined activities, each once; with `days`, only theirs."""
+        curated = ACTIVITIES.read(self.lake, days)
+        if not self.lake.has_quarantine(self.name):
+            return curated
+        invalid = with_details(normalize_activities(self.lake.quarantined(self.name)))
+        invalid = invalid.where(F.col("load_run") <= self.progress()["curated"])
+        if days is not None:
+            invalid = invalid.where(F.col("activity_date").isin(list(days)))
+        return curated.union(invalid.select(curated.columns))
+
     def reconcile(self) -> DataFrame:
         """Per day, the activities in the raw layer and where they went.
 
@@ -90,15 +126,20 @@ class ActivityLoad(ExtractLoad):
 
     def rebuild(self, first_day: date, last_day: date) -> None:
         """Replace these days of the curated table, both included, by what the raw layer has."""
+        if self.progress()["marks"]:
+            days = days_from(first_day, (last_day - first_day).days + 1)
+            ACTIVITIES.replace_days(self.lake, self._typed(self.raw_log(days)), days)
+
+    def raw_log(self, days: Collection[date] | None = None) -> DataFrame:
+        """The raw layer; with `days`, the rows of those from just the folders that hold any."""
         progress = self.progress()
-        if not progress["marks"]:
-            return
+        if days is None or not progress["marks"]:
+            return self.read_raw()
         index = self.read_raw_index().where(F.col("load_run") <= progress["landed"])
-        needed = index.where(F.col("activity_date").between(first_day, last_day))
+        needed = index.where(F.col("activity_date").isin(list(days)))
         folders = needed.select("load_run", "published_date").distinct().collect()
         raw = self.read_raw([f"load_run={run}/published_date={day}" for run, day in folders])
-        days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-        ACTIVITIES.replace_days(self.lake, self._typed(raw), days)
+        return raw.where(utc_day("created_at").isin(list(days)))
 
     @staticmethod
     def _typed(raw: DataFrame) -> DataFrame:
@@ -106,6 +147,27 @@ class ActivityLoad(ExtractLoad):
         return with_details(valid_activities(raw)).distinct()
 
 
+class SummarizedActivityLoad(ActivityLoad):
+    """Also keeps the daily summary and the user sketches, as part of curating each run.
+
+    The daily summary of an expired day stays as it was, since its users can no longer be counted.
+    """
+
+    tables = (ACTIVITIES, DAILY_ACTIVITY, USER_SKETCHES)
+
+    def curate(self, rows: DataFrame, load_run: int) -> None:
+        super().curate(rows, load_run)
+        touched = ACTIVITIES.read(self.lake, ACTIVITIES.days_of_run(self.lake, load_run))
+        cutoff = self.lake.journal(EXPIRY_JOURNAL).last().get("cutoff")
+        whole_days = touched if cutoff is None else touched.where(F.col("activity_date") >= cutoff)
+        counts = whole_days.withColumn("activities", F.lit(1))
+        run_together(
+            self.lake.spark,
+            lambda: update_daily_activity(self.lake, counts, load_run),
+            lambda: add_user_sketches(self.lake, touched.where(F.col("load_run") == load_run)),
+        )
+
+
 def load_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The curated table after an initial load: one typed row per valid activity."""
     lake = ActivityLoad.replayed(spark, source_dir, runs=1)

@@ -8,20 +8,11 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.times import week_start
 from tenantlens.plans.loads.activities import LOAD_TIMES
+from tenantlens.plans.loads.summaries import DAILY_ACTIVITY, WORKSPACE_DAY, update_daily_activity
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import staged
-from tenantlens.sinks.tables import AppendedTable, MergedTable
+from tenantlens.sinks.tables import AppendedTable
 from tenantlens.sources.activities import once_each, read_activities
 
-WORKSPACE_DAY = ["workspace_id", "activity_date", "week"]
-
-DAILY_ACTIVITY = MergedTable(
-    "daily_activity",
-    """workspace_id string, activity_date date, activities bigint, users bigint,
-    last_increment int, week date""",
-    divided_by="week",
-)
-
 # Distinct users cannot be added up across increments, so the counts per user are kept as well.
 DAILY_USER_ACTIVITY = AppendedTable(
     "daily_user_activity",
@@ -37,22 +28,12 @@ def summarize_increment(lake: Lakehouse, activities: DataFrame, increment: int)
     Only the touched weeks are read and rewritten. Applying an increment again changes nothing.
     """
     placed = activities.where(F.col("workspace_id").isNotNull() & F.col("created_at").isNotNull())
-    counted = placed.withColumn("week", week_start("activity_date"))
-    per_user = once_each(counted, *WORKSPACE_DAY, "user_id").groupBy(*WORKSPACE_DAY, "user_id")
-    DAILY_USER_ACTIVITY.append(lake, per_user.agg(F.count("*").alias("activities")), increment)
-
-    totals = [F.sum("activities").alias("activities"), F.max("load_run").alias("load_run")]
-    touched = (
-        DAILY_USER_ACTIVITY.read(lake, DAILY_USER_ACTIVITY.days_of_run(lake, increment))
-        .groupBy(*WORKSPACE_DAY, "user_id")
-        .agg(*totals, F.bool_or(F.col("load_run") == increment).alias("touched"))
-        .groupBy(*WORKSPACE_DAY)
-        .agg(*totals, F.bool_or("touched").alias("touched"), F.count("user_id").alias("users"))
-        .where("touched")
-        .select(*WORKSPACE_DAY, "activities", "users", F.col("load_run").alias("last_increment"))
-    )
-    with staged(touched) as rows:
-        DAILY_ACTIVITY.replace_keys(lake, rows.select(WORKSPACE_DAY), rows)
+    keys = [*WORKSPACE_DAY, "user_id"]
+    per_user = once_each(placed, *keys).groupBy(keys).agg(F.count("*").alias("activities"))
+    weekly = per_user.withColumn("week", week_start("activity_date"))
+    DAILY_USER_ACTIVITY.append(lake, weekly, increment)
+    weeks = DAILY_USER_ACTIVITY.days_of_run(lake, increment)
+    update_daily_activity(lake, DAILY_USER_ACTIVITY.read(lake, weeks), increment)
 
 
 def merge_daily_activity(

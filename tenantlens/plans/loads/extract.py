@@ -12,14 +12,15 @@ from tenantlens.operators.arrival import beyond_marks, cut_by_arrival, high_wate
 from tenantlens.operators.joins import join_on
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.tables import CuratedTable
+from tenantlens.sources.inline import empty_table
 from tenantlens.sources.schemas import TABLES
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 logger = logging.getLogger(__name__)
 
 
 class ExtractLoad(ABC):
-    """The load of one extract from `source_dir` into a lakehouse. Subclass it to add an extract.
+    """The load of one extract from `source` into a lakehouse. Subclass it to add an extract.
 
     Loads are numbered runs of two steps, each recorded when done: the new rows are *landed* as raw
     JSON, and the landed rows are *curated* into typed tables. Either step can be repeated, and a
@@ -35,22 +36,22 @@ class ExtractLoad(ABC):
     # A row is new if it lies beyond the greatest value loaded so far in any of these columns.
     mark_columns: ClassVar[Sequence[str]] = ("record_id", "extracted_at")
 
-    def __init__(self, lake: Lakehouse, source_dir: str) -> None:
+    def __init__(self, lake: Lakehouse, source: Source) -> None:
         self.lake = lake
-        self.source_dir = source_dir
+        self.source = source
         self._journal = lake.journal(f"loads/{self.name}")
 
     @classmethod
-    def replayed(cls, spark: SparkSession, source_dir: str, runs: int) -> Lakehouse:
+    def replayed(cls, spark: SparkSession, source: Source, runs: int) -> Lakehouse:
         """A temporary lakehouse into which the whole source was loaded in that many runs."""
-        load = cls(Lakehouse.temporary(spark), source_dir)
+        load = cls(Lakehouse.temporary(spark), source)
         for increment in cut_by_arrival(load.source_rows(), cls.mark_columns[0], runs):
             load.run(increment)
         return load.lake
 
     def source_rows(self) -> DataFrame:
         """All that the source offers of this extract."""
-        return read_source(self.lake.spark, self.source_dir, self.source_table)
+        return read_source(self.lake.spark, self.source, self.source_table)
 
     def run(self, rows: DataFrame | None = None, initial: bool = False) -> None:
         """Load what is new among `rows`, by default in the whole source.
@@ -87,11 +88,7 @@ class ExtractLoad(ABC):
         """Keep the new rows as the raw JSON of the next run; false if there are none."""
         progress = self.progress()
         marks = progress["marks"]
-        if initial and marks:
-            landed_ids = self.read_raw().select(self.id_column).distinct()
-            fresh = join_on(rows, landed_ids, [self.id_column], "left_anti")
-        else:
-            fresh = beyond_marks(rows, marks)
+        fresh = self.never_landed(rows) if initial and marks else beyond_marks(rows, marks)
         reached = high_water_marks(fresh, self.mark_columns)
         if not reached:
             return False
@@ -102,17 +99,36 @@ class ExtractLoad(ABC):
         logger.info("%s: landed run %d", self.name, load_run)
         return True
 
+    def never_landed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ids no earlier run has landed."""
+        landed_ids = self.read_raw().select(self.id_column).distinct()
+        return join_on(rows, landed_ids, [self.id_column], "left_anti")
+
     def curate_landed(self) -> bool:
         """Curate the runs that were only landed so far; false if there are none."""
         progress = self.progress()
         pending = range(progress["curated"] + 1, progress["landed"] + 1)
         for load_run in pending:
             raw = self.lake.read_json(self.raw_folder(load_run), TABLES[self.source_table])
-            self.curate(raw, load_run)
+            self.curate(self.parsed(raw, load_run), load_run)
             self._record(curated=load_run)
             logger.info("%s: curated run %d", self.name, load_run)
         return bool(pending)
 
+    def parsed(self, raw: DataFrame, load_run: int) -> DataFrame:
+        """Store a run's rows typed, so that their JSON is parsed only once."""
+        return self.lake.write_parquet(f"history/{self.name}/load_run={load_run}", raw)
+
+    @classmethod
+    def typed_rows(cls, lake: Lakehouse) -> DataFrame:
+        """Every row of the curated runs, as the source had it."""
+        progress, schema = lake.journal(f"loads/{cls.name}").last(), TABLES[cls.source_table]
+        if not lake.location(f"history/{cls.name}").exists():
+            return empty_table(lake.spark, schema)
+        reader = lake.spark.read.schema(f"{schema}, load_run int")
+        rows = reader.parquet(lake.path(f"history/{cls.name}"))
+        return rows.where(F.col("load_run") <= progress["curated"]).drop("load_run")
+
     @abstractmethod
     def curate(self, rows: DataFrame, load_run: int) -> None:
         """Bring a run's raw rows into the curated tables; doing so twice must change nothing."""
@@ -128,6 +144,8 @@ class ExtractLoad(ABC):
     def read_raw(self, subfolders: Collection[str] | None = None) -> DataFrame:
         """The rows of the completely landed runs, or of some subfolders, with their `load_run`."""
         schema = f"{TABLES[self.source_table]}, load_run int"
+        if not self.progress()["marks"]:
+            return empty_table(self.lake.spark, schema)
         raw = self.lake.read_json(f"raw/{self.name}", schema, subfolders)
         return raw.where(F.col("load_run") <= self.progress()["landed"])
 

@@ -7,64 +7,79 @@ from tenantlens.functions.columns import sorted_set
 from tenantlens.functions.text import user_name
 from tenantlens.operators.joins import join_on
 from tenantlens.plans.loads.extract import ExtractLoad
-from tenantlens.sinks.tables import MergedTable
+from tenantlens.session import run_together
+from tenantlens.sinks.tables import DerivedTable, KeyedTable
 from tenantlens.sources.inventory import EXTRACT_ORDER, latest
 from tenantlens.sources.tables import read_source
 
-WORKSPACES = MergedTable(
-    "workspaces",
+STORED_REGIONS = "history/regions"
+
+WORKSPACE_STATES = KeyedTable(
+    "workspace_states",
     """workspace_id string, tenant_id bigint, display_name string, workspace_type string,
     state string, capacity_id string, description string, first_seen_at timestamp,
-    last_seen_at timestamp, is_listed boolean, record_id bigint""",
-    divided_by="workspace_id",
+    last_seen_at timestamp, record_id bigint""",
+    key=("workspace_id",),
 )
 
 # When each tenant last listed its workspaces. The workspace table alone cannot tell, since a
 # workspace may move on to another tenant.
-WORKSPACE_LISTINGS = MergedTable(
-    "workspace_listings", "tenant_id bigint, listed_at timestamp", divided_by="tenant_id"
+WORKSPACE_LISTINGS = KeyedTable(
+    "workspace_listings", "tenant_id bigint, listed_at timestamp", key=("tenant_id",)
+)
+
+# A listing also changes the workspaces that it leaves out, so `is_listed` is never stored.
+WORKSPACES = DerivedTable(
+    "workspaces",
+    f"{WORKSPACE_STATES.schema}, is_listed boolean",
+    query="""
+        SELECT states.*, last_seen_at = listed_at AS is_listed
+        FROM {workspace_states} AS states
+        LEFT JOIN {workspace_listings} AS listings ON states.tenant_id <=> listings.tenant_id""",
+    inputs=(WORKSPACE_STATES, WORKSPACE_LISTINGS),
 )
 
-CAPACITIES = MergedTable(
+CAPACITIES = KeyedTable(
     "capacities",
     """capacity_id string, tenant_id bigint, display_name string, sku string, state string,
     region_name string, admins array<string>, continent string, latitude double, longitude double,
     place string, extracted_at timestamp, record_id bigint""",
-    divided_by="capacity_id",
+    key=("capacity_id",),
 )
 
 
 class WorkspaceLoad(ExtractLoad):
-    """Keeps each workspace's latest row, and marks those missing from their tenant's last listing.
-
-    A listing also changes the workspaces that it leaves out, so a run merges with the whole table.
-    """
+    """Keeps each workspace's latest row, and marks those missing from their tenant's listing."""
 
     name = "workspaces"
     source_table = "workspace_extracts"
-    tables = (WORKSPACES, WORKSPACE_LISTINGS)
+    tables = (WORKSPACES,)
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
-        WORKSPACE_LISTINGS.upsert(
-            self.lake,
-            rows.select("tenant_id", F.col("extracted_at").alias("listed_at")),
-            lambda times: times.groupBy("tenant_id").agg(F.max("listed_at").alias("listed_at")),
+        times = dict.fromkeys(["first_seen_at", "last_seen_at", "listed_at"], F.col("extracted_at"))
+        sightings = rows.withColumns(times)
+        states, listings = (sightings.select(table.fields.names) for table in WORKSPACES.inputs)
+        run_together(
+            self.lake.spark,
+            lambda: WORKSPACE_STATES.upsert(self.lake, states, self._latest_states),
+            lambda: WORKSPACE_LISTINGS.upsert(self.lake, listings, self._last_listings),
         )
-        stored = WORKSPACES.read(self.lake).drop("is_listed")
-        seen = dict.fromkeys(["first_seen_at", "last_seen_at"], F.col("extracted_at"))
-        described = F.struct(*stored.drop("workspace_id", "first_seen_at").columns)
-        merged = (
-            stored.unionByName(rows.withColumns(seen).select(stored.columns))
-            .groupBy("workspace_id")
+
+    @staticmethod
+    def _latest_states(states: DataFrame) -> DataFrame:
+        described = F.struct(*states.drop("workspace_id", "first_seen_at").columns)
+        return (
+            states.groupBy("workspace_id")
             .agg(
                 F.min("first_seen_at").alias("first_seen_at"),
                 F.max_by(described, F.struct("last_seen_at", "record_id")).alias("latest"),
             )
             .select("workspace_id", "first_seen_at", "latest.*")
         )
-        listed = join_on(merged, WORKSPACE_LISTINGS.read(self.lake), ["tenant_id"], "left")
-        is_listed = F.col("last_seen_at") == F.col("listed_at")
-        WORKSPACES.overwrite(self.lake, listed.withColumn("is_listed", is_listed))
+
+    @staticmethod
+    def _last_listings(listings: DataFrame) -> DataFrame:
+        return listings.groupBy("tenant_id").agg(F.max("listed_at").alias("listed_at"))
 
 
 class CapacityLoad(ExtractLoad):
@@ -75,7 +90,8 @@ class CapacityLoad(ExtractLoad):
     tables = (CAPACITIES,)
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
-        regions = read_source(self.lake.spark, self.source_dir, "region_catalog")
+        catalog = read_source(self.lake.spark, self.source, "region_catalog")
+        regions = self.lake.write_parquet(STORED_REGIONS, catalog)
         cleaned = rows.withColumn("admins", sorted_set(F.transform("admins", user_name)))
 
         def latest_rows(capacities: DataFrame) -> DataFrame:

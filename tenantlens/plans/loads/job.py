@@ -1,24 +1,27 @@
 """The main load: any or all of the eight extracts, initially or incrementally."""
 
 from collections.abc import Collection
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.plans.loads.activities import ActivityLoad
-from tenantlens.plans.loads.inventory import CapacityLoad, WorkspaceLoad
+from tenantlens.plans.loads.activities import ActivityLoad, SummarizedActivityLoad
+from tenantlens.plans.loads.inventory import STORED_REGIONS, CapacityLoad, WorkspaceLoad
 from tenantlens.plans.loads.paged import DelegatedSettingLoad, GitConnectionLoad, TenantSettingLoad
 from tenantlens.plans.loads.refreshes import RefreshLoad
 from tenantlens.plans.loads.scans import ScanLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.inline import empty_table
+from tenantlens.sources.schemas import TABLES
+from tenantlens.sources.tables import Source
 
 EXTRACT_LOADS = {
     load.name: load
     for load in (
-        ActivityLoad,
+        SummarizedActivityLoad,
         WorkspaceLoad,
         CapacityLoad,
         ScanLoad,
@@ -32,7 +35,7 @@ EXTRACT_LOADS = {
 
 def run_loads(
     lake: Lakehouse,
-    source_dir: str,
+    source: Source,
     initial: bool = False,
     extracts: Collection[str] = tuple(EXTRACT_LOADS),
 ) -> DataFrame:
@@ -41,7 +44,7 @@ def run_loads(
     The extracts run side by side and keep their own progress. If one fails the others finish, and
     the next call takes it up where it stopped.
     """
-    loads = {name: EXTRACT_LOADS[name](lake, source_dir) for name in extracts}
+    loads = {name: EXTRACT_LOADS[name](lake, source) for name in extracts}
 
     def load_and_count(name: str) -> DataFrame:
         load = loads[name]
@@ -56,12 +59,33 @@ def run_loads(
     return reduce(DataFrame.union, counts, no_counts)
 
 
-def load_status(lake: Lakehouse, source_dir: str) -> DataFrame:
+def load_status(lake: Lakehouse, source: Source) -> DataFrame:
     """Per extract: its last landed and curated run, and the rows waiting and in quarantine."""
-    statuses = [load(lake, source_dir).status() for load in EXTRACT_LOADS.values()]
+    statuses = [load(lake, source).status() for load in EXTRACT_LOADS.values()]
     return reduce(DataFrame.union, statuses)
 
 
-def load_all_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_source(lake: Lakehouse, days: Collection[date] | None = None) -> Source:
+    """What the lakehouse holds, as a source on which any report runs.
+
+    Activities come from the curated table and the quarantine, so they have no copies to drop, and
+    with `days` only those are opened. The other extracts come from their typed history.
+    """
+    activities = ActivityLoad(lake, {})
+    no_regions = empty_table(lake.spark, TABLES["region_catalog"])
+    has_regions = lake.location(STORED_REGIONS).exists()
+    tables = {
+        "activities": activities.all_activities(days),
+        "activity_log": activities.raw_log(days).drop("load_run"),
+        "region_catalog": lake.read_parquet(STORED_REGIONS) if has_regions else no_regions,
+    }
+    for name in TABLES.keys() - tables.keys():
+        loads = [load for load in EXTRACT_LOADS.values() if load.source_table == name]
+        if loads:
+            tables[name] = reduce(DataFrame.union, [load.typed_rows(lake) for load in loads])
+    return tables
+
+
+def load_all_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """Load all eight extracts into a new lakehouse, and report how many records each holds."""
-    return run_loads(Lakehouse.temporary(spark), source_dir, initial=True)
+    return run_loads(Lakehouse.temporary(spark), source, initial=True)

@@ -1,6 +1,8 @@
 """The extracts that come in pages: tenant settings, delegated settings and git connections."""
 
 from abc import abstractmethod
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tenantlens.operators.picks import first_per_key, last_per_key
 from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.scratch import staged
-from tenantlens.sinks.tables import MergedTable
+from tenantlens.sinks.tables import KeyedTable, MergedTable
 from tenantlens.sources.extractions import (
     ENTRY_ORDER,
     EXTRACTION,
@@ -31,17 +33,17 @@ TENANT_SETTINGS = MergedTable(
     position int""",
     divided_by="snapshot_date",
 )
-DELEGATED_SETTINGS = MergedTable(
+DELEGATED_SETTINGS = KeyedTable(
     "delegated_settings",
     """tenant_id bigint, capacity_id string, setting_name string, enabled boolean,
     extracted_at timestamp""",
-    divided_by="tenant_id",
+    key=("tenant_id",),
 )
-GIT_CONNECTIONS = MergedTable(
+GIT_CONNECTIONS = KeyedTable(
     "git_connections",
     """tenant_id bigint, workspace_id string, provider string, repository string, branch string,
     folder string, synced_at timestamp""",
-    divided_by="tenant_id",
+    key=("tenant_id",),
 )
 
 
@@ -53,15 +55,29 @@ class PagedLoad(ExtractLoad):
     mark_columns = ("page_id", "extracted_at")
 
     def source_rows(self) -> DataFrame:
-        return read_pages(self.lake.spark, self.source_dir, self.name)
+        return read_pages(self.lake.spark, self.source, self.name)
 
 
 class TenantSettingLoad(PagedLoad):
-    """Keeps a snapshot per tenant and day; a run rewrites just the days that it has pages for."""
+    """Keeps a snapshot per tenant and day; a run rewrites just the days that it has pages for.
+
+    New pages add to their day, since one may come late. A `reload` replaces days instead.
+    """
 
     name = "tenant_settings"
     tables = (TENANT_SETTINGS,)
 
+    def reload(self, days: Collection[date]) -> None:
+        """Make these days hold exactly what the source has for them now, and leave all others.
+
+        It is a run like any other, so its pages are kept raw and the next run completes it.
+        """
+        self.run()
+        load_run = self.progress()["landed"] + 1
+        self.write_raw(self.source_rows().where(utc_day("extracted_at").isin(list(days))), load_run)
+        self._record(landed=load_run, reload={"run": load_run, "days": sorted(map(str, days))})
+        self.curate_landed()
+
     def curate(self, rows: DataFrame, load_run: int) -> None:
         unreadable_body = F.when(~F.col("readable"), F.col("body"))
         parsed = parse_extract_pages(rows, self.name).withColumn("body", unreadable_body)
@@ -79,9 +95,17 @@ class TenantSettingLoad(PagedLoad):
         run_together(
             self.lake.spark,
             lambda: self.set_aside(rejected, load_run),
-            lambda: TENANT_SETTINGS.upsert(self.lake, entries.where(is_named), self._snapshots),
+            lambda: self._merge(entries.where(is_named), load_run),
         )
 
+    def _merge(self, entries: DataFrame, load_run: int) -> None:
+        reload = self.progress().get("reload", {})
+        if reload.get("run") == load_run:
+            days = list(map(date.fromisoformat, reload["days"]))
+            TENANT_SETTINGS.replace(self.lake, self._snapshots(entries), days)
+        else:
+            TENANT_SETTINGS.upsert(self.lake, entries, self._snapshots)
+
     @staticmethod
     def _snapshots(entries: DataFrame) -> DataFrame:
         """Per setting and day, the first entry of the last extraction that lists it."""
@@ -108,26 +132,38 @@ class NewestExtractionLoad(PagedLoad):
         judged = (
             join_on(index, touched.select("tenant_id").distinct(), ["tenant_id"], "left_semi")
             .groupBy(EXTRACTION)
-            .agg(F.bool_and("readable").alias("readable"), F.collect_set("load_run").alias("runs"))
+            .agg(
+                F.min(F.when(~F.col("readable"), F.col("load_run"))).alias("spoiled_in"),
+                F.collect_set("load_run").alias("runs"),
+            )
         )
-        reason = F.lit("extraction with an unreadable page")
         with staged(judged) as verdicts:
-            rejected = pages_of(rows, verdicts.where(~F.col("readable")))
             run_together(
                 self.lake.spark,
-                lambda: self.set_aside(rejected.withColumn("reason", reason), load_run),
+                lambda: self._quarantine(rows, verdicts, load_run),
                 lambda: self._replace_tenants(verdicts),
             )
 
+    def _quarantine(self, rows: DataFrame, verdicts: DataFrame, load_run: int) -> None:
+        """The run that spoils an extraction sets aside all its pages, and later runs their own."""
+        spoiled_in = F.col("spoiled_in")
+        spoiled_now = self._raw_pages(verdicts.where(spoiled_in == load_run)).select(rows.columns)
+        rejected = spoiled_now.union(pages_of(rows, verdicts.where(spoiled_in < load_run)))
+        reason = F.lit("extraction with an unreadable page")
+        self.set_aside(rejected.withColumn("reason", reason), load_run)
+
     def _replace_tenants(self, verdicts: DataFrame) -> None:
         """`verdicts` has each extraction of those tenants, with the `runs` that hold its pages."""
-        current = last_per_key(verdicts.where("readable"), ["tenant_id"], ["extracted_at"])
-        load_runs = current.select(F.explode("runs")).distinct().collect()
-        raw = self.read_raw([f"load_run={run}" for (run,) in load_runs])
-        pages = parse_extract_pages(pages_of(raw, current), self.name)
+        sound = verdicts.where(F.col("spoiled_in").isNull())
+        current = last_per_key(sound, ["tenant_id"], ["extracted_at"])
+        pages = parse_extract_pages(self._raw_pages(current), self.name)
         tenants = verdicts.select("tenant_id").distinct()
         self.tables[0].replace_keys(self.lake, tenants, self.flatten(pages))
 
+    def _raw_pages(self, chosen: DataFrame) -> DataFrame:
+        load_runs = chosen.select(F.explode("runs")).distinct().collect()
+        return pages_of(self.read_raw([f"load_run={run}" for (run,) in load_runs]), chosen)
+
 
 class DelegatedSettingLoad(NewestExtractionLoad):
     """Keeps the settings that each tenant's capacities now override."""

@@ -12,7 +12,7 @@ from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.session import run_together
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import staged
-from tenantlens.sinks.tables import MergedTable
+from tenantlens.sinks.tables import KeyedTable
 from tenantlens.sources.inventory import (
     artifact_elements,
     distinct_artifacts,
@@ -21,33 +21,33 @@ from tenantlens.sources.inventory import (
 )
 
 # The scan that each workspace's rows come from. It remembers emptied workspaces as well.
-SCANNED_WORKSPACES = MergedTable(
+SCANNED_WORKSPACES = KeyedTable(
     "scanned_workspaces",
     "workspace_id string, tenant_id bigint, scanned_at timestamp, record_id bigint",
-    divided_by="workspace_id",
+    key=("workspace_id",),
 )
-ARTIFACTS = MergedTable(
+ARTIFACTS = KeyedTable(
     "artifacts",
     """workspace_id string, artifact_id string, tenant_id bigint, scanned_at timestamp,
     artifact_type string, display_name string, owner_id string, modified_at timestamp,
     upstream_count int, datasource_count int""",
-    divided_by="workspace_id",
+    key=("workspace_id",),
 )
-MEMBERS = MergedTable(
+MEMBERS = KeyedTable(
     "workspace_members",
     "workspace_id string, user_id string, user_type string, access_right string",
-    divided_by="workspace_id",
+    key=("workspace_id",),
 )
-DATASOURCES = MergedTable(
+DATASOURCES = KeyedTable(
     "artifact_datasources",
     """workspace_id string, artifact_id string, source_type string, server string,
     database_name string""",
-    divided_by="workspace_id",
+    key=("workspace_id",),
 )
-LINEAGE = MergedTable(
+LINEAGE = KeyedTable(
     "lineage_edges",
     "workspace_id string, artifact_id string, upstream_id string",
-    divided_by="workspace_id",
+    key=("workspace_id",),
 )
 
 
@@ -80,8 +80,8 @@ def _lineage_rows(scans: DataFrame) -> DataFrame:
 def merge_scans(
     lake: Lakehouse,
     scans: DataFrame,
-    scanned: MergedTable,
-    flattened: Mapping[MergedTable, Callable[[DataFrame], DataFrame]],
+    scanned: KeyedTable,
+    flattened: Mapping[KeyedTable, Callable[[DataFrame], DataFrame]],
 ) -> None:
     """Let each scan that is newer than the one in `scanned` replace its workspace's rows.
 

@@ -7,25 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.plans.loads.job import EXTRACT_LOADS
+from tenantlens.plans.reports.scheduled import PERIOD_REPORTS
 from tenantlens.session import run_together
 from tenantlens.sinks.catalog import attach_tables, overwrite_table
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import staged
+from tenantlens.sources.tables import Source
 from tenantlens.streaming.job import FEEDS
 
 logger = logging.getLogger(__name__)
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, Source], DataFrame]
 
+CURATED_TABLES = [
+    *(table for job in [*EXTRACT_LOADS.values(), *FEEDS.values()] for table in job.tables),
+    PERIOD_REPORTS,
+]
 
-def publish_reports(lake: Lakehouse, source_dir: str, reports: Iterable[Report]) -> None:
+
+def publish_reports(lake: Lakehouse, source: Source, reports: Iterable[Report]) -> None:
     """Store each report as the table `report_<name>`.
 
     A report is computed in full before its table is touched, so one that fails keeps its old rows.
     """
     for report in reports:
         table = f"report_{report.__name__}"
-        with staged(report(lake.spark, source_dir)) as rows:
+        with staged(report(lake.spark, source)) as rows:
             overwrite_table(lake, table, rows)
         logger.info("published %s", table)
 
@@ -33,6 +40,9 @@ def publish_reports(lake: Lakehouse, source_dir: str, reports: Iterable[Report])
 def attach_lakehouse(lake: Lakehouse) -> None:
     """Make every table of the lakehouse, as it is now, known to this session's catalog."""
     attach_tables(lake)
-    jobs = [*EXTRACT_LOADS.values(), *FEEDS.values()]
-    views = [partial(table.publish, lake) for job in jobs for table in job.tables]
-    run_together(lake.spark, *views)
+    run_together(lake.spark, *[partial(table.publish, lake) for table in CURATED_TABLES])
+
+
+def superseded_folders(lake: Lakehouse) -> list[str]:
+    """The folders that no curated table uses any more, for a retention policy to remove."""
+    return [folder for table in CURATED_TABLES for folder in table.superseded_folders(lake)]

@@ -1,23 +1,21 @@
 """How much happens, where and when, and how the activity log itself behaves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import MINUTE, period_number, utc_day
+from tenantlens.functions.times import utc_day
 from tenantlens.operators.documents import with_json_object
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import as_of_join
 from tenantlens.operators.reshape import drill_down
-from tenantlens.operators.skew import WINDOW_ROWS, crowded_keys, crowded_values
-from tenantlens.sources.activities import has_failed, once_each, read_activities
-from tenantlens.sources.inventory import capacity_regions, snapshots
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.activities import has_failed, once_each, read_activities, read_log
+from tenantlens.sources.inventory import capacity_regions, with_capacity
+from tenantlens.sources.tables import Source, read_source
 
 
-def activity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Activities, active users and failures per tenant, day and operation."""
     keys = ["tenant_id", "activity_date", "operation"]
-    activities = read_activities(spark, source_dir, "created_at")
+    activities = read_activities(spark, source, "created_at")
     return (
         once_each(activities, *keys, "user_id", "succeeded")
         .groupBy(keys)
@@ -29,42 +27,36 @@ def activity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def activity_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_drilldown(spark: SparkSession, source: Source) -> DataFrame:
     """Activity totals for the estate, each tenant, each workspace and each artifact."""
     levels = ["tenant_id", "workspace_id", "artifact_id"]
+    per_user = (
+        once_each(read_activities(spark, source), *levels, "user_id", "created_at")
+        .groupBy(*levels, "user_id")
+        .agg(F.count("*").alias("count"), F.max("created_at").alias("last_at"))
+    )
     return drill_down(
-        once_each(read_activities(spark, source_dir), *levels, "user_id", "created_at"),
+        per_user,
         levels,
-        activities=F.count("*"),
+        activities=F.sum("count"),
         users=F.count_distinct("user_id"),
-        last_activity_at=F.max("created_at"),
+        last_activity_at=F.max("last_at"),
     )
 
 
-def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Daily activity per hosting region, by the capacity that a workspace had at that moment.
 
     Activities that cannot be placed are counted under a null region.
     """
-    activities = read_activities(spark, source_dir, "created_at")
-    extracts = read_source(spark, source_dir, "workspace_extracts")
-    placements = snapshots(extracts, "workspace_id", "capacity_id")
-    timeline = activities.select("workspace_id").union(extracts.select("workspace_id"))
-    crowded = crowded_keys(timeline, "workspace_id")
-    placed = as_of_join(
-        _moments(activities, crowded),
-        placements.withColumnRenamed("extracted_at", "created_at"),
-        "workspace_id",
-        "created_at",
-        crowded,
-    )
+    log = read_activities(spark, source, "created_at")
+    extracts = read_source(spark, source, "workspace_extracts")
+    placed = with_capacity(once_each(log, "workspace_id", "created_at"), extracts)
     activity_date = utc_day("created_at").alias("activity_date")
-    daily = placed.groupBy("workspace_id", "capacity_id", activity_date).agg(
-        F.sum("count").alias("count")
-    )
+    daily = placed.groupBy("workspace_id", "capacity_id", activity_date).count()
     regions = capacity_regions(
-        read_source(spark, source_dir, "capacity_extracts"),
-        read_source(spark, source_dir, "region_catalog"),
+        read_source(spark, source, "capacity_extracts"),
+        read_source(spark, source, "region_catalog"),
     )
     return (
         join_on(daily, regions, ["capacity_id"], "left")
@@ -76,23 +68,9 @@ def activity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _moments(activities: DataFrame, crowded: Column | None) -> DataFrame:
-    """Where and when activities happened, with a `count`.
-
-    No slice of time can part those of one instant, so after a great burst they are added up.
-    """
-    moment = ["workspace_id", "created_at"]
-    single = once_each(activities, *moment).select(moment)
-    if crowded is not None:
-        minute = period_number("created_at", MINUTE).alias("minute")
-        if crowded_values(activities.where(crowded).select(minute), "minute", WINDOW_ROWS):
-            return single.groupBy(moment).count()
-    return single.withColumn("count", F.lit(1))
-
-
 def activity_spikes(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     baseline_days: int = 14,
     factor: int = 5,
     min_activities: int = 20,
@@ -103,7 +81,7 @@ def activity_spikes(
     daily counts, so it holds one row per date however busy the workspace is.
     """
     keys = ["workspace_id", "activity_date"]
-    activities = read_activities(spark, source_dir, "workspace_id", "created_at")
+    activities = read_activities(spark, source, "workspace_id", "created_at")
     daily = once_each(activities, *keys).groupBy(keys).agg(F.count("*").alias("activities"))
 
     day = F.col("day_number")
@@ -118,7 +96,7 @@ def activity_spikes(
     )
 
 
-def activity_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant, how many days late activities are published, and how often twice.
 
     `share_arrived` is the part of its activities that a load looking back that far would catch.
@@ -126,7 +104,7 @@ def activity_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     days_late = F.date_diff(utc_day("published_at"), "activity_date").alias("days_late")
     delays = (
-        read_activities(spark, source_dir, "created_at")
+        read_log(spark, source, "created_at")
         .groupBy("activity_id", "tenant_id", days_late)
         .count()
         .groupBy("tenant_id", "days_late")
@@ -137,9 +115,9 @@ def activity_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return delays.withColumn("share_arrived", arrived / F.sum("activities").over(tenant))
 
 
-def activity_detail_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_detail_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Which top-level fields the details of each operation carry, how often and since when."""
-    log = read_activities(spark, source_dir, "details")
+    log = read_log(spark, source, "details")
     parsed = with_json_object(log, "details", "map<string, string>", "fields")
     outlines = parsed.where(F.col("fields").isNotNull()).withColumns(
         {

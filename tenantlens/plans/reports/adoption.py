@@ -4,23 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import week_start
+from tenantlens.plans.loads.summaries import USER_SKETCHES, add_user_sketches
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import materialize
-from tenantlens.sinks.tables import MergedTable
 from tenantlens.sources.activities import once_each, read_activities
+from tenantlens.sources.tables import Source
 
 ROLLING_PERIODS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 
-# 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error below 1%.
-SKETCH_PRECISION = 14
-USER_SKETCHES = MergedTable(
-    "user_sketches",
-    "tenant_id bigint, activity_date date, week_start date, sketch binary",
-    divided_by="week_start",
-)
 
-
-def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+def active_users_rolling(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant and day, its exact active users over 1, 7 and 28 days, and its newcomers.
 
     A user enters a period's count after a pause longer than the period, and leaves it a period
@@ -28,7 +21,7 @@ def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
     No window here holds more than a few rows per calendar day.
     """
     day = F.col("activity_date")
-    visits = read_activities(spark, source_dir, "created_at", "user_id")
+    visits = read_activities(spark, source, "created_at", "user_id")
     user_days = Window.partitionBy("tenant_id", "user_id").orderBy(day)
     pauses = (
         visits.select("tenant_id", "user_id", day)
@@ -81,12 +74,12 @@ def _count_moves(day: Column) -> Column:
     return F.array_compact(F.array(move(day, new_users=is_new, **entries), *exits))
 
 
-def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Of the users first seen in a tenant in some week, how many were active how many weeks later.
 
     `retained` is their share of that cohort. The windows hold one row per calendar week.
     """
-    visits = read_activities(spark, source_dir, "created_at", "user_id")
+    visits = read_activities(spark, source, "created_at", "user_id")
     weeks = visits.select("tenant_id", "user_id", week_start("activity_date").alias("week"))
     first_week = F.min("week").over(Window.partitionBy("tenant_id", "user_id"))
     weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
@@ -100,37 +93,21 @@ def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def add_user_sketches(lake: Lakehouse, activities: DataFrame) -> None:
-    """Fold normalised activities into the stored sketch of their tenant and day.
-
-    A sketch ignores users it has seen, so copies and repeated increments do no harm.
-    """
-    keys = ["tenant_id", "activity_date", "week_start"]
-    sketches = (
-        activities.dropna(subset=["activity_date", "user_id"])
-        .withColumn("week_start", week_start("activity_date"))
-        .groupBy(keys)
-        .agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
-    )
-    united = F.hll_union_agg("sketch").alias("sketch")
-    USER_SKETCHES.upsert(lake, sketches, lambda rows: rows.groupBy(keys).agg(united))
-
-
-def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated users per tenant and week from daily sketches; a null key stands for all."""
     lake = Lakehouse.temporary(spark)
-    add_user_sketches(lake, read_activities(spark, source_dir))
+    add_user_sketches(lake, read_activities(spark, source))
     users = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
     return USER_SKETCHES.read(lake).cube("tenant_id", "week_start").agg(users)
 
 
-def approx_heavy_users(spark: SparkSession, source_dir: str, one_in: int = 500) -> DataFrame:
+def approx_heavy_users(spark: SparkSession, source: Source, one_in: int = 500) -> DataFrame:
     """The accounts that cause at least one in `one_in` of all activities.
 
     The exact total needs a shuffle to drop copies. Counting per user after it costs little more
     than a sketch would, so the counts come out exact.
     """
-    activities = once_each(read_activities(spark, source_dir, "user_id"), "user_id")
+    activities = once_each(read_activities(spark, source, "user_id"), "user_id")
     users = materialize(activities.groupBy("user_id").agg(F.count("*").alias("activities")))
     total = F.lit(users.agg(F.sum("activities")).first()[0]).cast("bigint")
     return users.withColumn("total", total).where(F.col("activities") * one_in >= total)

@@ -2,16 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import user_name
 from tenantlens.functions.times import utc_day
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import KeyOrder, previous
 from tenantlens.operators.picks import top_per_key
 from tenantlens.operators.reshape import align_lists
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import has_failed, once_each, read_activities, with_details
 from tenantlens.sources.inventory import (
     artifact_list,
@@ -20,17 +18,17 @@ from tenantlens.sources.inventory import (
     with_membership,
 )
 from tenantlens.sources.refreshes import FAILED, read_runs
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 REPORT_DAY = date(2025, 4, 28)
 
 
-def artifact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def artifact_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each current artifact with its use, its speed, what was exported and how it refreshes."""
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     artifacts = current_artifacts(scans, "artifact_type", "display_name")
 
-    log = with_details(read_activities(spark, source_dir, "artifact_id"))
+    log = with_details(read_activities(spark, source, "artifact_id"))
     measured = ["user_id", "created_at", "succeeded", "duration_ms", "export_rows"]
     use = (
         once_each(log, "artifact_id", *measured)
@@ -45,7 +43,7 @@ def artifact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     refreshes = (
-        read_runs(spark, source_dir, "status")
+        read_runs(spark, source, "status")
         .groupBy("artifact_id")
         .agg(
             F.count("*").alias("refreshes"),
@@ -58,17 +56,17 @@ def artifact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return join_on(artifacts, facts, ["artifact_id"], "left").fillna(0, counts)
 
 
-def top_viewed_artifacts(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
+def top_viewed_artifacts(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """Each tenant's most viewed artifacts, named from the latest scans where these know them."""
     artifact = ["workspace_id", "artifact_id"]
-    views = read_activities(spark, source_dir, *artifact).where(F.col("operation") == "View")
+    views = read_activities(spark, source, *artifact).where(F.col("operation") == "View")
     viewed = (
         once_each(views, "tenant_id", *artifact, "user_id")
         .groupBy("tenant_id", *artifact)
         .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("viewers"))
     )
     ranking = [F.desc("views"), "artifact_id", "workspace_id"]
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     labels = ["display_name", "artifact_type"]
     return (
         top_per_key(viewed, ["tenant_id"], ranking, places, "place")
@@ -78,13 +76,13 @@ def top_viewed_artifacts(spark: SparkSession, source_dir: str, places: int = 10)
 
 
 def unused_artifacts(
-    spark: SparkSession, source_dir: str, report_day: date = REPORT_DAY, days: int = 30
+    spark: SparkSession, source: Source, report_day: date = REPORT_DAY, days: int = 30
 ) -> DataFrame:
     """The current artifacts that nobody has used in the `days` before the report day."""
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     artifacts = current_artifacts(scans, "artifact_type", "modified_at").drop("tenant_id")
     last_uses = (
-        read_activities(spark, source_dir, "artifact_id")
+        read_activities(spark, source, "artifact_id")
         .groupBy("artifact_id")
         .agg(F.max("created_at").alias("last_used_at"))
     )
@@ -96,18 +94,18 @@ def unused_artifacts(
 
 
 def ownerless_artifacts(
-    spark: SparkSession, source_dir: str, report_day: date = REPORT_DAY, days: int = 30
+    spark: SparkSession, source: Source, report_day: date = REPORT_DAY, days: int = 30
 ) -> DataFrame:
     """The current artifacts that need a new owner, with the first `reason` that applies.
 
     An artifact has 'no_owner', or its owner is 'not_a_member' of a workspace whose members are
     known, or has been 'inactive' in the tenant for over `days` before the report day.
     """
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     artifacts = current_artifacts(scans, "artifact_type", "owner_id")
     owned = artifacts.withColumn("user_id", user_name("owner_id"))
     last_seen = (
-        read_activities(spark, source_dir, "user_id")
+        read_activities(spark, source, "user_id")
         .groupBy("tenant_id", "user_id")
         .agg(F.max("created_at").alias("owner_last_seen_at"))
     )
@@ -125,16 +123,16 @@ def ownerless_artifacts(
     )
 
 
-def artifact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def artifact_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The artifacts added, removed, renamed or modified between a workspace's successive scans."""
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     pictures = snapshots(
         scans.where(F.col("artifacts").isNotNull()),
         "workspace_id",
         artifact_list("display_name", "modified_at"),
     ).withColumnsRenamed({"extracted_at": "scanned_at", "artifacts": "new"})
-    order = KeyOrder.by_time(["workspace_id"], ["scanned_at"], crowded_keys(scans, "workspace_id"))
-    differing = order.annotate(pictures, old=previous("new")).where(F.col("old") != F.col("new"))
+    scan_before = F.lag("new").over(Window.partitionBy("workspace_id").orderBy("scanned_at"))
+    differing = pictures.withColumn("old", scan_before).where(F.col("old") != F.col("new"))
 
     keys = ["workspace_id", "scanned_at"]
     change = (
@@ -156,9 +154,9 @@ def artifact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def datasource_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def datasource_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Each tenant's data sources, with the artifacts, workspaces and models that read them."""
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     model_id = F.when(F.col("artifact_type") == "SemanticModel", F.col("artifact_id"))
     return (
         current_artifacts(scans, "artifact_type", "datasources")

@@ -1,6 +1,6 @@
 """Capacities over time: their sizes and states, and the compute that they keep running."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import (
@@ -11,58 +11,82 @@ from tenantlens.functions.times import (
     split_span,
     utc_day,
 )
-from tenantlens.operators.history import versions
-from tenantlens.operators.ordering import KeyOrder, following
+from tenantlens.operators.joins import join_on
 from tenantlens.operators.reshape import add_up
-from tenantlens.operators.skew import crowded_keys
-from tenantlens.sources.activities import once_each, read_activities
-from tenantlens.sources.inventory import is_active, latest, snapshots
+from tenantlens.sinks.scratch import materialize
+from tenantlens.sources.activities import once_each, read_activities, with_details
+from tenantlens.sources.inventory import history, is_active, latest, snapshots, with_capacity
 from tenantlens.sources.refreshes import duration_seconds, read_runs
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
+
+CAPACITY_DAY = ["capacity_id", "usage_date"]
 
 # The compute units of each size of capacity.
 SKU_UNITS = {"C2": 2, "C4": 4, "C8": 8, "C16": 16, "C32": 32, "C64": 64, "C128": 128, "C256": 256}
 
 
-def capacity_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def capacity_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each capacity's versions with their periods, showing when it was resized, paused or moved."""
-    tracked = ["sku", "state", "region_name"]
-    extracts = read_source(spark, source_dir, "capacity_extracts")
-    sightings = snapshots(extracts, "capacity_id", *tracked)
-    crowded = crowded_keys(extracts, "capacity_id")
-    return versions(sightings, "capacity_id", "extracted_at", tracked, crowded)
+    extracts = read_source(spark, source, "capacity_extracts")
+    return history(extracts, "capacity_id", "sku", "state", "region_name")
 
 
-def capacity_unit_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+def capacity_unit_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant and day, the hours its capacities were active, also weighted by their size."""
-    spans = _active_spans(read_source(spark, source_dir, "capacity_extracts"))
-    daily = spans.select("*", F.inline(split_span("extracted_at", "held_until", DAY)))
-    return daily.groupBy("tenant_id", utc_day("span_start").alias("usage_date")).agg(
+    daily = _daily_spans(read_source(spark, source, "capacity_extracts"))
+    return daily.groupBy("tenant_id", "usage_date").agg(
         F.count_distinct("capacity_id").alias("capacities"),
         _total_hours("span_start", "span_end").alias("active_hours"),
         _total_hours("span_start", "span_end", F.col("units")).alias("unit_hours"),
     )
 
 
-def capacity_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+def capacity_chargeback(spark: SparkSession, source: Source) -> DataFrame:
+    """Share out each capacity's daily unit hours among the workspaces that worked on it.
+
+    Work is the duration of activities and refreshes, counted on the day they began. The hours of a
+    day without any go to a null workspace, so that every unit hour is charged exactly once.
+    """
+    rented = (
+        _daily_spans(read_source(spark, source, "capacity_extracts"))
+        .groupBy(CAPACITY_DAY)
+        .agg(_total_hours("span_start", "span_end", F.col("units")).alias("rented"))
+        .where(F.col("rented") > 0)
+    )
+    work = materialize(_daily_work(spark, source))
+    totals = work.groupBy(CAPACITY_DAY).agg(F.sum("work_seconds").alias("all_work"))
+    share = F.coalesce(F.col("work_seconds") / F.col("all_work"), F.lit(1.0))
+    days = rented.join(totals, CAPACITY_DAY, "left")
+    charged = join_on(work, days, CAPACITY_DAY, "inner")
+    idle = days.where(F.col("all_work").isNull())
+    return charged.unionByName(idle, allowMissingColumns=True).select(
+        *CAPACITY_DAY,
+        "workspace_id",
+        F.coalesce("work_seconds", F.lit(0.0)).alias("work_seconds"),
+        (F.col("rented") * share).alias("unit_hours"),
+    )
+
+
+def capacity_efficiency(spark: SparkSession, source: Source) -> DataFrame:
     """The compute that each capacity kept running beside the work it did, to find oversized ones.
 
-    Workspaces and their activities count for the capacity that hosts them now.
+    An activity counts for the capacity that hosted its workspace at the time. `workspaces` are the
+    active ones that it hosts now.
     """
-    extracts = read_source(spark, source_dir, "capacity_extracts")
+    extracts = read_source(spark, source, "capacity_extracts")
     unit_hours = _total_hours("extracted_at", "held_until", F.col("units")).alias("hours")
     rented = _active_spans(extracts).groupBy("capacity_id").agg(unit_hours)
 
-    workspaces = read_source(spark, source_dir, "workspace_extracts")
-    activities = once_each(read_activities(spark, source_dir, "workspace_id"), "workspace_id")
-    hosted = latest(workspaces, "workspace_id", "capacity_id").join(
-        activities.groupBy("workspace_id").count(), "workspace_id", "left"
-    )
-    runs = read_runs(spark, source_dir, "capacity_id", "ended_at")
+    workspaces = read_source(spark, source, "workspace_extracts")
+    hosted = latest(workspaces, "workspace_id", "capacity_id", "state").where(is_active())
+    moment = ["workspace_id", "created_at"]
+    placed = with_capacity(once_each(read_activities(spark, source, *moment), *moment), workspaces)
+    runs = read_runs(spark, source, "capacity_id", "ended_at")
     totals = add_up(
         "capacity_id",
         (rented, {"unit_hours": F.col("hours")}),
-        (hosted, {"workspaces": F.lit(1), "activities": F.col("count")}),
+        (hosted, {"workspaces": F.lit(1)}),
+        (placed, {"activities": F.lit(1)}),
         (runs, {"refresh_hours": duration_seconds() / HOUR}),
         (extracts, {}),
     )
@@ -73,17 +97,43 @@ def capacity_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _daily_work(spark: SparkSession, source: Source) -> DataFrame:
+    """The `work_seconds` of each workspace on each capacity and day."""
+    moment = ["workspace_id", "created_at"]
+    timed = with_details(read_activities(spark, source, *moment)).where(F.col("duration_ms") > 0)
+    placed = with_capacity(
+        materialize(once_each(timed, *moment, "duration_ms")),
+        read_source(spark, source, "workspace_extracts"),
+    )
+    runs = read_runs(spark, source, "capacity_id", "workspace_id", "ended_at")
+    seconds = (F.col("duration_ms") / 1000).alias("seconds")
+    return (
+        placed.select("capacity_id", *moment, seconds)
+        .union(runs.select("capacity_id", "workspace_id", "started_at", duration_seconds()))
+        .dropna()
+        .where(F.col("seconds") > 0)
+        .groupBy("capacity_id", utc_day("created_at").alias("usage_date"), "workspace_id")
+        .agg(F.sum("seconds").alias("work_seconds"))
+    )
+
+
+def _daily_spans(extracts: DataFrame) -> DataFrame:
+    """The active spans cut at midnight, from `span_start` to `span_end` on a `usage_date`."""
+    pieces = F.inline(split_span("extracted_at", "held_until", DAY))
+    daily = _active_spans(extracts).select("*", pieces)
+    return daily.withColumn("usage_date", utc_day("span_start"))
+
+
 def _active_spans(extracts: DataFrame) -> DataFrame:
     """The snapshots of active capacities, with their `units`.
 
     What an extract shows is taken to hold until the capacity's next one, at `held_until`.
     """
     sightings = snapshots(extracts, "capacity_id", "tenant_id", "state", "sku")
-    crowded = crowded_keys(extracts, "capacity_id")
-    order = KeyOrder.by_time(["capacity_id"], ["extracted_at"], crowded)
+    extractions = Window.partitionBy("capacity_id").orderBy("extracted_at")
     sizes = F.map_from_arrays(F.lit(list(SKU_UNITS)), F.lit(list(SKU_UNITS.values())))
     return (
-        order.annotate(sightings, held_until=following("extracted_at"))
+        sightings.withColumn("held_until", F.lead("extracted_at").over(extractions))
         .where(is_active())
         .withColumn("units", F.coalesce(F.try_element_at(sizes, "sku"), F.lit(0)))
     )

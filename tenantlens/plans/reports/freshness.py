@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import utc_day
+from tenantlens.operators.history import as_of_join, versions
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import as_of_join
 from tenantlens.operators.picks import last_per_key
-from tenantlens.operators.skew import crowded_keys
+from tenantlens.operators.reach import reachable
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.activities import once_each, read_activities
-from tenantlens.sources.inventory import artifact_elements, artifact_list, latest
+from tenantlens.sources.inventory import artifact_elements, artifact_list, latest, lineage_edges
 from tenantlens.sources.refreshes import decided_runs, read_runs
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 # The extracts that have a table of their own. The paged ones carry their name in a column.
 EXTRACT_TABLES = {
@@ -25,15 +25,15 @@ EXTRACT_TABLES = {
 }
 
 
-def extract_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant and extract: on how many days it was taken, and its longest pause between two.
 
     `days_behind` is how much older its last day is than that of the most recently extracted
     tenant, which shows extractions that have quietly stopped.
     """
     keys = ["tenant_id", "extract_name"]
-    sources = [read_source(spark, source_dir, "extract_pages")] + [
-        read_source(spark, source_dir, table).withColumn("extract_name", F.lit(name))
+    sources = [read_source(spark, source, "extract_pages")] + [
+        read_source(spark, source, table).withColumn("extract_name", F.lit(name))
         for name, table in EXTRACT_TABLES.items()
     ]
     dated = [rows.select(*keys, utc_day("extracted_at").alias("day")) for rows in sources]
@@ -54,32 +54,30 @@ def extract_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return join_on(tenants, newest, ["extract_name"], "inner").select(*tenants.columns, days_behind)
 
 
-def stale_data_views(spark: SparkSession, source_dir: str) -> DataFrame:
+def stale_data_views(spark: SparkSession, source: Source) -> DataFrame:
     """Per model and day, the views of its data while its most recent refresh had failed.
 
     This ranks failures by how many people they reach. The views are those of the model itself and
-    of the artifacts that read it directly. A refresh counts from its end; a failure thus holds
-    until the next refresh completes.
+    of all artifacts that read it, through any number of steps. A refresh counts from its end; a
+    failure thus holds until the next refresh completes.
     """
-    runs = decided_runs(read_runs(spark, source_dir, "status", "ended_at"))
+    runs = decided_runs(read_runs(spark, source, "status", "ended_at"))
     ended = runs.where(F.col("ended_at") >= F.col("started_at")).withColumnsRenamed(
         {"artifact_id": "model_id", "ended_at": "created_at"}
     )
-    outcomes = materialize(
-        last_per_key(ended, ["model_id", "created_at"], ["started_at"], ["failed"])
-    )
+    decided = last_per_key(ended, ["model_id", "created_at"], ["started_at"], ["failed"])
+    outcomes = materialize(versions(decided, "model_id", "created_at", ["failed"]))
     failing = outcomes.where("failed").select("model_id").distinct()
-    shown = _artifacts_showing(failing, read_source(spark, source_dir, "workspace_scans"))
+    shown = _artifacts_showing(failing, read_source(spark, source, "workspace_scans"))
 
-    log = read_activities(spark, source_dir, "artifact_id", "created_at")
+    log = read_activities(spark, source, "artifact_id", "created_at")
     viewing = ["created_at", "user_id"]
     all_views = once_each(log.where(F.col("operation") == "View"), "artifact_id", *viewing)
     views = materialize(
         join_on(all_views, shown, ["artifact_id"], "inner").select("model_id", *viewing)
     )
-    timeline = views.select("model_id").union(outcomes.select("model_id"))
     return (
-        as_of_join(views, outcomes, "model_id", "created_at", crowded_keys(timeline, "model_id"))
+        as_of_join(views, outcomes, "model_id", "created_at")
         .where("failed")
         .groupBy("model_id", utc_day("created_at").alias("view_date"))
         .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("viewers"))
@@ -87,8 +85,7 @@ def stale_data_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _artifacts_showing(models: DataFrame, scans: DataFrame) -> DataFrame:
-    """Each `model_id` with its own `artifact_id` and those of its direct readers."""
+    """Each `model_id` with its own `artifact_id` and those of all its readers."""
     elements = artifact_elements(latest(scans, "workspace_id", artifact_list("upstream_ids")))
-    reads = elements.select(F.explode("upstream_ids").alias("model_id"), "artifact_id")
-    readers = join_on(reads, models, ["model_id"], "left_semi")
-    return readers.union(models.select("model_id", "model_id")).distinct()
+    reached = reachable(models, materialize(lineage_edges(elements)))
+    return reached.drop("distance").toDF("model_id", "artifact_id")

@@ -6,44 +6,85 @@ from pyspark.sql import functions as F
 from tenantlens.functions.columns import sorted_set, sum_where
 from tenantlens.operators.graphs import connected_components, partner_counts
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.reach import reach_by_distance
+from tenantlens.operators.reach import reach_by_distance, reachable
 from tenantlens.sinks.scratch import materialize
-from tenantlens.sources.inventory import artifact_elements, artifact_list, latest
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.activities import once_each, read_activities
+from tenantlens.sources.inventory import (
+    artifact_elements,
+    artifact_list,
+    latest,
+    lineage_edges,
+    member_elements,
+)
+from tenantlens.sources.tables import Source, read_source
 
+DATASOURCE = ["source_type", "server", "database_name"]
 
-def lineage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def lineage_impact(spark: SparkSession, source: Source) -> DataFrame:
     """For every artifact, how many others read it directly or through any number of steps."""
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     current = latest(scans, "workspace_id", artifact_list("artifact_type", "upstream_ids"))
     elements = materialize(artifact_elements(current).drop("workspace_id", "position"))
-    is_report = F.bool_or(F.col("artifact_type").eqNullSafe("Report"))
-    artifacts = elements.groupBy("artifact_id").agg(is_report.alias("marked"))
-
-    reads = (
-        elements.select(F.explode("upstream_ids").alias("source"), "artifact_id")
-        .where(F.col("source") != F.col("artifact_id"))
-        .distinct()
-    )
-    known_reads = join_on(reads, artifacts.toDF("source", "marked"), ["source"], "left_semi")
-    edges = join_on(known_reads, artifacts, ["artifact_id"], "inner")
-    reach = reach_by_distance(materialize(edges.withColumnRenamed("artifact_id", "target")))
+    artifacts = elements.select("artifact_id").distinct()
+    reports = elements.where(F.col("artifact_type") == "Report").select("artifact_id").distinct()
+    edges = join_on(lineage_edges(elements), artifacts.toDF("source"), ["source"], "left_semi")
+    reach = reach_by_distance(materialize(edges), reports)
     impact = reach.groupBy(F.col("source").alias("artifact_id")).agg(
         sum_where(F.col("distance") == 1, "targets").alias("direct_readers"),
         F.sum("targets").alias("downstream"),
         F.sum("marked_targets").alias("downstream_reports"),
         F.max("distance").alias("max_distance"),
     )
-    return artifacts.drop("marked").join(impact, "artifact_id", "left").fillna(0)
+    return artifacts.join(impact, "artifact_id", "left").fillna(0)
+
+
+def guest_source_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """The data sources that each outside guest can see, and how often they exported that data.
+
+    A guest sees every artifact of a workspace that they are a guest in. An artifact carries its own
+    sources and those of all that it reads, at any depth; `min_distance` is the fewest steps to one.
+    """
+    scans = read_source(spark, source, "workspace_scans")
+    described = artifact_list("upstream_ids", "datasources")
+    elements = materialize(artifact_elements(latest(scans, "workspace_id", described)))
+    members = member_elements(latest(scans, "workspace_id", "members"))
+    guests = members.where(F.col("user_type") == "Guest").select("workspace_id", "user_id")
+    sight = ["user_id", "artifact_id"]
+    visible = materialize(
+        join_on(guests.distinct(), elements, ["workspace_id"], "inner").select(sight).distinct()
+    )
+
+    upstream = lineage_edges(elements).toDF("target", "source")
+    listed = elements.select(F.col("artifact_id").alias("target"), F.inline("datasources"))
+    listed = listed.withColumn("server", F.lower("server")).distinct()
+    reached = reachable(visible.select("artifact_id"), materialize(upstream))
+    carried = (
+        join_on(reached, listed, ["target"], "inner")
+        .groupBy(F.col("source").alias("artifact_id"), *DATASOURCE)
+        .agg(F.min("distance").alias("distance"))
+    )
+
+    log = read_activities(spark, source, *sight).where(F.col("operation") == "Export")
+    exports = once_each(log, *sight).groupBy(sight).count()
+    return (
+        join_on(visible.join(exports, sight, "left"), carried, ["artifact_id"], "inner")
+        .groupBy("user_id", *DATASOURCE)
+        .agg(
+            F.count("*").alias("artifacts"),
+            F.min("distance").alias("min_distance"),
+            F.sum(F.coalesce("count", F.lit(0))).alias("exports"),
+        )
+    )
 
 
-def workspace_dependency_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def workspace_dependency_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of workspaces that lineage ties together, and each one's direct neighbours.
 
     An artifact that is both held and read ties all those workspaces together. For the groups it
     is enough to link each of them with its first holder.
     """
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     elements = artifact_elements(latest(scans, "workspace_id", artifact_list("upstream_ids")))
     named_ids = F.concat(F.array("artifact_id"), sorted_set("upstream_ids"))
     ties = materialize(

@@ -7,17 +7,17 @@ from tenantlens.operators.reshape import add_up, drill_down
 from tenantlens.sources.activities import once_each, read_activities
 from tenantlens.sources.inventory import artifact_counts, capacity_regions, is_active, latest
 from tenantlens.sources.refreshes import FAILED, read_runs
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 
-def tenant_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def tenant_overview(spark: SparkSession, source: Source) -> DataFrame:
     """One line per tenant: its capacities, workspaces, artifacts, activity and failed refreshes."""
-    capacities = read_source(spark, source_dir, "capacity_extracts")
-    workspaces = read_source(spark, source_dir, "workspace_extracts")
-    scans = read_source(spark, source_dir, "workspace_scans")
-    activities = once_each(read_activities(spark, source_dir), "tenant_id", "user_id")
-    runs = read_runs(spark, source_dir, "tenant_id", "status")
-    refreshables = read_source(spark, source_dir, "refreshable_extracts")
+    capacities = read_source(spark, source, "capacity_extracts")
+    workspaces = read_source(spark, source, "workspace_extracts")
+    scans = read_source(spark, source, "workspace_scans")
+    activities = once_each(read_activities(spark, source), "tenant_id", "user_id")
+    runs = read_runs(spark, source, "tenant_id", "status")
+    refreshables = read_source(spark, source, "refreshable_extracts")
 
     active = is_active().cast("int")
     use = {"activities": F.col("count"), "users": F.col("user_id").isNotNull().cast("int")}
@@ -33,11 +33,11 @@ def tenant_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def inventory_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+def inventory_drilldown(spark: SparkSession, source: Source) -> DataFrame:
     """Active workspaces and their artifacts for the estate, each continent, region and capacity."""
-    extracts = read_source(spark, source_dir, "workspace_extracts")
+    extracts = read_source(spark, source, "workspace_extracts")
     workspaces = latest(extracts, "workspace_id", "state", "capacity_id").where(is_active())
-    contents = artifact_counts(read_source(spark, source_dir, "workspace_scans"))
+    contents = artifact_counts(read_source(spark, source, "workspace_scans"))
     per_capacity = (
         workspaces.join(contents, "workspace_id", "left")
         .fillna(0, "artifacts")
@@ -45,8 +45,8 @@ def inventory_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("workspaces"), F.sum("artifacts").alias("artifacts"))
     )
     regions = capacity_regions(
-        read_source(spark, source_dir, "capacity_extracts"),
-        read_source(spark, source_dir, "region_catalog"),
+        read_source(spark, source, "capacity_extracts"),
+        read_source(spark, source, "region_catalog"),
     )
     return drill_down(
         per_capacity.join(regions, "capacity_id", "left"),

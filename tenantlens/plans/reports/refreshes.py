@@ -1,12 +1,20 @@
 """The health of model refreshes: failures, durations and crowded schedules."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import sum_where
-from tenantlens.functions.times import DAY, MICROS_PER_SECOND, micros_between, split_span, utc_day
+from tenantlens.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_number,
+    split_span,
+    utc_day,
+)
 from tenantlens.operators.ordering import KeyOrder, following, key_total, running_total
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.refreshes import (
     COMPLETED,
     FAILED,
@@ -15,19 +23,19 @@ from tenantlens.sources.refreshes import (
     read_runs,
     refresh_runs,
 )
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 CAPACITY_DAY = ["capacity_id", "run_date"]
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def refresh_health(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_health(spark: SparkSession, source: Source) -> DataFrame:
     """Per capacity and day: runs, failures, the commonest error and the exact median duration.
 
     Runs are first counted by outcome and duration. The median is read off the running total of
     those counts, so no group's durations are ever held in memory.
     """
-    extracts = read_source(spark, source_dir, "refreshable_extracts")
+    extracts = read_source(spark, source, "refreshable_extracts")
     runs = refresh_runs(extracts, "capacity_id", "status", "ended_at", "error_code")
     has_failed = F.col("status") == FAILED
     tallies = runs.groupBy(
@@ -39,12 +47,8 @@ def refresh_health(spark: SparkSession, source_dir: str) -> DataFrame:
     ).count()
 
     timed = F.when(F.col("seconds").isNotNull(), F.col("count")).otherwise(0)
-    order = KeyOrder(
-        CAPACITY_DAY,
-        ["seconds", "status", "error_code"],
-        F.floor("seconds"),
-        crowded_keys(extracts, "capacity_id"),
-    )
+    minutes = F.floor(F.col("seconds") / MINUTE)
+    order = KeyOrder(CAPACITY_DAY, ["seconds", "status", "error_code"], minutes)
     ranked = order.annotate(tallies, rank=running_total(timed), ranks=key_total(timed))
 
     def first_duration(is_far_enough: Column) -> Column:
@@ -66,16 +70,19 @@ def refresh_health(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def refresh_failure_streaks(spark: SparkSession, source_dir: str, shortest: int = 2) -> DataFrame:
-    """The times a model failed to refresh several times in a row, and when it recovered."""
-    extracts = read_source(spark, source_dir, "refreshable_extracts")
+def refresh_failure_streaks(spark: SparkSession, source: Source, shortest: int = 2) -> DataFrame:
+    """The times a model failed to refresh several times in a row, and when it recovered.
+
+    An extraction shows one run per model, so the calendar bounds a model's window.
+    """
+    extracts = read_source(spark, source, "refreshable_extracts")
     runs = decided_runs(refresh_runs(extracts, "status", "error_code"))
-    order = KeyOrder.by_time(["artifact_id"], ["started_at"], crowded_keys(extracts, "artifact_id"))
+    runs_so_far = Window.partitionBy("artifact_id").orderBy("started_at")
     success = (~F.col("failed")).cast("int")
     failed_at = F.when(F.col("failed"), F.col("started_at"))
     # The failures of a streak and the run that ends it have the same successes before them.
     return (
-        order.annotate(runs, successes=running_total(success))
+        runs.withColumn("successes", F.sum(success).over(runs_so_far))
         .groupBy("artifact_id", (F.col("successes") - success).alias("streak"))
         .agg(
             F.min(failed_at).alias("first_failed_at"),
@@ -89,12 +96,12 @@ def refresh_failure_streaks(spark: SparkSession, source_dir: str, shortest: int
     )
 
 
-def refresh_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_concurrency(spark: SparkSession, source: Source) -> DataFrame:
     """Each capacity's daily peak of simultaneous refreshes, and how long any was running.
 
     A run counts +1 at its start and -1 at its end; the running total is the number active.
     """
-    extracts = read_source(spark, source_dir, "refreshable_extracts")
+    extracts = read_source(spark, source, "refreshable_extracts")
     runs = refresh_runs(extracts, "capacity_id", "ended_at").where(F.col("capacity_id").isNotNull())
     ends = F.stack(F.lit(2), "span_start", F.lit(1), "span_end", F.lit(-1)).alias("at", "step")
     steps = (
@@ -103,7 +110,7 @@ def refresh_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(*CAPACITY_DAY, "at")
         .agg(F.sum("step").alias("step"))
     )
-    order = KeyOrder.by_time(CAPACITY_DAY, ["at"], crowded_keys(extracts, "capacity_id"))
+    order = KeyOrder(CAPACITY_DAY, ["at"], period_number("at", HOUR))
     levels = order.annotate(steps, active=running_total("step"), until=following("at"))
     busy_micros = sum_where(F.col("active") > 0, micros_between("at", "until"))
     return levels.groupBy(CAPACITY_DAY).agg(
@@ -113,19 +120,19 @@ def refresh_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _read_durations(spark: SparkSession, source_dir: str, *values: str) -> DataFrame:
+def _read_durations(spark: SparkSession, source: Source, *values: str) -> DataFrame:
     """The completed runs that have a duration, which is in `seconds`."""
-    runs = read_runs(spark, source_dir, "status", "ended_at", *values)
+    runs = read_runs(spark, source, "status", "ended_at", *values)
     return runs.withColumn("seconds", completed_seconds()).where(F.col("seconds").isNotNull())
 
 
-def refresh_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_duration_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each model's mean refresh duration, and by how many seconds a day it grows."""
     day = F.unix_micros("started_at") / (DAY * MICROS_PER_SECOND)
     is_constant = F.min("seconds") == F.max("seconds")
     slope = F.when(is_constant, 0.0).otherwise(F.regr_slope("seconds", day))
     return (
-        _read_durations(spark, source_dir)
+        _read_durations(spark, source)
         .groupBy("artifact_id")
         .agg(
             F.count("*").alias("runs"),
@@ -137,7 +144,7 @@ def refresh_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_refresh_percentiles(
-    spark: SparkSession, source_dir: str, accuracy: int = 2000
+    spark: SparkSession, source: Source, accuracy: int = 2000
 ) -> DataFrame:
     """Typical and tail durations per tenant and, under a null tenant, overall.
 
@@ -145,5 +152,5 @@ def approx_refresh_percentiles(
     """
     estimates = F.percentile_approx("seconds", list(QUANTILES.values()), accuracy)
     quantiles = [estimates[position].alias(name) for position, name in enumerate(QUANTILES)]
-    durations = _read_durations(spark, source_dir, "tenant_id")
+    durations = _read_durations(spark, source, "tenant_id")
     return durations.rollup("tenant_id").agg(F.count("*").alias("runs"), *quantiles)

@@ -1,11 +1,9 @@
 """Tenant settings: how they changed, and what they amount to on each capacity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import KeyOrder, previous
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.extractions import (
     parse_extract_pages,
     read_current_pages,
@@ -14,18 +12,18 @@ from tenantlens.sources.extractions import (
     tenant_settings,
 )
 from tenantlens.sources.inventory import latest
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 
-def tenant_setting_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def tenant_setting_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The audit trail: whenever a setting was seen switched, or with other security groups."""
-    pages = read_pages(spark, source_dir, "tenant_settings")
+    pages = read_pages(spark, source, "tenant_settings")
     value = F.struct("enabled", "security_groups").alias("new")
     observations = tenant_settings(parse_extract_pages(pages, "tenant_settings"), value)
     setting = ["tenant_id", "setting_name"]
-    order = KeyOrder.by_time(setting, ["extracted_at"], crowded_keys(pages, "tenant_id"))
+    extractions = Window.partitionBy(setting).orderBy("extracted_at")
     return (
-        order.annotate(observations, old=previous("new"))
+        observations.withColumn("old", F.lag("new").over(extractions))
         .where(F.col("old") != F.col("new"))
         .select(
             *setting,
@@ -38,15 +36,15 @@ def tenant_setting_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def effective_capacity_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+def effective_capacity_settings(spark: SparkSession, source: Source) -> DataFrame:
     """The value of each setting on each capacity, and whether tenant or capacity decided it.
 
     A capacity's override counts only if the tenant has delegated that setting.
     """
-    setting_pages = read_current_pages(spark, source_dir, "tenant_settings")
+    setting_pages = read_current_pages(spark, source, "tenant_settings")
     settings = tenant_settings(setting_pages, F.col("enabled").alias("tenant_enabled"), "delegated")
-    overrides = setting_overrides(read_current_pages(spark, source_dir, "delegated_settings"))
-    extracts = read_source(spark, source_dir, "capacity_extracts")
+    overrides = setting_overrides(read_current_pages(spark, source, "delegated_settings"))
+    extracts = read_source(spark, source, "capacity_extracts")
     capacities = latest(extracts, "capacity_id", "tenant_id")
 
     override = F.when(F.col("delegated"), F.col("enabled"))

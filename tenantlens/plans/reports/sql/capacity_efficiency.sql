@@ -21,11 +21,14 @@ rented AS (
     GROUP BY ALL
 ),
 hosted AS (
-    SELECT capacity_id, count(DISTINCT workspace_id) AS workspaces, count(activity_id) AS uses
+    SELECT capacity_id, count(*) AS workspaces
     FROM latest_workspaces
-    LEFT JOIN distinct_activities USING (workspace_id)
+    WHERE state = 'Active'
     GROUP BY ALL
 ),
+used AS (
+    SELECT capacity_id, count(*) AS uses FROM placed_activities GROUP BY ALL
+),
 refreshed AS (
     SELECT capacity_id, sum(seconds) AS refresh_seconds FROM refresh_runs GROUP BY ALL
 )
@@ -42,4 +45,5 @@ SELECT
 FROM latest_capacities
 LEFT JOIN rented USING (capacity_id)
 LEFT JOIN hosted USING (capacity_id)
+LEFT JOIN used USING (capacity_id)
 LEFT JOIN refreshed USING (capacity_id)

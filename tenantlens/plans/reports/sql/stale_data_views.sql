@@ -1,13 +1,16 @@
-WITH outcomes AS (
+WITH RECURSIVE outcomes AS (
     SELECT artifact_id AS model_id, ended_at, arg_max(status, started_at) AS status
     FROM refresh_runs
     WHERE status IN ('Completed', 'Failed') AND ended_at >= started_at
     GROUP BY ALL
 ),
 shown AS (
-    SELECT unnest(upstream_ids) AS model_id, artifact_id FROM artifact_elements
+    SELECT model_id, model_id AS artifact_id FROM outcomes
     UNION
-    SELECT model_id, model_id FROM outcomes
+    SELECT model_id, reader
+    FROM shown
+    JOIN (SELECT artifact_id AS reader, unnest(upstream_ids) AS upstream FROM artifact_elements)
+        ON upstream = artifact_id
 ),
 model_views AS (
     SELECT model_id, created_at, activity_date, user_id

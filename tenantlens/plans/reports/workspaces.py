@@ -4,42 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import or_empty
-from tenantlens.operators.history import versions
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.skew import crowded_keys
 from tenantlens.sources.activities import once_each, read_activities
 from tenantlens.sources.extractions import git_connections, read_current_pages
-from tenantlens.sources.inventory import (
-    artifact_list,
-    is_active,
-    latest,
-    member_elements,
-    snapshots,
-)
+from tenantlens.sources.inventory import artifact_list, history, is_active, latest, member_elements
 from tenantlens.sources.refreshes import FAILED, read_runs
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 # From the strongest to the weakest.
 ACCESS_RIGHTS = ["Admin", "Member", "Contributor", "Viewer"]
 
 
-def _use_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+def _use_per_user(spark: SparkSession, source: Source) -> DataFrame:
     """`activities` and `last_activity_at` per workspace and user; no user is a group as well."""
     keys = ["workspace_id", "user_id"]
     return (
-        once_each(read_activities(spark, source_dir, "workspace_id"), *keys, "created_at")
+        once_each(read_activities(spark, source, "workspace_id"), *keys, "created_at")
         .groupBy(keys)
         .agg(F.count("*").alias("activities"), F.max("created_at").alias("last_activity_at"))
     )
 
 
-def workspace_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def workspace_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each workspace with its capacity, its content by type, its use and its failed refreshes."""
-    extracts = read_source(spark, source_dir, "workspace_extracts")
+    extracts = read_source(spark, source, "workspace_extracts")
     workspaces = latest(extracts, "workspace_id", "display_name", "state", "capacity_id")
-    sizes = latest(read_source(spark, source_dir, "capacity_extracts"), "capacity_id", "sku")
+    sizes = latest(read_source(spark, source, "capacity_extracts"), "capacity_id", "sku")
 
-    scans = read_source(spark, source_dir, "workspace_scans")
+    scans = read_source(spark, source, "workspace_scans")
     per_type = F.sort_array(F.collect_list(F.struct("artifact_type", "artifacts")))
     content = (
         latest(scans, "workspace_id", artifact_list("artifact_type"))
@@ -53,7 +45,7 @@ def workspace_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
     busiest_first = F.when(F.col("user_id").isNotNull(), F.struct(-F.col("activities"), "user_id"))
     use = (
-        _use_per_user(spark, source_dir)
+        _use_per_user(spark, source)
         .groupBy("workspace_id")
         .agg(
             F.sum("activities").alias("activities"),
@@ -62,7 +54,7 @@ def workspace_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     failures = (
-        read_runs(spark, source_dir, "workspace_id", "status")
+        read_runs(spark, source, "workspace_id", "status")
         .where(F.col("status") == FAILED)
         .groupBy("workspace_id")
         .agg(F.count("*").alias("failed_refreshes"))
@@ -79,19 +71,16 @@ def workspace_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def workspace_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def workspace_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each workspace's versions with their periods; name, state or capacity tell them apart."""
-    tracked = ["display_name", "state", "capacity_id"]
-    extracts = read_source(spark, source_dir, "workspace_extracts")
-    sightings = snapshots(extracts, "workspace_id", *tracked)
-    crowded = crowded_keys(extracts, "workspace_id")
-    return versions(sightings, "workspace_id", "extracted_at", tracked, crowded)
+    extracts = read_source(spark, source, "workspace_extracts")
+    return history(extracts, "workspace_id", "display_name", "state", "capacity_id")
 
 
-def workspace_access_review(spark: SparkSession, source_dir: str) -> DataFrame:
+def workspace_access_review(spark: SparkSession, source: Source) -> DataFrame:
     """Each workspace's members: their strongest right, whether they are guests, and their use."""
     keys = ["workspace_id", "user_id"]
-    scans = latest(read_source(spark, source_dir, "workspace_scans"), "workspace_id", "members")
+    scans = latest(read_source(spark, source, "workspace_scans"), "workspace_id", "members")
     rights = F.lit(ACCESS_RIGHTS)
     rank = F.nullifzero(F.array_position(rights, F.col("access_right"))).cast("int")
     members = (
@@ -102,13 +91,13 @@ def workspace_access_review(spark: SparkSession, source_dir: str) -> DataFrame:
             F.bool_or(F.col("user_type").eqNullSafe("Guest")).alias("is_guest"),
         )
     )
-    return members.join(_use_per_user(spark, source_dir), keys, "left").fillna(0, "activities")
+    return members.join(_use_per_user(spark, source), keys, "left").fillna(0, "activities")
 
 
-def git_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def git_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each tenant's active team workspaces are under source control."""
-    extracts = read_source(spark, source_dir, "workspace_extracts")
-    connections = git_connections(read_current_pages(spark, source_dir, "git_connections"))
+    extracts = read_source(spark, source, "workspace_extracts")
+    connections = git_connections(read_current_pages(spark, source, "git_connections"))
     return (
         latest(extracts, "workspace_id", "tenant_id", "state", "workspace_type")
         .where(is_active() & (F.col("workspace_type") == "Workspace"))

@@ -1,211 +1,41 @@
-"""Every query of the library. Each takes a session and the folder of the source tables."""
+"""Every query of the library by name, as in `queries.tenant_overview(spark, source)`.
 
-from tenantlens.plans.deployment.connections import resolve_connections
-from tenantlens.plans.deployment.dependencies import (
-    deploy_waves,
-    forward_references,
-    stale_identifiers,
-)
-from tenantlens.plans.deployment.identifiers import identifier_map, running_identifier_map
-from tenantlens.plans.deployment.inspection import (
-    decode_payloads,
-    manifest_items_in_order,
-    release_changes,
-    validate_manifests,
-)
-from tenantlens.plans.deployment.items import deploy_items
-from tenantlens.plans.deployment.job import deploy_and_upgrade
-from tenantlens.plans.deployment.landing import land_manifests
-from tenantlens.plans.deployment.listings import (
-    first_listed_per_name,
-    listing_chain_order,
-    listing_completeness,
-    listing_entries,
-)
-from tenantlens.plans.deployment.matching import deploy_plan, unmanaged_items, verify_deployments
-from tenantlens.plans.deployment.models import rebind_semantic_models, request_model_refreshes
-from tenantlens.plans.deployment.replies import (
-    deployment_timeline,
-    operation_status,
-    rebind_attempts,
-)
-from tenantlens.plans.deployment.rewriting import (
-    retarget_item_definitions,
-    rewrite_identifiers_bulk,
-)
-from tenantlens.plans.deployment.tables import (
-    create_missing_tables,
-    missing_tables,
-    overwrite_with_merged_schema,
-    publish_capacity_regions,
-    regions_as_text,
-    table_definition_drift,
-)
-from tenantlens.plans.learning.failure_risk import refresh_failure_risk
-from tenantlens.plans.learning.forecast import activity_forecast
-from tenantlens.plans.learning.unusual_days import unusual_user_days
-from tenantlens.plans.learning.usage_clusters import workspace_usage_clusters
-from tenantlens.plans.loads.activities import (
-    load_activities,
-    load_activities_incremental,
-    rebuild_curated_from_raw,
-)
-from tenantlens.plans.loads.daily_summary import merge_daily_activity
-from tenantlens.plans.loads.inventory import load_capacities, load_workspaces
-from tenantlens.plans.loads.job import load_all_extracts
-from tenantlens.plans.loads.paged import (
-    load_delegated_settings,
-    load_git_connections,
-    load_tenant_settings,
-)
-from tenantlens.plans.loads.refreshes import load_refreshables
-from tenantlens.plans.loads.scans import load_scan_metadata
-from tenantlens.plans.reports.activity import (
-    activity_arrival_delay,
-    activity_by_region,
-    activity_detail_fields,
-    activity_drilldown,
-    activity_spikes,
-    activity_trend,
-)
-from tenantlens.plans.reports.adoption import (
-    active_users_rolling,
-    approx_active_users,
-    approx_heavy_users,
-    user_retention,
-)
-from tenantlens.plans.reports.artifacts import (
-    artifact_changes,
-    artifact_profile,
-    datasource_usage,
-    ownerless_artifacts,
-    top_viewed_artifacts,
-    unused_artifacts,
-)
-from tenantlens.plans.reports.capacities import (
-    capacity_efficiency,
-    capacity_history,
-    capacity_unit_hours,
-)
-from tenantlens.plans.reports.freshness import extract_freshness, stale_data_views
-from tenantlens.plans.reports.lineage import lineage_impact, workspace_dependency_groups
-from tenantlens.plans.reports.overview import inventory_drilldown, tenant_overview
-from tenantlens.plans.reports.refreshes import (
-    approx_refresh_percentiles,
-    refresh_concurrency,
-    refresh_duration_trend,
-    refresh_failure_streaks,
-    refresh_health,
-)
-from tenantlens.plans.reports.settings import effective_capacity_settings, tenant_setting_changes
-from tenantlens.plans.reports.workspaces import (
-    git_coverage,
-    workspace_access_review,
-    workspace_history,
-    workspace_profile,
-)
-from tenantlens.streaming.activities import (
-    stream_activity_by_capacity,
-    stream_activity_load,
-    stream_activity_trend,
-)
-from tenantlens.streaming.operations import stream_operation_status
-from tenantlens.streaming.scans import stream_scan_inventory
+A query is a public function of the packages `plans` and `streaming` that takes a session and a
+source and needs nothing else. Functions named `read_...` only fetch rows for other queries.
+"""
 
-__all__ = [
-    # Deployment
-    "resolve_connections",
-    "forward_references",
-    "deploy_waves",
-    "stale_identifiers",
-    "identifier_map",
-    "running_identifier_map",
-    "manifest_items_in_order",
-    "decode_payloads",
-    "validate_manifests",
-    "release_changes",
-    "deploy_items",
-    "deploy_and_upgrade",
-    "land_manifests",
-    "listing_entries",
-    "listing_completeness",
-    "listing_chain_order",
-    "first_listed_per_name",
-    "deploy_plan",
-    "verify_deployments",
-    "unmanaged_items",
-    "rebind_semantic_models",
-    "request_model_refreshes",
-    "operation_status",
-    "rebind_attempts",
-    "deployment_timeline",
-    "rewrite_identifiers_bulk",
-    "retarget_item_definitions",
-    "missing_tables",
-    "table_definition_drift",
-    "create_missing_tables",
-    "publish_capacity_regions",
-    "regions_as_text",
-    "overwrite_with_merged_schema",
-    # Loads
-    "load_activities",
-    "load_activities_incremental",
-    "rebuild_curated_from_raw",
-    "merge_daily_activity",
-    "load_workspaces",
-    "load_capacities",
-    "load_all_extracts",
-    "load_tenant_settings",
-    "load_delegated_settings",
-    "load_git_connections",
-    "load_refreshables",
-    "load_scan_metadata",
-    # Reports
-    "activity_trend",
-    "activity_drilldown",
-    "activity_by_region",
-    "activity_spikes",
-    "activity_arrival_delay",
-    "activity_detail_fields",
-    "active_users_rolling",
-    "user_retention",
-    "approx_active_users",
-    "approx_heavy_users",
-    "artifact_profile",
-    "top_viewed_artifacts",
-    "unused_artifacts",
-    "ownerless_artifacts",
-    "artifact_changes",
-    "datasource_usage",
-    "lineage_impact",
-    "workspace_dependency_groups",
-    "tenant_overview",
-    "inventory_drilldown",
-    "capacity_unit_hours",
-    "capacity_history",
-    "capacity_efficiency",
-    "refresh_health",
-    "refresh_failure_streaks",
-    "refresh_concurrency",
-    "refresh_duration_trend",
-    "approx_refresh_percentiles",
-    "tenant_setting_changes",
-    "effective_capacity_settings",
-    "workspace_profile",
-    "workspace_history",
-    "workspace_access_review",
-    "git_coverage",
-    "extract_freshness",
-    "stale_data_views",
-    # Learned models
-    "refresh_failure_risk",
-    "activity_forecast",
-    "unusual_user_days",
-    "workspace_usage_clusters",
-    # Streams
-    "stream_activity_load",
-    "stream_activity_trend",
-    "stream_activity_by_capacity",
-    "stream_operation_status",
-    "stream_scan_inventory",
-]
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from tenantlens import plans, streaming
+
+Query = Callable[..., DataFrame]
+
+
+def _found() -> Iterator[tuple[str, Query]]:
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
+                if function.__module__ == module.name and _is_query(function):
+                    yield name, function
+
+
+def _is_query(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    takes_source = required in (["spark", "source"], ["spark", "source_dir"])
+    return takes_source and not function.__name__.startswith(("_", "read_"))
+
+
+QUERIES: dict[str, Query] = dict(sorted(_found()))
+
+
+def __getattr__(name: str) -> Query:
+    if name not in QUERIES:
+        raise AttributeError(f"There is no query named {name}")
+    return QUERIES[name]

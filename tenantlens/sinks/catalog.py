@@ -4,12 +4,17 @@ Every table is external, with its files in `tables/<name>`. The files thus outli
 lasts only as long as its session, and the next session takes them up again.
 """
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sources.inline import empty_table, empty_table_sql, inline_table
+from tenantlens.sinks.scratch import materialize
+from tenantlens.sources.inline import empty_table, inline_table
+
+COLUMNS_PER_PAGE = 20_000
 
 
 def list_tables(lake: Lakehouse) -> DataFrame:
@@ -20,13 +25,16 @@ def list_tables(lake: Lakehouse) -> DataFrame:
 
 def list_columns(lake: Lakehouse) -> DataFrame:
     """One row per column of every table in the database, with all text in lower case."""
-    columns = [
+    schema = "table_name string, column_pos int, column_name string, data_type string"
+    columns = (
         (table, position, name.lower(), data_type.lower())
-        for (table,) in list_tables(lake).collect()
+        for (table,) in list_tables(lake).toLocalIterator()
         for position, (name, data_type) in enumerate(read_table(lake, table).dtypes)
-    ]
-    schema = "table_name string, column_pos int, column_name string, data_type string"
-    return inline_table(lake.spark, columns, schema)
+    )
+    listing = empty_table(lake.spark, schema)
+    while page := list(islice(columns, COLUMNS_PER_PAGE)):
+        listing = listing.union(materialize(inline_table(lake.spark, page, schema)))
+    return listing
 
 
 def read_table(lake: Lakehouse, name: str) -> DataFrame:
@@ -35,9 +43,14 @@ def read_table(lake: Lakehouse, name: str) -> DataFrame:
 
 
 def create_table(lake: Lakehouse, name: str, columns: str) -> None:
-    """Create an empty table unless it exists; raises if `columns` is not just a column list."""
+    """Create an empty table unless it exists; raises if `columns` is not just a column list.
+
+    It gets a file without rows, from which a later catalog learns its columns.
+    """
     StructType.fromDDL(columns)
     _declare(lake, name, columns)
+    if not _has_files(lake, name):
+        read_table(lake, name).limit(0).write.insertInto(f"`{lake.database}`.`{name}`")
 
 
 def attach_tables(lake: Lakehouse) -> None:
@@ -63,15 +76,8 @@ def overwrite_table(lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
     return lake.spark.table(table)
 
 
-def publish_view(
-    lake: Lakehouse, name: str, schema: str, files: str | None, condition: str = "true"
-) -> None:
-    """Point a view at the Parquet files under a path or pattern; None makes it empty."""
-    if files is None:
-        query = empty_table_sql(schema)
-    else:
-        columns = ", ".join(StructType.fromDDL(schema).names)
-        query = f"SELECT {columns} FROM parquet.`{files}` WHERE {condition}"
+def publish_view(lake: Lakehouse, name: str, query: str) -> None:
+    """Create or replace a view."""
     lake.spark.sql(f"CREATE OR REPLACE VIEW {_open_database(lake)}.`{name}` AS {query}")
 
 

@@ -24,8 +24,14 @@ class Location:
         return self._system.exists(self._path)
 
     def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match the pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """The paths below this folder that match the pattern, in ascending order."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches the pattern."""
@@ -60,7 +66,7 @@ class Location:
             raise FileExistsError(f"{self.absolute()} was written by another job")
 
     def _matches(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,13 @@ class ScratchFolder(Location):
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
+    def remove_inside(self, path: str) -> None:
+        """Remove something that this application put into the folder. Any other path is refused."""
+        steps = path.removeprefix(f"{self.absolute()}/")
+        if steps == path or ".." in steps.split("/"):
+            raise ValueError(f"{path} is not inside {self.absolute()}")
+        self._system.delete(self._path.suffix(f"/{steps}"), True)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and read them from there.
@@ -56,6 +63,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class PassStore:
+    """Keeps the state of a loop: storing a pass frees the one before, which it was made from."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, ScratchFolder(rows.sparkSession)
+        stored = self._folder.store(rows)
+        if previous is not None:
+            previous.remove()
+        return stored
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -1,24 +1,28 @@
-"""The two kinds of curated table: one that runs append to, and one that they merge into.
+"""The kinds of curated table: appended by day, merged by date, kept by key, or derived.
 
-Both are plain Parquet. Each expects one writer at a time.
+All are plain Parquet. Each expects one writer at a time.
 """
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
+from tenantlens.operators.joins import join_on
 from tenantlens.sinks.catalog import publish_view
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sources.inline import empty_table
+from tenantlens.sources.inline import empty_table, empty_table_sql
 
-MAX_BUCKETS = 1024
+# Beyond this many layers, the later ones of a keyed table are folded into one. The first is
+# rewritten with them only once they have reached this share of its size.
+MOST_LAYERS = 8
+BASE_FOLD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,19 @@ class CuratedTable(ABC):
     def publish(self, lake: Lakehouse) -> None:
         """Make the table queryable by its name in SQL."""
 
+    def superseded_folders(self, lake: Lakehouse) -> list[str]:
+        """The folders that the table no longer uses. Remove them while nothing writes to it."""
+        return []
+
+    def _all_but(self, lake: Lakehouse, pattern: str, current: Collection[str]) -> list[str]:
+        unused = set(lake.location(self.folder).names(pattern)) - set(current)
+        return [lake.path(f"{self.folder}/{name}") for name in sorted(unused)]
+
+    def _publish_files(self, lake: Lakehouse, files: str | None, condition: str = "true") -> None:
+        """Point the view at the Parquet files under a path or pattern; None makes it empty."""
+        rows = f"SELECT {', '.join(self.fields.names)} FROM parquet.`{files}` WHERE {condition}"
+        publish_view(lake, self.name, rows if files else empty_table_sql(self.schema))
+
 
 @dataclass(frozen=True)
 class AppendedTable(CuratedTable):
@@ -84,7 +101,7 @@ class AppendedTable(CuratedTable):
 
     def publish(self, lake: Lakehouse) -> None:
         files = lake.path(self.folder) if self._stored_days(lake, None) else None
-        publish_view(lake, self.name, self.schema, files, self._is_current(lake))
+        self._publish_files(lake, files, self._is_current(lake))
 
     def _is_current(self, lake: Lakehouse) -> str:
         """The SQL condition that passes over the retired folders."""
@@ -121,7 +138,7 @@ class AppendedTable(CuratedTable):
 
 @dataclass(frozen=True)
 class MergedTable(CuratedTable):
-    """A table whose rows change, divided into parts by a date or by a hash of `divided_by`.
+    """A table whose rows change, divided into parts by the date `divided_by`.
 
     A merge rewrites only the parts that its changes fall into. It writes them to a new folder and
     then records which folder holds each part, so a stop at any moment leaves the previous table.
@@ -129,13 +146,19 @@ class MergedTable(CuratedTable):
 
     divided_by: str
 
-    def read(self, lake: Lakehouse) -> DataFrame:
-        return self._read(lake, self.current_folders(lake))
+    def read(self, lake: Lakehouse, dates: Collection[date] | None = None) -> DataFrame:
+        """The whole table, or only the parts of the given dates."""
+        parts = lake.journal(self.folder).last().get("parts", {})
+        wanted = parts.keys() if dates is None else parts.keys() & set(map(str, dates))
+        return self._read(lake, [parts[name] for name in sorted(wanted)])
 
     def current_folders(self, lake: Lakehouse) -> list[str]:
-        """The subfolders that make up the table now; a retention policy may drop all others."""
+        """The subfolders that make up the table now."""
         return sorted(lake.journal(self.folder).last().get("parts", {}).values())
 
+    def superseded_folders(self, lake: Lakehouse) -> list[str]:
+        return self._all_but(lake, "version-*/part=*", self.current_folders(lake))
+
     def upsert(
         self,
         lake: Lakehouse,
@@ -147,62 +170,159 @@ class MergedTable(CuratedTable):
 
         Give `load_run` if `combine` adds rows up: a run that was merged before is then skipped.
         """
-        merged_run = lake.journal(self.folder).last().get("load_run")
-        if load_run is None or merged_run is None or load_run > merged_run:
-            self._rewrite(lake, changes, lambda rows: combine(rows.unionByName(changes)), load_run)
-
-    def replace_keys(self, lake: Lakehouse, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete all rows of the given keys and insert `rows`, which belong to those keys."""
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            kept = stored.join(keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.select(self.fields.names))
-
-        self._rewrite(lake, keys, replaced)
-
-    def overwrite(self, lake: Lakehouse, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`, which may be derived from it."""
-        self._rewrite(lake, None, lambda _: rows)
-
-    def publish(self, lake: Lakehouse) -> None:
-        """Make the table as it is now queryable by its name in SQL."""
-        folders = ",".join(self.current_folders(lake))
-        files = f"{lake.path(self.folder)}/{{{folders}}}" if folders else None
-        publish_view(lake, self.name, self.schema, files)
-
-    def _rewrite(
-        self,
-        lake: Lakehouse,
-        changes: DataFrame | None,
-        merge: Callable[[DataFrame], DataFrame],
-        load_run: int | None = None,
+        state = lake.journal(self.folder).last()
+        merged_run = state.get("load_run")
+        if load_run is not None and merged_run is not None and load_run <= merged_run:
+            return
+        touched = changes.select(self.divided_by).distinct().collect() if state else []
+        dates = [value for (value,) in touched]
+        self.replace(lake, combine(self.read(lake, dates).unionByName(changes)), dates, load_run)
+
+    def replace(
+        self, lake: Lakehouse, rows: DataFrame, dates: Collection[date], load_run: int | None = None
     ) -> None:
-        """Replace the parts that `changes` fall into by `merge` of them; None starts afresh."""
+        """Let `rows` take the place of the parts of these dates, and of any they fall into."""
         journal = lake.journal(self.folder)
-        state = {} if changes is None else journal.last()
+        state = journal.last()
         parts = state.get("parts", {})
-        buckets = state.get("buckets", min(lake.spark.sparkContext.defaultParallelism, MAX_BUCKETS))
-        part = self._part(buckets)
-
-        touched = changes.select(part).distinct().collect() if parts else []
-        stored = self._read(lake, [parts.pop(name) for (name,) in touched if name in parts])
-        version = f"version-{uuid.uuid4().hex}"
-        merged = merge(stored).select(*self.fields.names, part).hint("rebalance", "part")
-        merged.write.partitionBy("part").parquet(lake.path(f"{self.folder}/{version}"))
+        for value in dates:
+            parts.pop(str(value), None)
 
+        version = _new_version()
+        part = F.col(self.divided_by).cast("string").alias("part")
+        divided = rows.select(*self.fields.names, part).hint("rebalance", "part")
+        divided.write.partitionBy("part").parquet(lake.path(f"{self.folder}/{version}"))
         for name in lake.location(f"{self.folder}/{version}").partition_values("part"):
             parts[name] = f"{version}/part={name}"
         merged_run = state.get("load_run") if load_run is None else load_run
-        journal.record(parts=parts, buckets=buckets, load_run=merged_run)
+        journal.record(parts=parts, load_run=merged_run)
 
-    def _part(self, buckets: int) -> Column:
-        value = F.col(self.divided_by)
-        if self.fields[self.divided_by].dataType != DateType():
-            value = F.pmod(F.xxhash64(value), F.lit(buckets))
-        return value.cast("string").alias("part")
+    def publish(self, lake: Lakehouse) -> None:
+        """Make the table as it is now queryable by its name in SQL."""
+        folders = ",".join(self.current_folders(lake))
+        self._publish_files(lake, f"{lake.path(self.folder)}/{{{folders}}}" if folders else None)
 
     def _read(self, lake: Lakehouse, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_table(lake.spark, self.schema)
         paths = [lake.path(f"{self.folder}/{folder}") for folder in folders]
         return lake.spark.read.schema(self.schema).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class KeyedTable(CuratedTable):
+    """A table of current rows by `key`, to which a change adds only the keys that it touches.
+
+    Each change is a new *layer*, and a key's rows are those of the last layer that names it. Now
+    and then the layers are folded together. A layer counts once it is recorded, so a stop at any
+    moment leaves the previous table.
+    """
+
+    key: tuple[str, ...]
+
+    def read(self, lake: Lakehouse) -> DataFrame:
+        layers = self.current_folders(lake)
+        if not layers:
+            return empty_table(lake.spark, self.schema)
+        return self._read(lake, layers).where(~F.col("is_marker")).select(self.fields.names)
+
+    def current_folders(self, lake: Lakehouse) -> list[str]:
+        """The layers that make up the table now, the oldest first."""
+        return lake.journal(self.folder).last().get("layers", [])
+
+    def superseded_folders(self, lake: Lakehouse) -> list[str]:
+        return self._all_but(lake, "version-*", self.current_folders(lake))
+
+    def upsert(
+        self, lake: Lakehouse, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Merge rows in; `combine` reduces the stored and the new rows of each key to one."""
+        touched = changes.select(*self.key).distinct()
+        stored = join_on(self.read(lake), touched, self.key, "left_semi")
+        self._add_layer(lake, self._as_layer(combine(stored.unionByName(changes))))
+
+    def replace_keys(self, lake: Lakehouse, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete all rows of the given keys and insert `rows`, which belong to those keys."""
+        layer = self._as_layer(rows)
+        if self.current_folders(lake):
+            markers = keys.select(*self.key, F.lit(True).alias("is_marker"))
+            layer = layer.unionByName(markers, allowMissingColumns=True)
+        self._add_layer(lake, layer)
+
+    def publish(self, lake: Lakehouse) -> None:
+        """Make the table as it is now queryable by its name in SQL."""
+        layers = [f"parquet.`{self._path(lake, name)}`" for name in self.current_folders(lake)]
+        if not layers:
+            self._publish_files(lake, None)
+            return
+        columns = ", ".join(self.fields.names)
+        rows = f"SELECT {columns} FROM ({self._last_per_key(layers)}) WHERE NOT is_marker"
+        publish_view(lake, self.name, rows)
+
+    def _as_layer(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.fields.names, F.lit(False).alias("is_marker"))
+
+    def _add_layer(self, lake: Lakehouse, rows: DataFrame) -> None:
+        layers = [*self.current_folders(lake), self._write(lake, rows)]
+        if len(layers) > MOST_LAYERS:
+            base, *later = (lake.location(f"{self.folder}/{name}").size() for name in layers)
+            kept = layers[:1] if sum(later) < BASE_FOLD_SHARE * base else []
+            layers = [*kept, self._write(lake, self._read(lake, layers[len(kept) :]))]
+        lake.journal(self.folder).record(layers=layers)
+
+    def _write(self, lake: Lakehouse, rows: DataFrame) -> str:
+        version = _new_version()
+        rows.select(*self.fields.names, "is_marker").write.parquet(self._path(lake, version))
+        return version
+
+    def _read(self, lake: Lakehouse, layers: Sequence[str]) -> DataFrame:
+        reader = lake.spark.read.schema(f"{self.schema}, is_marker boolean")
+        base, *later = (
+            reader.parquet(self._path(lake, name)).withColumn("layer", F.lit(number))
+            for number, name in enumerate(layers)
+        )
+        if not later:
+            return base
+        changes = reduce(DataFrame.union, later)
+        last_layers = changes.groupBy(*self.key).agg(F.max("layer").alias("last_layer"))
+        is_outdated = F.col("layer") < F.col("last_layer")
+        return join_on(base.union(changes), last_layers, self.key, "left_anti", is_outdated)
+
+    def _last_per_key(self, layers: Sequence[str]) -> str:
+        """What `_read` does, as the text that a view needs."""
+        base, *later = (f"SELECT *, {n} AS layer FROM {name}" for n, name in enumerate(layers))
+        if not later:
+            return base
+        changes, key = " UNION ALL ".join(later), ", ".join(self.key)
+        same_key = " AND ".join(f"stored.{name} <=> last.{name}" for name in self.key)
+        return f"""
+            SELECT * FROM ({base} UNION ALL {changes}) AS stored
+            ANTI JOIN (SELECT {key}, max(layer) AS layer FROM ({changes}) GROUP BY {key}) AS last
+            ON {same_key} AND stored.layer < last.layer"""
+
+    def _path(self, lake: Lakehouse, layer: str) -> str:
+        return lake.path(f"{self.folder}/{layer}")
+
+
+@dataclass(frozen=True)
+class DerivedTable(CuratedTable):
+    """A table that is worked out on reading, by a `query` that names its `inputs` in braces."""
+
+    query: str
+    inputs: tuple[CuratedTable, ...]
+
+    def read(self, lake: Lakehouse) -> DataFrame:
+        return lake.spark.sql(self.query, **{table.name: table.read(lake) for table in self.inputs})
+
+    def superseded_folders(self, lake: Lakehouse) -> list[str]:
+        return [folder for table in self.inputs for folder in table.superseded_folders(lake)]
+
+    def publish(self, lake: Lakehouse) -> None:
+        for table in self.inputs:
+            table.publish(lake)
+        names = {table.name: f"`{lake.database}`.{table.name}" for table in self.inputs}
+        publish_view(lake, self.name, self.query.format(**names))
+
+
+def _new_version() -> str:
+    return f"version-{uuid.uuid4().hex}"

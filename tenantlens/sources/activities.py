@@ -1,5 +1,7 @@
 """Activities: the audit log, in which the same activity may be delivered more than once."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from tenantlens.functions.text import user_name
 from tenantlens.functions.times import utc_day
 from tenantlens.operators.documents import with_json_object
 from tenantlens.sources.schemas import ACTIVITY_DETAILS
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
+
+# Set on the column `activity_id` where each activity is known to have one row.
+WITHOUT_COPIES = "without_copies"
 
 
 def normalize_activities(log: DataFrame) -> DataFrame:
@@ -18,21 +23,35 @@ def normalize_activities(log: DataFrame) -> DataFrame:
     )
 
 
-def read_activities(spark: SparkSession, source_dir: str, *required: str) -> DataFrame:
+def read_log(spark: SparkSession, source: Source, *required: str) -> DataFrame:
     """The normalised log, copies included, without the rows that lack a `required` column."""
-    activities = normalize_activities(read_source(spark, source_dir, "activity_log"))
-    for name in required:
-        activities = activities.where(F.col(name).isNotNull())
-    return activities
+    return _having(normalize_activities(read_source(spark, source, "activity_log")), required)
+
+
+def read_activities(spark: SparkSession, source: Source, *required: str) -> DataFrame:
+    """The source's curated `activities` if it has them, and otherwise its log, as `read_log`."""
+    if isinstance(source, Mapping) and "activities" in source:
+        curated = source["activities"].withMetadata("activity_id", {WITHOUT_COPIES: True})
+        return _having(curated, required)
+    return read_log(spark, source, *required)
 
 
 def once_each(activities: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """One row per activity. Only its id and the given columns are read and shuffled."""
-    return activities.select("activity_id", *columns).distinct()
+    """One row per activity, with its id and the given columns. Curated ones need no shuffle."""
+    narrowed = activities.select("activity_id", *columns)
+    is_curated = activities.schema["activity_id"].metadata.get(WITHOUT_COPIES)
+    return narrowed if is_curated else narrowed.distinct()
 
 
-def with_details(activities: DataFrame) -> DataFrame:
-    """Replace the JSON `details` by its typed fields, which are null if the text is damaged."""
+def with_details(activities: DataFrame, only_if: Column | None = None) -> DataFrame:
+    """Replace the JSON `details` by its typed fields, which are null if the text is damaged.
+
+    `only_if` spares the parsing of other rows. Curated activities have the fields already.
+    """
+    if "details" not in activities.columns:
+        return activities
+    if only_if is not None:
+        activities = activities.withColumn("details", F.when(only_if, F.col("details")))
     parsed = with_json_object(activities, "details", ACTIVITY_DETAILS, "parsed")
     fields = {
         "client": F.col("parsed.client"),
@@ -45,3 +64,9 @@ def with_details(activities: DataFrame) -> DataFrame:
 def has_failed() -> Column:
     """Whether the activity is known to have failed; an unknown outcome is no failure."""
     return F.col("succeeded").eqNullSafe(False)
+
+
+def _having(activities: DataFrame, required: Iterable[str]) -> DataFrame:
+    for name in required:
+        activities = activities.where(F.col(name).isNotNull())
+    return activities

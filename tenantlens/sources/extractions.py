@@ -11,16 +11,16 @@ from tenantlens.operators.documents import with_json_object
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import first_per_key
 from tenantlens.sources.schemas import EXTRACT_ENTRIES
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 EXTRACTION = ["tenant_id", "extracted_at"]
 ENTRY_ORDER = ["page_id", "position"]
 SYNC_TIME_FORMAT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
-def read_pages(spark: SparkSession, source_dir: str, extract_name: str) -> DataFrame:
+def read_pages(spark: SparkSession, source: Source, extract_name: str) -> DataFrame:
     """The unparsed pages of one extract."""
-    pages = read_source(spark, source_dir, "extract_pages")
+    pages = read_source(spark, source, "extract_pages")
     return pages.where(F.col("extract_name") == extract_name)
 
 
@@ -52,9 +52,9 @@ def pages_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     return join_on(pages, chosen, EXTRACTION, "left_semi")
 
 
-def read_current_pages(spark: SparkSession, source_dir: str, extract_name: str) -> DataFrame:
+def read_current_pages(spark: SparkSession, source: Source, extract_name: str) -> DataFrame:
     """The parsed pages of each tenant's newest sound extraction."""
-    pages = read_pages(spark, source_dir, extract_name)
+    pages = read_pages(spark, source, extract_name)
     current = newest_sound_extractions(parse_extract_pages(pages, extract_name))
     return parse_extract_pages(pages_of(pages, current), extract_name)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import ColumnOrName
 from tenantlens.functions.text import user_name
+from tenantlens.operators.history import as_of_join, versions
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import first_per_key, last_per_key
 
@@ -21,6 +22,17 @@ def snapshots(extracts: DataFrame, key: str, *values: ColumnOrName) -> DataFrame
     return last_per_key(extracts, [key, "extracted_at"], ["record_id"], values)
 
 
+def history(extracts: DataFrame, key: str, *tracked: str) -> DataFrame:
+    """Each key's `versions`, which the `tracked` columns tell apart."""
+    return versions(snapshots(extracts, key, *tracked), key, "extracted_at", tracked)
+
+
+def with_capacity(activities: DataFrame, workspace_extracts: DataFrame) -> DataFrame:
+    """Add the `capacity_id` that hosted each activity's workspace at its `created_at`."""
+    placements = history(workspace_extracts, "workspace_id", "capacity_id")
+    return as_of_join(activities, placements, "workspace_id", "created_at")
+
+
 def is_active() -> Column:
     """Whether a workspace or capacity is in service; never null."""
     return F.col("state").eqNullSafe("Active")
@@ -45,6 +57,13 @@ def artifact_elements(scans: DataFrame) -> DataFrame:
     return elements.select(*kept, "position", "artifact.*").where(F.col("artifact_id").isNotNull())
 
 
+def lineage_edges(elements: DataFrame) -> DataFrame:
+    """Distinct rows (source, target) in which the artifact `target` reads the id `source`."""
+    source = F.explode("upstream_ids").alias("source")
+    reads = elements.select(source, F.col("artifact_id").alias("target"))
+    return reads.where(F.col("source") != F.col("target")).distinct()
+
+
 def distinct_artifacts(scans: DataFrame) -> DataFrame:
     """One row per artifact, given one scan per workspace; of repeats the first element counts."""
     elements = artifact_elements(scans)

@@ -22,9 +22,9 @@ CONNECTION_FIELDS = {
 }
 
 
-def parse_manifests(downloads: DataFrame) -> DataFrame:
+def parse_manifests(downloads: DataFrame, data_type: str = MANIFEST) -> DataFrame:
     """Add `manifest`, the typed body, and `readable`: it is a JSON object with a list of items."""
-    parsed = with_json_object(downloads, "body", MANIFEST, "manifest")
+    parsed = with_json_object(downloads, "body", data_type, "manifest")
     return parsed.withColumn("readable", F.col("manifest.items").isNotNull())
 
 
@@ -41,20 +41,16 @@ def manifest_items(manifests: DataFrame, *carried: str) -> DataFrame:
     return items.select(*kept, "item_pos", *_item_columns(F.col("item")))
 
 
-def join_items(manifests: DataFrame, facts: DataFrame, *carried: str) -> DataFrame:
-    """`manifest_items` with the other columns of `facts`, which has one row for every item.
-
-    The facts are joined manifest by manifest, so the bulky definitions are shuffled once at most,
-    and then lie ready for any further join on `deploy_id`.
-    """
-    kept = ["deploy_id", *carried]
-    fact = F.struct("item_pos", *facts.drop(*ITEM).columns)
-    in_order = facts.groupBy("deploy_id").agg(F.sort_array(F.collect_list(fact)).alias("facts"))
-    # An inner join could broadcast the manifests, whose compressed size understates them.
-    items = manifests.join(in_order, "deploy_id", "left").select(
-        *kept, F.inline(F.arrays_zip("items", "facts")).alias("item", "fact")
+def whole_items(landed_manifests: DataFrame) -> DataFrame:
+    """`manifest_items` with the `workspace_id`, and each item's own JSON as `document`."""
+    kept = ["deploy_id", "workspace_id"]
+    both = F.posexplode(F.arrays_zip("items", "documents")).alias("item_pos", "both")
+    return landed_manifests.select(*kept, both).select(
+        *kept,
+        "item_pos",
+        *_item_columns(F.col("both.items")),
+        F.col("both.documents").alias("document"),
     )
-    return items.select(*kept, "fact.*", *_item_columns(F.col("item")))
 
 
 def _item_columns(item: Column) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.times import MICROS_PER_SECOND, micros_between
 from tenantlens.operators.picks import last_per_key
 from tenantlens.sources.inventory import EXTRACT_ORDER
-from tenantlens.sources.tables import read_source
+from tenantlens.sources.tables import Source, read_source
 
 RUN_KEY = ["artifact_id", "started_at"]
 COMPLETED = "Completed"
@@ -24,9 +24,9 @@ def refresh_runs(extracts: DataFrame, *values: str) -> DataFrame:
     return last_per_key(run_sightings(extracts), RUN_KEY, EXTRACT_ORDER, values)
 
 
-def read_runs(spark: SparkSession, source_dir: str, *values: str) -> DataFrame:
+def read_runs(spark: SparkSession, source: Source, *values: str) -> DataFrame:
     """`refresh_runs` of the source's extracts."""
-    return refresh_runs(read_source(spark, source_dir, "refreshable_extracts"), *values)
+    return refresh_runs(read_source(spark, source, "refreshable_extracts"), *values)
 
 
 def decided_runs(runs: DataFrame) -> DataFrame:

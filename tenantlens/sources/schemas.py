@@ -48,18 +48,20 @@ TABLES = {
 
 _SQL_ENDPOINT = "struct<connectionString string, id string>"
 
-MANIFEST = f"""struct<
+MANIFEST_ITEM = """struct<
+    org_id string, displayName string, type string,
+    definition struct<parts array<struct<payload string>>>
+>"""
+
+MANIFEST_HEADER = f"""
     old_workspace string,
     connections struct<
         conn_pbi_service_api_admin_old string, conn_fabric_service_api_admin_old string
     >,
-    items array<struct<
-        org_id string, displayName string, type string,
-        definition struct<parts array<struct<payload string>>>
-    >>,
     sqlEndPointProperties {_SQL_ENDPOINT},
-    table_definitions array<struct<`table` string, create_sql string>>
->"""
+    table_definitions array<struct<`table` string, create_sql string>>"""
+
+MANIFEST = f"struct<{MANIFEST_HEADER}, items array<{MANIFEST_ITEM}>>"
 
 LISTING_PAGE = f"""struct<
     value array<struct<

@@ -1,5 +1,7 @@
 """Reading the input tables."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +12,19 @@ from tenantlens.sources.schemas import TABLES
 # stops the job: it has no id under which it could be set aside.
 SOURCE_FORMATS = {"parquet": {}, "json": {**STRICT_JSON, "mode": "FAILFAST", "timeZone": "UTC"}}
 
+# Where a job finds its input: a folder of files, or DataFrames by the names of their tables.
+Source = str | Mapping[str, DataFrame]
+
 
-def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The file or folder `<table>.parquet`, or else `<table>.json`, with its declared schema."""
+def read_source(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table of the source. In a folder it is `<table>.parquet` or else `<table>.json`."""
+    if isinstance(source, Mapping):
+        return source[table]
     for file_format, options in SOURCE_FORMATS.items():
-        path = f"{source_dir}/{table}.{file_format}"
+        path = f"{source}/{table}.{file_format}"
         try:
             return spark.read.load(path, file_format, TABLES[table], **options)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-    raise FileNotFoundError(f"{source_dir} has neither {table}.parquet nor {table}.json")
+    raise FileNotFoundError(f"{source} has neither {table}.parquet nor {table}.json")

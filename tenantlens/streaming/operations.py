@@ -1,22 +1,17 @@
 """Following long-running operations from a stream of service calls."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantlens.plans.deployment.replies import deciding_polls, operation_outcomes, operation_polls
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.tables import MergedTable
+from tenantlens.sinks.tables import KeyedTable
 from tenantlens.streaming.feed import Feed
 
-# Deployments that run at the same time tend to have neighbouring ids. They are stored in blocks of
-# 2^10, so that a micro-batch rewrites the parts of those under way and leaves the finished ones.
-BLOCK_BITS = 10
-
-DECIDING_POLLS = MergedTable(
+DECIDING_POLLS = KeyedTable(
     "deciding_polls",
     """deploy_id bigint, operation_id bigint, called_at timestamp, call_id bigint, status string,
-    result_id string, deploy_block bigint""",
-    divided_by="deploy_block",
+    result_id string""",
+    key=("deploy_id", "operation_id"),
 )
 
 
@@ -35,9 +30,7 @@ class OperationFeed(Feed):
         return rows.drop("target_name", "item_pos", "status_code")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        block = F.shiftright("deploy_id", BLOCK_BITS)
-        polls = operation_polls(batch).withColumn("deploy_block", block)
-        DECIDING_POLLS.upsert(self.lake, polls, deciding_polls)
+        DECIDING_POLLS.upsert(self.lake, operation_polls(batch), deciding_polls)
 
     def result(self) -> DataFrame:
         return operation_outcomes(DECIDING_POLLS.read(self.lake))

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.plans.loads.scans import SCANNED_WORKSPACES, merge_scans
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.tables import MergedTable
+from tenantlens.sinks.tables import KeyedTable
 from tenantlens.sources.inventory import EXTRACT_ORDER, artifact_list, distinct_artifacts
 from tenantlens.streaming.feed import Feed
 
 INVENTORY_SCANS = replace(SCANNED_WORKSPACES, name="inventory_scans")
-INVENTORY = MergedTable(
+INVENTORY = KeyedTable(
     "artifact_inventory",
     """workspace_id string, artifact_id string, tenant_id bigint, scanned_at timestamp,
     artifact_type string, display_name string, modified_at timestamp""",
-    divided_by="workspace_id",
+    key=("workspace_id",),
 )
 
 

@@ -3,17 +3,21 @@
 import base64
 import json
 import math
+import re
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,6 +101,19 @@ def record(record_id: int, day: float = 0, **fields: object) -> dict:
     return {"record_id": record_id, "tenant_id": 1, "extracted_at": at(day)} | fields
 
 
+def refresh(
+    record_id: int, model: str, start: float, end: float, status: str = "Completed", **fields
+) -> dict:
+    """An extract row that shows a run from hour `start` to hour `end`."""
+    run = {"started_at": at(hours=start), "ended_at": at(hours=end), "status": status} | fields
+    return record(record_id, artifact_id=model, capacity_id="c", last_refresh=run)
+
+
+def extract_page(page_id: int, day: float, extract_name: str, *entries: dict) -> dict:
+    header = {"page_id": page_id, "tenant_id": 1, "extracted_at": at(day)}
+    return header | {"extract_name": extract_name, "body": json.dumps({"value": entries})}
+
+
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(TABLES[table]))
@@ -125,6 +142,13 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def content_of(table: DataFrame) -> list[dict]:
+    """The rows of a curated table without what depends on how the loads were cut into runs."""
+    if "sketch" in table.columns:
+        table = table.withColumn("sketch", F.hll_sketch_estimate("sketch"))
+    return dicts(table.drop("load_run", "last_increment"))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or these columns of them, in ascending order with nulls first."""
     chosen = rows.select(*columns) if columns else rows
@@ -164,6 +188,31 @@ def check_together(request, check: Callable[[str], None]) -> dict[str, Future]:
         return {name: pool.submit(check, name) for name in names}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan pairs no rows blindly, and runs no Python row by row."""
+    found = re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(rows))
+    assert not found, f"the plan has a {found[0]} step"
+
+
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], None]):
+    """Show `inspect` every DataFrame that a job is about to write."""
+    writer = ClassicDataFrame.write
+
+    def inspected(rows: DataFrame):
+        inspect(rows)
+        return writer.fget(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(inspected)):
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]):
     before = {name: spark.conf.get(name, None) for name in settings}

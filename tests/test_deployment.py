@@ -4,23 +4,13 @@ from datetime import date
 import pytest
 
 from tenantlens import queries
-from tenantlens.operators.graphs import CHAIN_NODES
 from tenantlens.plans.deployment.connections import CONNECTION_NAMES, ServiceAddress
 from tenantlens.plans.deployment.job import MISSING_TABLES, Deployment
-from tenantlens.plans.deployment.rewriting import FOLDED_PAIRS, SEARCH_PASSES
 from tenantlens.plans.deployment.tables import REGION_LOOKUP, create_defined_tables
 from tenantlens.sinks.catalog import list_columns, overwrite_table, read_table
+from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.manifests import read_manifests, table_definitions
-from tests.support import (
-    call,
-    encoded,
-    guid,
-    item,
-    listing_page,
-    manifest,
-    session_settings,
-    tuples,
-)
+from tests.support import call, encoded, guid, item, listing_page, manifest, tuples
 
 # The addresses are made up for the tests.
 ADDRESSES = {
@@ -93,9 +83,9 @@ def test_a_deployment_writes_every_request_and_sets_the_rest_aside(lake, upgrade
     assert tuple(parameter["value"] for parameter in parameters) == ADDRESSES[CONNECTION_NAMES[1]]
 
     assert [(request["item_pos"], request["route"]) for request in requests["items"]] == [
-        (0, "workspaces/target/items"),
+        (0, "workspaces/target/items/"),
         (1, "workspaces/target/items/new-sm/updateDefinition"),
-        (2, "workspaces/target/items"),
+        (2, "workspaces/target/items/"),
     ]
     assert requests["items"][1]["body"]["definition"]["parts"] == [
         {"payload": encoded("target new-conn new-lake old-sm")},
@@ -134,9 +124,22 @@ def test_a_stopped_deployment_resumes_and_a_second_run_changes_nothing(
     assert read_table(lake, REGION_LOOKUP).count() == 1
 
 
-@pytest.mark.parametrize("folded_pairs", [0, 100])
-def test_replacements_chain_and_may_join_up_with_the_text_around_them(spark, source, folded_pairs):
-    links = SEARCH_PASSES + 2
+def test_a_manifest_that_arrives_before_a_resume_waits_for_the_next_run(lake, source, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    releases = [manifest(deploy_id, [item("a", "A")]) for deploy_id in (1, 2)]
+    deployment = Deployment(lake, source(manifests=releases[:1]), ADDRESSES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Deployment, "resolve_connections", stop)
+        deployment.run()
+    source(manifests=releases)
+    assert tuples(deployment.run(), "deploy_id", "outcome") == [(1, "install")]
+    assert tuples(deployment.run(), "deploy_id", "outcome") == [(1, "install"), (2, "install")]
+
+
+def test_replacements_chain_and_may_join_up_with_the_text_around_them(spark, source):
+    links = 10
     pairs = [(f"<{step}>", f"<{step + 1}>") for step in range(links)] + [("x", "b"), ("abc", "!")]
     items = [item(old_id, old_id) for old_id, _ in pairs]
     items += [item("own", "A", "<0> own later"), item("later", "B", "axc ABC"), item(None, "C", "")]
@@ -147,8 +150,7 @@ def test_replacements_chain_and_may_join_up_with_the_text_around_them(spark, sou
             for position, new_id in enumerate([*dict(pairs).values(), "OWN", "LATER"])
         ],
     )
-    with session_settings(spark, {FOLDED_PAIRS.setting: folded_pairs}):
-        deployed = tuples(queries.deploy_items(spark, source_dir), "item_pos", "payload")
+    deployed = tuples(queries.deploy_items(spark, source_dir), "item_pos", "payload")
     expected = [f"<{links}> own later", "! ABC", ""]
     assert [payload for _, payload in deployed[-3:]] == list(map(encoded, expected))
 
@@ -211,13 +213,22 @@ def test_tables_are_created_once_and_only_from_valid_definitions(spark, lake, so
     assert read_table(lake, "kept").count() == 1
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_a_long_chain_of_pages_is_followed_against_the_order_of_fetching(spark, source, limit):
+def test_an_empty_table_keeps_its_columns_in_a_new_catalog(spark, lake, source):
+    def create(target, columns):
+        definition = {"table": "t", "create_sql": f"CREATE TABLE t ({columns})"}
+        source_dir = source(manifests=[manifest(1, [], table_definitions=[definition])])
+        return create_defined_tables(target, table_definitions(read_manifests(spark, source_dir)))
+
+    reopened = Lakehouse(spark, lake.root, f"{lake.database}_new")
+    assert (create(lake, "x INT"), create(reopened, "y STRING")) == (["t"], [])
+    assert tuples(list_columns(reopened)) == [("t", 0, "x", "int")]
+
+
+def test_a_long_chain_of_pages_is_followed_against_the_order_of_fetching(spark, source):
     tokens = [None, *map(str, range(1, 70)), "30"]
     pages = [listing_page(-n, "tables", [], tokens[n], tokens[n + 1]) for n in range(70)]
     source_dir = source(listing_pages=[*pages, listing_page(1, "tables", [], "stranded", "5")])
-    with session_settings(spark, {CHAIN_NODES.setting: limit}):
-        walked = queries.listing_chain_order(spark, source_dir)
+    walked = queries.listing_chain_order(spark, source_dir)
     walk = tuples(walked, "chain_pos", "page_id", "ending")
     assert walk == [(None, 1, None), *[(n, -n, None) for n in range(69)], (69, -69, "loop")]
 
@@ -261,10 +272,15 @@ def test_only_existing_tables_with_a_changed_definition_have_drifted(spark, sour
     existing = [{"name": "same"}, {"name": "changed"}]
     source_dir = source(
         manifests=[
-            release(1, same="v1", changed="v1", dropped="v1"),
-            release(2, same="v1", changed="v2", dropped="v2"),
+            release(1, same="CREATE TABLE t (x INT)", changed="v1", dropped="v1"),
+            release(2, same="create table `t`(\n x  int );", changed="v2", dropped="v2"),
+            release(3, dropped="v2"),
+            release(4, dropped="v1"),
+        ],
+        listing_pages=[
+            listing_page(1, "tables", existing, deploy_id=2),
+            *[listing_page(n, "tables", [{"name": "dropped"}], deploy_id=n) for n in (3, 4)],
         ],
-        listing_pages=[listing_page(1, "tables", existing, deploy_id=2)],
     )
     drifted = tuples(queries.table_definition_drift(spark, source_dir))
-    assert drifted == [(2, "changed", 1, "v1", "v2")]
+    assert drifted == [(2, "changed", 1, "v1", "v2"), (4, "dropped", 2, "v2", "v1")]

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from tenantlens import queries
-from tenantlens.plans.reports.adoption import USER_SKETCHES, add_user_sketches
+from tenantlens.plans.loads.summaries import USER_SKETCHES, add_user_sketches
 from tenantlens.plans.reports.refreshes import QUANTILES
 from tenantlens.sources.activities import read_activities
 from tenantlens.sql import equivalent_sql

@@ -96,6 +96,7 @@ def test_only_one_well_formed_json_object_is_parsed(spark):
     damaged = [None, "", "null", "5", '[{"n":1}]', '{"n":1,"s":"cu', '{"n":1,}', "{'n':1}"]
     damaged += ['{"n":1} x', '{"n":1}}', '{"n":1}]', '{"n":1}]}', '{"n":1},{"n":2}', '{"n":tru}']
     damaged += ['{"n":1,"x":NaN}', '{"s":"a\nb"}', '{"s":"\\x"}', '{"n":1}{"n":2}']
+    damaged += ['{"n":1}],"x":[1', '{"n":1},{"envelope seal":""}]}', '{"n":"x"}],"content":[{}']
     rows = spark.createDataFrame([(text,) for text in [*sound, *damaged]], "text string")
     parsed = with_json_object(rows, "text", "struct<n bigint, s string>", "document")
     assert {row["text"]: row["document"] for row in dicts(parsed)} == sound | dict.fromkeys(damaged)

@@ -111,3 +111,11 @@ def test_planted_incidents_rank_first_and_steady_heavy_use_does_not(spark, sourc
         (1, "user3", at(12).date(), "exports"),
         (2, "user7", at(20).date(), "foreign_workspaces"),
     ]
+
+
+def test_every_flagged_day_is_ranked(spark, sample_dir):
+    ranked = queries.unusual_user_days(spark, sample_dir, min_score=1.5).toPandas()
+    assert ranked.place.max() > 100
+    for _, days in ranked.sort_values("place").groupby("tenant_id"):
+        assert days.place.tolist() == list(range(1, len(days) + 1))
+        assert days.score.is_monotonic_decreasing

@@ -5,10 +5,14 @@ from collections import defaultdict
 
 import pytest
 
-from tenantlens.operators.graphs import LINK_PARTNERS
-from tenantlens.operators.reach import HUB_DEGREE
-from tenantlens.plans.reports.lineage import lineage_impact, workspace_dependency_groups
-from tests.support import assert_same_rows, dicts, read_rows, record, session_settings
+from tenantlens.operators import graphs, reach
+from tenantlens.plans.reports.lineage import (
+    guest_source_exposure,
+    lineage_impact,
+    workspace_dependency_groups,
+)
+from tenantlens.sinks.scratch import materialize
+from tests.support import activity, assert_same_rows, dicts, read_rows, record, tuples
 
 
 def current_elements(source_dir):
@@ -103,12 +107,44 @@ def test_on_a_long_chain_and_a_circle(spark, source):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_with_hubs_and_widely_shared_artifacts(spark, source, seed):
+def test_with_hubs_and_widely_shared_artifacts(spark, source, monkeypatch, seed):
     generator = random.Random(seed)
     pool = [*range(70), *[0, 1, 2] * 8]
     workspaces = [
         {generator.choice(pool): generator.choices(pool, k=generator.randrange(3)) for _ in "ab"}
         for _ in range(60)
     ]
-    with session_settings(spark, {HUB_DEGREE.setting: 4, LINK_PARTNERS.setting: 1}):
-        assert_both_reports(spark, source(workspace_scans=scans_of(*workspaces)))
+    monkeypatch.setattr(reach, "HUB_GROWTH", seed)
+    monkeypatch.setattr(graphs, "NARROW_SIDE", 1)
+    assert_both_reports(spark, source(workspace_scans=scans_of(*workspaces)))
+
+
+def test_a_bottleneck_stores_rows_in_proportion_to_the_graph(spark, source, monkeypatch):
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    fan, sizes = range(50), []
+    leaves = [{f"in{a}.{b}": [] for b in fan} for a in fan]
+    inputs = [{f"in{a}": list(leaves[a]), **leaves[a]} for a in fan]
+    outputs = [{f"out{a}": ["neck"], **{f"out{a}.{b}": [f"out{a}"] for b in fan}} for a in fan]
+    neck = {"neck": [f"in{a}" for a in fan]}
+    source_dir = source(workspace_scans=scans_of(*inputs, neck, *outputs))
+    monkeypatch.setattr(reach, "materialize", counted)
+    assert_same_rows(dicts(lineage_impact(spark, source_dir)), searched_impact(source_dir))
+    assert sum(sizes) < 5 * 5101
+
+
+def test_a_guest_sees_the_sources_at_the_end_of_a_long_chain(spark, source):
+    chain = {step: [step - 1] for step in range(40)}
+    shared, private = scans_of({"report": [39], "board": ["report"]}, chain)
+    shared["members"] = [{"user_id": " Gil", "user_type": "Guest"}, {"user_id": "staff"}]
+    private["artifacts"][0]["datasources"] = [{"server": "DB"}, {"server": "db"}]
+    shared["artifacts"][1]["datasources"] = [None]
+    exports = [activity(1, user_id="GIL", operation="Export", artifact_id="report")] * 2
+    source_dir = source(workspace_scans=[shared, private], activity_log=exports)
+    assert tuples(guest_source_exposure(spark, source_dir)) == [
+        ("gil", None, None, None, 1, 0, 0),
+        ("gil", None, "db", None, 2, 40, 1),
+    ]

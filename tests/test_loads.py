@@ -4,11 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
-from tenantlens.plans.loads.daily_summary import DAILY_ACTIVITY, summarize_increment
+from tenantlens.plans.loads.daily_summary import summarize_increment
 from tenantlens.plans.loads.inventory import WORKSPACES, WorkspaceLoad
 from tenantlens.plans.loads.job import EXTRACT_LOADS, load_status, run_loads
-from tenantlens.plans.loads.paged import GIT_CONNECTIONS, GitConnectionLoad
+from tenantlens.plans.loads.paged import (
+    GIT_CONNECTIONS,
+    TENANT_SETTINGS,
+    GitConnectionLoad,
+    TenantSettingLoad,
+)
 from tenantlens.plans.loads.scans import ARTIFACTS, DATASOURCES, LINEAGE, MEMBERS, ScanLoad
+from tenantlens.plans.loads.summaries import DAILY_ACTIVITY
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.activities import normalize_activities
 from tenantlens.sources.schemas import TABLES
@@ -17,7 +23,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
-    dicts,
+    content_of,
+    extract_page,
     read_rows,
     record,
     source_frame,
@@ -41,7 +48,7 @@ def test_increments_by_time_end_in_the_same_tables_as_one_load(spark, lake, sour
         for table in load.tables:
             by_name = spark.sql(f"SELECT * FROM {lake.database}.{table.name}")
             expected = table.read(at_once)
-            assert_same_rows(dicts(by_name.drop("load_run")), dicts(expected.drop("load_run")))
+            assert_same_rows(content_of(by_name), content_of(expected))
 
 
 def test_every_activity_is_kept_raw_and_is_either_curated_or_quarantined(lake, source):
@@ -175,9 +182,27 @@ def test_late_pages_complete_or_spoil_an_extraction_loaded_before(lake, source):
         (page(2, 7, "new"), ["new", "other"]),
         (page(3, 7, "late"), ["late", "new", "other"]),
         (page(4, 7) | {"body": None}, ["old", "other"]),
-        (page(5, 14), ["other"]),
+        (page(5, 7, "later still"), ["old", "other"]),
+        (page(6, 14), ["other"]),
     ]:
         pages.append(arrived)
         GitConnectionLoad(lake, source(extract_pages=pages)).run()
         assert [name for (name,) in tuples(GIT_CONNECTIONS.read(lake), "workspace_id")] == connected
-    assert tuples(lake.quarantined("git_connections"), "page_id") == [(4,)]
+    assert tuples(lake.quarantined("git_connections"), "page_id") == [(2,), (3,), (4,), (5,)]
+
+
+def test_a_reloaded_day_loses_its_removed_settings_and_other_days_stay(lake, source):
+    def page(day, **settings):
+        entries = [{"settingName": name, "enabled": on} for name, on in settings.items()]
+        return extract_page(day, day, "tenant_settings", *entries)
+
+    pages = [page(day, A=True, B=True) for day in range(3)]
+    TenantSettingLoad(lake, source(extract_pages=pages)).run()
+    corrected = TenantSettingLoad(lake, source(extract_pages=[page(1, A=False)]))
+    corrected.reload([at(1).date(), at(2).date()])
+    corrected.run()
+    assert tuples(TENANT_SETTINGS.read(lake), "snapshot_date", "setting_name", "enabled") == [
+        (at(0).date(), "A", True),
+        (at(0).date(), "B", True),
+        (at(1).date(), "A", False),
+    ]

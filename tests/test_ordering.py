@@ -1,36 +1,18 @@
-"""Ordered computations against brute force, with no, some and all keys crowded."""
+"""Ordered computations against brute force."""
 
 import random
 from itertools import groupby
 
-import pytest
 from pyspark.sql import functions as F
 
-from tenantlens.operators.history import versions
-from tenantlens.operators.ordering import (
-    KeyOrder,
-    as_of_join,
-    following,
-    key_total,
-    last_known,
-    previous,
-    running_total,
-)
-from tenantlens.operators.skew import Limit, crowded_keys, crowded_values
+from tenantlens.operators.history import as_of_join, versions
+from tenantlens.operators.ordering import KeyOrder, following, key_total, running_total
 from tests.support import assert_same_rows, at, dicts
 
 KEYS = ["hot"] * 6 + [None] * 3 + ["warm", "cold"]
-LIMITS = [Limit("test", rows) for rows in (0, 50, 1000)]
 
 
-def test_only_the_heaviest_keys_are_fetched(spark):
-    rows = spark.createDataFrame([(key,) for key in KEYS], "key string")
-    assert crowded_values(rows, "key", Limit("test", 0, most_keys=2)) == ["hot", None]
-    assert crowded_keys(rows, "key", Limit("test", 6)) is None
-
-
-@pytest.mark.parametrize("limit", LIMITS)
-def test_neighbours_and_folds(spark, limit):
+def test_neighbours_and_folds(spark):
     generator = random.Random(2)
     places = [None, *generator.sample(range(900), 299)]
 
@@ -43,49 +25,39 @@ def test_neighbours_and_folds(spark, limit):
     in_order = sorted(rows, key=lambda row: (str(row[0]), row[1] is not None, row[1]))
     for _, members in groupby(in_order, lambda row: row[0]):
         members = list(members)
-        amounts, notes = [row[2] for row in members], [None, *[row[3] for row in members], None]
-        for index, row in enumerate(members):
-            known = [None, *[note for note in notes[: index + 2] if note is not None]]
-            totals = sum(amounts[: index + 1]), sum(amounts)
-            expected.append((*row, notes[index], notes[index + 2], *totals, known[-1]))
+        amounts, notes = [row[2] for row in members], [*[row[3] for row in members], None]
+        for number, row in enumerate(members, start=1):
+            expected.append((*row, notes[number], sum(amounts[:number]), sum(amounts)))
 
     frame = spark.createDataFrame(rows, "key string, place int, amount int, note int")
-    crowded = crowded_keys(frame, "key", limit)
-    annotated = KeyOrder(["key"], ["place"], F.floor(F.col("place") / 25), crowded).annotate(
-        frame,
-        before=previous("note"),
-        after=following("note"),
-        so_far=running_total("amount"),
-        total=key_total("amount"),
-        known=last_known("note"),
+    annotated = KeyOrder(["key"], ["place"], F.floor(F.col("place") / 25)).annotate(
+        frame, after=following("note"), so_far=running_total("amount"), total=key_total("amount")
     )
     assert_same_rows(dicts(annotated), expected)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_as_of_join(spark, limit):
+def test_as_of_join(spark):
     generator = random.Random(3)
 
     def moment():
-        return generator.choice(KEYS), at(seconds=20 * generator.randrange(90))
+        return generator.choice(KEYS), at(hours=3 * generator.randrange(90))
 
-    events = [(number, *moment()) for number in range(300)]
+    events = [*[(number, *moment()) for number in range(300)], (-1, "hot", at(days=100_000))]
     states = {moment(): generator.choice([None, 1, 2, 3]) for _ in range(40)}
-    expected = []
+    expected = [(-2, "hot", None, None)]
     for number, key, time in events:
-        earlier = [since for owner, since in states if owner == key and since <= time]
+        earlier = [since for owner, since in states if key and owner == key and since <= time]
         expected.append((number, key, time, states[key, max(earlier)] if earlier else None))
 
-    left = spark.createDataFrame(events, "number int, key string, time timestamp")
+    left = spark.createDataFrame([*events, (-2, "hot", None)], "n int, key string, time timestamp")
     right = spark.createDataFrame(
         [(*when, value) for when, value in states.items()], "key string, time timestamp, value int"
     )
-    joined = as_of_join(left, right, "key", "time", crowded_keys(left, "key", limit))
+    joined = as_of_join(left, versions(right, "key", "time", ["value"]), "key", "time")
     assert_same_rows(dicts(joined), expected)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_versions(spark, limit):
+def test_versions(spark):
     generator = random.Random(4)
     times = [at(seconds=7 * step) for step in range(300)]
     rows = [(generator.choice(KEYS), time, generator.choice([None, 1, 1, 1])) for time in times]
@@ -99,5 +71,4 @@ def test_versions(spark, limit):
             expected.append((key, number, value, start, end, len(run)))
 
     frame = spark.createDataFrame(rows, "key string, time timestamp, value int")
-    found = versions(frame, "key", "time", ["value"], crowded_keys(frame, "key", limit))
-    assert_same_rows(dicts(found), expected)
+    assert_same_rows(dicts(versions(frame, "key", "time", ["value"])), expected)

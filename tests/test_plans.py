@@ -6,19 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens import queries
+from tenantlens.operators.documents import SEAL
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.ordering import KeyOrder, previous, running_total
-from tenantlens.operators.skew import Limit, crowded_keys
-from tenantlens.plans.deployment.rewriting import rewrite_in_order
-from tenantlens.sources.inline import inline_table
-from tenantlens.sources.manifests import join_items, read_manifests, with_text
-from tests.support import check_together, item, manifest, session_settings, write_source
-
-
-def plan_of(rows):
-    """What `explain("formatted")` prints."""
-    utilities = rows.sparkSession._jvm.PythonSQLUtils
-    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+from tenantlens.operators.ordering import KeyOrder, running_total
+from tenantlens.plans.deployment import items
+from tests.support import (
+    assert_scalable,
+    call,
+    check_together,
+    guid,
+    item,
+    manifest,
+    plan_of,
+    session_settings,
+    watching_writes,
+    write_source,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,18 +30,17 @@ def empty_outcomes(request, spark, tmp_path_factory):
 
     def check(name):
         rows = getattr(queries, name)(spark, empty_dir)
-        plan = plan_of(rows)
-        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
+        assert_scalable(rows)
         if name == "load_all_extracts":
             assert rows.count() == 8
         else:
-            assert "SinglePartition" not in plan
+            assert "SinglePartition" not in plan_of(rows)
             assert rows.count() == 0
 
     return check_together(request, check)
 
 
-@pytest.mark.parametrize("name", queries.__all__)
+@pytest.mark.parametrize("name", queries.QUERIES)
 def test_every_query_takes_empty_tables_and_avoids_unscalable_steps(empty_outcomes, name):
     empty_outcomes[name].result()
 
@@ -46,7 +48,8 @@ def test_every_query_takes_empty_tables_and_avoids_unscalable_steps(empty_outcom
 def test_only_the_needed_listing_is_read_and_each_body_is_parsed_once(spark, source):
     plan = plan_of(queries.deploy_plan(spark, source()))
     assert "EqualTo(listing,items_before)" in plan
-    assert plan.count("from_json(StructField(content") == 2
+    first_fields = re.findall(r"from_json\(StructField\(content,.*?StructField\(([\w ]+)", plan)
+    assert sorted(name for name in first_fields if name != SEAL) == ["old_workspace", "value"]
 
 
 def test_scans_read_only_the_needed_columns_and_nested_fields(spark, source):
@@ -57,21 +60,38 @@ def test_scans_read_only_the_needed_columns_and_nested_fields(spark, source):
     assert not re.search("details|members|datasources|upstream_ids", schemas)
 
 
-@pytest.mark.parametrize("name", ["top_viewed_artifacts", "rebind_attempts", "unusual_user_days"])
+@pytest.mark.parametrize("name", ["top_viewed_artifacts", "rebind_attempts"])
 def test_top_rows_are_chosen_ahead_of_the_shuffle(spark, source, name):
     plan = plan_of(getattr(queries, name)(spark, source()))
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
-def test_definitions_are_shuffled_once_on_their_way_to_being_rewritten(spark, lake, source):
-    source_dir = source(manifests=[manifest(1, [item("a", "A", "text")])])
-    manifests = lake.write_parquet("manifests", read_manifests(spark, source_dir))
-    facts = inline_table(spark, [(1, 0, "b")], "deploy_id bigint, item_pos int, new_id string")
-    pairs = facts.withColumnRenamed("item_pos", "map_pos").withColumn("old_id", F.lit("a"))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = plan_of(rewrite_in_order(with_text(join_items(manifests, facts)), pairs))
-    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
-    assert sum(bool(re.search("items|definition|text", columns)) for columns in shuffled) == 1
+def test_a_cross_join_inside_a_job_that_writes_is_noticed(spark, source, monkeypatch):
+    monkeypatch.setattr(items, "rewrite_in_order", lambda texts, _: texts.crossJoin(spark.range(2)))
+    with watching_writes(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
+        queries.deploy_items(spark, source(manifests=[manifest(1, [item("a", "A")])]))
+
+
+def test_a_large_manifest_is_spread_and_each_text_meets_only_its_own_pairs(spark, source):
+    def note_search(rows):
+        if "known" in rows.columns:
+            placed = rows.withColumn("task", F.spark_partition_id())
+            searches.append(placed.agg(F.count_distinct("task"), F.sum(F.size("known"))).first())
+
+    searches = []
+    source_dir = source(
+        manifests=[manifest(1, [item(guid(n), str(n), guid(n // 2)) for n in range(2000)])],
+        service_calls=[call(n, "item", item_pos=n, result_id=guid(n + 5000)) for n in range(2000)],
+    )
+    with watching_writes(note_search):
+        queries.deploy_items(spark, source_dir)
+    assert searches == [(spark.sparkContext.defaultParallelism, 1999)]
+
+
+def test_activities_are_placed_by_a_join_and_not_by_a_window_over_them(spark, source):
+    plan = plan_of(queries.activity_by_region(spark, source()))
+    windows = re.findall(r"\) Window\nInput \[\d+\]: (.*)", plan)
+    assert windows and not any("created_at" in columns for columns in windows)
 
 
 def skewed_rows(spark):
@@ -94,12 +114,12 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_crowded_key_is_spread_over_the_tasks_of_a_window(spark):
+def test_any_number_of_crowded_keys_is_spread_over_the_tasks_of_a_window(spark):
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        rows = skewed_rows(spark)
-        crowded = crowded_keys(rows, "key", Limit("test", 1000))
-        order = KeyOrder(["key"], ["id"], F.shiftright("id", 8), crowded)
-        annotated = order.annotate(rows, before=previous("id"), total=running_total("id"))
-        placed = annotated.where(F.col("key") == 0).withColumn("task", F.spark_partition_id())
-        sizes = placed.groupBy("task").agg(F.count(F.col("before") + F.col("total"))).collect()
-    assert max(size for _, size in sizes) < 20_000 / 4
+        rows = spark.range(5000 * 40).withColumn("key", F.col("id") % 5000)
+        order = KeyOrder(["key"], ["id"], F.floor(F.col("id") / 10_000))
+        placed = order.annotate(rows, number=running_total(F.lit(1)))
+        tasks = F.count_distinct("task").alias("tasks")
+        keys = placed.withColumn("task", F.spark_partition_id()).groupBy("key")
+        spread = keys.agg(tasks, F.max("number").alias("rows"))
+        assert spread.where("tasks >= 3 AND rows = 40").count() == 5000

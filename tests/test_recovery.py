@@ -11,7 +11,7 @@ from tenantlens.plans.deployment.job import Deployment
 from tenantlens.plans.loads.job import EXTRACT_LOADS
 from tenantlens.sinks.files import Journal
 from tenantlens.sinks.lakehouse import Lakehouse
-from tests.support import assert_matches_sql, assert_same_rows, check_together, dicts
+from tests.support import assert_matches_sql, assert_same_rows, check_together, content_of, dicts
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ def load_outcomes(request, spark, awkward_dir):
         assert_same_rows(dicts(load.read_raw().select(rows.columns)), dicts(rows))
         undisturbed = load.replayed(spark, awkward_dir, runs=1)
         for table in load.tables:
-            got, wanted = (dicts(table.read(each).drop("load_run")) for each in (lake, undisturbed))
-            assert_same_rows(got, wanted)
+            assert_same_rows(content_of(table.read(lake)), content_of(table.read(undisturbed)))
 
     return check_together(request, check)
 

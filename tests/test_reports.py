@@ -1,23 +1,7 @@
 """Reports on cases that are small enough to work out by hand, chosen at their boundaries."""
 
-import json
-
-import pytest
-
 from tenantlens import queries
-from tenantlens.operators.skew import WINDOW_ROWS
-from tests.support import activity, at, record, session_settings, tuples
-
-
-def refresh(record_id, model, start, end, status="Completed", **fields):
-    """An extract row that shows a run from hour `start` to hour `end`."""
-    run = {"started_at": at(hours=start), "ended_at": at(hours=end), "status": status} | fields
-    return record(record_id, artifact_id=model, capacity_id="c", last_refresh=run)
-
-
-def extract_page(page_id, day, extract_name, *entries):
-    header = {"page_id": page_id, "tenant_id": 1, "extracted_at": at(day)}
-    return header | {"extract_name": extract_name, "body": json.dumps({"value": entries})}
+from tests.support import activity, at, extract_page, record, refresh, tuples
 
 
 def test_a_user_leaves_the_weekly_count_after_seven_days(spark, source):
@@ -49,8 +33,7 @@ def test_a_spike_must_exceed_five_times_the_baseline(spark, source):
     assert tuples(spikes) == [("over", at(14).date(), 21, 4.0)]
 
 
-@pytest.mark.parametrize("limit", [1, 5, 100])
-def test_an_activity_belongs_to_the_region_its_workspace_had_at_that_instant(spark, source, limit):
+def test_an_activity_belongs_to_the_region_its_workspace_had_at_that_instant(spark, source):
     moves = [record(1, 1, workspace_id="w", capacity_id="c"), record(2, 3, workspace_id="w")]
     source_dir = source(
         activity_log=[activity(n, day=n // 3) for n in range(12)],
@@ -58,8 +41,7 @@ def test_an_activity_belongs_to_the_region_its_workspace_had_at_that_instant(spa
         capacity_extracts=[record(1, capacity_id="c", region_name="North")],
         region_catalog=[{"region_name": "North", "continent": "Upper"}],
     )
-    with session_settings(spark, {WINDOW_ROWS.setting: limit}):
-        placed = queries.activity_by_region(spark, source_dir)
+    placed = queries.activity_by_region(spark, source_dir)
     days = tuples(placed, "activity_date", "region_name", "activities")
     assert [day[1:] for day in days] == [(None, 3), ("North", 3), ("North", 3), (None, 3)]
 
@@ -91,11 +73,12 @@ def test_a_cancelled_run_neither_extends_nor_breaks_a_streak(spark, source):
 
 
 def test_data_is_stale_from_the_end_of_a_failed_refresh_until_one_completes(spark, source):
-    views = [(1, "report"), (2, "report"), (3, "m"), (4, "other"), (5, "report"), (6, "report")]
-    report = {"artifact_id": "report", "upstream_ids": ["m", "m"]}
+    views = [(1, "report"), (2, "report"), (3, "m"), (4, "other"), (5, "board"), (6, "report")]
+    report = {"artifact_id": "report", "upstream_ids": ["m", "m", "board"]}
+    board = {"artifact_id": "board", "upstream_ids": ["report"]}
     source_dir = source(
         refreshable_extracts=[refresh(1, "m", 0, 2, "Failed"), refresh(2, "m", 4, 6)],
-        workspace_scans=[record(1, workspace_id="w", artifacts=[report])],
+        workspace_scans=[record(1, workspace_id="w", artifacts=[report, board])],
         activity_log=[activity(n, created_at=at(hours=n), artifact_id=seen) for n, seen in views],
     )
     assert tuples(queries.stale_data_views(spark, source_dir)) == [("m", at().date(), 3, 1)]

@@ -8,7 +8,7 @@ from tenantlens.sinks.catalog import attach_tables, overwrite_table, read_table
 from tenantlens.sinks.files import Location
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import SHARED_FOLDER_SETTING, ScratchFolder, staged
-from tenantlens.sinks.tables import AppendedTable, MergedTable
+from tenantlens.sinks.tables import MOST_LAYERS, AppendedTable, KeyedTable, MergedTable
 from tenantlens.sources.inline import inline_table
 from tests.support import at, tuples
 
@@ -46,14 +46,43 @@ def test_a_failed_merge_leaves_the_previous_table(lake, amounts):
 
 
 def test_a_published_table_can_be_emptied(lake, amounts):
-    TOTALS.overwrite(lake, amounts((MONDAY, 1), (TUESDAY, 2)))
+    TOTALS.upsert(lake, amounts((MONDAY, 1), (TUESDAY, 2)), add)
     TOTALS.publish(lake)
     assert tuples(read_table(lake, "totals")) == [(MONDAY, 1), (TUESDAY, 2)]
-    TOTALS.replace_keys(lake, TOTALS.read(lake).select("day"), amounts())
+    TOTALS.replace(lake, amounts(), [MONDAY, TUESDAY])
     TOTALS.publish(lake)
     assert tuples(TOTALS.read(lake)) == tuples(read_table(lake, "totals")) == []
 
 
+def test_small_changes_to_a_keyed_table_leave_its_files_in_use(spark, lake):
+    table = KeyedTable("parts", "id bigint, turn int", key=("id",))
+
+    def replace(keys, kept, turn):
+        rows = inline_table(spark, [(key, turn) for key in kept], table.schema)
+        table.replace_keys(lake, inline_table(spark, zip(keys), "id bigint"), rows)
+
+    replace([], [*range(30_000), None], 0)
+    (base,) = table.current_folders(lake)
+    for turn in range(1, MOST_LAYERS + 3):
+        replace([turn, 0, None], [0, 0, None], turn)
+    table.publish(lake)
+
+    assert table.current_folders(lake)[0] == base and len(table.current_folders(lake)) == 4
+    superseded = table.superseded_folders(lake)
+    assert len(superseded) == MOST_LAYERS
+    assert not any(file.startswith(tuple(superseded)) for file in table.read(lake).inputFiles())
+    expected = [(None, turn), (0, turn), (0, turn), *[(key, 0) for key in range(turn + 1, 30_000)]]
+    assert tuples(table.read(lake)) == tuples(read_table(lake, "parts")) == expected
+
+
+def test_large_changes_are_folded_into_a_new_base(lake, amounts):
+    table = KeyedTable("totals", TOTALS.schema, key=("day",))
+    for _ in range(MOST_LAYERS + 1):
+        table.upsert(lake, amounts((MONDAY, 1)), add)
+    assert len(table.current_folders(lake)) == 1
+    assert tuples(table.read(lake)) == [(MONDAY, MOST_LAYERS + 1)]
+
+
 def test_a_repeated_run_replaces_its_own_rows_only(lake, amounts):
     EVENTS.append(lake, amounts((MONDAY, 1)), 1)
     for _ in range(2):

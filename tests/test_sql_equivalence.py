@@ -5,33 +5,14 @@ from functools import partial
 import pytest
 
 from tenantlens import queries
-from tenantlens.operators.graphs import CHAIN_NODES
-from tenantlens.operators.levels import GRAPH_NODES
-from tenantlens.operators.skew import WINDOW_ROWS
-from tenantlens.plans.deployment.rewriting import FOLDED_PAIRS
 from tenantlens.sql import STATEMENTS
-from tests.support import assert_matches_sql, check_together, session_settings
-
-# The queries with a second plan for crowded keys, and a limit that some keys of the awkward tables
-# exceed while others do not.
-CROWDED_LIMITS = {
-    "activity_by_region": 200,
-    "artifact_changes": 10,
-    "capacity_history": 28,
-    "capacity_unit_hours": 28,
-    "deploy_items": 4,
-    "deploy_waves": 4,
-    "listing_chain_order": 10,
-    "listing_entries": 20,
-    "operation_status": 170,
-    "refresh_concurrency": 100,
-    "refresh_failure_streaks": 75,
-    "refresh_health": 100,
-    "release_changes": 7,
-    "stale_data_views": 100,
-    "tenant_setting_changes": 20,
-    "workspace_history": 30,
-}
+from tests.support import (
+    assert_matches_sql,
+    assert_scalable,
+    check_together,
+    session_settings,
+    watching_writes,
+)
 
 # The loads that can be cut into any number of runs.
 REPLAYED_LOADS = [
@@ -46,16 +27,19 @@ REPLAYED_LOADS = [
 
 
 def compare(spark, source_dir, name, **parameters):
-    assert_matches_sql(getattr(queries, name)(spark, source_dir, **parameters), name, source_dir)
+    rows = getattr(queries, name)(spark, source_dir, **parameters)
+    assert_scalable(rows)
+    assert_matches_sql(rows, name, source_dir)
 
 
 @pytest.fixture(scope="module")
 def sample_outcomes(request, spark, sample_dir):
-    return check_together(request, partial(compare, spark, sample_dir))
+    with watching_writes(assert_scalable):
+        return check_together(request, partial(compare, spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_the_sample_estate(sample_outcomes, name):
+def test_on_the_sample_estate_with_every_write_scalable(sample_outcomes, name):
     sample_outcomes[name].result()
 
 
@@ -70,22 +54,6 @@ def test_on_awkward_rows_in_a_distant_time_zone(awkward_outcomes, name):
     awkward_outcomes[name].result()
 
 
-@pytest.fixture(scope="module")
-def crowded_outcomes(request, spark, awkward_dir):
-    def compare_with_limit(name):
-        session = spark.newSession()
-        for limit in (WINDOW_ROWS, FOLDED_PAIRS, CHAIN_NODES, GRAPH_NODES):
-            session.conf.set(limit.setting, CROWDED_LIMITS[name])
-        compare(session, awkward_dir, name)
-
-    return check_together(request, compare_with_limit)
-
-
-@pytest.mark.parametrize("name", CROWDED_LIMITS)
-def test_with_crowded_keys(crowded_outcomes, name):
-    crowded_outcomes[name].result()
-
-
 @pytest.fixture(scope="module")
 def replayed_outcomes(request, spark, awkward_dir):
     return check_together(request, partial(compare, spark, awkward_dir, runs=4))

@@ -65,7 +65,7 @@ def test_a_ledger_knows_copies_without_opening_what_was_published_earlier(spark,
     assert tuples(enter(2, activity(2, day=1), activity(4, day=2)), "activity_id") == [(4,)]
 
 
-def test_polls_of_new_deployments_leave_the_parts_of_old_ones(spark, lake, source):
+def test_polls_of_new_deployments_leave_the_files_of_old_ones(spark, lake, source):
     def polls(*deploy_ids):
         calls = [call(n, "poll", deploy_id=n, operation_id=n) for n in deploy_ids]
         return source_frame(spark, "service_calls", calls)
@@ -74,5 +74,5 @@ def test_polls_of_new_deployments_leave_the_parts_of_old_ones(spark, lake, sourc
     feed.apply(polls(*range(0, 40_000, 1000)), 0)
     before = set(DECIDING_POLLS.current_folders(lake))
     feed.apply(polls(*range(50_000, 50_100)), 1)
-    assert len(before - set(DECIDING_POLLS.current_folders(lake))) <= 1
+    assert before < set(DECIDING_POLLS.current_folders(lake))
     assert feed.result().count() == 140
