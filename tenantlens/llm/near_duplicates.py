@@ -16,7 +16,7 @@ from tenantlens.llm.batches import text_chunks
 from tenantlens.llm.islands import islands, shared_witnesses, witnesses
 from tenantlens.llm.metric_join import join_regions
 from tenantlens.llm.shingles import fingerprints, shingle_sets
-from tenantlens.llm.tables import DOCUMENT_KEY, join_findings, keyed, settle, without
+from tenantlens.llm.tables import DOCUMENT_KEY, join_findings, keyed, settle, sieved, without
 from tenantlens.operators.graphs import connected_components
 from tenantlens.operators.joins import join_on
 
@@ -106,7 +106,8 @@ def _sets_with_company(texts: DataFrame, classes: DataFrame, width: int, percent
         .where(100 * (F.col("n_shingles") - own) >= percent * F.col("n_shingles"))
         .select("first.doc_id", "first.text_hash", "set_id", "copies")
     )
-    chosen = join_on(texts, candidates, DOCUMENT_KEY, "inner").select("set_id", "copies", "text")
+    suspects = sieved(texts, candidates).where("suspect")
+    chosen = join_on(suspects, candidates, DOCUMENT_KEY, "inner").select("set_id", "copies", "text")
     return settle(
         chosen.distinct().mapInArrow(
             partial(_spell_out, width), "set_id long, copies long, shingles array<long>"

@@ -12,6 +12,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # An id may be null or held by several texts, so findings return to their rows by both of these.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# A sieve has this many words of 64 bits at most, which bounds its broadcast.
+SIEVE_WORDS = 1 << 22
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,6 +28,24 @@ def keyed(docs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *columns)
 
 
+def sieved(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add `suspect` to keyed rows. It is false only if the key is not among the findings.
+
+    A bit per hashed key goes to every task, so that only the suspects' texts need to be shuffled
+    for an exact join. Beyond some hundred million findings, nearly every row is a suspect.
+    """
+    hashed = F.xxhash64(F.col("doc_id").cast("string"), "text_hash")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    sieve = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (
+        rows.withColumn("word", word)
+        .join(F.broadcast(sieve), "word", "left")
+        .withColumn("suspect", F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0)
+        .drop("word", "bits")
+    )
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join on the document key. The documents' own columns stay clear of it in the struct `row`."""
     return join_on(keyed(docs, F.struct("*").alias("row")), findings, DOCUMENT_KEY, how)
