@@ -31,9 +31,7 @@ TOKEN = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6)
 STEM_MARK = "*"
 
-VERDICT = (
-    "toxicity double, passages array<struct<start int, end int, log_odds double, p_value double>>"
-)
+VERDICT = "toxicity double, passages array<struct<start int, end int, log_odds double>>"
 
 
 class Segment(NamedTuple):
@@ -119,11 +117,11 @@ def fit_lexicon(
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, significance: float = 0.001) -> DataFrame:
     """Scan every whole `text`, and add the columns `toxicity` and `passages` to its row.
 
-    `passages` lists each maximal segment that a clean text of this length would hold with a
-    probability of at most `significance`, by code points, end exclusive. `toxicity` lies between
-    0 and 1 and reaches 0.5 exactly if there is such a passage. A null or empty text has the lowest
-    toxicity and no passages. Repeated rows stay, and columns of those two names are replaced.
-    Nothing is shuffled.
+    `passages` lists the maximal segments that, alone or together, a clean text of this length
+    would hold with a probability of at most `significance`, by code points, end exclusive.
+    `toxicity` lies between 0 and 1 and reaches 0.5 exactly if there are any. A null or empty text
+    has the lowest toxicity and no passages. Repeated rows stay, and columns of those two names are
+    replaced. Nothing is shuffled.
     """
     verdict = F.inline(F.array(_verdict(docs.sparkSession, lexicon, significance)))
     return docs.drop("toxicity", "passages").select("*", verdict)
@@ -223,31 +221,26 @@ def _verdicts(lexicon: Lexicon, significance: float, texts: Iterable[str | None]
             for position, token in enumerate(tokens)
             if token[:shortest] in beginnings and (score := lexicon.score(token))
         ]
-        segments = maximal_segments(hits, lexicon.drift)
-        surprises = {segment: lexicon.surprise(segment.score, len(tokens)) for segment in segments}
-        significant = [s for s in segments if _p_value([surprises[s]]) <= significance]
-        evidence = [surprises[s] for s in significant] or sorted(surprises.values())[-1:]
-        places = [match.span() for match in TOKEN.finditer(text)] if significant else []
+        segments = sorted(maximal_segments(hits, lexicon.drift), key=lambda one: -one.score)
+        chances = _chances([lexicon.surprise(segment.score, len(tokens)) for segment in segments])
+        count = max((n for n, chance in enumerate(chances, 1) if chance <= significance), default=0)
+        places = [match.span() for match in TOKEN.finditer(text)] if count else []
         yield {
-            "toxicity": significance / (significance + _p_value(evidence)),
+            "toxicity": significance / (significance + min(chances, default=1.0)),
             "passages": [
-                (places[s.first][0], places[s.last][1], s.score, _p_value([surprises[s]]))
-                for s in significant
+                (places[segment.first][0], places[segment.last][1], segment.score)
+                for segment in sorted(segments[:count])
             ],
         }
 
 
-def _p_value(surprises: Sequence[float]) -> float:
-    """The chance that a clean text holds segments as surprising as these.
+def _chances(surprises: Sequence[float]) -> list[float]:
+    """For each n, a bound on the chance that a clean text has n segments as good as the n-th best.
 
-    One segment follows the Gumbel law. Several are also judged by the tail of their sum (Karlin
-    and Altschul, 1993), and the stronger finding counts.
+    Their number is Poisson with the mean exp(-surprise), which for one segment is the Gumbel law
+    (Karlin and Altschul, 1993). So several weak passages can be significant together.
     """
-    if not surprises:
-        return 1.0
-    best = -math.expm1(-math.exp(-max(surprises)))
-    count, total = len(surprises), sum(surprises)
-    if count == 1 or total <= 0:
-        return best
-    log_tail = -total + (count - 1) * math.log(total) - math.lgamma(count + 1) - math.lgamma(count)
-    return min(best, math.exp(log_tail))
+    return [
+        math.exp(min(0.0, -count * surprise - math.lgamma(count + 1)))
+        for count, surprise in enumerate(surprises, start=1)
+    ]

@@ -74,6 +74,13 @@ def test_each_outburst_in_a_very_long_text_is_a_passage(spark, lexicon):
     assert [text[found["start"] : found["end"]] for found in row["passages"]] == [first, last]
 
 
+def test_scattered_insults_count_together_where_one_alone_does_not(spark, lexicon):
+    gap = prose(random.Random(4), 400)
+    docs = frame(spark, [(count, f"{gap} zorkish " * count) for count in (1, 4)])
+    scored = tuples(score_toxicity(docs, lexicon), "doc_id", "passages")
+    assert [len(passages) for _, passages in scored] == [0, 4]
+
+
 def test_odd_rows_and_clashing_columns(spark, lexicon):
     clean = [(None, None, "x"), (2, "", "x"), (2, "", "x"), (3, "?!", None)]
     docs = frame(spark, [*clean, (4, " ".join(INSULTS * 500), "x")], f"{TEXTS}, passages string")
