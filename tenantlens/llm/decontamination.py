@@ -124,7 +124,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds no item."""
-    return without(docs, settle(find_leaks(docs, benchmark)))
+    return without(docs, find_leaks(docs, benchmark))
 
 
 def _shape(token: Column, word: Column) -> Column:

@@ -184,8 +184,9 @@ def sampling_plan(rated: Memberships) -> DataFrame:
 
 def resample(docs: DataFrame, rated: Memberships) -> DataFrame:
     """Each row of `docs`, unchanged, as often as it was drawn. Repeated rows share one draw."""
-    drawn = rated.rows.where(F.col("copies") > 0).select(*DOCUMENT_KEY, "copies")
-    return _repeated(join_findings(docs, drawn, "inner"), F.col("copies")).select("row.*")
+    exceptions = rated.rows.where(F.col("copies") != 1).select(*DOCUMENT_KEY, "copies")
+    drawn = join_findings(docs, exceptions, "left")
+    return _repeated(drawn, F.coalesce("copies", F.lit(1))).select("row.*")
 
 
 def _descend(excess: Sequence[float], max_rate: float) -> Column:
@@ -207,4 +208,4 @@ def _total(values: Iterable[Column]) -> Column:
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
+    return rows.withColumn("copy", F.explode(F.when(times > 0, F.sequence(F.lit(1), times))))

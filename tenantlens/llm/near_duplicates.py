@@ -48,19 +48,18 @@ def drop_near_duplicates(
 
     Rows that link with nothing all stay.
     """
-    linked = settle(_groups(docs, width, percent, block_weight).where(F.col("n_links") > 0))
-    is_first = F.col("first") == _precedence()
-    firsts = linked.where(is_first).groupBy(*DOCUMENT_KEY).count()
-    repeated = firsts.where(F.col("count") > 1).select(*DOCUMENT_KEY)
+    linked = _groups(docs, width, percent, block_weight).where(F.col("n_links") > 0)
+    is_first = (F.col("first") == _precedence()).alias("is_first")
+    keys = linked.groupBy(*DOCUMENT_KEY, is_first).count()
+    removed = settle(keys.where(~F.col("is_first") | (F.col("count") > 1)))
 
     # Rows that share both id and text cannot be told apart by a key, so one of them is put back.
     one_of_each = (
-        join_findings(docs, repeated, "left_semi")
+        join_findings(docs, removed.where("is_first"), "left_semi")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     )
-    losers = linked.where(~is_first).select(*DOCUMENT_KEY)
-    return without(docs, losers.union(repeated)).union(one_of_each.select("row.*"))
+    return without(docs, removed).union(one_of_each.select("row.*"))
 
 
 def _precedence() -> Column:

@@ -47,8 +47,16 @@ def sieved(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join on the document key. The documents' own columns stay clear of it in the struct `row`."""
-    return join_on(keyed(docs, F.struct("*").alias("row")), findings, DOCUMENT_KEY, how)
+    """Join on the document key. The documents' own columns stay clear of it in the struct `row`.
+
+    Only the suspects are shuffled; the other rows are passed on as they are read.
+    """
+    findings = settle(findings)
+    rows = sieved(keyed(docs, F.struct("*").alias("row")), findings)
+    joined = join_on(rows.where("suspect"), findings, DOCUMENT_KEY, how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(rows.where(~F.col("suspect")), allowMissingColumns=True)
+    return joined.drop("suspect")
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
