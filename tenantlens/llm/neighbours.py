@@ -156,7 +156,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.97
+    vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.98
 ) -> DataFrame:
     """Give (query_id, rank, vec_id, score): the `k` nearest of `vectors` found for each query.
 
