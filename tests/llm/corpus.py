@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +74,65 @@ def groups_by_all_pairs(rows: list[tuple], width: int = 5, percent: int = 75) ->
         (row[0], len(sets[place]), min(names[place], default=None), links[place])
         for place, row in enumerate(rows)
     ]
+
+
+def assert_even_and_gapless(places: list[tuple], shards: int) -> None:
+    slots = defaultdict(list)
+    for *_, shard, slot in places:
+        slots[shard].append(slot)
+    sizes = [len(slots[shard]) for shard in range(shards)]
+    assert sum(sizes) == len(places) and max(sizes) - min(sizes) <= 1
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+
+
+def lines_by_counting(rows: list[tuple]) -> list[tuple]:
+    def key(line: str) -> str:
+        return lower_ascii(line.strip(" \t\x0b\x0c\r"))
+
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)] |= {doc_id} - {None}
+    keepers = {k: max(ids) for k, ids in holders.items() if len(k) >= 40 and len(ids) >= 5}
+    results = []
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
+        results.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
+    return results
+
+
+def neighbours_by_brute_force(vectors: np.ndarray, queries: range, k: int) -> list[tuple]:
+    found = []
+    for query in queries:
+        scores = np.linalg.norm(vectors.astype(float) - vectors[query].astype(float), axis=1)
+        others = [other for other in np.argsort(scores, kind="stable").tolist() if other != query]
+        found += [(query, n + 1, other, scores[other].item()) for n, other in enumerate(others[:k])]
+    return found
+
+
+def digits(value: str) -> list[int]:
+    return [int(digit) for digit in re.findall("[0-9]", value)]
+
+
+def is_card(value: str) -> bool:
+    terms = [sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits(value)[::-1])]
+    return 12 <= len(terms) <= 19 and sum(terms) % 10 == 0
+
+
+PLAIN_RULES = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+}
+
+
+def spans_by_plain_rules(text: str) -> list[tuple]:
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, check) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])

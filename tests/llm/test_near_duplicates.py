@@ -56,7 +56,7 @@ def test_pivots_divide_a_long_chain_recursively_and_lose_no_link(spark):
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(2), 80)
-    kept = [(2, text, 0, 1), (5, None, 0, 2), (6, None, 0, 3), (None, "no id", 0, 4), (9, "a", 0, 5)]
+    kept = [(2, text, 0, 1), (5, None, 0, 2), (6, None, 0, 3), (None, "b", 0, 4), (9, "a", 0, 5)]
     gone = [(2, text, 0, 1), (3, f"{text} more", 1, 1), (None, text, 1, 2), (9, text.upper(), 1, 3)]
     docs = frame(spark, kept + gone, f"{TEXTS}, text_hash int, row int")
     assert_same_rows(tuples(drop_near_duplicates(docs)), kept)

@@ -6,21 +6,12 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.dimension_scan import surviving_pairs
 from tenantlens.llm.neighbours import build_index, nearest_neighbours
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, neighbours_by_brute_force
 from tests.support import assert_same_rows, tuples
 
 VECTORS = "vec_id long, embedding array<float>"
 
 
-def by_brute_force(vectors: np.ndarray, queries: range, k: int) -> list[tuple]:
-    found = []
-    for query in queries:
-        scores = np.linalg.norm(vectors.astype(float) - vectors[query].astype(float), axis=1)
-        others = [other for other in np.argsort(scores, kind="stable").tolist() if other != query]
-        found += [(query, n + 1, other, scores[other].item()) for n, other in enumerate(others[:k])]
-    return found
-
-
 @pytest.fixture(scope="module")
 def points() -> np.ndarray:
     """Loose clusters, in which one vector makes up a third of the rows."""
@@ -33,7 +24,8 @@ def points() -> np.ndarray:
 def test_recall_against_brute_force(spark, points):
     vectors = frame(spark, list(enumerate(points.tolist())), VECTORS)
     found = tuples(nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0)))
-    truth = {(q, v): score for q, _, v, score in by_brute_force(points, range(0, 3000, 20), 10)}
+    exact = neighbours_by_brute_force(points, range(0, 3000, 20), 10)
+    truth = {(q, v): score for q, _, v, score in exact}
     hits = [(score, truth[q, v]) for q, _, v, score in found if (q, v) in truth]
     assert len(found) == len(truth) and len(hits) >= 0.93 * len(truth)
     assert all(score == pytest.approx(exact, rel=1e-12) for score, exact in hits)
@@ -47,7 +39,7 @@ def test_an_unhurried_scan_of_all_parts_is_exact(spark, points):
 
     found = index.search(vectors.where("vec_id < 120"), 5, len(index.part_counts), math.inf)
     columns = ("query_id", "rank", "vec_id", "score")
-    assert_same_rows(tuples(found, *columns), by_brute_force(points, range(120), 5))
+    assert_same_rows(tuples(found, *columns), neighbours_by_brute_force(points, range(120), 5))
 
 
 def test_far_candidates_are_abandoned_on_their_first_block():

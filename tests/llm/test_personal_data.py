@@ -1,41 +1,13 @@
 # All addresses, numbers and accounts in this file are made up for the tests.
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from tenantlens.llm.personal_data import RECOGNISERS, find_personal_data, redacted
-from tests.llm.corpus import TEXTS, frame
+from tests.llm.corpus import TEXTS, frame, spans_by_plain_rules
 from tests.support import dicts, tuples
 
 
-def digits(value: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", value)]
-
-
-def is_card(value: str) -> bool:
-    terms = [sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits(value)[::-1])]
-    return 12 <= len(terms) <= 19 and sum(terms) % 10 == 0
-
-
-PLAIN_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def spans_by_plain_rules(text: str) -> list[tuple]:
-    found = [
-        (kind, *match.span())
-        for kind, (pattern, check) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text)
-        if check(match[0])
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 def found_in(spark, texts: list[str], recognisers=RECOGNISERS) -> list[list[dict]]:
     rows = dicts(find_personal_data(frame(spark, list(enumerate(texts))), recognisers))
     return [row["spans"] for row in sorted(rows, key=lambda row: row["doc_id"])]
@@ -84,7 +56,8 @@ def test_redaction_of_odd_rows_with_clashing_columns(spark):
     nested = "😀 4111111111111111@mail.example, 10.0.0.1."
     rows = [(None, None, 1), (1, "", 1), (2, nested, 1), (2, nested, 1), (3, "nothing", None)]
     found = find_personal_data(frame(spark, rows, f"{TEXTS}, spans int"))
-    assert tuples(found.select("doc_id", redacted(F.col("text"), F.col("spans")).alias("text"))) == [
+    clean = redacted(F.col("text"), F.col("spans")).alias("text")
+    assert tuples(found.select("doc_id", clean)) == [
         (None, None),
         (1, ""),
         (2, "😀 [EMAIL], [IP]."),

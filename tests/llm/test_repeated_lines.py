@@ -1,31 +1,13 @@
 import random
-from collections import defaultdict
 
 import pytest
 
 from tenantlens.llm.repeated_lines import LineRuns, drop_repeated_lines, hashed_lines
 from tenantlens.sinks.files import Journal
-from tests.llm.corpus import TEXTS, frame, lower_ascii, prose
+from tests.llm.corpus import TEXTS, frame, lines_by_counting, prose
 from tests.support import assert_same_rows, tuples
 
 
-def by_counting(rows: list[tuple]) -> list[tuple]:
-    def key(line: str) -> str:
-        return lower_ascii(line.strip(" \t\x0b\x0c\r"))
-
-    holders = defaultdict(set)
-    for doc_id, text in rows:
-        for line in (text or "").split("\n"):
-            holders[key(line)] |= {doc_id} - {None}
-    keepers = {k: max(ids) for k, ids in holders.items() if len(k) >= 40 and len(ids) >= 5}
-    results = []
-    for doc_id, text in rows:
-        lines = (text or "").split("\n")
-        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
-        results.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
-    return results
-
-
 @pytest.mark.parametrize("batches", [1, 4, 10])
 def test_any_number_of_batches_gives_the_result_of_counting(spark, batches):
     rng = random.Random(1)
@@ -40,7 +22,7 @@ def test_any_number_of_batches_gives_the_result_of_counting(spark, batches):
     rows += [*[(7, "in one document only, but in five rows of it")] * 5, (None, pool[0])]
     rows += [(200, None), (201, ""), (202, "\n\n"), (50, "\n".join([pool[0], "short"] * 20_000))]
     cleaned = drop_repeated_lines(frame(spark, rows), batches=batches)
-    assert_same_rows(tuples(cleaned), by_counting(rows))
+    assert_same_rows(tuples(cleaned), lines_by_counting(rows))
 
 
 def test_runs_are_levelled_and_a_batch_counts_once(spark, tmp_path, monkeypatch):

@@ -6,22 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tenantlens.llm.sharding import assign_shards, move_quotas, shared_key_links
-from tests.llm.corpus import TEXTS, frame
+from tests.llm.corpus import TEXTS, assert_even_and_gapless, frame
 from tests.support import tuples
 
 LINKS = "left long, right long, weight double"
 ROUTES = [(source, target) for source in range(4) for target in range(4) if source != target]
 
 
-def assert_even_and_gapless(places: list[tuple], shards: int) -> None:
-    slots = defaultdict(list)
-    for *_, shard, slot in places:
-        slots[shard].append(slot)
-    sizes = [len(slots[shard]) for shard in range(shards)]
-    assert sum(sizes) == len(places) and max(sizes) - min(sizes) <= 1
-    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
-
-
 @given(
     st.dictionaries(st.sampled_from(ROUTES), st.integers(1, 20)),
     st.lists(st.integers(0, 10), min_size=4, max_size=4),
@@ -65,7 +56,7 @@ def test_swaps_find_communities_when_no_shard_has_room(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "a", "x", 1), (1, None, "x", 2), (2, "a", "x", 3), (2, "a", "x", 3), (3, "", "", 4)]
+    rows = [(None, "a", "x", 1), (1, None, "x", 2), *[(2, "a", "x", 3)] * 2, (3, "", "", 4)]
     docs = frame(spark, rows, f"{TEXTS}, shard string, node int")
     odd_links = [(1, 2, 1.0), (1, 1, 1.0), (None, 1, 1.0), (1, 99, 1.0), (1, 3, None), (3, 1, 2.0)]
     sharded = assign_shards(docs, frame(spark, odd_links, LINKS), 8)

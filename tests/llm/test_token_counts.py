@@ -24,8 +24,8 @@ BYTES, PAIRS = ranks_file("small.tiktoken"), ranks_file("small.tiktoken", b"ab")
 def recounted(rows: list[tuple]) -> list[tuple]:
     totals = {}
     for _, text, source, lang in rows:
-        size = len((text or "").encode())
-        for version, tokens in (BYTES.version, size), (PAIRS.version, size - (text or "").count("ab")):
+        size, merges = len((text or "").encode()), (text or "").count("ab")
+        for version, tokens in (BYTES.version, size), (PAIRS.version, size - merges):
             totals.setdefault((source, lang, version), Counter()).update(d=1, b=size, t=tokens)
     return [(*group, *sums.values()) for group, sums in totals.items()]
 

@@ -60,12 +60,13 @@ def test_canonical_form_and_strict_parsing(spark):
 
 def test_arguments_are_validated_at_every_depth(spark):
     expected = {
-        '{"city": "Oslo", "days": 2.0, "mode": 1, "stops": [{"km": 1.5}], "notes": {"a": true}}': [],
-        '{"city": {"$ref": "c1"}, "days": null}': [],
-        '{"days": 1.5, "extra": 1}': ["/city: required", "/days: type", "/extra: additionalProperties"],
+        '{"city": "Oslo", "days": 2.0, "mode": 1, "stops": [{"km": 1.5}]}': [],
+        '{"city": {"$ref": "c1"}, "days": null, "notes": {"a": true}}': [],
+        '{"days": 1.5, "x": 1}': ["/city: required", "/days: type", "/x: additionalProperties"],
         '{"city": "o", "days": 10}': ["/city: pattern", "/city: minLength", "/days: maximum"],
-        '{"city": null, "mode": "1", "notes": {"a": 1}}': ["/city: type", "/mode: enum", "/notes/a: type"],
-        '{"city": "Oslo", "stops": [1, {"km": "far"}, {}]}': ["/stops: maxItems", "/stops/1/km: type"],
+        '{"city": null, "mode": "1"}': ["/city: type", "/mode: enum"],
+        '{"city": "Oslo", "notes": {"a": 1}}': ["/notes/a: type"],
+        '{"city": "Oslo", "stops": [1, {"km": ""}, {}]}': ["/stops: maxItems", "/stops/1/km: type"],
         "[]": [": type"],
     }
     found = on_texts(spark, list(expected), lambda value: violations(value, TRIP, F.lit("")))
