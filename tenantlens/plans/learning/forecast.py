@@ -2,17 +2,23 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenantlens.functions.times import days_from
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.activities import once_each, read_activities
 from tenantlens.sources.tables import Source
 
 HISTORY_DAYS = 49
 LEVEL_DAYS = 28
+# A day counts up to this many standard deviations above what is typical of it. Its variance is
+# that of a Poisson count, plus this share of its size squared.
+BURST_DEVIATIONS = 3
+EXTRA_VARIANCE = 0.01
 # The estate's weekly rhythm counts as much as this many of a tenant's own activities.
-ESTATE_WEIGHT = 2000
+ESTATE_WEIGHT = 200_000
 
 
 def activity_forecast(
@@ -20,8 +26,9 @@ def activity_forecast(
 ) -> DataFrame:
     """Forecast the `days` from `first_day` on, beside the actual counts and a flat baseline.
 
-    Only earlier days are learned from. The level is a weighted median, so that a one-day burst
-    does not raise the whole next week.
+    Only earlier days are learned from. Bursts are first cut down to near a weighted median, so that
+    one day does not raise the whole next week. The level is then a mean in which a day's weight
+    halves every four weeks. The forecast is the median count at that level.
     """
     calendar = materialize(_daily_counts(spark, source, first_day, days))
     is_past = F.col("day") < first_day
@@ -30,7 +37,8 @@ def activity_forecast(
 
     on_weekday = F.sum(past_count).over(Window.partitionBy("tenant_id", F.weekday("day")))
     in_total = F.sum(past_count).over(tenant)
-    estate_share = F.get(F.lit(_weekday_shares(calendar.where(is_past))), F.weekday("day"))
+    shares = _weekday_shares(calendar, first_day)
+    estate_share = F.get(F.lit(shares), F.weekday("day"))
     rhythm = (on_weekday + ESTATE_WEIGHT * estate_share) / (in_total + ESTATE_WEIGHT)
 
     level_from = F.greatest("active_since", F.lit(first_day - timedelta(LEVEL_DAYS)))
@@ -38,12 +46,20 @@ def activity_forecast(
     implied_level = F.col("actual") / F.col("rhythm")
     weight_so_far = F.sum(weight).over(tenant.orderBy(implied_level))
     is_upper_half = 2 * weight_so_far >= F.sum(weight).over(tenant)
-    level = F.min(F.when(F.col("is_upper_half"), implied_level)).over(tenant)
+    median_level = F.min(F.when(F.col("is_upper_half"), implied_level)).over(tenant)
+
+    typical = F.col("typical")
+    ceiling = typical + BURST_DEVIATIONS * F.sqrt(1 + typical + EXTRA_VARIANCE * typical**2)
+    age = F.date_diff(F.lit(first_day), "day")
+    recency = F.when(is_past & (F.col("day") >= F.col("active_since")), 0.5 ** (age / LEVEL_DAYS))
+    seen = F.sum(recency * F.least("actual", ceiling)).over(tenant)
+    level = seen / F.sum(recency * F.col("rhythm")).over(tenant)
     return (
         calendar.repartition("tenant_id")
         .withColumns({"rhythm": rhythm, "baseline": in_total / HISTORY_DAYS})
         .withColumn("is_upper_half", is_upper_half)
-        .withColumn("predicted", level * F.col("rhythm"))
+        .withColumn("typical", median_level * F.col("rhythm"))
+        .withColumn("predicted", F.floor(level * F.col("rhythm") + 1 / 3).cast("double"))
         .where(~is_past)
         .select("tenant_id", F.col("day").alias("forecast_date"), "actual", "baseline", "predicted")
     )
@@ -68,8 +84,13 @@ def _daily_counts(spark: SparkSession, source: Source, first_day: date, days: in
     )
 
 
-def _weekday_shares(history: DataFrame) -> list[float]:
-    """The estate's share of activity on each weekday from Monday on; none is quite zero."""
-    totals = dict(history.groupBy(F.weekday("day")).sum("actual").collect())
-    smoothed = [totals.get(weekday, 0) + 1 for weekday in range(7)]
-    return [count / sum(smoothed) for count in smoothed]
+def _weekday_shares(calendar: DataFrame, first_day: date) -> list[float]:
+    """The estate's share of activity on each weekday from Monday on; none is quite zero.
+
+    Each weekday's highest and lowest week are left out, as they hold its bursts and holidays.
+    """
+    totals = dict(calendar.groupBy("day").sum("actual").collect())
+    history = days_from(first_day - timedelta(HISTORY_DAYS), HISTORY_DAYS)
+    weeks = np.reshape([totals.get(day, 0) + 1 / 7 for day in history], (-1, 7))
+    shares = np.sort(weeks / weeks.sum(axis=1, keepdims=True), axis=0)[1:-1].mean(axis=0)
+    return np.roll(shares / shares.sum(), first_day.weekday()).tolist()

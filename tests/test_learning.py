@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tenantlens import queries
+from tenantlens.sources.tables import read_source
 from tenantlens.sql import equivalent_sql
 from tests.support import activity, at, dicts, read_rows, record, run_sql, tuples
 
@@ -19,6 +20,15 @@ def test_the_forecast_beats_a_flat_average(spark, sample_dir):
     assert error <= 0.8 * (rows.baseline - rows.actual).abs().sum()
 
 
+@pytest.mark.parametrize("part", range(3))
+def test_the_forecast_holds_up_with_only_ten_tenants(spark, data_dir, part):
+    log = read_source(spark, str(data_dir / "sf0.1"), "activity_log")
+    ten_tenants = {"activity_log": log.where(f"tenant_id % 20 = {part}")}
+    rows = queries.activity_forecast(spark, ten_tenants).toPandas()
+    error = (rows.predicted - rows.actual).abs().sum()
+    assert len(rows) == 70 and error <= 0.85 * (rows.baseline - rows.actual).abs().sum()
+
+
 def test_the_forecast_counts_exactly_and_ignores_the_days_it_predicts(spark, awkward_dir, source):
     log = read_rows(awkward_dir, "activity_log") + [activity(-1, day=-400, tenant_id=77)]
     log = list({row["activity_id"]: row for row in log if row["created_at"]}.values())
