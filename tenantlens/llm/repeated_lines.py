@@ -45,13 +45,13 @@ class LineRuns:
     def add(self, batch: str, lines: DataFrame) -> None:
         """Take in the `hashed_lines` of a batch, unless a batch of this name was taken in before.
 
-        The batch counts from the moment that it is recorded, so a failed call can be repeated. The
-        first one fixes the number of buckets at the session's shuffle partitions.
+        The batch counts from the moment that it is recorded, so a failed call can be repeated. New
+        runs get as many buckets as the session has shuffle partitions, so they can grow with it.
         """
         state = self._state()
         if batch in state["batches"]:
             return
-        buckets, levels = state["buckets"], state["levels"]
+        buckets, levels = self._buckets(), state["levels"]
         entries = (
             lines.where(F.col("doc_id").isNotNull())
             .groupBy("line_hash")
@@ -62,7 +62,7 @@ class LineRuns:
             .repartition(buckets, "line_hash")
         )
         for run in self.current_folders():
-            known = self._read(run, buckets).where(self._is_repeated())
+            known = self._read(run).where(self._is_repeated())
             entries = entries.join(known.hint("merge"), "line_hash", "left_anti")
 
         carried = [self._write(entries, buckets)]
@@ -79,11 +79,10 @@ class LineRuns:
 
     def repeated(self, lines: DataFrame) -> DataFrame:
         """Give (line_hash, keeper) for those of the `hashed_lines` that are repeated so far."""
-        buckets = self._state()["buckets"]
-        hashes = lines.select("line_hash").distinct().repartition(buckets, "line_hash")
+        hashes = lines.select("line_hash").distinct().repartition(self._buckets(), "line_hash")
         found = hashes.withColumns({"documents": F.lit(0), "keeper": F.lit(None).cast("long")})
         for run in self.current_folders():
-            entries = self._read(run, buckets).toDF("line_hash", "more", "later_keeper")
+            entries = self._read(run).toDF("line_hash", "more", "later_keeper")
             found = found.join(entries.hint("merge"), "line_hash", "left").select(
                 "line_hash",
                 (F.col("documents") + F.coalesce("more", F.lit(0))).alias("documents"),
@@ -98,12 +97,14 @@ class LineRuns:
     def _is_repeated(self) -> Column:
         return F.col("documents") >= self.min_documents
 
+    def _buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/journal")
 
     def _state(self) -> dict:
         state = self._journal().last() or {
-            "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
             "min_documents": self.min_documents,
             "batches": [],
             "levels": [],
@@ -128,13 +129,14 @@ class LineRuns:
         )
 
     def _write(self, entries: DataFrame, buckets: int) -> str:
-        run = uuid.uuid4().hex
+        run = f"{uuid.uuid4().hex}-{buckets}"
         with self._passing_table() as table:
             writer = entries.write.bucketBy(buckets, "line_hash").sortBy("line_hash")
             writer.saveAsTable(table, "parquet", path=self._path(run))
         return run
 
-    def _read(self, path: str, buckets: int) -> DataFrame:
+    def _read(self, path: str) -> DataFrame:
+        buckets = int(path.rpartition("-")[2])
         with self._passing_table() as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({RUN}) USING parquet CLUSTERED BY (line_hash) "

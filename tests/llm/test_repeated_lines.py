@@ -5,7 +5,7 @@ import pytest
 from tenantlens.llm.repeated_lines import LineRuns, drop_repeated_lines, hashed_lines
 from tenantlens.sinks.files import Journal
 from tests.llm.corpus import TEXTS, frame, lines_by_counting, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, session_settings, tuples, watching_writes
 
 
 @pytest.mark.parametrize("batches", [1, 4, 10])
@@ -44,7 +44,8 @@ def test_runs_are_levelled_and_a_batch_counts_once(spark, tmp_path, monkeypatch)
     assert runs.repeated(lines(2)).isEmpty()
 
     for doc_id in (3, 4, 5):
-        add(doc_id)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": doc_id}):
+            add(doc_id)
     assert tuples(runs.repeated(lines(2)), "keeper") == [(1,)]
     assert [spark.read.parquet(run).count() for run in runs.current_folders()] == [5, 1]
     assert not [table for table in spark.catalog.listTables() if "line_run" in table.name]
@@ -52,6 +53,14 @@ def test_runs_are_levelled_and_a_batch_counts_once(spark, tmp_path, monkeypatch)
         LineRuns(spark, str(tmp_path), 4).repeated(lines(2))
 
 
+def test_a_batch_is_merged_with_the_runs_without_shuffling_them(spark, tmp_path):
+    runs, plans = LineRuns(spark, str(tmp_path), 1), []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        for doc_id in (1, 2):
+            runs.add(str(doc_id), hashed_lines(frame(spark, [(doc_id, "line")]), min_length=1))
+    assert "SortMergeJoin LeftAnti" in plans[-1] and "Bucketed: true" in plans[-1]
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = frame(spark, [(1, "a\nb", "x", "y")], f"{TEXTS}, lines string, n_lines string")
     assert tuples(drop_repeated_lines(docs)) == [(1, "a\nb", "x", 2, 0)]
