@@ -84,18 +84,28 @@ def islands(sets: DataFrame, percent: int) -> DataFrame:
 def _pack_witnesses(
     width: int, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A witness that several sets of a chunk hold reaches its bucket once, however common it is."""
+    """A task sends each set once, and one stand-in for a witness that it sees in several sets.
+
+    So no bucket grows with the number of documents that hold a passage or copy a text.
+    """
+    sent_owners, sent_stand_ins = set(), set()
     for chunk in text_chunks(batches):
         sets = shingle_sets(chunk["text"], width)
-        by_owner = dict(zip(fingerprints(sets)[:, 0].tolist(), map(witnesses, sets), strict=True))
+        named = zip(fingerprints(sets)[:, 0].tolist(), sets, strict=True)
+        by_owner = {owner: witnesses(own) for owner, own in named if owner not in sent_owners}
+        if not by_owner:
+            continue
+        sent_owners.update(by_owner)
         hashes = np.concatenate(list(by_owner.values()))
         owners = np.repeat(list(by_owner), [len(own) for own in by_owner.values()])
 
         distinct, places, holders = np.unique(hashes, return_inverse=True, return_counts=True)
         is_shared = holders[places] > 1
-        stand_ins = distinct[holders > 1]
+        stand_ins = np.fromiter(set(distinct[holders > 1].tolist()) - sent_stand_ins, np.int64)
+        sent_stand_ins.update(stand_ins.tolist())
         keys = np.append(np.where(is_shared, SHARED_KEY, hashes), stand_ins).astype(np.int32)
-        bucket = np.append(np.where(is_shared, owners, hashes), stand_ins) // 2**32 % buckets
+        salted = np.append(np.where(is_shared, hashes ^ owners, hashes), stand_ins)
+        bucket = salted // 2**32 % buckets
         owners = np.append(owners, np.full(len(stand_ins), NOBODY))
 
         order = np.argsort(bucket, kind="stable")
@@ -113,7 +123,8 @@ def _pack_witnesses(
 def _count_shared(packs: pa.Table) -> pa.Table:
     keys = np.frombuffer(b"".join(packs["keys"].to_pylist()), np.int32)
     owners = np.frombuffer(b"".join(packs["owners"].to_pylist()), np.int64)
-    known = owners[keys == SHARED_KEY]
+    is_open = keys != SHARED_KEY
+    known, keys, owners = owners[~is_open], keys[is_open], owners[is_open]
 
     order = np.lexsort((owners, keys))
     order = order[run_starts(keys[order]) | run_starts(owners[order])]
