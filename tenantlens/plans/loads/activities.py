@@ -69,15 +69,21 @@ class ActivityLoad(ExtractLoad):
     id_column = "activity_id"
     mark_columns = ("published_at", "created_at")
 
+    def take_stock(self, rows: DataFrame, load_run: int) -> dict[str, int]:
+        """The one scan that indexes the run's days gives its marks as well."""
+        days = rows.groupBy(
+            utc_day("published_at").alias("published_date"),
+            utc_day("created_at").alias("activity_date"),
+        ).agg(*[F.max(name).alias(name) for name in self.mark_columns])
+        return super().take_stock(self.write_raw_index(days, load_run), load_run)
+
     def write_raw(self, rows: DataFrame, load_run: int) -> None:
         """Invalid rows are picked out here, where that is cheap, to parse the JSON only once."""
         dated = rows.withColumn("published_date", utc_day("published_at"))
-        days = dated.select("published_date", utc_day("created_at").alias("activity_date"))
         folder = self.raw_folder(load_run)
         run_together(
             self.lake.spark,
             lambda: self.lake.write_json(folder, dated, ["published_date"], compress=True),
-            lambda: self.write_raw_index(days.distinct(), load_run),
             lambda: self.set_aside(invalid_activities(rows), load_run),
         )
 

@@ -89,16 +89,20 @@ class ExtractLoad(ABC):
         progress = self.progress()
         marks = progress["marks"]
         fresh = self.never_landed(rows) if initial and marks else beyond_marks(rows, marks)
-        reached = high_water_marks(fresh, self.mark_columns)
+        load_run = progress["landed"] + 1
+        reached = self.take_stock(fresh, load_run)
         if not reached:
             return False
-        load_run = progress["landed"] + 1
         self.write_raw(fresh, load_run)
         raised = {name: max(mark, marks.get(name, mark)) for name, mark in reached.items()}
         self._record(landed=load_run, marks=marks | raised)
         logger.info("%s: landed run %d", self.name, load_run)
         return True
 
+    def take_stock(self, rows: DataFrame, load_run: int) -> dict[str, int]:
+        """The high-water marks of the rows that a run is about to land."""
+        return high_water_marks(rows, self.mark_columns)
+
     def never_landed(self, rows: DataFrame) -> DataFrame:
         """The rows whose ids no earlier run has landed."""
         landed_ids = self.read_raw().select(self.id_column).distinct()
@@ -149,9 +153,9 @@ class ExtractLoad(ABC):
         raw = self.lake.read_json(f"raw/{self.name}", schema, subfolders)
         return raw.where(F.col("load_run") <= self.progress()["landed"])
 
-    def write_raw_index(self, summary: DataFrame, load_run: int) -> None:
+    def write_raw_index(self, summary: DataFrame, load_run: int) -> DataFrame:
         """Note what a run holds, so that later jobs can tell which raw folders they need."""
-        self.lake.write_parquet(f"raw_index/{self.name}/load_run={load_run}", summary)
+        return self.lake.write_parquet(f"raw_index/{self.name}/load_run={load_run}", summary)
 
     def read_raw_index(self) -> DataFrame:
         return self.lake.read_parquet(f"raw_index/{self.name}")
