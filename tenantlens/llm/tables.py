@@ -13,7 +13,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 # A sieve has this many words of 64 bits at most, which bounds its broadcast.
-SIEVE_WORDS = 1 << 22
+SIEVE_WORDS = 1 << 20
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,7 +32,7 @@ def sieved(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add `suspect` to keyed rows. It is false only if the key is not among the findings.
 
     A bit per hashed key goes to every task, so that only the suspects' texts need to be shuffled
-    for an exact join. Beyond some hundred million findings, nearly every row is a suspect.
+    for an exact join. Beyond a hundred million findings, nearly every row is a suspect.
     """
     hashed = F.xxhash64(F.col("doc_id").cast("string"), "text_hash")
     word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))

@@ -203,12 +203,12 @@ def _verdict(spark: SparkSession, lexicon: Lexicon, significance: float) -> Colu
     shared = Shared(spark, lexicon)
 
     @F.arrow_udf(verdict)
-    def judge(texts: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array) -> pa.Array:
         one_by_one = (text.as_py() for text in texts)
         found = list(_verdicts(shared.value, significance, one_by_one))
         return pa.array(found, to_arrow_type(verdict))
 
-    return judge("text")
+    return scan("text")
 
 
 def _verdicts(lexicon: Lexicon, significance: float, texts: Iterable[str | None]) -> Iterator[dict]:
