@@ -30,7 +30,7 @@ from tenantlens.plans.deployment.models import (
     store_rebinds,
     store_refreshes,
 )
-from tenantlens.plans.deployment.outbox import ITEM_STATES, store_outbox
+from tenantlens.plans.deployment.outbox import ITEM_STATES, store_outbox, store_unsent_connections
 from tenantlens.plans.deployment.tables import (
     create_defined_tables,
     store_region_lookup,
@@ -104,10 +104,14 @@ class Deployment:
         connections = self.lake.read_parquet(RESOLVED_CONNECTIONS)
         store_items(self.lake, self._manifests(), connections, self._entries(), self._calls())
 
-    def fill_outbox(self) -> None:
+    def release_items(self) -> None:
         items, pairs = map(self.lake.read_parquet, (DEPLOYED_ITEMS, IDENTIFIER_MAP))
         store_outbox(self.lake, self._manifests(), items, pairs, self._calls())
 
+    def release_connections(self) -> None:
+        connections = self.lake.read_parquet(RESOLVED_CONNECTIONS)
+        store_unsent_connections(self.lake, connections, self._calls(), self.addresses)
+
     def rebind_models(self) -> None:
         store_rebinds(self.lake, self._model_manifests(), self._entries(), self._calls())
 
@@ -147,8 +151,8 @@ class Deployment:
         return {
             "landing": [self.land_manifests, self.land_listings],
             "connections": [self.resolve_connections],
-            "items": [self.deploy_items],
-            "follow-up": [self.fill_outbox, self.rebind_models, self.request_refreshes],
+            "items": [self.deploy_items, self.release_connections],
+            "follow-up": [self.release_items, self.rebind_models, self.request_refreshes],
         }
 
     def _run_stages(self, job: str, stages: Stages) -> None:

@@ -1,22 +1,27 @@
-"""Which item requests are safe to post now.
+"""Which requests are safe to post now.
 
 An item must not be sent while its definition names a connection or an earlier item whose new id
 the service has yet to give. Run again as replies come in, the outbox releases such items in turn.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import or_empty
 from tenantlens.operators.literals import find_literals
+from tenantlens.plans.deployment.connections import ServiceAddress, connection_request
 from tenantlens.plans.deployment.identifiers import own_map_pos, source_identifiers
 from tenantlens.plans.deployment.items import is_damaged, item_request, item_route
+from tenantlens.plans.deployment.requests import route_to
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sources.calls import calls_of_kind
 from tenantlens.sources.manifests import ITEM, manifest_items, with_text
 
 ITEM_STATES = "deployment/item_states"
 POSTABLE_ITEMS = "outbox/items"
+POSTABLE_CONNECTIONS = "outbox/connections"
 
 
 def awaited_ids(manifests: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -71,3 +76,17 @@ def store_outbox(
     body = F.parse_json("request").alias("body")
     lake.write_json(POSTABLE_ITEMS, postable.select(*ITEM, "route", body))
     return stored
+
+
+def store_unsent_connections(
+    lake: Lakehouse,
+    connections: DataFrame,
+    calls: DataFrame,
+    addresses: Mapping[str, ServiceAddress],
+) -> None:
+    """Write out the requests for the missing connections that have not been asked for yet."""
+    sent = calls_of_kind(calls, "connection").withColumnRenamed("target_name", "connection_name")
+    missing = connections.where(F.col("action") == "create")
+    unsent = missing.join(sent, ["deploy_id", "connection_name"], "left_anti")
+    request = {"route": route_to("create connection"), "body": connection_request(addresses)}
+    lake.write_json(POSTABLE_CONNECTIONS, unsent.withColumns(request).select("deploy_id", *request))

@@ -7,7 +7,7 @@ import pytest
 from tenantlens import queries
 from tenantlens.plans.deployment.connections import ServiceAddress
 from tenantlens.plans.deployment.job import Deployment
-from tenantlens.plans.deployment.outbox import POSTABLE_ITEMS
+from tenantlens.plans.deployment.outbox import POSTABLE_CONNECTIONS, POSTABLE_ITEMS
 from tenantlens.sql import equivalent_sql
 from tests.support import call, dicts, encoded, item, listing_page, manifest, run_sql, tuples
 
@@ -69,6 +69,8 @@ def test_items_are_released_as_their_ids_arrive(lake, source, first_install):
     connected = call(2, "connection", target_name=NAMES[1], result_id="C")
     states, postable = run(sent, connected)
     assert (states[1], sorted(postable)) == (("waiting", ["<model>"]), [4, 5])
+    unsent = lake.read_json(POSTABLE_CONNECTIONS, "body struct<displayName string>")
+    assert tuples(unsent, "body.displayName") == [(NAMES[0],)]
 
     _, postable = run(sent, connected, call(3, "poll", item_pos=0, result_id="M"))
     expected = json.loads(json.dumps(REPORT))
