@@ -1,5 +1,6 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -58,3 +59,8 @@ def split_span(start: ColumnOrName, end: ColumnOrName, seconds: int) -> Column:
 def days_from(first_day: date, count: int) -> list[date]:
     """That many successive days."""
     return [first_day + timedelta(number) for number in range(count)]
+
+
+def weeks_of(days: Iterable[date]) -> set[date]:
+    """The Mondays of the weeks that these days fall into."""
+    return {day - timedelta(day.weekday()) for day in days}

@@ -163,13 +163,14 @@ class SummarizedActivityLoad(ActivityLoad):
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
         super().curate(rows, load_run)
-        touched = ACTIVITIES.read(self.lake, ACTIVITIES.days_of_run(self.lake, load_run))
+        days = ACTIVITIES.days_of_run(self.lake, load_run)
+        touched = ACTIVITIES.read(self.lake, days)
         cutoff = self.lake.journal(EXPIRY_JOURNAL).last().get("cutoff")
         whole_days = touched if cutoff is None else touched.where(F.col("activity_date") >= cutoff)
         counts = whole_days.withColumn("activities", F.lit(1))
         run_together(
             self.lake.spark,
-            lambda: update_daily_activity(self.lake, counts, load_run),
+            lambda: update_daily_activity(self.lake, counts, days, load_run),
             lambda: add_user_sketches(self.lake, touched.where(F.col("load_run") == load_run)),
         )
 

@@ -33,7 +33,7 @@ def summarize_increment(lake: Lakehouse, activities: DataFrame, increment: int)
     weekly = per_user.withColumn("week", week_start("activity_date"))
     DAILY_USER_ACTIVITY.append(lake, weekly, increment)
     weeks = DAILY_USER_ACTIVITY.days_of_run(lake, increment)
-    update_daily_activity(lake, DAILY_USER_ACTIVITY.read(lake, weeks), increment)
+    update_daily_activity(lake, DAILY_USER_ACTIVITY.read(lake, weeks), weeks, increment)
 
 
 def merge_daily_activity(

@@ -1,12 +1,14 @@
 """The stored summaries of activity: daily counts per workspace, and sketches of the users."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import week_start
+from tenantlens.functions.times import week_start, weeks_of
 from tenantlens.operators.picks import last_per_key
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import staged
 from tenantlens.sinks.tables import MergedTable
 
 WORKSPACE_DAY = ["workspace_id", "activity_date"]
@@ -27,8 +29,10 @@ USER_SKETCHES = MergedTable(
 )
 
 
-def update_daily_activity(lake: Lakehouse, counts: DataFrame, increment: int) -> None:
-    """Count anew the workspaces and days that an increment touched, and leave the other rows.
+def update_daily_activity(
+    lake: Lakehouse, counts: DataFrame, days: Iterable[date], increment: int
+) -> None:
+    """Count anew the workspaces and `days` that an increment touched, and leave the other rows.
 
     `counts` has the `activities` of all increments on those days, by `user_id` and `load_run`.
     """
@@ -42,12 +46,12 @@ def update_daily_activity(lake: Lakehouse, counts: DataFrame, increment: int) ->
             F.bool_or(F.col("load_run") == increment).alias("touched"),
         )
         .where("touched")
+        .drop("touched")
         .withColumn("week", week_start("activity_date"))
     )
-    with staged(touched.drop("touched")) as rows:
-        DAILY_ACTIVITY.upsert(
-            lake, rows, lambda days: last_per_key(days, WORKSPACE_DAY, ["last_increment"])
-        )
+    weeks = weeks_of(days)
+    both = DAILY_ACTIVITY.read(lake, weeks).unionByName(touched)
+    DAILY_ACTIVITY.replace(lake, last_per_key(both, WORKSPACE_DAY, ["last_increment"]), weeks)
 
 
 def add_user_sketches(lake: Lakehouse, activities: DataFrame) -> None:

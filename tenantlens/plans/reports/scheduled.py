@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import days_from, utc_day
+from tenantlens.functions.times import days_from, utc_day, weeks_of
 from tenantlens.operators.reshape import add_up
 from tenantlens.plans.loads.activities import ACTIVITIES, LOAD_TIMES
 from tenantlens.plans.loads.inventory import WORKSPACE_STATES
@@ -35,7 +35,7 @@ def period_report(lake: Lakehouse, first_day: date, days: int) -> DataFrame:
     current = ACTIVITIES.read(lake, period)
     previous = ACTIVITIES.read(lake, days_from(first_day - timedelta(days), days))
     workspaces = WORKSPACE_STATES.read(lake).where(utc_day("first_seen_at").between(*in_period))
-    runs = REFRESH_RUNS.read(lake, {day - timedelta(day.weekday()) for day in period})
+    runs = REFRESH_RUNS.read(lake, weeks_of(period))
     failures = runs.where(utc_day("started_at").between(*in_period) & (F.col("status") == FAILED))
 
     def distinct(column: str) -> DataFrame:

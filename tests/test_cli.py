@@ -78,3 +78,21 @@ def test_a_query_takes_its_parameters(lake, source):
 def test_a_wrong_parameter_is_refused(setting):
     with pytest.raises(SystemExit):
         main(["query", "unused_artifacts", "--source", "nowhere", "--set", setting])
+
+
+def test_a_scheduled_run_feeds_reports_and_the_model_without_the_source(lake, run, capsys):
+    days = ["--first-day", "2025-03-04", "--last-day", "2025-03-04"]
+    stored = ["--lakehouse", lake.root, "--database", lake.database]
+    run("schedule", *days)
+    run("reload", *days)
+    report = read_table(lake, "period_reports")
+    assert tuples(report, "activities", "previous_activities") == [(1, 1)]
+
+    main(["query", "tenant_overview", *stored, *days, "--output", lake.path("overview")])
+    assert tuples(lake.read_parquet("overview"), "activities") == [(1,)]
+    main(["model", *stored])
+    assert read_table(lake, "fact_activity").count() == 2
+
+    capsys.readouterr()
+    main(["superseded", *stored])
+    assert capsys.readouterr().out == ""

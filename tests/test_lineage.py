@@ -31,7 +31,7 @@ def current_elements(source_dir):
 def distances_from(start, onward):
     distances, queue = {start: 0}, [start]
     for node in queue:
-        for neighbour in onward[node] - distances.keys():
+        for neighbour in onward[node].difference(distances):
             distances[neighbour] = distances[node] + 1
             queue.append(neighbour)
     return distances
