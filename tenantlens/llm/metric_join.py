@@ -74,7 +74,7 @@ def join_regions(sets: DataFrame, percent: int, block_weight: int) -> DataFrame:
 
 def _leaf_members(sets: DataFrame, radius: float, block_weight: int) -> DataFrame:
     """Divide the regions level by level, until each is light or has stopped shrinking."""
-    members = sets.withColumns({"resident": F.lit(True), "weight": _weight()})
+    members = sets.withColumns({"resident": F.lit(True), "weight": _weight(block_weight)})
     heavy = settle(members.groupBy("region").agg(F.sum("weight").alias("total")))
     leaves = []
     for level in count():
@@ -94,8 +94,9 @@ def _leaf_members(sets: DataFrame, radius: float, block_weight: int) -> DataFram
         leaves.append(join_on(finished, heavy, ["region"], "left_anti"))
 
 
-def _weight() -> Column:
-    return F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT))
+def _weight(block_weight: int) -> Column:
+    """No set weighs more than a block, so a few very long texts do not call for many blocks."""
+    return F.least(F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT)), F.lit(block_weight))
 
 
 def _divide(members: DataFrame, level: int, radius: float, block_weight: int) -> DataFrame:
@@ -117,7 +118,7 @@ def _divide(members: DataFrame, level: int, radius: float, block_weight: int) ->
             f"{MEMBER}, parent_total long, region long, resident boolean, distance double",
         )
     )
-    return cells.withColumn("weight", _weight())
+    return cells.withColumn("weight", _weight(block_weight))
 
 
 def _renewed(rows: DataFrame) -> DataFrame:

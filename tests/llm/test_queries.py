@@ -194,3 +194,44 @@ def empty_stage_outcomes(request, spark, planted_dir):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_an_empty_table(empty_stage_outcomes, name):
     empty_stage_outcomes[name].result()
+
+
+@pytest.fixture(scope="module")
+def odd_table_outcomes(request, spark, tmp_path_factory):
+    clashing = "row score shard size spans word count text_hash domain rate line position".split()
+    extra = "".join(f", {name} string" for name in clashing)
+    odd_rows = {
+        f"documents {DOCUMENTS}": [(1, "", None, None, None), *[(2, "a b", "en", "web", 3)] * 2],
+        "labels doc_id long, quality int, toxic int, text string": [(2, 1, 1, "x"), (2, 0, 0, "x")],
+        "benchmark item_id long, text string, doc_id long": [(1, "", 2)],
+        "embeddings vec_id long, embedding array<float>": [(n, [1.0]) for n in range(5)],
+    }
+    folders = {count: tmp_path_factory.mktemp("tables") for count in (0, 4)}
+    for declaration, rows in odd_rows.items():
+        table, schema = declaration.split(" ", 1)
+        padded = [(*row, *clashing) for row in [*rows, (None,) * len(rows[0])]]
+        for count, folder in folders.items():
+            write_table(folder, table, padded if count else [], schema + extra)
+
+    def check(name: str) -> None:
+        for count, folder in folders.items():
+            assert len(getattr(queries, name)(spark, str(folder)).collect()) == count
+
+    return check_together(request, check)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "benchmark_contamination",
+        "deduplicated_lines",
+        "document_shards",
+        "domain_mixture",
+        "near_duplicate_components",
+        "nearest_embeddings",
+        "personal_data_spans",
+        "toxicity_scores",
+    ],
+)
+def test_a_query_takes_empty_tables_and_odd_rows_with_clashing_columns(odd_table_outcomes, name):
+    odd_table_outcomes[name].result()
