@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.arrival import beyond_marks, cut_by_arrival, high_water_marks
@@ -131,7 +131,12 @@ class ExtractLoad(ABC):
             return empty_table(lake.spark, schema)
         reader = lake.spark.read.schema(f"{schema}, load_run int")
         rows = reader.parquet(lake.path(f"history/{cls.name}"))
-        return rows.where(F.col("load_run") <= progress["curated"]).drop("load_run")
+        return rows.where(cls.counts_in_history(progress)).drop("load_run")
+
+    @classmethod
+    def counts_in_history(cls, progress: dict) -> Column:
+        """Whether a typed row, which has its `load_run`, is part of what the lakehouse holds."""
+        return F.col("load_run") <= progress["curated"]
 
     @abstractmethod
     def curate(self, rows: DataFrame, load_run: int) -> None:

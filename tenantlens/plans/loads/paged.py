@@ -1,10 +1,11 @@
 """The extracts that come in pages: tenant settings, delegated settings and git connections."""
 
+import json
 from abc import abstractmethod
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import utc_day
@@ -75,9 +76,17 @@ class TenantSettingLoad(PagedLoad):
         self.run()
         load_run = self.progress()["landed"] + 1
         self.write_raw(self.source_rows().where(utc_day("extracted_at").isin(list(days))), load_run)
-        self._record(landed=load_run, reload={"run": load_run, "days": sorted(map(str, days))})
+        reloads = self.progress().get("reloads", {}) | dict.fromkeys(map(str, days), load_run)
+        self._record(landed=load_run, reloads=reloads)
         self.curate_landed()
 
+    @classmethod
+    def counts_in_history(cls, progress: dict) -> Column:
+        """The pages that a day had before its last reload no longer count."""
+        reloads = F.from_json(F.lit(json.dumps(progress.get("reloads", {}))), "map<string, int>")
+        first_run = F.coalesce(reloads[utc_day("extracted_at").cast("string")], F.lit(0))
+        return super().counts_in_history(progress) & (F.col("load_run") >= first_run)
+
     def curate(self, rows: DataFrame, load_run: int) -> None:
         unreadable_body = F.when(~F.col("readable"), F.col("body"))
         parsed = parse_extract_pages(rows, self.name).withColumn("body", unreadable_body)
@@ -99,9 +108,8 @@ class TenantSettingLoad(PagedLoad):
         )
 
     def _merge(self, entries: DataFrame, load_run: int) -> None:
-        reload = self.progress().get("reload", {})
-        if reload.get("run") == load_run:
-            days = list(map(date.fromisoformat, reload["days"]))
+        reloads = self.progress().get("reloads", {})
+        if days := [date.fromisoformat(day) for day, run in reloads.items() if run == load_run]:
             TENANT_SETTINGS.replace(self.lake, self._snapshots(entries), days)
         else:
             TENANT_SETTINGS.upsert(self.lake, entries, self._snapshots)

@@ -19,6 +19,8 @@ Source = str | Mapping[str, DataFrame]
 def read_source(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table of the source. In a folder it is `<table>.parquet` or else `<table>.json`."""
     if isinstance(source, Mapping):
+        if table not in source:
+            raise LookupError(f"The source has no table {table}, only {sorted(source)}")
         return source[table]
     for file_format, options in SOURCE_FORMATS.items():
         path = f"{source}/{table}.{file_format}"

@@ -206,3 +206,5 @@ def test_a_reloaded_day_loses_its_removed_settings_and_other_days_stay(lake, sou
         (at(0).date(), "B", True),
         (at(1).date(), "A", False),
     ]
+    history = tuples(TenantSettingLoad.typed_rows(lake), "page_id", "body")
+    assert history == [(0, pages[0]["body"]), (1, page(1, A=False)["body"])]
