@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tenantlens.sinks.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
+
 
 class ScratchFolder(Location):
     """A folder that is newly made under `spark.checkpoint.dir` and goes when the application ends.
@@ -25,6 +28,7 @@ class ScratchFolder(Location):
             raise FileExistsError(f"{self.absolute()} exists already")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+        _made_in_scope.get([]).append(self)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows here, and return the stored rows."""
@@ -63,6 +67,21 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scoped(job: Callable[..., DataFrame], *arguments: object) -> Iterator[DataFrame]:
+    """The rows of `job(*arguments)` for one block. Then the scratch folders that it made are freed.
+
+    What the block itself stores is kept, and so is what other threads store meanwhile.
+    """
+    context, made = copy_context(), []
+    context.run(_made_in_scope.set, made)
+    try:
+        yield context.run(job, *arguments)
+    finally:
+        for folder in made:
+            folder.remove()
+
+
 class PassStore:
     """Keeps the state of a loop: storing a pass frees the one before, which it was made from."""
 

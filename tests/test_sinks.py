@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from tenantlens.sinks.catalog import attach_tables, overwrite_table, read_table
 from tenantlens.sinks.files import Location
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import SHARED_FOLDER_SETTING, ScratchFolder, staged
+from tenantlens.sinks.scratch import (
+    SHARED_FOLDER_SETTING,
+    ScratchFolder,
+    materialize,
+    scoped,
+    staged,
+)
 from tenantlens.sinks.tables import MOST_LAYERS, AppendedTable, KeyedTable, MergedTable
 from tenantlens.sources.inline import inline_table
 from tests.support import at, tuples
@@ -149,3 +155,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         ScratchFolder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_frees_what_its_job_stored_and_nothing_else(spark):
+    def doubled(rows):
+        return materialize(rows.select((2 * F.col("id")).alias("id")))
+
+    given = materialize(spark.range(3))
+    with scoped(doubled, given) as rows:
+        passing_files, kept = rows.inputFiles(), materialize(rows)
+    assert passing_files and not any(Location(spark, path).exists() for path in passing_files)
+    assert tuples(given) == [(0,), (1,), (2,)] and tuples(kept) == [(0,), (2,), (4,)]
