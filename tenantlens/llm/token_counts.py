@@ -2,7 +2,8 @@
 
 A batch of changes is tokenized once. It is stored as signed entries per document, and their sum is
 added to the totals of the batch before. A later batch retracts a document from those entries, so
-it needs neither the old text nor the old tokenizer.
+it needs neither the old text nor the old tokenizer. Compacting nets the entries out, so that what a
+retraction reads follows the live corpus and not the length of its history.
 """
 
 import base64
@@ -154,9 +155,20 @@ class TokenLedger:
         delta.write.parquet(self._path(attempt, "entries"))
         stored = self._read([attempt], "entries", ENTRIES).drop("doc_id")
         _net(self.totals().unionByName(stored), *GROUP).write.parquet(self._path(attempt, "totals"))
-        self._journal().record(batches=committed | {batch: attempt})
+        self._journal().record(batches=committed | {batch: attempt}, runs=[*self._runs(), attempt])
         return True
 
+    def compact(self) -> list[str]:
+        """Replace the entries by their net sums per document; no total changes.
+
+        Gives the folders that this puts out of use, which the caller may retire. A failed call
+        leaves the ledger as it was.
+        """
+        replaced, attempt = self._runs(), uuid.uuid4().hex
+        _net(self.entries(), "doc_id", *GROUP).write.parquet(self._path(attempt, "entries"))
+        self._journal().record(batches=self._committed(), runs=[attempt])
+        return [self._path(run, "entries") for run in replaced]
+
     def totals(self, as_of: str | None = None) -> DataFrame:
         """Documents, bytes and tokens by source, lang and tokenizer, now or after a given batch."""
         committed = self._committed()
@@ -164,8 +176,8 @@ class TokenLedger:
         return self._read(attempts, "totals", TOTALS)
 
     def entries(self) -> DataFrame:
-        """The signed entries per document of all committed batches."""
-        return self._read(list(self._committed().values()), "entries", ENTRIES)
+        """The signed entries per document of all committed batches, netted where compacted."""
+        return self._read(self._runs(), "entries", ENTRIES)
 
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/journal")
@@ -173,6 +185,10 @@ class TokenLedger:
     def _committed(self) -> dict[str, str]:
         return self._journal().last().get("batches", {})
 
+    def _runs(self) -> list[str]:
+        """The attempts whose entries are in use."""
+        return self._journal().last().get("runs") or list(self._committed().values())
+
     def _path(self, attempt: str, table: str) -> str:
         return f"{self.folder}/batches/{attempt}/{table}"
 

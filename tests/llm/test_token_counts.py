@@ -73,6 +73,25 @@ def test_a_failed_batch_leaves_no_trace_and_can_be_sent_again(spark, tmp_path, m
     assert ledger.totals().isEmpty()
 
 
+def test_compacting_keeps_only_live_entries_and_changes_no_total(spark, tmp_path):
+    def commit(batch, *changes):
+        rows = [(*change, "web", "en") for change in changes]
+        return ledger.commit(batch, frame(spark, rows, CHANGES), [PAIRS])
+
+    ledger = TokenLedger(spark, str(tmp_path))
+    commit("a", ("insert", 1, "ab"), ("insert", 1, "ab"), ("insert", 2, "x"), ("insert", 3, "x"))
+    commit("b", ("revise", 2, "xyz"), ("delete", 3, None), ("insert", None, "x"))
+    retired = ledger.compact()
+    assert len(retired) == 2
+    assert not any(folder in path for folder in retired for path in ledger.entries().inputFiles())
+    live = tuples(ledger.entries(), "doc_id", "documents", "tokens")
+    assert live == [(None, 1, 1), (1, 2, 2), (2, 1, 3)]
+
+    assert not commit("a", ("delete", 2, None)) and commit("c", ("delete", 1, None))
+    assert tuples(ledger.totals(), "documents", "tokens") == [(2, 4)]
+    assert tuples(ledger.totals(as_of="b"), "documents", "tokens") == [(4, 6)]
+
+
 def test_a_very_long_word_is_counted_in_full(spark):
     docs = frame(spark, [(None, 1, "ab" * 600_000 + " " * 30_000, None, None)], CHANGES)
     assert tuples(count_tokens(docs, [PAIRS]), "tokens") == [(630_000,)]
