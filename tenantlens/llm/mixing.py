@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import or_empty, sum_where
 from tenantlens.llm.tables import DOCUMENT_KEY, bounded_sample, draw, join_findings, keyed, settle
+from tenantlens.sinks.scratch import PassStore
 
 # Words are hashed into this many features. With the limit on domains, it bounds the model's size.
 FEATURES = 1 << 16
@@ -147,7 +148,7 @@ def fit_rates(
     even_rate = sum(targets.get(name, 0) for name in present) / max(sum(sizes.values()), 1)
     rows = memberships.rows.withColumn("rate", F.lit(float(min(even_rate, max_rate))))
 
-    last_loss = math.inf
+    latest, last_loss = PassStore(), math.inf
     for step in range(1, max_steps + 1):
         expected = Memberships(memberships.domains, rows).tokens(F.col("rate"))
         excess = {name: (expected[name] - targets.get(name, 0)) / sizes[name] for name in present}
@@ -159,7 +160,7 @@ def fit_rates(
         gradient = [excess.get(name, 0.0) for name in memberships.domains]
         rows = rows.withColumn("rate", _descend(gradient, max_rate))
         if step % STEPS_PER_STORE == 0:
-            rows = settle(rows)
+            rows = settle(rows, latest.store)
 
     copies = F.floor(F.col("rate") + draw("mix", *DOCUMENT_KEY)).cast("int")
     return Memberships(memberships.domains, rows.withColumn("copies", copies))

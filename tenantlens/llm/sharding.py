@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.tables import settle
 from tenantlens.operators.joins import join_on
+from tenantlens.sinks.scratch import PassStore
 from tenantlens.sources.inline import inline_table
 
 # Quotas are set from one count per pair of shards, so the number of shards has a bound.
@@ -123,9 +124,10 @@ def _propagate(
     linked = nodes.count()
     loads = [linked // shards + (shard < linked % shards) for shard in range(shards)]
 
+    latest = PassStore()
     for number in range(passes):
         room = [capacity - load for capacity, load in zip(capacities, loads, strict=True)]
-        wishes = settle(_wishes(edges, placement, room, number))
+        wishes = settle(_wishes(edges, placement, room, number), latest.store)
         counts = wishes.where(F.col("gain") > 0).groupBy("shard", "target", "active").count()
         active, overall = {}, {}
         for shard, target, is_active, count in counts.collect():

@@ -1,5 +1,7 @@
 """Reading the corpus tables, and the small DataFrame helpers that the operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +78,12 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(lot < share).orderBy(lot).limit(size)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Materialize the rows and free the shuffle files behind them, which nothing can need again."""
+def settle(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store the rows and free the shuffle files behind them, which nothing can need again."""
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP_SETTING)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return store(rows)
     finally:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
