@@ -15,6 +15,7 @@ from tenantlens.llm.queries import SHARDS, mixture_rates, toxic_lexicon
 from tenantlens.llm.sharding import assign_shards, shared_key_links
 from tenantlens.llm.tables import DOCUMENT_COLUMNS, read_table, settle
 from tenantlens.llm.toxicity import drop_toxic
+from tenantlens.sinks.scratch import PassStore, scoped
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
+
+    Once it is written, the stage's working tables and the result before it are freed, so the shared
+    folder never holds more than two results.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), PassStore()
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with scoped(stage, spark, docs, sf_dir) as kept:
+            docs = settle(kept, results.store)
     return docs
