@@ -57,7 +57,8 @@ def islands(sets: DataFrame, percent: int) -> DataFrame:
     """Give (set_id, island) for the `sets` (set_id, shingles) that may have a neighbour.
 
     Shingles are ordered by rarity, and those with the same holders move as one *company*. Two sets
-    with `percent` in common share a company from which on each has that much of itself left.
+    with `percent` in common share a company from which on each has all their overlap left. That is
+    at least what a link with the company's smallest holder would take.
     """
     size = F.size("shingles").cast("long")
     holdings = sets.select("set_id", size.alias("size"), F.explode("shingles").alias("shingle"))
@@ -71,12 +72,17 @@ def islands(sets: DataFrame, percent: int) -> DataFrame:
         join_on(holdings, companies, ["shingle"], "inner")
         .groupBy("set_id", "size", "holders", "company")
         .count()
-        .withColumn("left", F.sum("count").over(commonest_first))
-        .where(100 * F.col("left") >= percent * F.col("size"))
-        .select("set_id", "company")
+        .withColumn("rest", F.sum("count").over(commonest_first))
+        .where(100 * F.col("rest") >= percent * F.col("size"))
+        .select("set_id", "size", "rest", "company")
+    )
+    smallest = rarest.groupBy("company").agg(F.min(F.struct("size", "set_id")).alias("smallest"))
+    least_union = F.col("size") + F.col("smallest.size") - F.col("rest")
+    ties = (
+        join_on(rarest, smallest, ["company"], "inner")
+        .where(100 * F.col("rest") >= percent * least_union)
+        .select(F.col("set_id").alias("left"), F.col("smallest.set_id").alias("right"))
     )
-    firsts = rarest.groupBy("company").agg(F.min("set_id").alias("right"))
-    ties = join_on(rarest.withColumnRenamed("set_id", "left"), firsts, ["company"], "inner")
     others = connected_components(ties).toDF("set_id", "island")
     return others.union(others.select("island", "island").distinct())
 

@@ -4,7 +4,8 @@ Every set *resides* in exactly one region, and all its neighbours are members of
 region is divided by pivots: each resident moves to the cell of its nearest pivot, and each member
 is copied as a guest into the cells whose residents the triangle inequality cannot rule out. Cells
 that are still heavy are divided again. Then residents are compared with members, in tiles of
-bounded weight, and only counts and spanning links leave a tile.
+bounded weight, and only counts and spanning links leave a tile. Within the *core* around a pivot,
+the triangle inequality proves the links, so a crowd of near copies is never compared pair by pair.
 """
 
 from functools import partial, reduce
@@ -23,7 +24,7 @@ from tenantlens.operators.picks import top_per_key
 
 PIVOTS = 32
 
-# Pivots lie further apart than this. Sets further than this from all of them share an outer cell.
+# Pivots start further apart than this. Sets further than this from all of them share an outer cell.
 CELL_RADIUS = 0.5
 
 # A cell that keeps more of its region's weight is too dense for pivots, and goes to the tiles.
@@ -38,38 +39,44 @@ TOLERANCE = 1e-9
 MEMBER = "set_id long, copies long, shingles array<long>"
 
 
-def join_regions(sets: DataFrame, percent: int, block_weight: int) -> DataFrame:
+def join_regions(
+    sets: DataFrame, percent: int, block_weight: int, count_links: bool = True
+) -> DataFrame:
     """Join the `sets` (region, set_id, copies, shingles) that have `percent` in common.
 
     Gives rows (set_id, root, links). Together, the pairs of `set_id` and `root` connect what the
-    links connect, and a set's `links` add up to the `copies` of all its neighbours.
+    links connect, and a set's `links` add up to the `copies` of all its neighbours. Without
+    `count_links` the cores are up to twice as wide, and that sum only tells whether there are any.
     """
     radius = 1 - percent / 100
     members = _leaf_members(sets, radius, block_weight)
-
-    # Any two members this near to the pivot are neighbours, so they are never compared.
-    members = members.withColumn("core", F.col("distance") <= radius / 2 - TOLERANCE)
-    core, resident = F.col("core"), F.col("resident")
-    regions = members.groupBy("level", "region").agg(
-        _block_counts(resident, block_weight).alias("resident_blocks"),
-        _block_counts(F.lit(True), block_weight).alias("member_blocks"),
-        sum_where(core, "copies").alias("core_copies"),
-        F.min(F.when(core, F.col("set_id"))).alias("core_root"),
+    leaf = ["level", "region"]
+    centres = members.groupBy(*leaf).agg(F.min(F.struct("distance", "set_id")).alias("centre"))
+
+    # Members this near to the pivot all link with one another, or at least with the nearest one.
+    reach = radius / 2 if count_links else radius - F.col("centre.distance")
+    core, resident = F.col("distance") <= reach - TOLERANCE, F.col("resident")
+    regions = (
+        join_on(members, centres, leaf, "inner")
+        .groupBy(*leaf, "centre")
+        .agg(
+            _block_counts(resident, core, block_weight).alias("resident_blocks"),
+            _block_counts(F.lit(True), core, block_weight).alias("member_blocks"),
+            sum_where(core, "copies").alias("core_copies"),
+        )
     )
-    members = join_on(members, settle(regions), ["level", "region"], "inner")
+    members = join_on(members, settle(regions), leaf, "inner").withColumn("core", core)
 
     rows = _deal(members.where(resident), "resident", "member")
     columns = _deal(members, "member", "resident")
-    tile = ["level", "region", "resident_block", "member_block"]
+    tile = [*leaf, "resident_block", "member_block"]
     compared = (
         rows.groupBy(*tile)
         .cogroup(columns.groupBy(*tile))
         .applyInArrow(partial(_compare, percent), "set_id long, root long, links long")
     )
-    settled = members.where(core & resident).select(
-        "set_id", "core_root", F.col("core_copies") - F.col("copies")
-    )
-    return compared.union(settled)
+    core_links = F.when(resident, F.col("core_copies") - F.col("copies")).otherwise(0)
+    return compared.union(members.where("core").select("set_id", "centre.set_id", core_links))
 
 
 def _leaf_members(sets: DataFrame, radius: float, block_weight: int) -> DataFrame:
@@ -129,7 +136,7 @@ def _renewed(rows: DataFrame) -> DataFrame:
 def _assign_cells(radius: float, members: pa.Table, candidates: pa.Table) -> pa.Table:
     if not len(members):
         return pa.table({})
-    pivots = _spread_out(candidates.sort_by("rank"))
+    pivots = _pivots(candidates.sort_by("rank"))
     distances = SetBlock.of(members["shingles"]).distances(SetBlock.of(pivots["shingles"]))
     nearest = distances.min(axis=1)
     outer = len(pivots)
@@ -154,19 +161,25 @@ def _assign_cells(radius: float, members: pa.Table, candidates: pa.Table) -> pa.
     )
 
 
-def _spread_out(candidates: pa.Table) -> pa.Table:
+def _pivots(candidates: pa.Table) -> pa.Table:
+    """Candidates that lie far apart, each moved to the middle of the candidates around it.
+
+    Near copies lie half as far from their original as from one another. A vote restores it.
+    """
     sets = SetBlock.of(candidates["shingles"])
-    is_far = sets.distances(sets) > CELL_RADIUS
+    distances = sets.distances(sets)
     chosen: list[int] = []
     for candidate in range(len(candidates)):
-        if is_far[candidate, chosen].all():
+        if (distances[candidate, chosen] > CELL_RADIUS).all():
             chosen.append(candidate)
-    return candidates.take(chosen)
+    home = distances[:, chosen].argmin(axis=1)
+    middles = [sets.majority(home == cell, chair) for cell, chair in enumerate(chosen)]
+    return pa.table({"set_id": candidates["set_id"].take(chosen), "shingles": middles})
 
 
-def _block_counts(side: Column, block_weight: int) -> Column:
+def _block_counts(side: Column, core: Column, block_weight: int) -> Column:
     """Aggregate: how many blocks the core and the rim of one side of a region need."""
-    zones = {"core": F.col("core"), "rim": ~F.col("core")}
+    zones = {"core": core, "rim": ~core}
     weights = {name: sum_where(side & zone, "weight") for name, zone in zones.items()}
     return F.struct(*(F.ceil(total / block_weight).alias(name) for name, total in weights.items()))
 

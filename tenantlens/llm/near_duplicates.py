@@ -36,7 +36,7 @@ def near_duplicate_groups(
 
     `block_weight` is the number of shingles that a task compares at once. It changes no result.
     """
-    return _groups(docs, width, percent, block_weight).select(
+    return _groups(docs, width, percent, block_weight, count_links=True).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
@@ -46,9 +46,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, unchanged: that with the smallest id.
 
-    Rows that link with nothing all stay.
+    Rows that link with nothing all stay. No links are counted here, which spares the comparisons
+    among all the near copies of one original.
     """
-    linked = _groups(docs, width, percent, block_weight).where(F.col("n_links") > 0)
+    groups = _groups(docs, width, percent, block_weight, count_links=False)
+    linked = groups.where(F.col("n_links") > 0)
     is_first = (F.col("first") == _precedence()).alias("is_first")
     keys = linked.groupBy(*DOCUMENT_KEY, is_first).count()
     removed = settle(keys.where(~F.col("is_first") | (F.col("count") > 1)))
@@ -66,7 +68,9 @@ def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), *DOCUMENT_KEY)
 
 
-def _groups(docs: DataFrame, width: int, percent: int, block_weight: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, width: int, percent: int, block_weight: int, count_links: bool
+) -> DataFrame:
     """Each row's key, `n_shingles`, `n_links`, and the `first` row of its group by precedence."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
@@ -85,7 +89,7 @@ def _groups(docs: DataFrame, width: int, percent: int, block_weight: int) -> Dat
     )
     sets = _sets_with_company(texts, classes, width, percent)
     regions = sets.join(islands(sets, percent).withColumnRenamed("island", "region"), "set_id")
-    joined = settle(join_regions(settle(regions), percent, block_weight))
+    joined = settle(join_regions(settle(regions), percent, block_weight, count_links))
 
     outcomes = join_on(rows, _class_outcomes(classes, joined), FINGERPRINT, "left")
     return outcomes.select(

@@ -76,6 +76,12 @@ class SetBlock:
         shared, united = self.overlaps(other)
         return 1 - shared / united
 
+    def majority(self, voters: np.ndarray, chair: int) -> np.ndarray:
+        """The shingles held by most of the sets in the mask `voters`. The `chair` breaks ties."""
+        shingles, votes = np.unique(self.shingles[voters[self.owners]], return_counts=True)
+        casting_vote = np.isin(shingles, self.shingles[self.owners == chair])
+        return shingles[2 * votes + casting_vote > voters.sum()]
+
     def _vocabulary(self) -> np.ndarray:
         return self.shingles[run_starts(self.shingles)]
 

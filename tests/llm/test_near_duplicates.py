@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.llm import metric_join
+from tenantlens.llm.islands import islands
 from tenantlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import TEXTS, edited, frame, groups_by_all_pairs, prose
 from tests.support import assert_same_rows, tuples
@@ -54,6 +55,50 @@ def test_pivots_divide_a_long_chain_recursively_and_lose_no_link(spark):
     assert tuples(links) == [(start, min(start, 2) + min(599 - start, 2)) for start in range(600)]
 
 
+@pytest.mark.parametrize("block_weight", [400_000, 4000], ids=["default", "small blocks"])
+def test_the_rows_that_stay_are_the_firsts_of_all_pairs(spark, block_weight):
+    rows = list(enumerate(text for _, text in crowded_corpus()))
+    kept = drop_near_duplicates(frame(spark, rows).repartition(3), block_weight=block_weight)
+    assert tuples(kept, "doc_id") == sorted({(row[2],) for row in groups_by_all_pairs(rows)})
+
+
+def variants(changes: int, ids: range) -> list[tuple]:
+    """Sets that each replace `changes` of the same hundred shingles by some of their own."""
+    rng = random.Random(changes)
+    kept = (rng.sample(range(-100, 0), 100 - changes) for _ in ids)
+    return [
+        (0, set_id, 1, [*shared, *range(100 * set_id, 100 * set_id + changes)])
+        for set_id, shared in zip(ids, kept, strict=True)
+    ]
+
+
+@pytest.fixture
+def no_comparisons(monkeypatch):
+    def refuse(percent, residents, members):
+        raise AssertionError("Sets were compared pair by pair")
+
+    monkeypatch.setattr(metric_join, "_compare", refuse)
+
+
+def test_a_crowd_whose_original_is_gone_is_counted_without_comparisons(spark, no_comparisons):
+    sets = frame(spark, variants(6, range(2000)), f"region long, {metric_join.MEMBER}")
+    joined = metric_join.join_regions(sets, 75, 100_000)
+    assert tuples(joined) == [(set_id, 0, 1999) for set_id in range(2000)]
+
+
+def test_loose_copies_are_tied_to_their_original_without_comparisons(spark, no_comparisons):
+    crowd = variants(14, range(2000)) + variants(0, range(2000, 2001))
+    sets = frame(spark, crowd, f"region long, {metric_join.MEMBER}")
+    joined = metric_join.join_regions(sets, 75, 100_000, count_links=False)
+    assert tuples(joined, "set_id", "root") == [(set_id, 2000) for set_id in range(2001)]
+
+
+def test_copies_that_just_miss_the_threshold_are_on_no_island(spark):
+    crowd = variants(0, range(1)) + variants(14, range(1, 50)) + variants(15, range(50, 100))
+    sets = frame(spark, crowd, f"region long, {metric_join.MEMBER}")
+    assert tuples(islands(sets, 75)) == [(set_id, 0) for set_id in range(50)]
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(2), 80)
     kept = [(2, text, 0, 1), (5, None, 0, 2), (6, None, 0, 3), (None, "b", 0, 4), (9, "a", 0, 5)]
