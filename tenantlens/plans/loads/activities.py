@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import days_from, utc_day
+from tenantlens.operators.placement import distinct_by_group
 from tenantlens.operators.reshape import add_up
 from tenantlens.plans.loads.extract import ExtractLoad
 from tenantlens.plans.loads.summaries import (
@@ -27,6 +28,7 @@ ACTIVITIES = AppendedTable(
     operation string, user_id string, workspace_id string, artifact_id string, succeeded boolean,
     client string, duration_ms bigint, export_rows bigint, published_at timestamp, load_run int""",
     day="activity_date",
+    order=("tenant_id", "workspace_id", "artifact_id", "user_id"),
 )
 
 EXPIRY_JOURNAL = "expiry/activities"
@@ -74,7 +76,7 @@ class ActivityLoad(ExtractLoad):
         days = rows.groupBy(
             utc_day("published_at").alias("published_date"),
             utc_day("created_at").alias("activity_date"),
-        ).agg(*[F.max(name).alias(name) for name in self.mark_columns])
+        ).agg(F.count("*").alias("rows"), *[F.max(name).alias(name) for name in self.mark_columns])
         return super().take_stock(self.write_raw_index(days, load_run), load_run)
 
     def write_raw(self, rows: DataFrame, load_run: int) -> None:
@@ -100,7 +102,11 @@ class ActivityLoad(ExtractLoad):
         return raw
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
-        ACTIVITIES.append(self.lake, self._typed(rows), load_run)
+        """One shuffle both drops the copies and gathers the days, sized by the run's index."""
+        reader = self.lake.spark.read.schema("activity_date date, rows bigint")
+        sizes = reader.parquet(self.lake.path(self.raw_index_folder(load_run)))
+        activities = distinct_by_group(self._typed(rows), ["activity_date"], "activity_id", sizes)
+        ACTIVITIES.append(self.lake, activities, load_run, placed=True)
 
     def all_activities(self, days: Collection[date] | None = None) -> DataFrame:
         """The curated and the quarantined activities, each once; with `days`, only theirs."""
@@ -134,7 +140,7 @@ class ActivityLoad(ExtractLoad):
         """Replace these days of the curated table, both included, by what the raw layer has."""
         if self.progress()["marks"]:
             days = days_from(first_day, (last_day - first_day).days + 1)
-            ACTIVITIES.replace_days(self.lake, self._typed(self.raw_log(days)), days)
+            ACTIVITIES.replace_days(self.lake, self._typed(self.raw_log(days)).distinct(), days)
 
     def raw_log(self, days: Collection[date] | None = None) -> DataFrame:
         """The raw layer; with `days`, the rows of those from just the folders that hold any."""
@@ -150,7 +156,7 @@ class ActivityLoad(ExtractLoad):
     @staticmethod
     def _typed(raw: DataFrame) -> DataFrame:
         """Details are parsed ahead of the shuffle that drops copies, as they can be long."""
-        return with_details(valid_activities(raw)).distinct()
+        return with_details(valid_activities(raw))
 
 
 class SummarizedActivityLoad(ActivityLoad):

@@ -158,9 +158,12 @@ class ExtractLoad(ABC):
         raw = self.lake.read_json(f"raw/{self.name}", schema, subfolders)
         return raw.where(F.col("load_run") <= self.progress()["landed"])
 
+    def raw_index_folder(self, load_run: int) -> str:
+        return f"raw_index/{self.name}/load_run={load_run}"
+
     def write_raw_index(self, summary: DataFrame, load_run: int) -> DataFrame:
         """Note what a run holds, so that later jobs can tell which raw folders they need."""
-        return self.lake.write_parquet(f"raw_index/{self.name}/load_run={load_run}", summary)
+        return self.lake.write_parquet(self.raw_index_folder(load_run), summary)
 
     def read_raw_index(self) -> DataFrame:
         return self.lake.read_parquet(f"raw_index/{self.name}")

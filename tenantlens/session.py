@@ -1,11 +1,13 @@
 """Building a Spark session, and running independent jobs on one side by side."""
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -50,6 +52,20 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+@contextmanager
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a session of their own, so that jobs running beside them keep their settings."""
+    spark, view = rows.sparkSession, f"tenantlens_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so that one's tail does not leave the cluster idle.
 

@@ -3,11 +3,13 @@
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenantlens.operators.documents import STRICT_JSON
+from tenantlens.session import under_settings
 from tenantlens.sinks.files import Journal, Location
 from tenantlens.sinks.scratch import ScratchFolder
 from tenantlens.sources.inline import empty_table
@@ -17,6 +19,9 @@ from tenantlens.sources.inline import empty_table
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# A task keeps a file open for each folder that it writes to, and sorts only what lies beyond these.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
+
 
 class Lakehouse:
     """The place that jobs write to. Names given to its methods are folders under `root`.
@@ -50,12 +55,11 @@ class Lakehouse:
     def write_json(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), compress: bool = False
     ) -> None:
-        """Store the rows as JSON lines."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-        writer = writer.options(partitionOverwriteMode="static", **JSON_TIMESTAMPS)
-        writer.options(**FAST_GZIP if compress else {}).json(self.path(name))
+        """Store the rows as JSON lines, straight from the tasks that hold them."""
+        with under_settings(rows, OPEN_FILES) if partition_by else nullcontext(rows) as lines:
+            writer = lines.write.mode("overwrite").partitionBy(*partition_by)
+            writer = writer.options(partitionOverwriteMode="static", **JSON_TIMESTAMPS)
+            writer.options(**FAST_GZIP if compress else {}).json(self.path(name))
 
     def read_json(
         self, name: str, schema: str, subfolders: Collection[str] | None = None

@@ -67,9 +67,11 @@ class AppendedTable(CuratedTable):
     """A table of events in folders by `day`, and within a day by the `load_run` that added them.
 
     A run that is repeated replaces its own folders, which makes appending exactly-once.
+    Within a file the rows lie in `order`, so that similar ones compress together.
     """
 
     day: str
+    order: tuple[str, ...] = ()
 
     def read(self, lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without so much as listing the others."""
@@ -80,9 +82,12 @@ class AppendedTable(CuratedTable):
         stored = lake.location(self.folder).partition_values(self.day, f"load_run={load_run}")
         return [date.fromisoformat(day) for day in stored]
 
-    def append(self, lake: Lakehouse, rows: DataFrame, load_run: int) -> None:
-        """Add the rows of a run, in place of whatever an earlier try of that run left."""
-        self._write(lake, rows.withColumn("load_run", F.lit(load_run)))
+    def append(self, lake: Lakehouse, rows: DataFrame, load_run: int, placed: bool = False) -> None:
+        """Add the rows of a run, in place of whatever an earlier try of that run left.
+
+        Rows that are already `placed` in tasks by their day are not shuffled again.
+        """
+        self._write(lake, rows.withColumn("load_run", F.lit(load_run)), placed)
 
     def replace_days(self, lake: Lakehouse, rows: DataFrame, days: Collection[date]) -> None:
         """Make the given days hold exactly their part of `rows`, and leave all other days.
@@ -121,10 +126,11 @@ class AppendedTable(CuratedTable):
         rows = lake.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
         return rows.select(self.fields.names)
 
-    def _write(self, lake: Lakehouse, rows: DataFrame) -> None:
+    def _write(self, lake: Lakehouse, rows: DataFrame, placed: bool = False) -> None:
+        rows = rows.select(self.fields.names)
         (
-            rows.select(self.fields.names)
-            .hint("rebalance", self.day)
+            (rows if placed else rows.hint("rebalance", self.day))
+            .sortWithinPartitions(self.day, "load_run", *self.order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.day, "load_run")
