@@ -17,7 +17,12 @@ from tenantlens.sources.inline import empty_table
 # Spark's default format would drop the microseconds of a timestamp. Reading needs no format, and
 # is much faster without one.
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+# A compressed file is read by one task, so a writer begins a new one after this many rows.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "20000"}
+
+# Ids and encoded payloads are random text of few symbols, which Snappy cannot shrink.
+COMPACT_PARQUET = {"compression": "zstd"}
 
 # A task keeps a file open for each folder that it writes to, and sorts only what lies beyond these.
 OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
@@ -73,7 +78,7 @@ class Lakehouse:
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet, and return the stored rows."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").options(**COMPACT_PARQUET).parquet(self.path(name))
         self._written_schemas[name] = rows.schema
         return self.read_parquet(name)
 

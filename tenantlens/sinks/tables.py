@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tenantlens.operators.joins import join_on
 from tenantlens.sinks.catalog import publish_view
-from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.lakehouse import COMPACT_PARQUET, Lakehouse
 from tenantlens.sources.inline import empty_table, empty_table_sql
 
 # Beyond this many layers, the later ones of a keyed table are folded into one. The first is
@@ -132,7 +132,7 @@ class AppendedTable(CuratedTable):
             (rows if placed else rows.hint("rebalance", self.day))
             .sortWithinPartitions(self.day, "load_run", *self.order)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **COMPACT_PARQUET)
             .partitionBy(self.day, "load_run")
             .parquet(lake.path(self.folder))
         )
@@ -197,7 +197,8 @@ class MergedTable(CuratedTable):
         version = _new_version()
         part = F.col(self.divided_by).cast("string").alias("part")
         divided = rows.select(*self.fields.names, part).hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet(lake.path(f"{self.folder}/{version}"))
+        writer = divided.write.options(**COMPACT_PARQUET).partitionBy("part")
+        writer.parquet(lake.path(f"{self.folder}/{version}"))
         for name in lake.location(f"{self.folder}/{version}").partition_values("part"):
             parts[name] = f"{version}/part={name}"
         merged_run = state.get("load_run") if load_run is None else load_run
@@ -278,7 +279,8 @@ class KeyedTable(CuratedTable):
 
     def _write(self, lake: Lakehouse, rows: DataFrame) -> str:
         version = _new_version()
-        rows.select(*self.fields.names, "is_marker").write.parquet(self._path(lake, version))
+        writer = rows.select(*self.fields.names, "is_marker").write.options(**COMPACT_PARQUET)
+        writer.parquet(self._path(lake, version))
         return version
 
     def _read(self, lake: Lakehouse, layers: Sequence[str]) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import ColumnOrName
 from tenantlens.functions.text import user_name
+from tenantlens.operators.documents import with_column_once
 from tenantlens.operators.history import as_of_join, versions
 from tenantlens.operators.joins import join_on
-from tenantlens.operators.picks import first_per_key, last_per_key
+from tenantlens.operators.picks import last_per_key
 
 EXTRACT_ORDER = ["extracted_at", "record_id"]
 
@@ -65,9 +66,21 @@ def lineage_edges(elements: DataFrame) -> DataFrame:
 
 
 def distinct_artifacts(scans: DataFrame) -> DataFrame:
-    """One row per artifact, given one scan per workspace; of repeats the first element counts."""
-    elements = artifact_elements(scans)
-    return first_per_key(elements, ["workspace_id", "artifact_id"], ["position"]).drop("position")
+    """One row per artifact, given one scan per workspace; of repeats the first element counts.
+
+    Repeats lie in the same row, so sorting its ids finds them without a shuffle.
+    """
+    ids = F.col("_ids")
+
+    def placed(artifact: Column, position: Column) -> Column:
+        return F.struct(artifact["artifact_id"].alias("id"), position.alias("position"))
+
+    def is_first(entry: Column, rank: Column) -> Column:
+        return ~entry["id"].eqNullSafe(F.get(ids, rank - 1)["id"])
+
+    ranked = with_column_once(scans, "_ids", F.sort_array(F.transform("artifacts", placed)))
+    firsts = F.transform(F.filter(ids, is_first)["position"], lambda at: F.get("artifacts", at))
+    return artifact_elements(ranked.withColumn("artifacts", firsts).drop("_ids")).drop("position")
 
 
 def current_artifacts(scans: DataFrame, *fields: str) -> DataFrame:

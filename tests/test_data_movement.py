@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators import placement
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
-from tests.support import activity, plan_of, tuples, watching_writes
+from tenantlens.plans.loads.scans import ARTIFACTS, ScanLoad
+from tests.support import activity, plan_of, record, tuples, watching_writes
 
 
 def shuffles_of(job: Callable[[], object]) -> list[set[str]]:
@@ -44,3 +45,17 @@ def test_a_large_group_is_dealt_evenly_and_sizes_never_change_the_result(spark,
     assert max(tuples(dealt.groupBy(F.spark_partition_id()).count(), "count")) < (600,)
     for known in (sizes, sizes.where("day = 17"), sizes.limit(0)):
         assert tuples(placement.distinct_by_group(rows, ["day"], "id", known)) == tuples(once)
+
+
+def test_scans_are_landed_and_their_artifacts_told_apart_without_a_shuffle(lake, source):
+    named = [("b", "first"), ("a", "only"), (None, "no id"), ("b", "second")]
+    artifacts = [None, *({"artifact_id": key, "display_name": name} for key, name in named)]
+    scans = [record(1, workspace_id="w", artifacts=artifacts), record(2, workspace_id="empty")]
+    load = ScanLoad(lake, source(workspace_scans=scans * 2))
+
+    assert shuffles_of(lambda: load.land(load.source_rows())) == []
+    shuffles = shuffles_of(load.curate_landed)
+    assert all("upstream_id" in columns for columns in shuffles if "artifact_id" in columns)
+    stored = ARTIFACTS.read(lake)
+    assert tuples(stored, "artifact_id", "display_name") == [("a", "only"), ("b", "first")]
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
