@@ -33,6 +33,10 @@ ACTIVITIES = AppendedTable(
 
 EXPIRY_JOURNAL = "expiry/activities"
 
+# A busy day is divided into files by this many groups of tenants. Each workspace and user then
+# turns up in few files, so the summaries and reports reduce their rows before shuffling them.
+TENANT_GROUPS = 64
+
 # When the scheduled loads of a replay take place by default; one more follows at the very end.
 LOAD_TIMES = (datetime(2025, 3, 31, tzinfo=UTC), datetime(2025, 4, 14, tzinfo=UTC))
 
@@ -49,6 +53,11 @@ def filing_day() -> Column:
     return utc_day(F.coalesce("created_at", "published_at"))
 
 
+def tenant_group() -> Column:
+    """The group of tenants whose activities are stored together."""
+    return F.pmod(F.hash("tenant_id"), F.lit(TENANT_GROUPS)).alias("tenant_group")
+
+
 def invalid_activities(log: DataFrame) -> DataFrame:
     """The rows for the quarantine, with their `reason`."""
     return log.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
@@ -76,6 +85,7 @@ class ActivityLoad(ExtractLoad):
         days = rows.groupBy(
             utc_day("published_at").alias("published_date"),
             utc_day("created_at").alias("activity_date"),
+            tenant_group(),
         ).agg(F.count("*").alias("rows"), *[F.max(name).alias(name) for name in self.mark_columns])
         return super().take_stock(self.write_raw_index(days, load_run), load_run)
 
@@ -103,9 +113,11 @@ class ActivityLoad(ExtractLoad):
 
     def curate(self, rows: DataFrame, load_run: int) -> None:
         """One shuffle both drops the copies and gathers the days, sized by the run's index."""
-        reader = self.lake.spark.read.schema("activity_date date, rows bigint")
+        reader = self.lake.spark.read.schema("activity_date date, tenant_group int, rows bigint")
         sizes = reader.parquet(self.lake.path(self.raw_index_folder(load_run)))
-        activities = distinct_by_group(self._typed(rows), ["activity_date"], "activity_id", sizes)
+        typed = self._typed(rows).select("*", tenant_group())
+        groups = ["activity_date", "tenant_group"]
+        activities = distinct_by_group(typed, groups, "activity_id", sizes)
         ACTIVITIES.append(self.lake, activities, load_run, placed=True)
 
     def all_activities(self, days: Collection[date] | None = None) -> DataFrame:

@@ -59,3 +59,12 @@ def test_scans_are_landed_and_their_artifacts_told_apart_without_a_shuffle(lake,
     stored = ARTIFACTS.read(lake)
     assert tuples(stored, "artifact_id", "display_name") == [("a", "only"), ("b", "first")]
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
+def test_a_busy_day_is_divided_into_files_by_tenant(lake, source):
+    log = [activity(n, tenant_id=n % 20) for n in range(2000)]
+    ActivityLoad(lake, source(activity_log=log)).run()
+    stored = ACTIVITIES.read(lake)
+    holders = stored.select("tenant_id", F.input_file_name()).distinct()
+    assert stored.count() == 2000
+    assert holders.count() <= 20 + 3 * len(stored.inputFiles())
