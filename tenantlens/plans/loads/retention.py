@@ -1,6 +1,6 @@
 """A retention period for the audit log: old activities go, and their daily totals stay."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from urllib.parse import unquote
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.reshape import add_up
 from tenantlens.plans.loads.activities import ACTIVITIES, EXPIRY_JOURNAL, ActivityLoad, filing_day
-from tenantlens.sinks.lakehouse import FAST_GZIP, JSON_TIMESTAMPS, Lakehouse
+from tenantlens.sinks.lakehouse import COMPACT_PARQUET, Lakehouse
 from tenantlens.sinks.scratch import ScratchFolder, staged
 from tenantlens.sources.inline import empty_table
 
@@ -36,7 +36,7 @@ class Retention:
         first, so nothing is lost or counted twice. The cutoff never moves back.
         """
         lake, journal = self.load.lake, self.load.lake.journal(EXPIRY_JOURNAL)
-        self._finish_erasing()
+        self._finish_erasing(resumed=True)
         self.load.curate_landed()
         progress, last = self.load.progress(), journal.last()
         if not progress["marks"]:
@@ -55,7 +55,7 @@ class Retention:
             done_before={name: last[name] for name in ("cutoff", "load_run") if last},
             erased=False,
         )
-        self._finish_erasing()
+        self._finish_erasing(resumed=False)
 
     def archive(self) -> DataFrame:
         """The archived `activities` per tenant and day, one row for each expiry that added some."""
@@ -85,7 +85,7 @@ class Retention:
         totals = add_up("day", (archived, {"archived": F.col("activities")}), *layers)
         return totals.select("day.*", "archived", *held)
 
-    def _finish_erasing(self) -> None:
+    def _finish_erasing(self, resumed: bool) -> None:
         lake, journal = self.load.lake, self.load.lake.journal(EXPIRY_JOURNAL)
         state = journal.last()
         if state.get("erased", True):
@@ -98,19 +98,26 @@ class Retention:
                 self.erase(lake.path(f"{ACTIVITIES.folder}/{folder}"))
 
         def keep_raw(rows: DataFrame) -> None:
-            writer = rows.write.mode("append").partitionBy("load_run", "published_date")
-            writer.options(**JSON_TIMESTAMPS, **FAST_GZIP).json(lake.path(f"raw/{self.load.name}"))
+            folders = ["load_run", "published_date"]
+            lake.write_json(f"raw/{self.load.name}", rows, folders, compress=True, mode="append")
 
         def keep_quarantined(rows: DataFrame) -> None:
-            writer = rows.write.mode("append").partitionBy("load_run")
+            writer = rows.write.mode("append").options(**COMPACT_PARQUET).partitionBy("load_run")
             writer.parquet(lake.path(f"quarantine/{self.load.name}"))
 
-        layers = [(lake.quarantined(self.load.name), keep_quarantined)]
+        layers = {"quarantine": (lake.quarantined(self.load.name), keep_quarantined)}
         if folders := self._raw_folders(state):
-            layers.append((self.load.read_raw(folders), keep_raw))
-        for rows, keep in layers:
-            for file in _vacate(rows.where(F.col("load_run") <= load_run), cutoff, keep):
-                self.erase(file)
+            layers["raw"] = (self.load.read_raw(folders), keep_raw)
+        for layer, (rows, keep) in layers.items():
+            covered = rows.where(F.col("load_run") <= load_run)
+            placed = covered.withColumn("file", F.col("_metadata.file_path"))
+            with staged(placed.where(filing_day() < cutoff).select("file").distinct()) as files:
+                if layer not in state.setdefault("kept", []):
+                    keep(_endangered(placed.where(filing_day() >= cutoff), files, resumed))
+                    state["kept"].append(layer)
+                    journal.record(**state)
+                for (file,) in files.toLocalIterator():
+                    self.erase(unquote(file))
         journal.record(**state | {"erased": True})
 
     def _raw_folders(self, state: dict) -> list[str]:
@@ -125,16 +132,16 @@ class Retention:
         return [f"load_run={run}/published_date={published}" for run, published in folders]
 
 
-def _vacate(rows: DataFrame, cutoff: date, keep: Callable[[DataFrame], None]) -> Iterator[str]:
-    """The files that hold expired rows, after `keep` has stored their other rows in new files."""
-    placed = rows.withColumn("file", F.col("_metadata.file_path"))
-    with staged(placed.where(filing_day() < cutoff).select("file").distinct()) as files:
-        unexpired = placed.where(filing_day() >= cutoff)
+def _endangered(unexpired: DataFrame, files: DataFrame, resumed: bool) -> DataFrame:
+    """The rows that need a new file before `files` are erased.
+
+    Only a `resumed` erasure can have stored some of them already, and has to look for those.
+    """
+    endangered = unexpired.join(files, "file", "left_semi")
+    if resumed:
         safe = unexpired.join(files, "file", "left_anti")
-        endangered = unexpired.join(files, "file", "left_semi")
-        keep(endangered.join(safe, "activity_id", "left_anti").select(rows.columns))
-        for (file,) in files.toLocalIterator():
-            yield unquote(file)
+        endangered = endangered.join(safe, "activity_id", "left_anti")
+    return endangered.select(unexpired.drop("file").columns)
 
 
 def expire_activity_history(

@@ -31,7 +31,7 @@ OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
 class Lakehouse:
     """The place that jobs write to. Names given to its methods are folders under `root`.
 
-    Each write replaces its own folder, so a step that is repeated doubles nothing.
+    By default a write replaces its own folder, so a step that is repeated doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "monitoring") -> None:
@@ -58,11 +58,16 @@ class Lakehouse:
         return Journal(self.spark, self.path(f"progress/{job}"))
 
     def write_json(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), compress: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        compress: bool = False,
+        mode: str = "overwrite",
     ) -> None:
         """Store the rows as JSON lines, straight from the tasks that hold them."""
         with under_settings(rows, OPEN_FILES) if partition_by else nullcontext(rows) as lines:
-            writer = lines.write.mode("overwrite").partitionBy(*partition_by)
+            writer = lines.write.mode(mode).partitionBy(*partition_by)
             writer = writer.options(partitionOverwriteMode="static", **JSON_TIMESTAMPS)
             writer.options(**FAST_GZIP if compress else {}).json(self.path(name))
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators import placement
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
+from tenantlens.plans.loads.retention import Retention
 from tenantlens.plans.loads.scans import ARTIFACTS, ScanLoad
-from tests.support import activity, plan_of, record, tuples, watching_writes
+from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.scratch import ScratchFolder
+from tests.support import activity, at, plan_of, record, tuples, watching_writes
 
 
 def shuffles_of(job: Callable[[], object]) -> list[set[str]]:
@@ -68,3 +71,13 @@ def test_a_busy_day_is_divided_into_files_by_tenant(lake, source):
     holders = stored.select("tenant_id", F.input_file_name()).distinct()
     assert stored.count() == 2000
     assert holders.count() <= 20 + 3 * len(stored.inputFiles())
+
+
+def test_an_expiry_rewrites_the_rows_that_stay_without_shuffling_them(spark, source):
+    folder = ScratchFolder(spark)
+    log = [activity(1, day=0, published_at=at(6)), *[activity(2, day=6)] * 2]
+    load = ActivityLoad(Lakehouse(spark, folder.absolute()), source(activity_log=log))
+    load.run()
+    shuffles = shuffles_of(lambda: Retention(load, folder.remove_inside).expire(at(5).date()))
+    assert not any("activity_id" in columns for columns in shuffles)
+    assert tuples(load.read_raw(), "activity_id") == [(2,), (2,)]

@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tenantlens.plans.loads.activities import SummarizedActivityLoad
+from tenantlens.plans.loads.activities import ActivityLoad, SummarizedActivityLoad
 from tenantlens.plans.loads.retention import Retention
 from tenantlens.plans.loads.summaries import DAILY_ACTIVITY
+from tenantlens.sinks.files import Journal
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import ScratchFolder
 from tests.support import activity, at, tuples
@@ -64,6 +65,22 @@ def test_a_stopped_expiry_and_a_replayed_load_lose_and_double_nothing(spark, sou
     assert "forgotten" not in stored_text(tmp_path / "lake")
 
 
+def test_rows_that_a_stopped_expiry_had_rewritten_are_not_doubled(lake, source, monkeypatch):
+    def record_or_stop(journal: Journal, **state) -> None:
+        if "raw" in state.get("kept", []):
+            raise InterruptedError
+        record(journal, **state)
+
+    record = Journal.record
+    load = ActivityLoad(lake, source(activity_log=FIRST_LOAD))
+    load.run()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "record", record_or_stop)
+        Retention(load, delete).expire(CUTOFF)
+    Retention(load, delete).expire(CUTOFF)
+    assert tuples(load.read_raw(), "activity_id") == [(4,), (4,), (5,)]
+
+
 def test_a_scratch_folder_removes_nothing_outside_itself(spark, tmp_path):
     folder = ScratchFolder(spark)
     for path in (tmp_path.as_uri(), f"{folder.absolute()}/../other", f"{folder.absolute()}-other"):
