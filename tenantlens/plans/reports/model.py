@@ -4,14 +4,13 @@ Keys are digests of what they identify, so publishing again gives the same model
 fact finds exactly one dimension row; a null or unknown id finds the row keyed 'unknown'.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import utc_day, week_start
-from tenantlens.operators.history import VALIDITY, as_of_join
+from tenantlens.functions.times import DAY, period_number, utc_day, week_start
+from tenantlens.operators.history import VALIDITY, as_of_join, versions
 from tenantlens.operators.joins import join_on
 from tenantlens.operators.picks import last_per_key
 from tenantlens.plans.loads.activities import ACTIVITIES
@@ -29,6 +28,9 @@ from tenantlens.sources.tables import Source
 UNKNOWN = "unknown"
 MODELLED_EXTRACTS = ["activities", "refreshables", "workspaces", "capacities", "scan_metadata"]
 
+# A fact is compared only with the states that its workspace had within a period of this length.
+LINK_PERIOD = 91 * DAY
+
 WEEKLY_USE = """
     WITH facts AS (
         SELECT tenant_id, date_key, workspace_key, capacity_key, artifact_key, user_key,
@@ -75,12 +77,22 @@ def publish_model(lake: Lakehouse) -> None:
         dim_user=_dimension(users, "user_key", "user_id"),
     )
 
+    workspaces = stored["dim_workspace"].select(
+        "workspace_id", "workspace_key", "capacity_id", *VALIDITY
+    )
+    capacities = stored["dim_capacity"].select("capacity_id", "capacity_key", *VALIDITY)
+    artifacts = stored["dim_artifact"].select("workspace_id", "artifact_id", "artifact_key")
+    placed = _linked(activities, "created_at", _placements(workspaces, capacities), artifacts)
+    hosted = as_of_join(refreshes, capacities, "capacity_id", "started_at")
+    runs = _linked(hosted, "started_at", workspaces.drop("capacity_id"), artifacts)
+
     user_key = F.when(F.col("user_id").isNull(), UNKNOWN).otherwise(_key("user_id"))
-    activities = activities.withColumn("user_key", user_key).drop("user_id", "activity_date")
+    described = [*activities.drop("user_id", "activity_date").columns, user_key.alias("user_key")]
+    keys = ["capacity_key", "artifact_key", "date_key"]
     _publish(
         lake,
-        fact_activity=_linked(activities, "created_at", stored),
-        fact_refresh=_linked(refreshes, "started_at", stored),
+        fact_activity=placed.select(*described, "workspace_key", "capacity_id", *keys),
+        fact_refresh=runs.select(*refreshes.columns, "workspace_key", *keys),
     )
 
 
@@ -124,16 +136,41 @@ def _artifacts(lake: Lakehouse) -> DataFrame:
     return last_per_key(elements, ["workspace_id", "artifact_id"], order, described)
 
 
-def _linked(facts: DataFrame, time: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the keys of the dimensions. A fact without a capacity column takes its workspace's."""
-    hosting = [] if "capacity_id" in facts.columns else ["capacity_id"]
-    workspace = ["workspace_id", "workspace_key", *hosting]
-    workspaces = dimensions["dim_workspace"].select(*workspace, *VALIDITY)
-    capacities = dimensions["dim_capacity"].select("capacity_id", "capacity_key", *VALIDITY)
-    artifacts = dimensions["dim_artifact"].select("workspace_id", "artifact_id", "artifact_key")
+def _placements(workspaces: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The versions of the workspaces, cut wherever their capacity changed, with its key."""
+    state, since = ["workspace_id", "workspace_key", "capacity_id"], F.col("since")
+    changes = capacities.select("capacity_id", F.col("valid_from").alias("since")).dropna()
+    is_unended = F.col("valid_to").isNull() | (since < F.col("valid_to"))
+    is_meanwhile = (F.col("valid_from") < since) & is_unended
+    cuts = join_on(workspaces, changes, ["capacity_id"], "inner", is_meanwhile)
+    moments = cuts.select(*state, since).union(workspaces.select(*state, "valid_from"))
+    hosted = as_of_join(moments, capacities, "capacity_id", "since")
+    return versions(hosted, "workspace_id", "since", [*state[1:], "capacity_key"])
+
 
-    linked = as_of_join(facts, workspaces, "workspace_id", time)
-    linked = as_of_join(linked, capacities, "capacity_id", time)
-    linked = join_on(linked, artifacts, ["workspace_id", "artifact_id"], "left")
+def _linked(facts: DataFrame, time: str, workspaces: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Add the keys of the day and the artifact, and those of the workspace's version at `time`.
+
+    They are looked up once per artifact and period, so the facts themselves are shuffled only once.
+    """
+    artifact, period = ["workspace_id", "artifact_id"], F.col("period")
+    first, last = (period_number(name, LINK_PERIOD) for name in ("valid_from", "valid_to"))
+    dated = facts.withColumn("period", period_number(time, LINK_PERIOD))
+    named = join_on(dated.select(*artifact, period).distinct(), artifacts, artifact, "left")
+
+    # Before a workspace was first seen, its facts still have to find their artifacts.
+    seen = workspaces.dropna(subset=["workspace_id", "valid_from"])
+    unseen = seen.groupBy("workspace_id").agg(F.min("valid_from").alias("valid_to"))
+    spans = seen.unionByName(unseen, allowMissingColumns=True)
+    in_period = _unless((period < first) | (period > last))
+    links = join_on(named, spans, ["workspace_id"], "left", in_period)
+
+    at_time = _unless((F.col(time) < F.col("valid_from")) | (F.col(time) >= F.col("valid_to")))
+    linked = join_on(dated, links, [*artifact, "period"], "left", at_time)
     keys = ["workspace_key", "capacity_key", "artifact_key"]
     return linked.withColumn("date_key", utc_day(time)).fillna(UNKNOWN, keys)
+
+
+def _unless(is_outside: Column) -> Column:
+    """True also where the comparison was with the null end of an open span."""
+    return ~is_outside.eqNullSafe(True)

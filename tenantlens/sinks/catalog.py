@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenantlens.sinks.lakehouse import Lakehouse
+from tenantlens.sinks.lakehouse import COMPACT_PARQUET, Lakehouse
 from tenantlens.sinks.scratch import materialize
 from tenantlens.sources.inline import empty_table, inline_table
 
@@ -72,7 +72,8 @@ def overwrite_table(lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
     if lake.spark.catalog.tableExists(table):
         stored = empty_table(lake.spark, lake.spark.table(table).schema.toDDL())
         rows = stored.unionByName(rows, allowMissingColumns=True)
-    rows.write.saveAsTable(table, "parquet", "overwrite", path=lake.path(f"tables/{name}"))
+    writer = rows.write.options(**COMPACT_PARQUET)
+    writer.saveAsTable(table, "parquet", "overwrite", path=lake.path(f"tables/{name}"))
     return lake.spark.table(table)
 
 

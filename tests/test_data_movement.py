@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators import placement
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
+from tenantlens.plans.loads.job import run_loads
 from tenantlens.plans.loads.retention import Retention
 from tenantlens.plans.loads.scans import ARTIFACTS, ScanLoad
+from tenantlens.plans.reports.model import MODELLED_EXTRACTS, publish_model
+from tenantlens.sinks.catalog import read_table
 from tenantlens.sinks.lakehouse import Lakehouse
 from tenantlens.sinks.scratch import ScratchFolder
-from tests.support import activity, at, plan_of, record, tuples, watching_writes
+from tests.support import activity, at, plan_of, record, session_settings, tuples, watching_writes
 
 
 def shuffles_of(job: Callable[[], object]) -> list[set[str]]:
@@ -81,3 +84,30 @@ def test_an_expiry_rewrites_the_rows_that_stay_without_shuffling_them(spark, sou
     shuffles = shuffles_of(lambda: Retention(load, folder.remove_inside).expire(at(5).date()))
     assert not any("activity_id" in columns for columns in shuffles)
     assert tuples(load.read_raw(), "activity_id") == [(2,), (2,)]
+
+
+def test_one_shuffle_links_each_activity_to_the_states_of_its_time(spark, lake, source):
+    source_dir = source(
+        activity_log=[activity(n, day=n, workspace_id="w", artifact_id="a") for n in range(5)],
+        workspace_extracts=[
+            record(1, 1, workspace_id="w", workspace_type="Workspace", capacity_id="c"),
+            record(2, 4, workspace_id="w", workspace_type="Personal"),
+        ],
+        capacity_extracts=[record(n, n, capacity_id="c", sku=f"C{n}") for n in (2, 3, 4)],
+        workspace_scans=[record(1, workspace_id="w", artifacts=[{"artifact_id": "a"}])],
+    )
+    run_loads(lake, source_dir, extracts=MODELLED_EXTRACTS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffles = shuffles_of(lambda: publish_model(lake))
+    assert sum("activity_id" in columns for columns in shuffles) == 1
+
+    facts = read_table(lake, "fact_activity").where("artifact_key != 'unknown'")
+    for name in ("workspace", "capacity"):
+        facts = facts.join(read_table(lake, f"dim_{name}"), f"{name}_key")
+    assert tuples(facts, "activity_id", "workspace_type", "sku") == [
+        (0, None, None),
+        (1, "Workspace", None),
+        (2, "Workspace", "C2"),
+        (3, "Workspace", "C3"),
+        (4, "Personal", None),
+    ]
