@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import list_size
 from tenantlens.operators.documents import STRICT_JSON
-from tenantlens.sinks.lakehouse import JSON_TIMESTAMPS, Lakehouse
+from tenantlens.sinks.lakehouse import FAST_GZIP, JSON_TIMESTAMPS, Lakehouse
 from tenantlens.sources.listings import parse_listing_pages
 from tenantlens.sources.manifests import old_connection_ids, parse_manifests
 from tenantlens.sources.schemas import MANIFEST_HEADER, MANIFEST_ITEM
@@ -44,7 +44,7 @@ def store_manifests(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
     judged = parse_manifests(downloads, MANIFEST_OUTLINE)
     writer = judged.select(record, "readable").write.partitionBy("readable")
     writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.text(lake.path(LANDING_FOLDER))
+    writer.options(**FAST_GZIP).text(lake.path(LANDING_FOLDER))
 
     landed = lake.read_json(LANDING_FOLDER, LANDED_RECORD).select("*", "deployment.*")
     reason = F.lit("unreadable").alias("reason")

@@ -34,6 +34,9 @@ def route_to(action: str) -> Column:
 def write_requests(
     lake: Lakehouse, kind: str, rows: DataFrame, route: Column, body: Column, *carried: str
 ) -> None:
-    """Replace `requests/<kind>` by one JSON line per row: the `body` to post to `route`."""
+    """Replace `requests/<kind>` by one JSON line per row: the `body` to post to `route`.
+
+    Those for items are compressed, since they are bulky and are posted from the outbox.
+    """
     requests = rows.select("deploy_id", *carried, route.alias("route"), body.alias("body"))
-    lake.write_json(f"requests/{kind}", requests)
+    lake.write_json(f"requests/{kind}", requests, compress=kind == "items")

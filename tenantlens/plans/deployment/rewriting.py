@@ -7,7 +7,7 @@ from tenantlens.functions.columns import or_empty
 from tenantlens.functions.payloads import encode_payload
 from tenantlens.functions.text import replace_in_order
 from tenantlens.operators.literals import fitting_windows, literal_shapes
-from tenantlens.operators.picks import first_per_key
+from tenantlens.operators.picks import first_per_key, last_per_key
 from tenantlens.plans.deployment.identifiers import (
     ordered_pairs,
     own_map_pos,
@@ -33,27 +33,28 @@ def rewrite_in_order(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Only the pairs that can match are applied, and they are found by a join. A replacement can make
     another pair match, so all stages of a changed text are searched again until no new pair turns
-    up. A manifest is read by one task, so its items are first spread.
+    up. Only the texts take part in the search; the other columns meet its outcome once. A manifest
+    is read by one task, so its items are first spread.
     """
     no_pairs = F.array().cast("array<struct<map_pos int, old_id string, new_id string>>")
     shapes = literal_shapes(pairs, "deploy_id", "old_id")
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    pending = texts.join(shapes, "deploy_id", "left").repartition(tasks, *ITEM)
-    pending = pending.withColumn("known", no_pairs)
-    settled, added = pending.limit(0), _further_pairs(pending, pairs)
-    while True:
-        searched = materialize(
-            pending.join(added, ITEM, "left").withColumn(
-                "known", F.sort_array(F.concat("known", or_empty("added")))
-            )
-        )
-        settled = settled.unionByName(searched.where(F.col("added").isNull()).drop("added"))
-        pending = searched.where(F.col("added").isNotNull()).drop("added")
-        added = _further_pairs(pending, pairs)
-        if added.isEmpty():
-            break
-    rewritten = settled.unionByName(pending).withColumn("text", replace_in_order("text", "known"))
-    return rewritten.drop("known", "shapes")
+    pending = texts.select(*ITEM, "text").dropna().join(shapes, "deploy_id")
+    pending = pending.repartition(tasks, *ITEM).withColumn("known", no_pairs)
+    searched = _store_known(pending.join(_further_pairs(pending, pairs), ITEM, "left"))
+    found = pending = searched.where(F.size("known") > 0)
+    while not (added := materialize(_further_pairs(pending, pairs))).isEmpty():
+        pending = _store_known(pending.join(added, ITEM))
+        found = found.unionByName(pending)
+    settled = last_per_key(found, ITEM, [F.size("known")], ["known"])
+    matched = texts.repartition(tasks, *ITEM).join(settled, ITEM, "left")
+    return matched.withColumn("text", replace_in_order("text", or_empty("known"))).drop("known")
+
+
+def _store_known(texts: DataFrame) -> DataFrame:
+    """Store the texts with the `added` pairs among their `known` ones, in map order."""
+    known = F.sort_array(F.concat("known", or_empty("added")))
+    return materialize(texts.withColumn("known", known).drop("added"))
 
 
 def _further_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators import placement
+from tenantlens.plans.deployment.rewriting import rewrite_in_order
 from tenantlens.plans.loads.activities import ACTIVITIES, ActivityLoad
 from tenantlens.plans.loads.job import run_loads
 from tenantlens.plans.loads.retention import Retention
@@ -14,7 +15,7 @@ from tenantlens.plans.loads.scans import ARTIFACTS, ScanLoad
 from tenantlens.plans.reports.model import MODELLED_EXTRACTS, publish_model
 from tenantlens.sinks.catalog import read_table
 from tenantlens.sinks.lakehouse import Lakehouse
-from tenantlens.sinks.scratch import ScratchFolder
+from tenantlens.sinks.scratch import ScratchFolder, materialize
 from tests.support import activity, at, plan_of, record, session_settings, tuples, watching_writes
 
 
@@ -111,3 +112,24 @@ def test_one_shuffle_links_each_activity_to_the_states_of_its_time(spark, lake,
         (3, "Workspace", "C3"),
         (4, "Personal", None),
     ]
+
+
+def test_documents_are_shuffled_once_however_long_a_chain_of_replacements_is(spark):
+    texts = spark.createDataFrame(
+        [(1, 0, "see <a>", "{}"), (1, 1, "plain", "{}"), (1, 2, None, "{}"), (2, 0, "<a>", "{}")],
+        "deploy_id bigint, item_pos int, text string, document string",
+    )
+    pairs = spark.createDataFrame(
+        [(1, 0, "<a>", "<b>"), (1, 1, "<b>", "<c>"), (1, 2, "<c>", "<d>")],
+        "deploy_id bigint, map_pos int, old_id string, new_id string",
+    )
+    stored = []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffles = shuffles_of(lambda: stored.append(materialize(rewrite_in_order(texts, pairs))))
+    assert sum("document" in columns for columns in shuffles) == 1
+    assert tuples(stored[0].drop("document")) == [
+        (1, 0, "see <d>"),
+        (1, 1, "plain"),
+        (1, 2, None),
+        (2, 0, "<a>"),
+    ]
