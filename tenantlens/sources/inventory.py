@@ -80,7 +80,9 @@ def distinct_artifacts(scans: DataFrame) -> DataFrame:
 
     ranked = with_column_once(scans, "_ids", F.sort_array(F.transform("artifacts", placed)))
     firsts = F.transform(F.filter(ids, is_first)["position"], lambda at: F.get("artifacts", at))
-    return artifact_elements(ranked.withColumn("artifacts", firsts).drop("_ids")).drop("position")
+    elements = artifact_elements(ranked.withColumn("artifacts", firsts).drop("_ids"))
+    keys = ["workspace_id", "artifact_id"]
+    return elements.select(*keys, *elements.drop(*keys, "position").columns)
 
 
 def current_artifacts(scans: DataFrame, *fields: str) -> DataFrame:
